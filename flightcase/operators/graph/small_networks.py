@@ -1,0 +1,37 @@
+"""Solving many small networks side by side, each within one task."""
+
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# About 30 MB of links in a task.
+MAX_LINKS_PER_TASK = 1_000_000
+
+# Takes the sorted node ids, each link's source and target as positions among them, and its weight.
+# Returns columns of equal length.
+Solver = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], dict[str, np.ndarray]]
+
+
+def all_fit(links: DataFrame, max_links: int) -> bool:
+    """Whether no network has more than ``max_links`` links."""
+    return links.groupBy("network").count().where(F.col("count") > max_links).isEmpty()
+
+
+def solve_each(links: DataFrame, solver: Solver, schema: str) -> DataFrame:
+    """Run the solver on each network; returns ``network`` and the columns of ``schema``.
+
+    The solver must be a closure, so that executors receive its code and need not import it.
+    """
+
+    def solve(key: tuple[pa.Scalar], network: pa.Table) -> pa.Table:
+        ends = np.concatenate([network["source"].to_numpy(), network["target"].to_numpy()])
+        ids, positions = np.unique(ends, return_inverse=True)
+        source, target = np.split(positions, 2)
+        result = pa.table(solver(ids, source, target, network["weight"].to_numpy()))
+        return result.add_column(0, "network", pa.repeat(key[0], result.num_rows))
+
+    network_type = links.schema["network"].dataType.simpleString()
+    return links.groupBy("network").applyInArrow(solve, f"network {network_type}, {schema}")
