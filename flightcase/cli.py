@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from flightcase.plans.loading.dimensions import stored_dimensions
 from flightcase.plans.loading.full import load_folder, table_summary
 from flightcase.plans.loading.profiles import PROFILES
-from flightcase.plans.loading.rules import RejectedLinesError
+from flightcase.plans.loading.screening import RejectedLinesError
 from flightcase.plans.maintenance.cases import append_cases, merge_cases
 from flightcase.plans.maintenance.dimensions import upsert_codes
 from flightcase.plans.maintenance.flights import append_delivery, merge_flights

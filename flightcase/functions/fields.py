@@ -1,13 +1,14 @@
 """Recognising and converting the dates, numbers and flags of CSV fields.
 
 Nothing is trimmed and nothing raises, with or without ANSI mode. The ``as_`` conversions do not
-repeat the pattern match: they are for fields that passed ``is_date`` or ``is_number``.
+repeat the pattern match: they are for fields that passed ``is_date`` or ``is_number``, or are
+blank. Blanks bypass the casts, because a cast that fails costs Spark an exception per row.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from flightcase.functions.text import text
+from flightcase.functions.text import text, unless_blank
 
 _DATE_PATTERN = r"\A[1-9][0-9]{3}-[0-9]{2}-[0-9]{2}\z"
 _NUMBER_PATTERN = r"\A-?[0-9]{1,9}(?:\.[0-9]+)?\z"
@@ -25,12 +26,12 @@ def is_number(field: str) -> Column:
 
 def as_date(field: str) -> Column:
     """The day that the field names, or null if it is blank."""
-    return F.col(field).try_cast("date")
+    return unless_blank(field).try_cast("date")
 
 
 def as_whole_number(field: str, blank: int | None = None) -> Column:
     """The nearest whole number, halves away from zero, or ``blank`` for a blank field."""
-    number = F.col(field).try_cast("decimal(10,0)").try_cast("int")
+    number = unless_blank(field).try_cast("decimal(10,0)").try_cast("int")
     return number if blank is None else F.coalesce(number, F.lit(blank))
 
 

@@ -32,9 +32,9 @@ def is_blank(column: Column | str) -> Column:
     return text(column) == ""
 
 
-def unless_blank(column: Column | str) -> Column:
+def unless_blank(column: str) -> Column:
     """The text, or null if it is blank."""
-    return F.nullif(column, F.lit(""))
+    return F.when(F.col(column) != "", F.col(column))
 
 
 def match_key(column: Column | str) -> Column:
@@ -43,11 +43,10 @@ def match_key(column: Column | str) -> Column:
     White space counts and blank matches blank. The key is a plain string, so it joins about ten
     times faster than a collated one and keeps aggregates hash-based.
     """
-    value = text(column)
-    lowered = F.lower(value)
+    lowered = F.lower(column)
     accented = "".join(_PLAIN_LETTERS) + _COMBINING_ACCENTS
     unaccented = F.translate(lowered, accented, "".join(_PLAIN_LETTERS.values()))
-    return F.when(_is_ascii(value), lowered).otherwise(unaccented)
+    return F.coalesce(F.when(_is_ascii(column), lowered), unaccented, F.lit(""))
 
 
 def upper_ascii(column: Column | str) -> Column:

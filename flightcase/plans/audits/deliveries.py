@@ -180,21 +180,25 @@ def compare_load_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _used_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each exact text that fact lines hold in a role; only these few are normalised and joined."""
-    flight_codes = as_rows(
-        {"role": F.lit(role.field), "value": text(role.field)} for role in FLIGHT_ROLES
-    )
-    state_names = as_rows([{"role": F.lit("state"), "value": text("state")}])
-    key_kind = F.coalesce(
-        *(F.when(F.col("role") == r.field, f"{r.code_list.name}_code") for r in FLIGHT_ROLES),
-        F.lit("state_name"),
-    )
+    flight_roles = {role.field: f"{role.code_list.name}_code" for role in FLIGHT_ROLES}
+
+    def uses(table: str, key_kinds: dict[str, str]) -> DataFrame:
+        values = as_rows(
+            {"role": F.lit(field), "key_kind": F.lit(kind), "value": text(field)}
+            for field, kind in key_kinds.items()
+        )
+        return (
+            read_table(spark, data_dir, table)
+            .groupBy(*key_kinds)
+            .agg(F.count("*").alias("lines"), F.min("line_id").alias("line_id"))
+            .select("lines", "line_id", values)
+        )
+
     return (
-        read_table(spark, data_dir, "raw_flights")
-        .select("line_id", flight_codes)
-        .unionByName(read_table(spark, data_dir, "raw_cases").select("line_id", state_names))
-        .groupBy("role", "value")
-        .agg(F.count("*").alias("line_count"), F.min("line_id").alias("first_line_id"))
-        .withColumns({"key_kind": key_kind, "key": match_key("value")})
+        union_all([uses("raw_flights", flight_roles), uses("raw_cases", {"state": "state_name"})])
+        .groupBy("role", "key_kind", "value")
+        .agg(F.sum("lines").alias("line_count"), F.min("line_id").alias("first_line_id"))
+        .withColumn("key", match_key("value"))
     )
 
 

@@ -1,23 +1,22 @@
-"""Turning flight lines into fact rows. With broadcast code lists, no line is shuffled."""
+"""Turning flight lines into fact rows, in one pass and with no shuffle of the lines."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from flightcase.functions.fields import as_date, as_flag, as_whole_number
 from flightcase.functions.text import match_key, text
 from flightcase.operators.lookup import every_match, first_match, look_up
-from flightcase.operators.numbering import unique_id
+from flightcase.operators.numbering import highest_id, unique_id
 from flightcase.plans.loading.dimensions import Dimensions, staged_dimensions
 from flightcase.plans.loading.profiles import BULK, STRICT, Profile
-from flightcase.plans.loading.rules import (
-    FLIGHT_RULES,
+from flightcase.plans.loading.rules import FLIGHT_RULES
+from flightcase.plans.loading.screening import (
+    is_rejected,
     rejected_lines,
     require_no_rejections,
-    well_formed,
+    screen,
 )
-from flightcase.schemas import FLIGHT_ROLES
-from flightcase.session import run_together
-from flightcase.sources.tables import read_table
+from flightcase.schemas import FLIGHT_FIELDS, FLIGHT_ROLES, STAR_TABLES
+from flightcase.sources.tables import Draft, read_table
 from flightcase.sources.warehouse import Warehouse
 
 
@@ -26,36 +25,49 @@ def duplicate_flag(profile: Profile) -> Column:
     return text("dup") == "Y" if profile.exact_flags else match_key("dup") == "y"
 
 
-def with_flight_ids(lines: DataFrame, dimensions: Dimensions, profile: Profile) -> DataFrame:
-    """Add the five foreign keys to the lines whose codes are all known."""
-    indexes = _code_indexes(dimensions, profile)
+def with_foreign_keys(
+    lines: DataFrame, dimensions: Dimensions, profile: Profile, how: str = "inner"
+) -> DataFrame:
+    """Add the ids of the airline and of both airports and states; a left join keeps all lines."""
+    index = every_match if profile.every_match else first_match
+    indexes = {codes: index(rows, "code", codes.id_column) for codes, rows in dimensions.items()}
     for role in FLIGHT_ROLES:
-        lines = look_up(lines, role.field, indexes[role.code_list], role.id_column)
+        lines = look_up(lines, role.field, indexes[role.code_list], role.id_column, how)
     return lines
 
 
-def flight_rows(lines: DataFrame, dimensions: Dimensions, profile: Profile) -> DataFrame:
-    """The loadable lines, typed and keyed. They keep ``line_id`` and have no ``flight_id`` yet."""
-    return with_flight_ids(well_formed(lines, FLIGHT_RULES), dimensions, profile).select(
-        "line_id",
-        "file_name",
-        as_date("fl_date").alias("date"),
-        as_whole_number("mkt_carrier_fl_num").alias("flight_number"),
-        text("tail_num").alias("tail_number"),
-        as_flag("cancelled").alias("cancelled"),
-        duplicate_flag(profile).alias("duplicate"),
-        as_whole_number("distance", profile.blank_measure).alias("distance"),
-        as_whole_number("air_time", profile.blank_measure).alias("air_time"),
-        *(role.id_column for role in FLIGHT_ROLES),
+def screen_flights(lines: DataFrame, dimensions: Dimensions, profile: Profile) -> DataFrame:
+    """Every line as a typed, keyed row without a ``flight_id``, or else with its rejection."""
+    return screen(
+        with_foreign_keys(lines, dimensions, profile, "left"),
+        FLIGHT_FIELDS,
+        FLIGHT_RULES,
+        ids={role.field: role.id_column for role in FLIGHT_ROLES},
+        values={
+            "date": as_date("fl_date"),
+            "flight_number": as_whole_number("mkt_carrier_fl_num"),
+            "tail_number": text("tail_num"),
+            "cancelled": as_flag("cancelled"),
+            "duplicate": duplicate_flag(profile),
+            "distance": as_whole_number("distance", profile.blank_measure),
+            "air_time": as_whole_number("air_time", profile.blank_measure),
+        },
     )
 
 
 def rejected_flights(lines: DataFrame, dimensions: Dimensions) -> DataFrame:
-    """The lines that ``flight_rows`` leaves out under either profile, each with its reason."""
-    indexes = _code_indexes(dimensions, STRICT)
-    return rejected_lines(
-        lines, FLIGHT_RULES, {role.field: indexes[role.code_list] for role in FLIGHT_ROLES}
-    )
+    """The lines that neither profile can load, each with its reason."""
+    return rejected_lines(screen_flights(lines, dimensions, STRICT), FLIGHT_FIELDS)
+
+
+def draft_flights(
+    warehouse: Warehouse, lines: DataFrame, dimensions: Dimensions, profile: Profile, after: int = 0
+) -> tuple[Draft, DataFrame]:
+    """Write the loadable lines as flights with ids above ``after``; also returns the rejected."""
+    rows = screen_flights(lines, dimensions, profile).withColumn("flight_id", unique_id(after))
+    flights = warehouse.draft("fact_flight", rows, set_aside=is_rejected())
+    rejected = rejected_lines(flights.aside, FLIGHT_FIELDS)
+    return flights, rejected.distinct() if profile.every_match else rejected
 
 
 def replace_flights(
@@ -65,46 +77,44 @@ def replace_flights(
     profile: Profile,
     fail_on_rejection: bool = False,
 ) -> DataFrame:
-    """Load the flight table afresh, judging lines singly, and return the rows as written.
+    """Load the flight table afresh, judging lines singly; returns it with each row's ``line_id``.
 
     The other lines go to quarantine; with ``fail_on_rejection`` they stop the load before it
     writes anything.
     """
-    rejected = rejected_flights(lines, dimensions)
     if fail_on_rejection:
-        require_no_rejections(rejected)
-    loaded = flight_rows(lines, dimensions, profile).withColumn("flight_id", unique_id())
-    flights, quarantine = run_together(
-        warehouse.spark,
-        lambda: warehouse.draft("fact_flight", loaded),
-        lambda: warehouse.draft("rejected_flights", rejected),
-    )
-    warehouse.put_in_place(quarantine, flights)
-    return flights.rows
-
+        require_no_rejections(rejected_flights(lines, dimensions))
+    flights, rejected = draft_flights(warehouse, lines, dimensions, profile)
+    warehouse.put_in_place(warehouse.draft("rejected_flights", rejected), flights)
+    return flights.rows.select("line_id", *STAR_TABLES["fact_flight"])
 
-def last_flight_id(warehouse: Warehouse) -> int:
-    """The highest stored id. Appends take ever higher ones, so only the latest has to be read."""
-    for rows in warehouse.table("fact_flight").newest_first():
-        if (highest := rows.agg(F.max("flight_id")).first()[0]) is not None:
-            return highest
-    return 0
 
+class FlightAppender:
+    """Appends batches of lines by the strict rules, judging lines singly.
 
-def append_flights(
-    warehouse: Warehouse, lines: DataFrame, dimensions: Dimensions, label: str = ""
-) -> None:
-    """Add each loadable line once, with an id above the stored ones, and quarantine the others.
-
-    Under a ``label``, a repeated call only completes what an earlier one left undone.
+    New flights get ids above the stored ones. The stored ids are scanned once; after that, only
+    those of the last batch are.
     """
-    flight_id = unique_id(after=last_flight_id(warehouse))
-    loaded = flight_rows(lines, dimensions, STRICT).withColumn("flight_id", flight_id)
-    run_together(
-        warehouse.spark,
-        lambda: warehouse.append("fact_flight", loaded, label),
-        lambda: warehouse.append("rejected_flights", rejected_flights(lines, dimensions), label),
-    )
+
+    def __init__(self, warehouse: Warehouse, dimensions: Dimensions):
+        self._warehouse = warehouse
+        self._dimensions = dimensions
+        self._last_id = 0
+        self._unscanned = warehouse.read("fact_flight")
+
+    def append(self, lines: DataFrame, label: str = "") -> None:
+        """Store the loadable lines and quarantine the others, at most once per ``label``."""
+        if label in self._warehouse.table("fact_flight").labels():
+            return
+        self._last_id = max(self._last_id, highest_id(self._unscanned, "flight_id"))
+        flights, rejected = draft_flights(
+            self._warehouse, lines, self._dimensions, STRICT, after=self._last_id
+        )
+        self._unscanned = flights.rows
+        # The flights come last, so that their label says that the whole batch is in.
+        self._warehouse.append("rejected_flights", rejected, label)
+        flights.append(label)
+        self._warehouse.update_catalog()
 
 
 def load_flights_bulk(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,10 +130,4 @@ def load_flights_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 def _load_staged_flights(spark: SparkSession, data_dir: str, profile: Profile) -> DataFrame:
     lines = read_table(spark, data_dir, "raw_flights")
     dimensions = staged_dimensions(spark, data_dir)
-    written = replace_flights(Warehouse.scratch(spark), lines, dimensions, profile)
-    return written.select("line_id", *written.drop("line_id", "file_name", "flight_id").columns)
-
-
-def _code_indexes(dimensions: Dimensions, profile: Profile) -> Dimensions:
-    index = every_match if profile.every_match else first_match
-    return {codes: index(rows, "code", codes.id_column) for codes, rows in dimensions.items()}
+    return replace_flights(Warehouse.scratch(spark), lines, dimensions, profile).drop("flight_id")

@@ -1,19 +1,16 @@
 """The full load: a whole delivery replaces the warehouse."""
 
-from collections.abc import Callable, Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightcase.functions.aggregates import total
-from flightcase.operators.numbering import unique_id
 from flightcase.operators.sizing import as_lookup
 from flightcase.operators.stacking import union_all
 from flightcase.plans.loading.cases import draft_case_tables, rejected_cases
 from flightcase.plans.loading.dimensions import Dimensions, code_dimension
-from flightcase.plans.loading.flights import flight_rows, rejected_flights
+from flightcase.plans.loading.flights import draft_flights, rejected_flights
 from flightcase.plans.loading.profiles import BULK, STRICT, Profile
-from flightcase.plans.loading.rules import rejection_counts, require_no_rejections
+from flightcase.plans.loading.screening import rejection_counts, require_no_rejections
 from flightcase.plans.reports.daily import departures_and_new_cases
 from flightcase.plans.reports.grains import state_case_totals, state_departures
 from flightcase.schemas import CODE_LISTS, STAR_TABLES, STATES
@@ -61,8 +58,8 @@ def load_delivery(
     dimensions = {codes: draft.rows for codes, draft in code_tables.items()}
     case_tables, flight_tables = run_together(
         spark,
-        lambda: _draft_cases(warehouse, delivery.cases, dimensions[STATES], profile),
-        lambda: _draft_flights(warehouse, delivery.flights, dimensions, profile),
+        lambda: _draft_case_tables(warehouse, delivery.cases, dimensions[STATES], profile),
+        lambda: _draft_flight_tables(warehouse, delivery.flights, dimensions, profile),
     )
     warehouse.put_in_place(*code_tables.values(), *case_tables, *flight_tables)
 
@@ -138,45 +135,30 @@ def load_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(report.schema).parquet(path).orderBy("date", "state_id")
 
 
-def _draft_flights(
+def _draft_flight_tables(
     warehouse: Warehouse, lines: DataFrame, dimensions: Dimensions, profile: Profile
 ) -> list[Draft]:
-    def draft_facts(accepted: DataFrame) -> list[Draft]:
-        rows = flight_rows(accepted, dimensions, profile).withColumn("flight_id", unique_id())
-        return [warehouse.draft("fact_flight", rows)]
-
-    return _draft_source(
-        lines,
-        profile,
-        draft_facts,
-        lambda: warehouse.draft("rejected_flights", rejected_flights(lines, dimensions)),
-    )
+    if profile.whole_files:
+        quarantine = warehouse.draft("rejected_flights", rejected_flights(lines, dimensions))
+        flights, _ = draft_flights(warehouse, _clean_files(lines, quarantine), dimensions, profile)
+    else:
+        flights, rejected = draft_flights(warehouse, lines, dimensions, profile)
+        quarantine = warehouse.draft("rejected_flights", rejected)
+    return [flights, quarantine]
 
 
-def _draft_cases(
+def _draft_case_tables(
     warehouse: Warehouse, lines: DataFrame, states: DataFrame, profile: Profile
 ) -> list[Draft]:
-    return _draft_source(
-        lines,
-        profile,
-        lambda accepted: draft_case_tables(warehouse, accepted, states, profile),
-        lambda: warehouse.draft("rejected_cases", rejected_cases(lines, states)),
-    )
-
-
-def _draft_source(
-    lines: DataFrame,
-    profile: Profile,
-    draft_tables: Callable[[DataFrame], Sequence[Draft]],
-    draft_quarantine: Callable[[], Draft],
-) -> list[Draft]:
-    """When whole files are refused, the quarantine comes first and says which ones."""
     if profile.whole_files:
-        quarantine = draft_quarantine()
-        refused = as_lookup(quarantine.rows.select("file_name").distinct())
-        tables = draft_tables(lines.join(refused, "file_name", "left_anti"))
+        quarantine = warehouse.draft("rejected_cases", rejected_cases(lines, states))
+        *tables, _ = draft_case_tables(warehouse, _clean_files(lines, quarantine), states, profile)
     else:
-        tables, quarantine = run_together(
-            lines.sparkSession, lambda: draft_tables(lines), draft_quarantine
-        )
+        *tables, rejected = draft_case_tables(warehouse, lines, states, profile)
+        quarantine = warehouse.draft("rejected_cases", rejected)
     return [*tables, quarantine]
+
+
+def _clean_files(lines: DataFrame, quarantine: Draft) -> DataFrame:
+    refused = as_lookup(quarantine.rows.select("file_name").distinct())
+    return lines.join(refused, "file_name", "left_anti")

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightcase.functions.aggregates import total
-from flightcase.operators.numbering import unique_id
 from flightcase.operators.sizing import as_lookup
 from flightcase.plans.loading.dimensions import Dimensions, staged_dimensions
-from flightcase.plans.loading.flights import append_flights, flight_rows
+from flightcase.plans.loading.flights import FlightAppender, draft_flights
 from flightcase.plans.loading.profiles import STRICT
 from flightcase.sources.tables import Table, read_table
 from flightcase.sources.warehouse import Warehouse
@@ -34,7 +33,7 @@ class ResumableFlightLoad:
     ):
         self._warehouse = warehouse
         self._lines = lines
-        self._dimensions = dimensions
+        self._appender = FlightAppender(warehouse, dimensions)
         self._files_per_batch = files_per_batch
         self._files = as_lookup(lines.select("file_name").distinct())
         self._ledger = Table(
@@ -71,34 +70,32 @@ class ResumableFlightLoad:
 
     def load(self, batch: str) -> None:
         """Write and commit one batch."""
-        append_flights(self._warehouse, self.lines_of(batch), self._dimensions, batch)
+        self._appender.append(self.lines_of(batch), batch)
 
     def committed_files(self) -> DataFrame:
         """The ``file_name`` and ``batch`` of every file that is completely stored."""
         return self._ledger.read().where(F.col("batch").isin(self._finished_batches()))
 
-    def _finished_batches(self) -> set[str]:
-        loaded = self._warehouse.table("fact_flight").labels()
-        return set(loaded).intersection(self._warehouse.table("rejected_flights").labels())
+    def _finished_batches(self) -> list[str]:
+        return self._warehouse.table("fact_flight").labels()
 
 
 def resume_interrupted_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: break off a flight load, restart it, and reconcile each file's rows.
 
-    The first run commits half of the files, writes the rest and stops before committing them.
+    The first run commits a quarter of the files, writes the next, and stops short of its commit.
     """
     warehouse = Warehouse.scratch(spark)
     lines = read_table(spark, data_dir, "raw_flights")
     dimensions = staged_dimensions(spark, data_dir)
     delivered = as_lookup(lines.groupBy("file_name").agg(F.count("*").alias("line_count")))
-    half = min(max(delivered.count() // 2, 1), FILES_PER_BATCH)
+    quarter = min(max(delivered.count() // 4, 1), FILES_PER_BATCH)
 
-    interrupted = ResumableFlightLoad(warehouse, lines, dimensions, files_per_batch=half)
+    interrupted = ResumableFlightLoad(warehouse, lines, dimensions, files_per_batch=quarter)
     if batch := interrupted.next_batch():
         interrupted.load(batch)
     if batch := interrupted.next_batch():
-        stranded = flight_rows(interrupted.lines_of(batch), dimensions, STRICT)
-        warehouse.table("fact_flight").draft(stranded.withColumn("flight_id", unique_id()), batch)
+        draft_flights(warehouse, interrupted.lines_of(batch), dimensions, STRICT)
     ResumableFlightLoad(warehouse, lines, dimensions).run()
 
     stored = (

@@ -1,7 +1,7 @@
-"""What makes a delivered line loadable, and the quarantine record of one that is not."""
+"""What makes a delivered line well-formed."""
 
 import operator
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -10,11 +10,6 @@ from pyspark.sql import functions as F
 
 from flightcase.functions.fields import is_date, is_number
 from flightcase.functions.text import is_blank, text
-from flightcase.operators.lookup import look_up
-
-
-class RejectedLinesError(ValueError):
-    """A load that accepts no bad lines met some, and has written nothing."""
 
 
 @dataclass(frozen=True)
@@ -68,48 +63,3 @@ CASE_RULES = (
 def well_formed(lines: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """The lines that break none of the rules."""
     return lines.where(reduce(operator.and_, (~rule.is_broken() for rule in rules)))
-
-
-def rejected_lines(
-    lines: DataFrame, rules: Sequence[Rule], indexes: Mapping[str, DataFrame]
-) -> DataFrame:
-    """The lines that cannot be loaded, unchanged, with an ``outcome`` and the first ``reason``.
-
-    The outcome is ``malformed`` if the line breaks a rule, else ``unmatched`` if one of the fields
-    in ``indexes`` is missing from its first-match index.
-    """
-    if "ragged_line" not in lines.columns:
-        lines = lines.withColumn("ragged_line", F.lit(None).cast("string"))
-    checked = lines
-    for field, index in indexes.items():
-        checked = look_up(checked, field, index, f"_{field}", "left")
-    defect = F.coalesce(
-        F.when(F.col("ragged_line").isNotNull(), "wrong_field_count"),
-        *(F.when(rule.is_broken(), f"{rule.name}: {rule.field}") for rule in rules),
-    )
-    unknown = (F.when(F.col(f"_{field}").isNull(), f"unknown: {field}") for field in indexes)
-    return (
-        checked.withColumn("_defect", defect)
-        .select(
-            *lines.columns,
-            F.when(F.col("_defect").isNull(), "unmatched").otherwise("malformed").alias("outcome"),
-            F.coalesce("_defect", *unknown).alias("reason"),
-        )
-        .where(F.col("reason").isNotNull())
-    )
-
-
-def rejection_counts() -> list[Column]:
-    """Aggregates over rejected lines: ``malformed_lines`` and ``unmatched_lines``."""
-    return [
-        F.count_if(F.col("outcome") == outcome).alias(f"{outcome}_lines")
-        for outcome in ("malformed", "unmatched")
-    ]
-
-
-def require_no_rejections(rejected: DataFrame) -> None:
-    """Raise ``RejectedLinesError``, naming the earliest of the lines, if there are any."""
-    place = F.format_string("%s in %s", "reason", "file_name")
-    count, earliest = rejected.agg(F.count("*"), F.min_by(place, "line_id")).first()
-    if count:
-        raise RejectedLinesError(f"{count} line(s) cannot be loaded; the first is {earliest}.")

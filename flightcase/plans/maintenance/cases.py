@@ -7,10 +7,17 @@ from flightcase.operators.numbering import highest_id, unique_id
 from flightcase.operators.series import daily_change
 from flightcase.operators.stacking import union_all
 from flightcase.operators.versions import upsert
-from flightcase.plans.loading.cases import rejected_cases, usable_cases, with_county_id
+from flightcase.plans.loading.cases import (
+    rejected_cases,
+    screen_cases,
+    usable_cases,
+    with_county_id,
+)
+from flightcase.plans.loading.profiles import STRICT
+from flightcase.plans.loading.screening import is_rejected, rejected_lines
 from flightcase.plans.maintenance.dimensions import add_counties
 from flightcase.plans.reports.grains import STATE_DAY, state_case_totals
-from flightcase.schemas import CASE_KEY
+from flightcase.schemas import CASE_FIELDS, CASE_KEY
 from flightcase.session import run_together
 from flightcase.sources.tables import Table, read_table
 from flightcase.sources.warehouse import Warehouse
@@ -25,17 +32,20 @@ def append_cases(
     The new ids lie above the stored ones and follow the order of the lines. Give a ``label`` that
     names the delivery, and running the job again will not add it twice.
     """
-    usable = usable_cases(lines, states)
-    counties, last_id, first_line, _ = run_together(
+    if label in warehouse.table("fact_case").labels():
+        return
+    counties, last_id, first_line = run_together(
         warehouse.spark,
-        lambda: add_counties(warehouse, usable),
+        lambda: add_counties(warehouse, usable_cases(lines, states)),
         lambda: highest_id(warehouse.read("fact_case"), "record_id"),
         lambda: lines.agg(F.least(F.min("line_id"), F.lit(0))).first()[0],
-        lambda: warehouse.append("rejected_cases", rejected_cases(lines, states), label),
     )
     record_id = F.col("line_id") + (last_id + 1 - first_line)
-    records = with_county_id(usable, counties).withColumn("record_id", record_id)
-    warehouse.append("fact_case", records, label)
+    rows = with_county_id(screen_cases(lines, states, STRICT), counties, "left")
+    records = warehouse.draft("fact_case", rows.withColumn("record_id", record_id), is_rejected())
+    warehouse.append("rejected_cases", rejected_lines(records.aside, CASE_FIELDS), label)
+    records.append(label)
+    warehouse.update_catalog()
 
 
 def merge_cases(warehouse: Warehouse, lines: DataFrame, states: DataFrame) -> DataFrame:

@@ -4,26 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightcase.functions.aggregates import total
-from flightcase.functions.fields import as_date
 from flightcase.functions.periods import month_of
-from flightcase.operators.numbering import unique_id
+from flightcase.operators.numbering import highest_id, unique_id
 from flightcase.operators.sizing import as_lookup
 from flightcase.operators.stacking import union_all
 from flightcase.operators.versions import latest_per_key
 from flightcase.plans.loading.dimensions import Dimensions, stored_dimensions
-from flightcase.plans.loading.flights import (
-    append_flights,
-    flight_rows,
-    last_flight_id,
-    rejected_flights,
-)
+from flightcase.plans.loading.flights import FlightAppender, screen_flights
 from flightcase.plans.loading.profiles import STRICT
+from flightcase.plans.loading.screening import is_rejected, rejected_lines
 from flightcase.plans.maintenance.dimensions import add_codes
-from flightcase.schemas import CODE_LISTS, FLIGHT_KEY, CodeList
+from flightcase.schemas import CODE_LISTS, FLIGHT_FIELDS, FLIGHT_KEY, CodeList
 from flightcase.session import run_for_each, run_together
 from flightcase.sources.tables import read_table
 from flightcase.sources.warehouse import Warehouse
-from flightcase.workspace import materialize, scratch_folder
 
 CORRECTABLE = ("tail_number", "cancelled", "distance", "air_time")
 
@@ -38,49 +32,56 @@ def append_delivery(
     dimensions = run_for_each(
         warehouse.spark, lambda codes: add_codes(warehouse, codes, code_lists[codes]), CODE_LISTS
     )
-    append_flights(warehouse, lines, dimensions, label)
+    FlightAppender(warehouse, dimensions).append(lines, label)
 
 
 def merge_flights(warehouse: Warehouse, lines: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Upsert lines by ``FLIGHT_KEY``, and return the merged table with each row's ``action``.
 
     A key's latest line sets the ``CORRECTABLE`` columns of all its stored rows, or is inserted.
-    Stored flights of days that the lines do not mention are carried over without a shuffle.
+    One pass over the lines writes the new flights and sets the others aside. Only the months that
+    hold a re-sent flight are then rewritten, and everything takes effect in one commit.
     """
-    spark = warehouse.spark
-    stored = warehouse.read("fact_flight")
-    days = as_lookup(lines.select("fl_date").distinct().select(as_date("fl_date").alias("date")))
-    affected = stored.join(days, "date", "left_semi")
-    stored_keys = affected.select(*FLIGHT_KEY).distinct().withColumn("is_stored", F.lit(True))
-    latest = latest_per_key(
-        flight_rows(lines, dimensions, STRICT).drop("file_name"), FLIGHT_KEY, "line_id"
-    ).drop("line_id")
-
-    with scratch_folder(spark, "merge") as folder:
-        changes, last_id, quarantine = run_together(
-            spark,
-            lambda: materialize(latest.join(stored_keys, list(FLIGHT_KEY), "left"), folder),
-            lambda: last_flight_id(warehouse),
-            lambda: warehouse.draft("rejected_flights", rejected_flights(lines, dimensions)),
-        )
-        inserted = changes.where(F.isnull("is_stored")).withColumn("flight_id", unique_id(last_id))
-        merged = union_all(
-            [
-                stored.join(days, "date", "left_anti").withColumn("action", F.lit("unchanged")),
-                _correct(affected, changes.where("is_stored")),
-                inserted.drop("is_stored").withColumn("action", F.lit("inserted")),
-            ]
-        )
-        flights = warehouse.draft("fact_flight", merged)
-    warehouse.put_in_place(quarantine, flights)
-    return flights.rows
+    table = warehouse.table("fact_flight")
+    dates = lines.select(F.col("fl_date").alias("date"))
+    nearby, last_id = run_together(
+        warehouse.spark,
+        lambda: table.read_folders(table.folders_of_months(dates)),
+        lambda: highest_id(table.read(), "flight_id"),
+    )
+    stored_keys = nearby.select(*FLIGHT_KEY).distinct().withColumn("is_stored", F.lit(True))
+    changes = _latest_lines(screen_flights(lines, dimensions, STRICT), stored_keys)
+    inserted = warehouse.draft(
+        "fact_flight",
+        changes.withColumn("flight_id", unique_id(last_id)),
+        set_aside=is_rejected() | F.col("is_stored"),
+    )
+
+    resent = inserted.aside.where(~is_rejected())
+    outdated = table.folders_of_months(resent)
+    untouched = sorted(set(table.folders()) - set(outdated))
+    rejected = rejected_lines(inserted.aside, FLIGHT_FIELDS)
+    corrected, _ = run_together(
+        warehouse.spark,
+        lambda: warehouse.draft("fact_flight", _correct(table.read_folders(outdated), resent)),
+        lambda: warehouse.replace("rejected_flights", rejected),
+    )
+    table.commit([*untouched, *corrected.folders, *inserted.folders])
+    warehouse.update_catalog()
+    return union_all(
+        [
+            table.read_folders(untouched).withColumn("action", F.lit("unchanged")),
+            corrected.rows,
+            table.read_folders(inserted.folders).withColumn("action", F.lit("inserted")),
+        ]
+    )
 
 
 def append_flight_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the staged flights to a copy of the warehouse, and show each month's growth."""
     tables = ["fact_flight", *(codes.table for codes in CODE_LISTS)]
     warehouse = Warehouse.copy_of(spark, data_dir, tables)
-    is_added = F.col("flight_id") > last_flight_id(warehouse)
+    is_added = F.col("flight_id") > highest_id(warehouse.read("fact_flight"), "flight_id")
     code_lists = {codes: read_table(spark, data_dir, codes.staged_table) for codes in CODE_LISTS}
     append_delivery(warehouse, read_table(spark, data_dir, "raw_flights"), code_lists)
     return (
@@ -104,6 +105,16 @@ def merge_flight_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged.select(stored_id.alias("stored_flight_id"), *FLIGHT_KEY, *CORRECTABLE, "action")
 
 
+def _latest_lines(screened: DataFrame, stored_keys: DataFrame) -> DataFrame:
+    """Each key's latest line and all rejected lines, with ``is_stored`` true for a stored key.
+
+    A rejected line has no date, and takes its own id for an airline, so it is a key to itself.
+    """
+    airline = F.when(is_rejected(), F.col("line_id")).otherwise(F.col("airline_id"))
+    latest = latest_per_key(screened.withColumn("airline_id", airline), FLIGHT_KEY, "line_id")
+    return latest.join(stored_keys, list(FLIGHT_KEY), "left")
+
+
 def _correct(stored: DataFrame, lines: DataFrame) -> DataFrame:
     corrections = as_lookup(lines.select(*FLIGHT_KEY, F.struct(*CORRECTABLE).alias("sent")))
     before = F.struct(*CORRECTABLE)

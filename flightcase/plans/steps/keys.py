@@ -16,7 +16,7 @@ from flightcase.operators.lookup import (
 from flightcase.operators.numbering import highest_id, number_rows
 from flightcase.plans.loading.cases import with_county_id
 from flightcase.plans.loading.dimensions import stored_dimensions
-from flightcase.plans.loading.flights import with_flight_ids
+from flightcase.plans.loading.flights import with_foreign_keys
 from flightcase.plans.loading.profiles import BULK
 from flightcase.plans.loading.rules import CASE_RULES, well_formed
 from flightcase.plans.maintenance.dimensions import add_counties
@@ -58,7 +58,7 @@ def lookup_first_match(spark: SparkSession, data_dir: str) -> DataFrame:
 def star_join_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each flight line with every combination of stored ids that its five codes match."""
     lines = read_table(spark, data_dir, "raw_flights")
-    keyed = with_flight_ids(lines, stored_dimensions(spark, data_dir), BULK)
+    keyed = with_foreign_keys(lines, stored_dimensions(spark, data_dir), BULK)
     return keyed.select("line_id", *(role.id_column for role in FLIGHT_ROLES))
 
 

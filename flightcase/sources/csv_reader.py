@@ -21,7 +21,7 @@ _PART_SUFFIX = re.compile(r"~[0-9]{6}\Z")
 _ROWS_PER_TASK = 1 << 33
 
 # With these, Spark's CSV reader skips each header and hands over every other line unsplit.
-_WHOLE_LINES = {"header": "true", "sep": "\n", "lineSep": "\n", "quote": "￿"}
+_WHOLE_LINES = {"header": "true", "sep": "\n", "lineSep": "\n", "quote": "\uffff"}
 
 
 def read_csv(

@@ -98,7 +98,7 @@ def write_report_file(
             .write.text(f"{staging}/file")
         )
         (written,) = _data_files(spark, staging)
-        files.move_file(spark, written.path, path)
+        files.move(spark, written.path, path)
 
 
 def read_report_file(spark: SparkSession, path: str) -> DataFrame:
@@ -120,7 +120,7 @@ def _name_parts(spark: SparkSession, staging: str, root: str) -> None:
         path = "/".join([root, *map(_name_on_disk, file_path.split("/"))])
         for part, file in enumerate(written):
             target = PART_NAME.format(path=path, part=part) if part else path
-            files.move_file(spark, file.path, target)
+            files.move(spark, file.path, target)
 
 
 def _name_on_disk(name: str) -> str:

@@ -11,6 +11,14 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 BATCH_SIZE = 10_000
 _WRITE_ATTEMPTS = 3
+
+# No log file in the working directory; large pages and rare checkpoints for bulk inserts.
+_DERBY_DEFAULTS = {
+    "derby.stream.error.method": "java.io.Writer.nullWriter",
+    "derby.storage.pageSize": "32768",
+    "derby.storage.logSwitchInterval": "128000000",
+    "derby.storage.checkpointInterval": "128000000",
+}
 _DATABASE_DROPPED = "08006"
 
 
@@ -70,8 +78,8 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
     if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
         raise RuntimeError("Executors cannot reach an embedded database; pass a Database.")
     java = spark._jvm.java
-    if java.lang.System.getProperty("derby.stream.error.method") is None:
-        java.lang.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
+    for key, value in _DERBY_DEFAULTS.items():
+        java.lang.System.getProperties().putIfAbsent(key, value)
     url = f"jdbc:derby:memory:flightcase{uuid.uuid4().hex}"
     java.sql.DriverManager.getConnection(f"{url};create=true").close()
     try:

@@ -77,8 +77,8 @@ class Delivery:
             rows = self.tables[name]
             if name in _FACT_FOLDERS:
                 folder, fields = _FACT_FOLDERS[name]
-                path = F.concat(F.lit(f"{folder}/"), "file_name")
-                write_field_files(rows, path, fields, input_dir)
+                flat_name = F.replace("file_name", F.lit("/"), F.lit("%2F"))
+                write_field_files(rows, F.concat(F.lit(f"{folder}/"), flat_name), fields, input_dir)
             else:
                 path = F.lit(f"lookups/{_LOOKUP_NAMES[name]}.csv")
                 write_field_files(rows.orderBy("line_no"), path, LOOKUP_FIELDS, input_dir)

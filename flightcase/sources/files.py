@@ -1,9 +1,11 @@
 """Listing and naming files on any file system that the session's Hadoop settings reach.
 
-Only metadata passes through here; the contents are always read and written by executors.
+Only metadata passes through here; rows are always read and written by executors.
 """
 
 import re
+import uuid
+from contextlib import closing
 from dataclasses import dataclass
 
 from py4j.java_gateway import JavaObject
@@ -35,10 +37,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(location).toString()
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether there is a file or folder at the path."""
-    filesystem, location = hadoop_path(spark, path)
-    return filesystem.exists(location)
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of the files and folders in a folder; none if it does not exist."""
+    filesystem, location = hadoop_path(spark, folder)
+    if not filesystem.exists(location):
+        return []
+    return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
 
 
 def list_files(spark: SparkSession, path: str, recursive: bool = False) -> list[File]:
@@ -62,14 +66,24 @@ def make_folder(spark: SparkSession, path: str) -> None:
     filesystem.mkdirs(location)
 
 
-def create_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file; fails if it exists."""
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
     filesystem, location = hadoop_path(spark, path)
-    filesystem.create(location, False).close()
+    with closing(filesystem.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def write_text(spark: SparkSession, path: str, content: str) -> None:
+    """Write a small text file, which appears whole or not at all."""
+    unfinished = f"{path.rpartition('/')[0]}/_{uuid.uuid4().hex}"
+    filesystem, location = hadoop_path(spark, unfinished)
+    with closing(filesystem.create(location)) as stream:
+        stream.write(content.encode())
+    move(spark, unfinished, path)
 
 
-def move_file(spark: SparkSession, source: str, target: str) -> None:
-    """Give a finished file its final name, taking the place of an earlier file of that name."""
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a finished file or folder its final name. A file takes the place of an earlier one."""
     filesystem, origin = hadoop_path(spark, source)
     _, destination = hadoop_path(spark, target)
     if filesystem.exists(destination):

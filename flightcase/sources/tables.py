@@ -1,25 +1,27 @@
 """Parquet tables whose writes take effect whole or not at all.
 
 Overwriting a Parquet folder loses the old rows before the new ones are safe, and appending twice
-stores rows twice. So each write goes to a fresh subfolder, and counts only once a marker in
-``_commits`` names it. A job that dies midway leaves a folder that nobody reads, and a job may read
+stores rows twice. So each write goes to fresh subfolders, and counts only once a small file in
+``_commits`` lists them. A job that dies midway leaves folders that nobody reads, and a job may read
 a table while it writes the next version. Each table takes one writer at a time.
 """
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import Literal
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flightcase import schemas
 from flightcase.sources import files
 from flightcase.workspace import new_folder
 
-Mode = Literal["replace", "append"]
+# Subfolders are named after their month, as in part=202012, or after one of these.
+_NO_MONTH = 0
+_SET_ASIDE = -1
 
 _VERSIONS_KEPT = 3
 
@@ -29,13 +31,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     stored = Table(spark, f"{data_dir}/{name}", schemas.ddl(name))
     if stored.exists():
         return stored.read()
-    return spark.read.schema(schemas.ddl(name)).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(stored.schema).parquet(_plain_path(data_dir, name))
 
 
 def stored_columns(spark: SparkSession, data_dir: str, name: str) -> list[tuple[str, str]]:
     """A table's column names and types; for plain Parquet, as its files state them."""
     stored = Table(spark, f"{data_dir}/{name}", schemas.ddl(name))
-    rows = stored.read() if stored.exists() else spark.read.parquet(f"{data_dir}/{name}.parquet")
+    rows = stored.read() if stored.exists() else spark.read.parquet(_plain_path(data_dir, name))
     return rows.dtypes
 
 
@@ -43,61 +45,106 @@ def stored_columns(spark: SparkSession, data_dir: str, name: str) -> list[tuple[
 class Draft:
     """Rows that are written but not yet part of their table.
 
-    ``rows`` reads them back, including any columns beyond the table's schema.
+    ``rows`` reads them back, including any columns beyond the table's schema. ``aside`` reads the
+    rows that the write set aside, which never become part of the table.
     """
 
     table: "Table"
-    folder: str
-    rows: DataFrame
+    folders: list[str]
+    aside_folders: list[str]
+    schema: StructType
 
-    def commit(self, mode: Mode) -> DataFrame:
-        """Let the rows replace the table's content, or add to it, and return them."""
-        self.table.commit(self.folder, mode)
-        return self.rows
+    @property
+    def rows(self) -> DataFrame:
+        return self.table.read_folders(self.folders, self.schema)
+
+    @property
+    def aside(self) -> DataFrame:
+        return self.table.read_folders(self.aside_folders, self.schema)
+
+    def replace(self, label: str = "") -> None:
+        """Make the rows the table's whole content."""
+        self.table.commit(self.folders, label)
+
+    def append(self, label: str = "") -> None:
+        """Add the rows to the table's content."""
+        self.table.commit([*self.table.folders(), *self.folders], label)
 
 
 class Table:
-    """A table made of its latest replacing commit and the appends that followed it."""
+    """A table made of the subfolders that its latest commit lists.
+
+    With ``dated_by``, each write is split by the month of that column, so that jobs can read or
+    rewrite single months.
+    """
 
-    def __init__(self, spark: SparkSession, location: str, schema: str):
+    def __init__(
+        self, spark: SparkSession, location: str, schema: str, dated_by: str | None = None
+    ):
         self.spark = spark
         self.location = location
         self.schema = schema
-        self._own_versions: list[str] = []
+        self._dated_by = dated_by
+        self._own_versions: list[list[str]] = []
 
     @classmethod
-    def scratch(cls, spark: SparkSession, schema: str) -> "Table":
+    def scratch(cls, spark: SparkSession, schema: str, dated_by: str | None = None) -> "Table":
         """An empty table in a working folder."""
-        return cls(spark, new_folder(spark, "table"), schema)
+        return cls(spark, new_folder(spark, "table"), schema, dated_by)
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
         return bool(self._commits())
 
     def create(self) -> None:
-        """Start the table empty, unless it exists."""
+        """Start the table with one empty subfolder, unless it exists."""
         if not self.exists():
-            folder = _folder_name("")
-            files.make_folder(self.spark, f"{self.location}/{folder}")
-            self.commit(folder, "replace")
+            self.commit([self._empty_folder()])
 
     def read(self, also: str = "") -> DataFrame:
-        """The current rows; none if nothing has been committed.
+        """The current rows. ``also`` declares columns that jobs wrote beside the table's own."""
+        return self.read_folders(self.folders(), f"{self.schema}, {also}" if also else None)
 
-        ``also`` declares further columns that jobs wrote beside the table's own.
-        """
-        return self._read(self.folders(), f"{self.schema}, {also}" if also else self.schema)
+    def read_folders(
+        self, folders: Sequence[str], schema: StructType | str | None = None
+    ) -> DataFrame:
+        """The rows in some of the subfolders."""
+        paths = [files.escape_glob(f"{self.location}/{folder}") for folder in folders]
+        return self.spark.read.schema(schema or self.schema).parquet(*paths)
 
-    def newest_first(self) -> Iterator[DataFrame]:
-        """The current rows, one commit at a time."""
-        return (self._read([folder], self.schema) for folder in reversed(self.folders()))
+    def folders(self) -> list[str]:
+        """The subfolders that hold the current rows."""
+        commits = self._commits()
+        if not commits:
+            return []
+        return files.read_text(self.spark, f"{self.location}/_commits/{commits[-1]}").split()
+
+    def folders_of_months(self, rows: DataFrame) -> list[str]:
+        """The current subfolders that can hold rows of the same months as these rows."""
+        if not self._dated_by:
+            return self.folders()
+        dates = rows.select(self._dated_by).distinct()
+        months = set(dates.agg(F.collect_set(self._month().cast("string"))).first()[0])
+        parts = {folder: folder.partition("/part=")[2] for folder in self.folders()}
+        return [folder for folder, part in parts.items() if part in months or not part]
+
+    def labels(self) -> list[str]:
+        """The labels of all labelled commits, oldest first."""
+        labels = (commit.partition("-")[2] for commit in self._commits())
+        return [unquote(label) for label in labels if label]
 
     def replace(self, rows: DataFrame, label: str = "") -> None:
         """Make the rows the table's content. Earlier versions stay on disk.
 
         A write with a label happens at most once, however often the job is run.
         """
-        self._write_once(rows, label, "replace")
+        if label not in self.labels():
+            self.draft(rows).replace(label)
+
+    def append(self, rows: DataFrame, label: str = "") -> None:
+        """Add rows without touching the stored ones; at most once if there is a label."""
+        if label not in self.labels():
+            self.draft(rows).append(label)
 
     def roll_over(self, rows: DataFrame) -> None:
         """Replace the content as a stream does after each batch, without piling up versions.
@@ -105,57 +152,57 @@ class Table:
         Of the versions that this object wrote, only the last few stay, for readers still at work.
         """
         draft = self.draft(rows)
-        draft.commit("replace")
-        self._own_versions.append(draft.folder)
+        draft.replace()
+        self._own_versions.append(draft.folders)
         if len(self._own_versions) > _VERSIONS_KEPT:
-            expired = f"{self.location}/{self._own_versions.pop(0)}"
-            filesystem, path = files.hadoop_path(self.spark, expired)
-            filesystem.delete(path, True)
-
-    def append(self, rows: DataFrame, label: str = "") -> None:
-        """Add rows without touching the stored ones; at most once if there is a label."""
-        self._write_once(rows, label, "append")
-
-    def draft(self, rows: DataFrame, label: str = "") -> Draft:
-        """Write the rows without changing what readers of the table see."""
-        folder = _folder_name(label)
-        rows.write.parquet(f"{self.location}/{folder}")
-        return Draft(self, folder, self._read([folder], rows.schema))
+            for folder in self._own_versions.pop(0):
+                filesystem, path = files.hadoop_path(self.spark, f"{self.location}/{folder}")
+                filesystem.delete(path, True)
 
-    def commit(self, folder: str, mode: Mode) -> None:
-        """Record a subfolder as the table's next commit."""
-        marker = f"{len(self._commits()):010d}.{mode}.{folder}"
-        files.create_marker(self.spark, f"{self.location}/_commits/{marker}")
+    def draft(self, rows: DataFrame, set_aside: Column | None = None) -> Draft:
+        """Write the rows without changing what readers see.
 
-    def labels(self) -> list[str]:
-        """The labels of all labelled commits, oldest first."""
-        labels = (folder.partition("-")[2] for _, folder in self._commits())
-        return [unquote(label) for label in labels if label]
-
-    def folders(self) -> list[str]:
-        """The subfolders that hold the current rows."""
-        current = []
-        for mode, folder in self._commits():
-            if mode == "replace":
-                current.clear()
-            current.append(folder)
-        return current
-
-    def _read(self, folders: list[str], schema: StructType | str) -> DataFrame:
-        paths = [files.escape_glob(f"{self.location}/{folder}") for folder in folders]
-        return self.spark.read.schema(schema).parquet(*paths)
-
-    def _write_once(self, rows: DataFrame, label: str, mode: Mode) -> None:
-        if label not in self.labels():
-            self.draft(rows, label).commit(mode)
-
-    def _commits(self) -> list[list[str]]:
-        markers = f"{self.location}/_commits"
-        if not files.exists(self.spark, markers):
-            return []
-        return [file.name.split(".", 2)[1:] for file in files.list_files(self.spark, markers)]
-
-
-def _folder_name(label: str) -> str:
-    unique = uuid.uuid4().hex[-12:]
-    return f"{unique}-{quote(label, safe='')}" if label else unique
+        Rows that meet ``set_aside`` go to a folder of their own in the same pass.
+        """
+        name = _new_name()
+        path = f"{self.location}/{name}"
+        if not self._dated_by and set_aside is None:
+            rows.write.parquet(path)
+            return Draft(self, [name], [], rows.schema)
+        part = self._month()
+        if set_aside is not None:
+            part = F.when(set_aside, _SET_ASIDE).otherwise(part)
+        rows.withColumn("part", part).write.partitionBy("part").parquet(path)
+        names = files.list_names(self.spark, path)
+        written = [f"{name}/{child}" for child in names if child.startswith("part=")]
+        aside = [folder for folder in written if folder.endswith(f"={_SET_ASIDE}")]
+        kept = [folder for folder in written if folder not in aside] or [self._empty_folder()]
+        return Draft(self, kept, aside, rows.schema)
+
+    def commit(self, folders: Sequence[str], label: str = "") -> None:
+        """Make these subfolders the table's content, in one step."""
+        name = f"{len(self._commits()):010d}-{quote(label, safe='')}"
+        files.write_text(self.spark, f"{self.location}/_commits/{name}", "\n".join(folders))
+
+    def _commits(self) -> list[str]:
+        names = files.list_names(self.spark, f"{self.location}/_commits")
+        return [name for name in names if name[0].isdigit()]
+
+    def _month(self) -> Column:
+        if not self._dated_by:
+            return F.lit(_NO_MONTH)
+        date = F.col(self._dated_by).try_cast("date")
+        return F.coalesce(F.year(date) * 100 + F.month(date), F.lit(_NO_MONTH))
+
+    def _empty_folder(self) -> str:
+        name = _new_name()
+        files.make_folder(self.spark, f"{self.location}/{name}")
+        return name
+
+
+def _new_name() -> str:
+    return uuid.uuid4().hex[-12:]
+
+
+def _plain_path(data_dir: str, name: str) -> str:
+    return files.escape_glob(f"{data_dir}/{name}.parquet")

@@ -3,7 +3,7 @@
 import uuid
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from flightcase import schemas
 from flightcase.session import run_for_each
@@ -55,22 +55,23 @@ class Warehouse:
         return f"{_identifier(self.namespace)}.{name}"
 
     def table(self, name: str) -> Table:
-        """One of the warehouse's tables."""
-        return Table(self.spark, f"{self.location}/{name}", schemas.ddl(name))
+        """One of the tables. Flights are stored by month, so corrections rewrite few of them."""
+        dated_by = "date" if name == "fact_flight" else None
+        return Table(self.spark, f"{self.location}/{name}", schemas.ddl(name), dated_by)
 
     def read(self, name: str) -> DataFrame:
         """The current rows of a table."""
         return self.table(name).read()
 
-    def draft(self, name: str, rows: DataFrame) -> Draft:
-        """Write a table's next version without putting it in place."""
-        return self.table(name).draft(_conform(rows, name))
+    def draft(self, name: str, rows: DataFrame, set_aside: Column | None = None) -> Draft:
+        """Write rows for a table without making them part of it yet."""
+        return self.table(name).draft(_conform(rows, name), set_aside)
 
     def put_in_place(self, *drafts: Draft) -> None:
         """Let drafts replace their tables, in the given order."""
         for draft in drafts:
-            draft.commit("replace")
-        self._update_catalog()
+            draft.replace()
+        self.update_catalog()
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace one table, and return the rows as written."""
@@ -81,9 +82,10 @@ class Warehouse:
     def append(self, name: str, rows: DataFrame, label: str = "") -> None:
         """Add rows to a table without rewriting stored ones; at most once per ``label``."""
         self.table(name).append(_conform(rows, name), label)
-        self._update_catalog()
+        self.update_catalog()
 
-    def _update_catalog(self) -> None:
+    def update_catalog(self) -> None:
+        """Let readers by name see the latest commits."""
         if self.namespace:
             self.create()
 

@@ -7,12 +7,12 @@ from pyspark.sql.streaming import DataStreamWriter
 from flightcase.functions.text import text
 from flightcase.operators.stacking import union_all
 from flightcase.plans.loading.dimensions import Dimensions, stored_dimensions
-from flightcase.plans.loading.flights import append_flights
+from flightcase.plans.loading.flights import FlightAppender
 from flightcase.schemas import KEPT_FLIGHT_FIELDS, ROUTE
 from flightcase.sources.tables import Table, read_table
 from flightcase.sources.warehouse import Warehouse
 from flightcase.streaming.replay import replay
-from flightcase.streaming.sinks import appending, batch_label
+from flightcase.streaming.sinks import batch_label
 
 DISTINCT_LINES_SCHEMA = ", ".join(f"{field} string" for field in KEPT_FLIGHT_FIELDS)
 
@@ -21,27 +21,27 @@ def flight_loader(
     lines: DataFrame, warehouse: Warehouse, dimensions: Dimensions
 ) -> DataStreamWriter:
     """Append each line once, to the warehouse's flights or else to its quarantine."""
-
-    def load(batch: DataFrame, batch_id: int) -> None:
-        append_flights(warehouse, batch, dimensions, batch_label(batch, batch_id))
-
-    return lines.writeStream.foreachBatch(load)
+    appender = FlightAppender(warehouse, dimensions)
+    return lines.writeStream.foreachBatch(
+        lambda batch, batch_id: appender.append(batch, batch_label(batch, batch_id))
+    )
 
 
 def line_deduplicator(lines: DataFrame, distinct_lines: Table) -> DataStreamWriter:
     """Append each combination of the kept fields when it is first seen.
 
-    ``dropDuplicates`` would send all copies of a line to one task. An aggregate combines them
-    before the shuffle; a line is new if the first and the latest batch it came in are the same.
+    Without a limit on lateness, ``dropDuplicates`` would hold the whole feed in executor state.
+    Here the output table is the memory. Copies share their date, so if the table is dated by
+    ``fl_date``, a batch is compared only with the months that it mentions.
     """
-    first_seen = (
-        lines.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*(text(field).alias(field) for field in KEPT_FLIGHT_FIELDS))
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        .where("is_new")
-        .drop("is_new")
-    )
-    return appending(first_seen, distinct_lines)
+
+    def append_unseen(batch: DataFrame, batch_id: int) -> None:
+        seen = distinct_lines.read_folders(distinct_lines.folders_of_months(batch))
+        unseen = batch.distinct().join(seen, batch.columns, "left_anti")
+        distinct_lines.append(unseen, batch_label(batch, batch_id))
+
+    kept = lines.select(*(text(field).alias(field) for field in KEPT_FLIGHT_FIELDS))
+    return kept.writeStream.foreachBatch(append_unseen)
 
 
 def stream_load_flights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +60,7 @@ def stream_load_flights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_distinct_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove re-sent lines from the flight feed, however far apart the copies arrive."""
-    distinct_lines = Table.scratch(spark, DISTINCT_LINES_SCHEMA)
+    distinct_lines = Table.scratch(spark, DISTINCT_LINES_SCHEMA, dated_by="fl_date")
     replay(
         lambda lines: line_deduplicator(lines, distinct_lines),
         read_table(spark, data_dir, "raw_flights").select("line_id", *KEPT_FLIGHT_FIELDS),

@@ -1,6 +1,5 @@
 """Replaying stored tables through a streaming job, to backfill it or to rehearse its restarts."""
 
-import itertools
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -8,9 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from flightcase.session import run_for_each
+from flightcase.sources import files
 from flightcase.workspace import scratch_folder
 
 BATCHES = 3
+# Small enough that a batch has files for all cores, even if few tasks wrote it.
+_ROWS_PER_FILE = 250_000
 
 
 def replay(
@@ -23,16 +25,14 @@ def replay(
     """
     spark = tables[0].sparkSession
     with scratch_folder(spark, "replay") as folder:
-        inboxes = {f"{folder}/inbox-{number}": table for number, table in enumerate(tables)}
-        slices = run_for_each(spark, lambda inbox: _slices(inboxes[inbox], batches), inboxes)
-        for _ in range(batches):
-            run_for_each(
-                spark, lambda inbox: slices[inbox].pop(0).write.parquet(inbox, "append"), inboxes
-            )
-            streams = [
-                spark.readStream.schema(table.schema).parquet(inbox)
-                for inbox, table in inboxes.items()
-            ]
+        feeds = {f"{folder}/feed-{number}": table for number, table in enumerate(tables)}
+        run_for_each(spark, lambda feed: _cut_up(feeds[feed], batches, f"{feed}/waiting"), feeds)
+        for batch in range(batches):
+            streams = []
+            for feed, table in feeds.items():
+                files.move(spark, f"{feed}/waiting/batch={batch}", f"{feed}/arrived/{batch}")
+                reader = spark.readStream.schema(table.schema).option("recursiveFileLookup", True)
+                streams.append(reader.parquet(f"{feed}/arrived"))
             catch_up(job(*streams), f"{folder}/checkpoint")
 
 
@@ -45,9 +45,13 @@ def catch_up(writer: DataStreamWriter, checkpoint: str) -> None:
         query.stop()
 
 
-def _slices(table: DataFrame, count: int) -> list[DataFrame]:
-    """Cut the table into equal ranges of its first column, which a scan can skip to."""
+def _cut_up(table: DataFrame, batches: int, folder: str) -> None:
+    """Write equal ranges of the table's first column to ``batch=0``, ``batch=1`` and so on."""
     arrival = F.col(table.columns[0])
     first, last = table.agg(F.min(arrival), F.max(arrival)).fillna(0).first()
-    cuts = [first + (last - first + 1) * part // count for part in range(count + 1)]
-    return [table.where(arrival.between(low, high - 1)) for low, high in itertools.pairwise(cuts)]
+    cuts = (first + (last - first) * part // batches for part in range(1, batches))
+    batch = sum(((arrival > cut).cast("int") for cut in cuts), F.lit(0))
+    writer = table.withColumn("batch", batch).write.partitionBy("batch")
+    writer.option("maxRecordsPerFile", _ROWS_PER_FILE).parquet(folder)
+    for number in range(batches):
+        files.make_folder(table.sparkSession, f"{folder}/batch={number}")

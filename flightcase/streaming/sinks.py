@@ -31,17 +31,3 @@ def upserting(
             afterwards()
 
     return aggregate.writeStream.outputMode("update").foreachBatch(write)
-
-
-def appending(rows: DataFrame, table: Table) -> DataStreamWriter:
-    """Append what each batch emits, once."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        label = batch_label(batch, batch_id)
-        if label in table.labels():
-            # Spark saves a batch's state only while the batch is being computed.
-            batch.write.format("noop").mode("append").save()
-        else:
-            table.append(batch, label)
-
-    return rows.writeStream.outputMode("update").foreachBatch(write)
