@@ -3,6 +3,8 @@ from pathlib import Path
 
 import pytest
 
+from flightcase.sources.warehouse import Warehouse
+from tests.odd_tables import odd_tables
 from tests.support import local_session, settings, write_tables
 
 
@@ -24,6 +26,21 @@ def sample_dir(data_root):
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("odd"), odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture
+def warehouse(spark, tmp_path):
+    return Warehouse(spark, str(tmp_path / "ware house"))
+
+
 @pytest.fixture
 def make_tables(tmp_path_factory):
     """Write the given rows, and empty tables for all others, into a new data folder."""
