@@ -54,7 +54,7 @@ def _load(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _append(spark: SparkSession, arguments: argparse.Namespace) -> None:
     warehouse = Warehouse(spark, arguments.warehouse)
-    delivery = Delivery.from_csv(spark, arguments.input_dir)
+    delivery = Delivery.from_csv(spark, arguments.input_dir, partial=True)
     code_lists = {codes: delivery.lookup(codes) for codes in CODE_LISTS}
     append_delivery(warehouse, delivery.flights, code_lists, arguments.name)
     append_cases(warehouse, delivery.cases, warehouse.read("dim_state"), arguments.name)
@@ -63,7 +63,7 @@ def _append(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _merge(spark: SparkSession, arguments: argparse.Namespace) -> None:
     warehouse = Warehouse(spark, arguments.warehouse)
-    delivery = Delivery.from_csv(spark, arguments.input_dir)
+    delivery = Delivery.from_csv(spark, arguments.input_dir, partial=True)
     for codes in CODE_LISTS:
         upsert_codes(warehouse, codes, delivery.lookup(codes))
     merge_flights(warehouse, delivery.flights, stored_dimensions(spark, warehouse.location))

@@ -1,5 +1,6 @@
 """Repeating a step of joins until nothing changes."""
 
+import itertools
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -7,19 +8,21 @@ from pyspark.sql import DataFrame
 from flightcase.workspace import materialize, new_folder, release
 
 
-def until_settled(state: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Apply ``step`` until no row of the state is ``active``.
+def until_settled(
+    state: DataFrame, step: Callable[[DataFrame], DataFrame], enough_steps: int | None = None
+) -> DataFrame:
+    """Apply ``step`` until no row is ``active``, or as often as is known to be enough.
 
     Each state is written to the shared working folder and its predecessor is released. Plans stay
     short, and a lost executor costs at most one step.
     """
     spark = state.sparkSession
     previous = None
-    while True:
+    for steps in itertools.count():
         folder = new_folder(spark, "step")
         state = materialize(state, folder)
         if previous:
             release(spark, previous)
-        if state.where("active").isEmpty():
+        if steps == enough_steps or state.where("active").isEmpty():
             return state.drop("active")
         previous, state = folder, step(state)

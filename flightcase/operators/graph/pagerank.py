@@ -1,5 +1,8 @@
 """Weighted PageRank (Page, Brin, Motwani and Winograd, 1999)."""
 
+import math
+import sys
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,23 +25,27 @@ def pagerank(
     itself. Scaling those ranks to sum to 1 is the same as letting dead ends jump anywhere, and
     spares each step a sum over the whole network.
     """
+    # Each step shrinks the total error by the damping factor, so after this many only floating
+    # point noise can be left.
+    enough_steps = math.ceil(math.log(sys.float_info.epsilon, damping))
 
     def solve(ids, source, target, weight):
         share = weight / np.bincount(source, weight)[source]
         rank = np.full(len(ids), 1 / (1 - damping))
-        while True:
+        for _ in range(enough_steps):
             previous = rank
             rank = 1 + damping * np.bincount(target, share * rank[source], len(ids))
             if np.all(np.abs(rank - previous) <= tolerance * rank):
-                return {"node": ids, "score": rank / rank.sum()}
+                break
+        return {"node": ids, "score": rank / rank.sum()}
 
     links = as_lookup(links)
     if all_fit(links, max_links_per_task):
         return solve_each(links, solve, "node bigint, score double")
-    return _by_joins(links, damping, tolerance)
+    return _by_joins(links, damping, tolerance, enough_steps)
 
 
-def _by_joins(links: DataFrame, damping: float, tolerance: float) -> DataFrame:
+def _by_joins(links: DataFrame, damping: float, tolerance: float, enough_steps: int) -> DataFrame:
     outgoing = as_lookup(links.groupBy("network", "source").agg(F.sum("weight").alias("outgoing")))
     shares = materialize(
         links.join(outgoing, ["network", "source"]).select(
@@ -63,7 +70,7 @@ def _by_joins(links: DataFrame, damping: float, tolerance: float) -> DataFrame:
 
     nodes = links.select("network", F.explode(F.array("source", "target")).alias("node")).distinct()
     start = nodes.withColumns({"rank": F.lit(1 / (1 - damping)), "active": F.lit(True)})
-    ranks = until_settled(start, step)
+    ranks = until_settled(start, step, enough_steps)
     sums = as_lookup(ranks.groupBy("network").agg(F.sum("rank").alias("all_ranks")))
     return ranks.join(sums, "network").select(
         "network", "node", (F.col("rank") / F.col("all_ranks")).alias("score")

@@ -85,7 +85,8 @@ def replace_flights(
     if fail_on_rejection:
         require_no_rejections(rejected_flights(lines, dimensions))
     flights, rejected = draft_flights(warehouse, lines, dimensions, profile)
-    warehouse.put_in_place(warehouse.draft("rejected_flights", rejected), flights)
+    warehouse.replace("rejected_flights", rejected)
+    flights.replace()
     return flights.rows.select("line_id", *STAR_TABLES["fact_flight"])
 
 
@@ -114,7 +115,6 @@ class FlightAppender:
         # The flights come last, so that their label says that the whole batch is in.
         self._warehouse.append("rejected_flights", rejected, label)
         flights.append(label)
-        self._warehouse.update_catalog()
 
 
 def load_flights_bulk(spark: SparkSession, data_dir: str) -> DataFrame:

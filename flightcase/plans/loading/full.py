@@ -61,7 +61,8 @@ def load_delivery(
         lambda: _draft_case_tables(warehouse, delivery.cases, dimensions[STATES], profile),
         lambda: _draft_flight_tables(warehouse, delivery.flights, dimensions, profile),
     )
-    warehouse.put_in_place(*code_tables.values(), *case_tables, *flight_tables)
+    for draft in (*code_tables.values(), *case_tables, *flight_tables):
+        draft.replace()
 
 
 def table_summary(warehouse: Warehouse) -> DataFrame:

@@ -45,7 +45,6 @@ def append_cases(
     records = warehouse.draft("fact_case", rows.withColumn("record_id", record_id), is_rejected())
     warehouse.append("rejected_cases", rejected_lines(records.aside, CASE_FIELDS), label)
     records.append(label)
-    warehouse.update_catalog()
 
 
 def merge_cases(warehouse: Warehouse, lines: DataFrame, states: DataFrame) -> DataFrame:
@@ -56,11 +55,11 @@ def merge_cases(warehouse: Warehouse, lines: DataFrame, states: DataFrame) -> Da
     """
     stored = warehouse.read("fact_case")
     usable = usable_cases(lines, states)
-    counties, last_id, quarantine = run_together(
+    counties, last_id, _ = run_together(
         warehouse.spark,
         lambda: add_counties(warehouse, usable),
         lambda: highest_id(stored, "record_id"),
-        lambda: warehouse.draft("rejected_cases", rejected_cases(lines, states)),
+        lambda: warehouse.append_missing("rejected_cases", rejected_cases(lines, states)),
     )
     counts = ("cases", "deaths")
     before = F.struct(*(F.max_by(count, "record_id").alias(count) for count in counts))
@@ -82,9 +81,7 @@ def merge_cases(warehouse: Warehouse, lines: DataFrame, states: DataFrame) -> Da
             action.alias("action"),
         )
     )
-    records = warehouse.draft("fact_case", merged)
-    warehouse.put_in_place(quarantine, records)
-    return records.rows
+    return warehouse.replace("fact_case", merged)
 
 
 class NewCasesReport:

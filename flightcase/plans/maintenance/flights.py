@@ -64,10 +64,9 @@ def merge_flights(warehouse: Warehouse, lines: DataFrame, dimensions: Dimensions
     corrected, _ = run_together(
         warehouse.spark,
         lambda: warehouse.draft("fact_flight", _correct(table.read_folders(outdated), resent)),
-        lambda: warehouse.replace("rejected_flights", rejected),
+        lambda: warehouse.append_missing("rejected_flights", rejected),
     )
     table.commit([*untouched, *corrected.folders, *inserted.folders])
-    warehouse.update_catalog()
     return union_all(
         [
             table.read_folders(untouched).withColumn("action", F.lit("unchanged")),

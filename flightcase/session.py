@@ -19,6 +19,8 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_MAX_JOBS_AT_ONCE = 16
+
 
 def start_session(settings: dict[str, str] | None = None) -> SparkSession:
     """Get a session with the recommended ``SETTINGS``, which ``settings`` extend or override."""
@@ -31,7 +33,7 @@ def run_together(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Resul
 
     Results come in the order of the jobs. A failure is raised once all of them have ended.
     """
-    with ThreadPoolExecutor(max_workers=max(len(jobs), 1)) as pool:
+    with ThreadPoolExecutor(max_workers=_MAX_JOBS_AT_ONCE) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [future.result() for future in futures]
 

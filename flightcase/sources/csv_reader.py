@@ -1,6 +1,5 @@
 """Reading delivered CSV files as text fields bound by position."""
 
-import itertools
 import re
 import uuid
 from collections.abc import Sequence
@@ -39,7 +38,12 @@ def read_csv(
       line, and all ``fields`` are empty because none of them can be trusted.
     """
     roots = [paths] if isinstance(paths, str) else paths
-    found = sorted({file for root in roots for file in files.list_files(spark, root, recursive)})
+    found = {file for root in roots for file in files.list_files(spark, root, recursive)}
+    return read_files(spark, sorted(found), fields)
+
+
+def read_files(spark: SparkSession, found: list[files.File], fields: Sequence[str]) -> DataFrame:
+    """Like ``read_csv``, for files that are already listed in their order of arrival."""
     line = csv_dialect.without_line_end(F.col("line"))
     # Filters cannot move below a generator, so each line is parsed once however it is filtered.
     parsed = F.inline(F.array(csv_dialect.parse_line(line, fields, "ragged_line")))
@@ -64,7 +68,7 @@ def _read_lines(spark: SparkSession, found: list[files.File]) -> DataFrame:
         .csv([files.escape_glob(file.path) for file in readable])
         .select(
             "line",
-            _without_scheme(F.col("_metadata.file_path")).alias("uri"),
+            F.col("_metadata.file_path").alias("uri"),
             _position_in_file().alias("position"),
         )
     )
@@ -99,22 +103,16 @@ def _reveal_hidden(found: list[files.File]) -> tuple[list[files.File], dict[str,
 
 def _listing(spark: SparkSession, found: list[files.File], readable: list[files.File]) -> DataFrame:
     """One row per file: the URI it is read under, its names, and where its line ids begin."""
-    first_ids = itertools.accumulate((file.size + _ROWS_PER_TASK for file in found), initial=0)
-    listing = pa.table(
-        {
-            "uri": pa.array([file.uri for file in readable], pa.string()),
-            "file_path": pa.array([_PART_SUFFIX.sub("", file.path) for file in found], pa.string()),
-            "first_id": pa.array(list(first_ids)[:-1], pa.int64()),
-        }
-    )
-    return spark.createDataFrame(listing).withColumns(
-        {"uri": _without_scheme(F.col("uri")), "file_name": F.substring_index("file_path", "/", -1)}
-    )
-
-
-def _without_scheme(uri: Column) -> Column:
-    """Hadoop spells the same file as ``file:/a`` or ``file:///a``; both become ``a``."""
-    return F.ltrim(F.substr(uri, F.instr(uri, ":") + 1), F.lit("/"))
+    entries, first_id = [], 0
+    for file, source in zip(found, readable):
+        # Hadoop spells the same URI as file:///a or as file:/a.
+        for uri in {source.uri, source.uri.replace(":///", ":/", 1)}:
+            path = _PART_SUFFIX.sub("", file.path)
+            entries.append({"uri": uri, "file_path": path, "first_id": first_id})
+        first_id += file.size + _ROWS_PER_TASK
+    schema = pa.schema({"uri": pa.string(), "file_path": pa.string(), "first_id": pa.int64()})
+    listing = spark.createDataFrame(pa.Table.from_pylist(entries, schema))
+    return listing.withColumn("file_name", F.substring_index("file_path", "/", -1))
 
 
 def _position_in_file() -> Column:

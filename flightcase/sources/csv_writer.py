@@ -10,19 +10,18 @@ from pyspark.sql import functions as F
 
 from flightcase.functions import csv_dialect
 from flightcase.operators.sizing import as_lookup
+from flightcase.session import run_for_each
 from flightcase.sources import files
 from flightcase.sources.csv_reader import PART_NAME
 from flightcase.workspace import scratch_folder
 
-LINES_PER_PART = 500_000
+LINES_PER_PART = 200_000
 
 # Names that cannot stand on disk as they are: empty, dots only, or suggesting compression.
 _RESERVED_NAME = re.compile(r"\.*|.*\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)", re.IGNORECASE)
 
 
-def write_field_files(
-    rows: DataFrame, file_path: Column, fields: Sequence[str], root: str
-) -> None:
+def write_field_files(rows: DataFrame, file_path: Column, fields: Sequence[str], root: str) -> None:
     """Write the fields of each row to the CSV file ``root/file_path``, below a header.
 
     Nothing is shuffled: a file whose rows lie in several partitions is written in as many parts.
@@ -116,11 +115,12 @@ def _name_parts(spark: SparkSession, staging: str, root: str) -> None:
     for file in _data_files(spark, staging):
         folder = file.path.removeprefix(f"{staging}/file_path=").partition("/")[0]
         parts[unquote(folder)].append(file)
+    targets = {}
     for file_path, written in parts.items():
         path = "/".join([root, *map(_name_on_disk, file_path.split("/"))])
         for part, file in enumerate(written):
-            target = PART_NAME.format(path=path, part=part) if part else path
-            files.move(spark, file.path, target)
+            targets[file.path] = PART_NAME.format(path=path, part=part) if part else path
+    run_for_each(spark, lambda source: files.move(spark, source, targets[source]), targets)
 
 
 def _name_on_disk(name: str) -> str:

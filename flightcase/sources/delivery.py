@@ -18,12 +18,11 @@ from flightcase.schemas import (
 )
 from flightcase.session import run_for_each
 from flightcase.sources import files
-from flightcase.sources.csv_reader import read_csv
+from flightcase.sources.csv_reader import read_files
 from flightcase.sources.csv_writer import write_field_files
 from flightcase.sources.tables import read_table
 
 _FACT_FOLDERS = {"raw_flights": ("flights", FLIGHT_FIELDS), "raw_cases": ("cases", CASE_FIELDS)}
-_LOOKUP_NAMES = {code_list.staged_table: f"{code_list.name}s" for code_list in CODE_LISTS}
 
 
 @dataclass(frozen=True)
@@ -38,21 +37,27 @@ class Delivery:
         return cls({name: read_table(spark, data_dir, name) for name in STAGED_TABLES})
 
     @classmethod
-    def from_csv(cls, spark: SparkSession, input_dir: str) -> "Delivery":
+    def from_csv(cls, spark: SparkSession, input_dir: str, partial: bool = False) -> "Delivery":
         """A delivery of CSV files.
 
         ``flights/`` and ``cases/`` hold any number of files, which count as having arrived in
         name order. ``lookups/`` holds files whose names begin with ``airline``, ``airport`` and
-        ``state``, in either letter case.
+        ``state``, in either letter case. Only a ``partial`` delivery may lack any of these.
         """
-        lookup_files = files.list_files(spark, f"{input_dir}/lookups")
+        present = files.list_names(spark, input_dir)
+
+        def files_in(folder: str) -> list[files.File]:
+            is_left_out = partial and present and folder not in present
+            return [] if is_left_out else files.list_files(spark, f"{input_dir}/{folder}")
+
         tables = {}
-        for code_list in CODE_LISTS:
-            paths = [f.path for f in lookup_files if f.name.lower().startswith(code_list.name)]
-            lines = read_csv(spark, paths, LOOKUP_FIELDS)
-            tables[code_list.staged_table] = _code_list_lines(lines)
+        for codes in CODE_LISTS:
+            found = [f for f in files_in("lookups") if f.name.lower().startswith(codes.name)]
+            if not found and not partial:
+                raise FileNotFoundError(f"There is no {codes.name} list in {input_dir}/lookups.")
+            tables[codes.staged_table] = _code_list_lines(read_files(spark, found, LOOKUP_FIELDS))
         for name, (folder, fields) in _FACT_FOLDERS.items():
-            tables[name] = read_csv(spark, f"{input_dir}/{folder}", fields).drop("file_path")
+            tables[name] = read_files(spark, files_in(folder), fields).drop("file_path")
         return cls(tables)
 
     @property
@@ -70,18 +75,19 @@ class Delivery:
     def write_csv(self, input_dir: str) -> None:
         """Lay the delivery out in an empty folder, in the form that ``from_csv`` reads."""
         spark = self.flights.sparkSession
-        for folder in ("lookups", "flights", "cases"):
-            files.make_folder(spark, f"{input_dir}/{folder}")
 
         def write(name: str) -> None:
             rows = self.tables[name]
             if name in _FACT_FOLDERS:
                 folder, fields = _FACT_FOLDERS[name]
+                files.make_folder(spark, f"{input_dir}/{folder}")
                 flat_name = F.replace("file_name", F.lit("/"), F.lit("%2F"))
                 write_field_files(rows, F.concat(F.lit(f"{folder}/"), flat_name), fields, input_dir)
             else:
-                path = F.lit(f"lookups/{_LOOKUP_NAMES[name]}.csv")
-                write_field_files(rows.orderBy("line_no"), path, LOOKUP_FIELDS, input_dir)
+                # The header alone stands for a list without lines.
+                path = f"lookups/{name.removeprefix('raw_')}.csv"
+                files.write_text(spark, f"{input_dir}/{path}", ",".join(LOOKUP_FIELDS))
+                write_field_files(rows.orderBy("line_no"), F.lit(path), LOOKUP_FIELDS, input_dir)
 
         run_for_each(spark, write, self.tables)
 

@@ -7,7 +7,7 @@ a table while it writes the next version. Each table takes one writer at a time.
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from urllib.parse import quote, unquote
 
@@ -75,16 +75,22 @@ class Table:
     """A table made of the subfolders that its latest commit lists.
 
     With ``dated_by``, each write is split by the month of that column, so that jobs can read or
-    rewrite single months.
+    rewrite single months. ``on_commit`` is called with the table after each change.
     """
 
     def __init__(
-        self, spark: SparkSession, location: str, schema: str, dated_by: str | None = None
+        self,
+        spark: SparkSession,
+        location: str,
+        schema: str,
+        dated_by: str | None = None,
+        on_commit: Callable[["Table"], None] | None = None,
     ):
         self.spark = spark
         self.location = location
         self.schema = schema
         self._dated_by = dated_by
+        self._on_commit = on_commit
         self._own_versions: list[list[str]] = []
 
     @classmethod
@@ -128,6 +134,15 @@ class Table:
         parts = {folder: folder.partition("/part=")[2] for folder in self.folders()}
         return [folder for folder, part in parts.items() if part in months or not part]
 
+    def unused_folders(self) -> list[str]:
+        """The paths of earlier versions and abandoned writes, for a retention job to remove."""
+        current = set(self.folders())
+        in_use = {folder.partition("/")[0] for folder in current}
+        unused = []
+        for name in set(files.list_names(self.spark, self.location)) - current - {"_commits"}:
+            unused += set(self._parts(name)) - current if name in in_use else [name]
+        return sorted(f"{self.location}/{folder}" for folder in unused)
+
     def labels(self) -> list[str]:
         """The labels of all labelled commits, oldest first."""
         labels = (commit.partition("-")[2] for commit in self._commits())
@@ -173,8 +188,7 @@ class Table:
         if set_aside is not None:
             part = F.when(set_aside, _SET_ASIDE).otherwise(part)
         rows.withColumn("part", part).write.partitionBy("part").parquet(path)
-        names = files.list_names(self.spark, path)
-        written = [f"{name}/{child}" for child in names if child.startswith("part=")]
+        written = self._parts(name)
         aside = [folder for folder in written if folder.endswith(f"={_SET_ASIDE}")]
         kept = [folder for folder in written if folder not in aside] or [self._empty_folder()]
         return Draft(self, kept, aside, rows.schema)
@@ -183,11 +197,17 @@ class Table:
         """Make these subfolders the table's content, in one step."""
         name = f"{len(self._commits()):010d}-{quote(label, safe='')}"
         files.write_text(self.spark, f"{self.location}/_commits/{name}", "\n".join(folders))
+        if self._on_commit:
+            self._on_commit(self)
 
     def _commits(self) -> list[str]:
         names = files.list_names(self.spark, f"{self.location}/_commits")
         return [name for name in names if name[0].isdigit()]
 
+    def _parts(self, name: str) -> list[str]:
+        children = files.list_names(self.spark, f"{self.location}/{name}")
+        return [f"{name}/{child}" for child in children if child.startswith("part=")]
+
     def _month(self) -> Column:
         if not self._dated_by:
             return F.lit(_NO_MONTH)

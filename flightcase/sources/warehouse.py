@@ -1,7 +1,9 @@
 """The star schema on disk, optionally published in Spark's catalog."""
 
+import threading
 import uuid
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -9,7 +11,10 @@ from flightcase import schemas
 from flightcase.session import run_for_each
 from flightcase.sources import files
 from flightcase.sources.tables import Draft, Table, read_table
-from flightcase.workspace import new_folder
+from flightcase.workspace import new_folder, on_release
+
+# Tables are written side by side, and each may be the first to need its namespace.
+_catalog_lock = threading.Lock()
 
 
 class Warehouse:
@@ -27,8 +32,12 @@ class Warehouse:
     @classmethod
     def scratch(cls, spark: SparkSession, in_catalog: bool = False) -> "Warehouse":
         """An empty warehouse in a working folder, with a fresh namespace if ``in_catalog``."""
-        namespace = f"flightcase_{uuid.uuid4().hex}" if in_catalog else None
-        return cls(spark, new_folder(spark, "warehouse"), namespace)
+        folder = new_folder(spark, "warehouse")
+        if not in_catalog:
+            return cls(spark, folder)
+        namespace = f"flightcase_{uuid.uuid4().hex}"
+        on_release(folder, lambda: spark.sql(f"DROP NAMESPACE IF EXISTS {namespace} CASCADE"))
+        return cls(spark, folder, namespace)
 
     @classmethod
     def copy_of(cls, spark: SparkSession, data_dir: str, tables: Iterable[str]) -> "Warehouse":
@@ -41,12 +50,15 @@ class Warehouse:
 
     def create(self) -> None:
         """Create the namespace and those star tables that are missing; filled ones stay."""
-        if self.namespace:
-            self.spark.sql(
-                f"CREATE NAMESPACE IF NOT EXISTS {_identifier(self.namespace)} "
-                f"LOCATION {_literal(self.location)}"
-            )
-        run_for_each(self.spark, self._publish, schemas.STAR_TABLES)
+
+        def create_table(name: str) -> None:
+            table = self.table(name)
+            if table.exists():
+                self._publish(name, table)
+            else:
+                table.create()
+
+        run_for_each(self.spark, create_table, schemas.STAR_TABLES)
 
     def catalog_name(self, name: str) -> str:
         """The name under which SQL and ``spark.table`` find a star table."""
@@ -57,7 +69,8 @@ class Warehouse:
     def table(self, name: str) -> Table:
         """One of the tables. Flights are stored by month, so corrections rewrite few of them."""
         dated_by = "date" if name == "fact_flight" else None
-        return Table(self.spark, f"{self.location}/{name}", schemas.ddl(name), dated_by)
+        publish = partial(self._publish, name)
+        return Table(self.spark, f"{self.location}/{name}", schemas.ddl(name), dated_by, publish)
 
     def read(self, name: str) -> DataFrame:
         """The current rows of a table."""
@@ -67,44 +80,37 @@ class Warehouse:
         """Write rows for a table without making them part of it yet."""
         return self.table(name).draft(_conform(rows, name), set_aside)
 
-    def put_in_place(self, *drafts: Draft) -> None:
-        """Let drafts replace their tables, in the given order."""
-        for draft in drafts:
-            draft.replace()
-        self.update_catalog()
-
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace one table, and return the rows as written."""
         draft = self.draft(name, rows)
-        self.put_in_place(draft)
+        draft.replace()
         return draft.rows
 
     def append(self, name: str, rows: DataFrame, label: str = "") -> None:
         """Add rows to a table without rewriting stored ones; at most once per ``label``."""
         self.table(name).append(_conform(rows, name), label)
-        self.update_catalog()
 
-    def update_catalog(self) -> None:
-        """Let readers by name see the latest commits."""
-        if self.namespace:
-            self.create()
+    def append_missing(self, name: str, rows: DataFrame) -> None:
+        """Add those of the rows that the table does not hold yet."""
+        stored = self.read(name)
+        self.append(name, rows.select(stored.columns).subtract(stored))
 
-    def _publish(self, name: str) -> None:
-        """Make sure that the table exists and that the catalog points at its current folders."""
-        table = self.table(name)
-        table.create()
-        if not self.namespace:
+    def _publish(self, name: str, table: Table) -> None:
+        """Point the catalog's entry for a star table at its current folders."""
+        if not self.namespace or name not in schemas.STAR_TABLES:
             return
         folders = table.folders()
         pattern = folders[0] if len(folders) == 1 else "{" + ",".join(folders) + "}"
         location = _literal(f"{table.location}/{pattern}")
         target = self.catalog_name(name)
-        if self.spark.catalog.tableExists(target):
-            self.spark.sql(f"ALTER TABLE {target} SET LOCATION {location}")
-        else:
+        with _catalog_lock:
+            if self.spark.catalog.tableExists(target):
+                self.spark.sql(f"ALTER TABLE {target} SET LOCATION {location}")
+                return
+            namespace = f"{_identifier(self.namespace)} LOCATION {_literal(self.location)}"
+            self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}")
             self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {target} ({table.schema}) "
-                f"USING parquet LOCATION {location}"
+                f"CREATE TABLE {target} ({table.schema}) USING parquet LOCATION {location}"
             )
 
 

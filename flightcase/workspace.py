@@ -9,7 +9,7 @@ import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from flightcase.sources import files
 
 _lock = threading.Lock()
-_own_folders: set[str] = set()
+# The folders that this process made, each with what must be undone when it is released.
+_own_folders: dict[str, list[Callable[[], object]]] = {}
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -42,17 +43,23 @@ def new_folder(spark: SparkSession, purpose: str, parent: str | None = None) ->
     """
     folder = files.qualified(spark, f"{parent or shared_root(spark)}/{purpose}-{uuid.uuid4().hex}")
     files.make_folder(spark, folder)
-    _own_folders.add(folder)
+    _own_folders[folder] = []
     return folder
 
 
+def on_release(folder: str, undo: Callable[[], object]) -> None:
+    """Have ``undo`` called just before a working folder is removed."""
+    _own_folders[folder].append(undo)
+
+
 def release(spark: SparkSession, folder: str) -> None:
     """Remove a folder that ``new_folder`` made in this process. Any other path is refused."""
     if folder not in _own_folders:
         raise ValueError(f"{folder} is not a working folder of this run.")
+    for undo in _own_folders.pop(folder):
+        undo()
     filesystem, path = files.hadoop_path(spark, folder)
     filesystem.delete(path, True)
-    _own_folders.discard(folder)
 
 
 def release_all(spark: SparkSession) -> None:

@@ -2,7 +2,7 @@ import pytest
 
 from flightcase import cli
 from flightcase.queries import all_queries
-from tests.small_delivery import FILES, edited, write_files
+from tests.small_delivery import FILES, write_files
 from tests.support import rows_of
 
 
@@ -26,7 +26,8 @@ def test_every_query_is_listed_with_a_sentence(run):
 
 def test_a_warehouse_is_loaded_corrected_extended_and_queried(spark, run, tmp_path):
     first = write_files(tmp_path / "first", FILES)
-    second = write_files(tmp_path / "second", edited("flights/03.csv", "120,900", "120,950"))
+    corrected = FILES["flights/03.csv"].replace("120,900", "120,950")
+    second = write_files(tmp_path / "second", {"flights/03.csv": corrected})
     warehouse = tmp_path / "warehouse"
 
     assert "fact_flight" in run("load", first, warehouse, "--profile", "strict")
@@ -42,6 +43,7 @@ def test_a_warehouse_is_loaded_corrected_extended_and_queried(spark, run, tmp_pa
     assert rows_of(spark.read.parquet(str(tmp_path / "counts"))) == [(12, 16)]
 
 
-def test_a_missing_input_ends_with_a_message(run, tmp_path):
+@pytest.mark.parametrize("command", ["load", "merge"])
+def test_a_missing_input_ends_with_a_message(run, tmp_path, command):
     with pytest.raises(SystemExit, match="no file or folder"):
-        run("load", tmp_path / "missing", tmp_path / "warehouse")
+        run(command, tmp_path / "missing", tmp_path / "warehouse")

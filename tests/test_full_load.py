@@ -162,6 +162,11 @@ def test_a_flight_load_that_accepts_no_bad_line_fails_before_it_writes(spark, tm
     assert list(tmp_path.iterdir()) == []
 
 
+def test_a_missing_code_list_stops_the_load(load):
+    with pytest.raises(FileNotFoundError, match="no airline list"):
+        load({path: text for path, text in FILES.items() if "airlines" not in path}, BULK)
+
+
 def test_a_ragged_code_list_stops_the_load(load):
     with pytest.raises(PySparkException, match="states.csv has a line without two fields"):
         load(edited("lookups/states.csv", '"Isles, Outer"', "Isles, Outer"), BULK)

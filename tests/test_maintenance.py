@@ -100,7 +100,8 @@ def test_merging_flights_rewrites_only_corrected_months(spark, warehouse, fill):
     assert after_first == rows_of(merged.drop("action"))
     assert rows_of(merge_flights(warehouse, lines, dimensions), "action") == [("unchanged",)] * 5
     assert rows_of(warehouse.read("fact_flight")) == after_first
-    assert warehouse.read("rejected_flights").count() == 2
+    merge_flights(warehouse, frame(spark, "raw_flights", [{"origin": "?"}]), dimensions)
+    assert rows_of(warehouse.read("rejected_flights"), "line_id") == [(1,), (4,), (5,)]
 
 
 def test_merging_cases_leaves_one_record_per_county_and_day(spark, warehouse, fill, states):

@@ -84,6 +84,24 @@ def test_rolling_over_removes_only_versions_of_the_same_run(spark, table):
     assert len(set(files.list_names(spark, table.location)) - {"_commits", *earlier_run}) == 3
 
 
+def test_unused_folders_are_all_that_no_reader_needs(spark, table):
+    table.replace(spark.range(1))
+    sifted = table.draft(spark.range(10, 14), set_aside=F.col("id") == 13)
+    sifted.replace()
+    table.append(spark.range(20, 21))
+    table.draft(spark.range(30, 31))
+    unused = map(files.escape_glob, table.unused_folders())
+    assert ids(spark.read.parquet(*unused)) == [0, 13, 30]
+
+
+def test_a_working_namespace_goes_with_its_folder(spark):
+    warehouse = Warehouse.scratch(spark, in_catalog=True)
+    warehouse.create()
+    assert spark.catalog.databaseExists(warehouse.namespace)
+    workspace.release(spark, warehouse.location)
+    assert not spark.catalog.databaseExists(warehouse.namespace)
+
+
 def test_creating_the_schema_again_keeps_its_rows(spark, published):
     name = published.catalog_name("dim_county")
     spark.sql(f"INSERT INTO {name} VALUES (1, 'Lake')")
