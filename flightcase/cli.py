@@ -6,21 +6,19 @@ import sys
 from collections.abc import Sequence
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from flightcase.plans.loading.dimensions import stored_dimensions
 from flightcase.plans.loading.full import load_folder, table_summary
 from flightcase.plans.loading.profiles import PROFILES
 from flightcase.plans.loading.screening import RejectedLinesError
-from flightcase.plans.maintenance.cases import append_cases, merge_cases
-from flightcase.plans.maintenance.dimensions import upsert_codes
-from flightcase.plans.maintenance.flights import append_delivery, merge_flights
+from flightcase.plans.maintenance.deliveries import append_folder, merge_folder, stage_folder
 from flightcase.plans.reports.summaries import export_summaries
 from flightcase.queries import all_queries
-from flightcase.schemas import CODE_LISTS, STAR_TABLES
+from flightcase.schemas import QUARANTINE_TABLES, STAR_TABLES
 from flightcase.session import start_session
-from flightcase.sources.delivery import Delivery
 from flightcase.sources.tables import read_table
+from flightcase.sources.views import temporary_views
 from flightcase.sources.warehouse import Warehouse
 from flightcase.workspace import release_all
 
@@ -32,9 +30,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         _list_queries()
         return
     spark = start_session()
+    spark.sparkContext.setLogLevel(arguments.log_level)
     try:
         arguments.run(spark, arguments)
-    except (RejectedLinesError, FileNotFoundError) as error:
+    except (AnalysisException, FileNotFoundError, RejectedLinesError) as error:
         sys.exit(f"flightcase: {error}")
     finally:
         release_all(spark)
@@ -52,22 +51,19 @@ def _load(spark: SparkSession, arguments: argparse.Namespace) -> None:
     table_summary(warehouse).show()
 
 
+def _stage(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    stage_folder(Warehouse(spark, arguments.warehouse), arguments.input_dir)
+
+
 def _append(spark: SparkSession, arguments: argparse.Namespace) -> None:
     warehouse = Warehouse(spark, arguments.warehouse)
-    delivery = Delivery.from_csv(spark, arguments.input_dir, partial=True)
-    code_lists = {codes: delivery.lookup(codes) for codes in CODE_LISTS}
-    append_delivery(warehouse, delivery.flights, code_lists, arguments.name)
-    append_cases(warehouse, delivery.cases, warehouse.read("dim_state"), arguments.name)
+    append_folder(warehouse, arguments.input_dir, arguments.name)
     table_summary(warehouse).show()
 
 
 def _merge(spark: SparkSession, arguments: argparse.Namespace) -> None:
     warehouse = Warehouse(spark, arguments.warehouse)
-    delivery = Delivery.from_csv(spark, arguments.input_dir, partial=True)
-    for codes in CODE_LISTS:
-        upsert_codes(warehouse, codes, delivery.lookup(codes))
-    merge_flights(warehouse, delivery.flights, stored_dimensions(spark, warehouse.location))
-    merge_cases(warehouse, delivery.cases, warehouse.read("dim_state"))
+    merge_folder(warehouse, arguments.input_dir)
     table_summary(warehouse).show()
 
 
@@ -76,9 +72,11 @@ def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _sql(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    for name in STAR_TABLES:
-        read_table(spark, arguments.data_dir, name).createOrReplaceTempView(name)
-    _deliver(spark.sql(arguments.statement), arguments)
+    tables = {name: read_table(spark, arguments.data_dir, name) for name in STAR_TABLES}
+    warehouse = Warehouse(spark, arguments.data_dir)
+    tables |= {name: warehouse.read(name) for name in QUARANTINE_TABLES}
+    with temporary_views(spark, tables, prefix=""):
+        _deliver(spark.sql(arguments.statement), arguments)
 
 
 def _export(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -95,6 +93,7 @@ def _deliver(result: DataFrame, arguments: argparse.Namespace) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="flightcase", description=__doc__)
+    parser.add_argument("--log-level", choices=("ERROR", "WARN", "INFO"), default="ERROR")
     commands = parser.add_subparsers(dest="command", required=True)
 
     delivery = argparse.ArgumentParser(add_help=False)
@@ -109,6 +108,9 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--fail-on-rejection", action="store_true", help="accept no bad line")
     load.set_defaults(run=_load)
 
+    stage = commands.add_parser("stage", parents=[delivery], help="save a delivery for audits")
+    stage.set_defaults(run=_stage)
+
     append = commands.add_parser("append", parents=[delivery], help="add a delivery")
     append.add_argument("--name", required=True, help="a delivery of this name is added once")
     append.set_defaults(run=_append)
@@ -123,7 +125,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("data_dir", help="a warehouse, or a folder of <table>.parquet")
     query.set_defaults(run=_query)
 
-    sql = commands.add_parser("sql", parents=[result], help="run Spark SQL on the star tables")
+    sql = commands.add_parser("sql", parents=[result], help="run Spark SQL on the stored tables")
     sql.add_argument("statement")
     sql.add_argument("data_dir")
     sql.set_defaults(run=_sql)

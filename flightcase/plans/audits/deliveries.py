@@ -1,16 +1,22 @@
 """Checks to run on a delivery before it is loaded."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flightcase.functions.aggregates import total
+from flightcase.functions.aggregates import leader, total
 from flightcase.functions.csv_dialect import field_count, without_line_end
-from flightcase.functions.fields import as_date, as_whole_number
+from flightcase.functions.fields import as_date, as_whole_number, is_date
 from flightcase.functions.periods import month_of
 from flightcase.functions.text import is_blank, match_key, text, unless_blank
 from flightcase.operators.lookup import look_up, match_counts
 from flightcase.operators.stacking import as_rows, union_all
-from flightcase.plans.loading.rules import CASE_RULES, FLIGHT_RULES, no_longer_than, well_formed
+from flightcase.plans.loading.rules import (
+    CASE_RULES,
+    FLIGHT_RULES,
+    Rule,
+    no_longer_than,
+    well_formed,
+)
 from flightcase.schemas import (
     CASE_FIELDS,
     CODE_LISTS,
@@ -25,7 +31,7 @@ from flightcase.sources.tables import read_table
 MAX_TEXT_LENGTH = 255
 
 
-def _length_rules(*fields: str) -> tuple:
+def _length_rules(*fields: str) -> tuple[Rule, ...]:
     return tuple(no_longer_than(field, MAX_TEXT_LENGTH) for field in fields)
 
 
@@ -38,7 +44,11 @@ FIELDS_BY_FOLDER = {"lookups/": LOOKUP_FIELDS, "flights/": FLIGHT_FIELDS, "cases
 
 
 def audit_drop_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each dropped file's empty, short, complete and long lines, leaving out its header."""
+    """Count each dropped file's empty, short, complete and long lines, leaving out its header.
+
+    A complete line has as many fields as its folder's kind of file should. Header-only files and
+    files in subfolders get a row too.
+    """
     expected = F.coalesce(
         *(
             F.when(F.col("file_path").startswith(folder), len(fields))
@@ -70,7 +80,10 @@ def audit_drop_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the missing, unreadable and over-long values per column rule, one scan per table."""
+    """Count the missing, unreadable and over-long values per column rule, one scan per table.
+
+    One row per rule in ``COLUMN_RULES``, also where nothing is wrong. A line may break several.
+    """
 
     def violations(table: str) -> DataFrame:
         rules = COLUMN_RULES[table]
@@ -90,7 +103,11 @@ def audit_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unmatched_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each code or state name that the code lists lack, and how many lines it would stop."""
+    """List each code or state name that the code lists lack, and how many lines it would stop.
+
+    One row per field (``role``) and exact spelling, over all lines whether well-formed or not.
+    ``first_line_id`` points at an example.
+    """
     return (
         _used_values(spark, data_dir)
         .join(_listed_values(spark, data_dir), ["key_kind", "key"], "left_anti")
@@ -99,7 +116,11 @@ def unmatched_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_lookup_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find ambiguous codes and state names, the line a strict load takes, and their uses."""
+    """Find ambiguous codes and state names, the line a strict load takes, and their uses.
+
+    One row per group of matching code list lines. ``uses`` counts the fields of fact lines that
+    match it, each of which a bulk load would multiply by ``copies``.
+    """
     uses = (
         _used_values(spark, data_dir)
         .groupBy("key_kind", "key")
@@ -121,7 +142,11 @@ def repeated_lookup_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def county_identity_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the county names under which a load merges several spellings, states or codes."""
+    """Show the county names under which a load merges several spellings, states or codes.
+
+    The warehouse keys counties by name alone and drops their codes, so this is the last place where
+    such differences can be seen. Blank values are not counted.
+    """
     return (
         read_table(spark, data_dir, "raw_cases")
         .where(~is_blank("county"))
@@ -178,6 +203,36 @@ def compare_load_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def late_lines_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how far each file reaches back, and so which finished months it would change.
+
+    A file's ``month`` is the one that most of its lines are dated in. ``late_lines`` are dated
+    before that month, the oldest by ``max_days_late``. Lines without a valid date are ignored.
+    """
+
+    def lines_per_day(source: str, field: str) -> DataFrame:
+        counts = read_table(spark, data_dir, f"raw_{source}").groupBy("file_name", field).count()
+        date = F.when(is_date(field), as_date(field)).alias("date")
+        return counts.select(F.lit(source).alias("source"), "file_name", date, "count")
+
+    file = ("source", "file_name")
+    days_late = F.datediff("main_month", "date")
+    return (
+        union_all([lines_per_day("flights", "fl_date"), lines_per_day("cases", "date")])
+        .where(F.isnotnull("date"))
+        .withColumn("month", month_of())
+        .withColumn("lines", F.sum("count").over(Window.partitionBy(*file, "month")))
+        .withColumn("main_month", leader("month", "lines").over(Window.partitionBy(*file)))
+        .groupBy(*file, "main_month")
+        .agg(
+            F.sum("count").alias("dated_lines"),
+            total(F.when(days_late > 0, F.col("count"))).alias("late_lines"),
+            F.greatest(F.max(days_late), F.lit(0)).alias("max_days_late"),
+        )
+        .withColumnRenamed("main_month", "month")
+    )
+
+
 def _used_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each exact text that fact lines hold in a role; only these few are normalised and joined."""
     flight_roles = {role.field: f"{role.code_list.name}_code" for role in FLIGHT_ROLES}

@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flightcase.functions.aggregates import total
+from flightcase.functions.aggregates import leader, total
 from flightcase.functions.text import match_key
 from flightcase.operators.series import timeline
 from flightcase.operators.stacking import as_rows, union_all
@@ -80,7 +80,11 @@ def count_repeats(rows: DataFrame, key: Sequence[Column | str]) -> DataFrame:
 
 
 def audit_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the orphans of each of the seven foreign keys."""
+    """Count the orphans of each of the seven foreign keys.
+
+    ``orphan_rows`` are the fact rows whose id has no dimension row, and ``orphan_ids`` the distinct
+    such ids. Reports that show a name leave those rows out.
+    """
 
     def audit(table: str) -> DataFrame:
         parents = {
@@ -94,7 +98,11 @@ def audit_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check each of the six tables for repeated ids and repeated natural keys."""
+    """Check each of the six tables for repeated ids and repeated natural keys.
+
+    Two rows per table, also where nothing is wrong. Text keys are compared ignoring case and
+    accents, as loads compare them.
+    """
     audits = []
     for table, types in STAR_TABLES.items():
         rows = read_table(spark, data_dir, table)
@@ -108,8 +116,39 @@ def audit_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(audits)
 
 
+def audit_airport_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find flights that put an airport in another state than most of its flights do.
+
+    Airports have no state of their own, so such a flight is reported under the wrong state and no
+    foreign key notices. One row per airport and unusual state, with the flights at either end.
+    """
+    ends = as_rows(
+        {
+            "airport_id": F.col(f"{end}_airport_id"),
+            "state_id": F.col(f"{end}_state_id"),
+            "is_origin": F.lit(end == "origin"),
+        }
+        for end in ("origin", "destination")
+    )
+    usual = leader("state_id", "movements").over(Window.partitionBy("airport_id"))
+    return (
+        read_table(spark, data_dir, "fact_flight")
+        .select(ends)
+        .groupBy("airport_id", "state_id")
+        .agg(F.count("*").alias("movements"), F.count_if("is_origin").alias("departures"))
+        .withColumn("arrivals", F.col("movements") - F.col("departures"))
+        .withColumn("usual_state_id", usual)
+        .where(F.col("state_id") != F.col("usual_state_id"))
+        .drop("movements")
+    )
+
+
 def repeated_flights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find flights stored more than once; ``versions`` above 1 means that the copies conflict."""
+    """Find flights stored more than once; ``versions`` above 1 means that the copies conflict.
+
+    One row per repeated ``FLIGHT_KEY``. A version is a distinct combination of all columns but the
+    id.
+    """
     flights = read_table(spark, data_dir, "fact_flight")
     versions = flights.groupBy(*flights.drop("flight_id").columns).agg(
         F.count("*").alias("copies"),
@@ -129,7 +168,11 @@ def repeated_flights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def case_reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the runs of days that each county skipped, which distort daily differences."""
+    """List the runs of days that each county skipped, which distort daily differences.
+
+    One row per gap between two records, with the counts on either side. The days before a county's
+    first record and after its last are no gap.
+    """
     series = timeline(COUNTY)
     previous_date = F.lag("date").over(series)
     return (
@@ -147,7 +190,11 @@ def case_reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def state_day_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show per state how far departures and case records cover the same days."""
+    """Show per state how far departures and case records cover the same days.
+
+    The main report hides the days with cases only, and shows 0 new cases on the days with flights
+    only. States that either the dimension or the facts lack get a row too.
+    """
     has_flights, has_cases = F.isnotnull("flights"), F.isnotnull("cases")
     days = state_days(
         read_table(spark, data_dir, "fact_flight"), read_table(spark, data_dir, "fact_case")

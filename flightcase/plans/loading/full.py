@@ -10,7 +10,7 @@ from flightcase.plans.loading.cases import draft_case_tables, rejected_cases
 from flightcase.plans.loading.dimensions import Dimensions, code_dimension
 from flightcase.plans.loading.flights import draft_flights, rejected_flights
 from flightcase.plans.loading.profiles import BULK, STRICT, Profile
-from flightcase.plans.loading.screening import rejection_counts, require_no_rejections
+from flightcase.plans.loading.screening import RAGGED, rejection_counts, require_no_rejections
 from flightcase.plans.reports.daily import departures_and_new_cases
 from flightcase.plans.reports.grains import state_case_totals, state_departures
 from flightcase.schemas import CODE_LISTS, STAR_TABLES, STATES
@@ -49,6 +49,7 @@ def load_delivery(
     spark = warehouse.spark
     listed = {codes: code_dimension(delivery.lookup(codes), codes) for codes in CODE_LISTS}
     if fail_on_rejection:
+        require_no_rejections(delivery.rejected_codes.withColumn("reason", F.lit(RAGGED)))
         require_no_rejections(rejected_flights(delivery.flights, listed))
         require_no_rejections(rejected_cases(delivery.cases, listed[STATES]))
 
@@ -56,12 +57,13 @@ def load_delivery(
         spark, lambda codes: warehouse.draft(codes.table, listed[codes]), CODE_LISTS
     )
     dimensions = {codes: draft.rows for codes, draft in code_tables.items()}
-    case_tables, flight_tables = run_together(
+    rejected_codes, case_tables, flight_tables = run_together(
         spark,
+        lambda: warehouse.draft("rejected_codes", delivery.rejected_codes),
         lambda: _draft_case_tables(warehouse, delivery.cases, dimensions[STATES], profile),
         lambda: _draft_flight_tables(warehouse, delivery.flights, dimensions, profile),
     )
-    for draft in (*code_tables.values(), *case_tables, *flight_tables):
+    for draft in (*code_tables.values(), *case_tables, *flight_tables, rejected_codes):
         draft.replace()
 
 
@@ -105,7 +107,11 @@ def file_summary(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
 
 
 def load_warehouse_bulk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bulk-load the staged delivery by way of CSV files, and summarise each written table."""
+    """Bulk-load the staged delivery by way of CSV files, and summarise each written table.
+
+    Malformed lines and those with unknown codes go to quarantine, a repeated code multiplies its
+    lines, and blank measures are stored as 0.
+    """
     warehouse = Warehouse.scratch(spark)
     with scratch_folder(spark, "delivery") as input_dir:
         Delivery.from_tables(spark, data_dir).write_csv(input_dir)
@@ -114,7 +120,11 @@ def load_warehouse_bulk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_warehouse_strict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the staged delivery, accepting or refusing each file whole, and report on the files."""
+    """Load the staged delivery, accepting or refusing each file whole, and report on the files.
+
+    One malformed or unmatched line gets its file refused; the quarantine tables name those lines. A
+    repeated code takes its first match, and blank air times and distances stay null.
+    """
     warehouse = Warehouse.scratch(spark)
     delivery = Delivery.from_tables(spark, data_dir)
     load_delivery(warehouse, delivery, STRICT)

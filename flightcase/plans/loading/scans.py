@@ -60,7 +60,10 @@ def scan_flight_directory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_case_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dropped case lines with typed dates and counts; what cannot be read becomes null."""
+    """The dropped case lines with typed dates and counts; what cannot be read becomes null.
+
+    A blank count is 0. ``well_formed`` says that the date and both counts could be read.
+    """
     root = restore_subfolder(read_table(spark, data_dir, "drop_lines"), "cases")
     lines = scan_restored(spark, root, f"{root}/cases", CASE_FIELDS, recursive=True)
     typed = lines.withColumns(

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from flightcase.plans.loading.rules import Rule
 
+RAGGED = "wrong_field_count"
 _UNKNOWN = "unknown"
 
 
@@ -33,7 +34,7 @@ def screen(
     """
     ragged = F.col("ragged_line") if "ragged_line" in lines.columns else F.lit(None)
     reason = F.coalesce(
-        F.when(ragged.isNotNull(), "wrong_field_count"),
+        F.when(ragged.isNotNull(), RAGGED),
         *(F.when(rule.is_broken(), f"{rule.name}: {rule.field}") for rule in rules),
         *(F.when(F.isnull(column), f"{_UNKNOWN}: {field}") for field, column in ids.items()),
     )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightcase.functions.periods import month_of
 from flightcase.operators.numbering import highest_id, unique_id
 from flightcase.operators.series import daily_change
 from flightcase.operators.stacking import union_all
@@ -113,6 +114,27 @@ class NewCasesReport:
         self._table.replace(upsert(saved, changes, STATE_DAY), label=delivery)
 
 
+def append_case_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the staged case lines to a copy of the warehouse, and show each month's growth.
+
+    Nothing is merged. ``rows_of_new_counties`` counts the rows whose county name had to be added.
+    """
+    warehouse = Warehouse.copy_of(spark, data_dir, ["dim_county", "fact_case"])
+    is_added = F.col("record_id") > highest_id(warehouse.read("fact_case"), "record_id")
+    is_new_county = F.col("county_id") > highest_id(warehouse.read("dim_county"), "county_id")
+    lines = read_table(spark, data_dir, "raw_cases")
+    append_cases(warehouse, lines, read_table(spark, data_dir, "dim_state"))
+    return (
+        warehouse.read("fact_case")
+        .groupBy(month_of())
+        .agg(
+            F.count_if(~is_added).alias("rows_before"),
+            F.count_if(is_added).alias("rows_added"),
+            F.count_if(is_added & is_new_county).alias("rows_of_new_counties"),
+        )
+    )
+
+
 def merge_case_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the staged case lines into a copy of the stored records, one per county and day."""
     warehouse = Warehouse.copy_of(spark, data_dir, ["dim_county", "fact_case"])
@@ -122,7 +144,10 @@ def merge_case_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_new_cases_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save the new-cases report, then update only the days that the staged case lines touch."""
+    """Save the new-cases report, then update only the days that the staged case lines touch.
+
+    The result equals a full recomputation. ``status`` is ``added``, ``changed`` or ``same``.
+    """
     states = read_table(spark, data_dir, "dim_state")
     report = NewCasesReport(spark, new_folder(spark, "new-cases"))
     report.rebuild(read_table(spark, data_dir, "fact_case"), states)

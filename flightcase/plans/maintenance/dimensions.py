@@ -6,10 +6,16 @@ from pyspark.sql import functions as F
 from flightcase.functions.text import match_key, text
 from flightcase.operators.lookup import first_match, look_up, without_match
 from flightcase.operators.numbering import highest_id
-from flightcase.plans.loading.dimensions import code_dimension, list_dimensions, new_counties
+from flightcase.plans.loading.dimensions import (
+    Dimensions,
+    code_dimension,
+    list_dimensions,
+    new_counties,
+)
 from flightcase.plans.loading.rules import CASE_RULES, well_formed
 from flightcase.schemas import CODE_LISTS, CodeList
 from flightcase.session import run_for_each
+from flightcase.sources.delivery import Delivery
 from flightcase.sources.tables import read_table
 from flightcase.sources.warehouse import Warehouse
 
@@ -20,11 +26,16 @@ def add_counties(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     return warehouse.read("dim_county")
 
 
-def add_codes(warehouse: Warehouse, code_list: CodeList, lines: DataFrame) -> DataFrame:
-    """Add the unseen codes of a code list to its dimension, and return all of it."""
-    stored = warehouse.read(code_list.table)
-    warehouse.append(code_list.table, _new_codes(stored, _first_lines(lines), code_list))
-    return warehouse.read(code_list.table)
+def add_all_codes(warehouse: Warehouse, delivery: Delivery) -> Dimensions:
+    """Add each unseen code of the three code lists to its dimension, and return the dimensions."""
+
+    def add(codes: CodeList) -> DataFrame:
+        stored = warehouse.read(codes.table)
+        listed = _first_lines(delivery.lookup(codes))
+        warehouse.append(codes.table, _new_codes(stored, listed, codes))
+        return warehouse.read(codes.table)
+
+    return run_for_each(warehouse.spark, add, CODE_LISTS)
 
 
 def upsert_codes(warehouse: Warehouse, code_list: CodeList, lines: DataFrame) -> DataFrame:
@@ -47,7 +58,10 @@ def upsert_codes(warehouse: Warehouse, code_list: CodeList, lines: DataFrame) ->
 
 
 def extend_county_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A copy of the county dimension, extended by the unseen names of the staged case lines."""
+    """A copy of the county dimension, extended by the unseen names of the staged case lines.
+
+    Only well-formed lines count. Stored rows stay as they are, and ``is_new`` marks the others.
+    """
     warehouse = Warehouse.copy_of(spark, data_dir, ["dim_county"])
     last_id = highest_id(warehouse.read("dim_county"), "county_id")
     lines = well_formed(read_table(spark, data_dir, "raw_cases"), CASE_RULES)

@@ -13,28 +13,16 @@ from flightcase.plans.loading.dimensions import Dimensions, stored_dimensions
 from flightcase.plans.loading.flights import FlightAppender, screen_flights
 from flightcase.plans.loading.profiles import STRICT
 from flightcase.plans.loading.screening import is_rejected, rejected_lines
-from flightcase.plans.maintenance.dimensions import add_codes
-from flightcase.schemas import CODE_LISTS, FLIGHT_FIELDS, FLIGHT_KEY, CodeList
-from flightcase.session import run_for_each, run_together
+from flightcase.plans.maintenance.dimensions import add_all_codes
+from flightcase.schemas import CODE_LISTS, FLIGHT_FIELDS, FLIGHT_KEY
+from flightcase.session import run_together
+from flightcase.sources.delivery import Delivery
 from flightcase.sources.tables import read_table
 from flightcase.sources.warehouse import Warehouse
 
 CORRECTABLE = ("tail_number", "cancelled", "distance", "air_time")
 
 
-def append_delivery(
-    warehouse: Warehouse, lines: DataFrame, code_lists: dict[CodeList, DataFrame], label: str = ""
-) -> None:
-    """Add missing codes to the dimensions, then append the flight lines without merging any.
-
-    Give a ``label`` that names the delivery, and running the job again will not add it twice.
-    """
-    dimensions = run_for_each(
-        warehouse.spark, lambda codes: add_codes(warehouse, codes, code_lists[codes]), CODE_LISTS
-    )
-    FlightAppender(warehouse, dimensions).append(lines, label)
-
-
 def merge_flights(warehouse: Warehouse, lines: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Upsert lines by ``FLIGHT_KEY``, and return the merged table with each row's ``action``.
 
@@ -77,12 +65,16 @@ def merge_flights(warehouse: Warehouse, lines: DataFrame, dimensions: Dimensions
 
 
 def append_flight_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the staged flights to a copy of the warehouse, and show each month's growth."""
+    """Append the staged flights to a copy of the warehouse, and show each month's growth.
+
+    Codes that only the staged lists have are added to the dimensions first. Nothing is merged, so
+    a flight that is already stored is stored again.
+    """
     tables = ["fact_flight", *(codes.table for codes in CODE_LISTS)]
     warehouse = Warehouse.copy_of(spark, data_dir, tables)
     is_added = F.col("flight_id") > highest_id(warehouse.read("fact_flight"), "flight_id")
-    code_lists = {codes: read_table(spark, data_dir, codes.staged_table) for codes in CODE_LISTS}
-    append_delivery(warehouse, read_table(spark, data_dir, "raw_flights"), code_lists)
+    delivery = Delivery.from_tables(spark, data_dir)
+    FlightAppender(warehouse, add_all_codes(warehouse, delivery)).append(delivery.flights)
     return (
         warehouse.read("fact_flight")
         .groupBy(month_of())
@@ -96,7 +88,11 @@ def append_flight_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_flight_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the staged flight lines into a copy of the stored flights, the latest line winning."""
+    """Merge the staged flight lines into a copy of the stored flights, the latest line winning.
+
+    One row per flight afterwards, with what happened to it: ``inserted``, ``updated`` or
+    ``unchanged``. ``stored_flight_id`` is null for an inserted one.
+    """
     warehouse = Warehouse.copy_of(spark, data_dir, ["fact_flight"])
     lines = read_table(spark, data_dir, "raw_flights")
     merged = merge_flights(warehouse, lines, stored_dimensions(spark, data_dir))

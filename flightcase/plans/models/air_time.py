@@ -38,7 +38,10 @@ def estimate_air_time(training: DataFrame, flights: DataFrame) -> DataFrame:
 
 
 def impute_air_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the air time of flown flights that lack one, and of held-out days as a check."""
+    """Estimate the air time of flown flights that lack one, and of held-out days as a check.
+
+    ``role`` is ``missing`` or ``holdout``; all other flown flights with a distance train the model.
+    """
     role = F.when(F.zeroifnull("air_time") <= 0, "missing").when(is_holdout_day(), "holdout")
     flights = (
         read_table(spark, data_dir, "fact_flight")
@@ -50,7 +53,10 @@ def impute_air_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_air_time_by_distance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each airline's least-squares line of air time on distance; null where it is undefined."""
+    """Each airline's least-squares line of air time on distance; null where it is undefined.
+
+    All flown flights with a positive air time and distance count, outliers included.
+    """
     points = ("air_time", "distance")
     has_line = varies("distance")
     return (

@@ -3,10 +3,11 @@
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightcase.functions.periods import month_of
+from flightcase.operators.medians import exact_medians
 from flightcase.operators.series import days_earlier, timeline
 from flightcase.operators.sizing import as_lookup
 from flightcase.plans.reports.grains import county_days
@@ -36,11 +37,12 @@ def forecast_last_week(cases: DataFrame) -> DataFrame:
     outlooks = materialize(_weekly_outlooks(cases, cutoff)).select(
         "*", F.posexplode("next_week").alias("day", "actual_cases")
     )
-    share = (F.col("actual_cases") - F.col("level")) / F.col("gain")
+    percent = F.rint(100 * F.try_divide(F.col("actual_cases") - F.col("level"), "gain"))
+    examples = outlooks.where(F.col("week_end") < cutoff).withColumn("percent", percent)
     shares = (
-        outlooks.where((F.col("week_end") < cutoff) & (F.col("gain") > 0))
-        .groupBy("day", "trend")
-        .agg(F.when(F.count(share) >= MIN_EXAMPLES, F.percentile_approx(share, 0.5)).alias("share"))
+        exact_medians(examples.where(F.isnotnull("percent")), ["day", "trend"], "percent")
+        .where(F.col("size") >= MIN_EXAMPLES)
+        .select("day", "trend", (F.col("median") / 100).alias("share"))
     )
     days_ahead = F.col("day") + 1
     forecast = F.col("level") + F.col("gain") * F.coalesce("share", days_ahead / HORIZON_DAYS)
@@ -66,7 +68,7 @@ def county_curves(cases: DataFrame) -> DataFrame:
     """Each sizeable county's ``curve``: the share of its ``peak_cases`` reached by each month."""
     months = cases.select(month_of()).distinct().agg(F.sort_array(F.collect_list("month")))
 
-    def share_by(month):
+    def share_by(month: Column) -> Column:
         so_far = F.filter("highs", lambda high: high["month"] <= month)
         return F.zeroifnull(F.array_max(so_far["cases"])) / F.col("peak_cases")
 
@@ -85,7 +87,11 @@ def county_curves(cases: DataFrame) -> DataFrame:
 
 
 def cluster_county_curves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sort counties into three kinds by when their cases came, with k-means on their curves."""
+    """Sort counties into three kinds by when their cases came, with k-means on their curves.
+
+    Counties that never reached 100 cases are left out. ``squared_distance`` tells how far a
+    county's curve lies from its cluster's mean.
+    """
     curves = materialize(county_curves(read_table(spark, data_dir, "fact_case")))
     clustered = _with_clusters(curves.withColumn("features", array_to_vector("curve")))
     means = clustered.groupBy("cluster").agg(
@@ -98,7 +104,7 @@ def cluster_county_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _weekly_outlooks(cases: DataFrame, cutoff) -> DataFrame:
+def _weekly_outlooks(cases: DataFrame, cutoff: Column) -> DataFrame:
     """Per county and week that ends with a record: its state then, and the next week's counts.
 
     The ``level`` is the week's highest count, because a counter may drop to 0 for a day.
@@ -121,7 +127,7 @@ def _weekly_outlooks(cases: DataFrame, cutoff) -> DataFrame:
         )
     )
 
-    def a_week_before(value: str):
+    def a_week_before(value: str) -> Column:
         return days_earlier(value, COUNTY, HORIZON_DAYS, "week_end")
 
     gain = F.coalesce(F.col("level") - a_week_before("level"), "gain_within")

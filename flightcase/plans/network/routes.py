@@ -31,19 +31,29 @@ def route_links(flights: DataFrame, network: Column | None = None) -> DataFrame:
 
 
 def airport_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each airport's importance in each month's network, as PageRank weighted by flights."""
+    """Each airport's importance in each month's network, as PageRank weighted by flights.
+
+    The score is the long-run share of time that a traveller spends there who takes a random flight
+    85% of the time and otherwise jumps to any airport.
+    """
     links = route_links(read_table(spark, data_dir, "fact_flight"), month_of())
     return pagerank(links).toDF("month", "airport_id", "score")
 
 
 def airport_reach_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many airports lie exactly one, two or more legs from each airport in each month."""
+    """How many airports lie exactly one, two or more legs from each airport in each month.
+
+    Legs have a direction, and may be chained across airlines and in any order of dates.
+    """
     links = route_links(read_table(spark, data_dir, "fact_flight"), month_of())
     return nodes_by_distance(links).toDF("month", "origin_airport_id", "legs", "airports")
 
 
 def route_network_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The groups of airports that each day's flights leave cut off from one another."""
+    """The groups of airports that each day's flights leave cut off from one another.
+
+    One row per date and airport with flights; a group is named after its lowest airport id.
+    """
     links = route_links(read_table(spark, data_dir, "fact_flight"), F.col("date"))
     return connected_components(links).toDF("date", "airport_id", "component_id", "component_size")
 

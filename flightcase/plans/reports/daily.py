@@ -33,7 +33,11 @@ def departures_and_new_cases(
 
 
 def flights_and_new_cases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main report: departures and newly reported cases per state and day."""
+    """The main report: departures and newly reported cases per state and day.
+
+    New cases are the state's total minus its total one calendar day earlier, so they can be
+    negative. A state-day without departures has no row.
+    """
     report = departures_and_new_cases(
         state_departures(read_table(spark, data_dir, "fact_flight")),
         state_case_totals(read_table(spark, data_dir, "fact_case")),

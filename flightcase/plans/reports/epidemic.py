@@ -1,6 +1,6 @@
 """Reports on the county case counters, which skip days, fall, and arrive more than once."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flightcase.functions.periods import month_of, week_of
@@ -14,7 +14,11 @@ MIN_STREAK_WEEKS = 3
 
 
 def county_daily_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each county's new cases and deaths per day, with falling counters flagged."""
+    """Each county's new cases and deaths per day, with falling counters flagged.
+
+    Without a record for the calendar day before, ``has_previous_day`` is false and the whole
+    counter shows as new.
+    """
     changes = county_days(read_table(spark, data_dir, "fact_case")).select(
         *COUNTY,
         "date",
@@ -75,12 +79,20 @@ def carried_state_totals(cases: DataFrame) -> DataFrame:
 
 
 def state_totals_carried_forward(spark: SparkSession, data_dir: str) -> DataFrame:
-    """State totals and new cases per day that skipped days and repeated records do not distort."""
+    """State totals and new cases per day that skipped days and repeated records do not distort.
+
+    One row per state and date of the table, from the state's first record on. ``counties_carried``
+    counts the counties that contribute an older record.
+    """
     return carried_state_totals(read_table(spark, data_dir, "fact_case"))
 
 
 def monthly_cases_and_deaths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """New cases, new deaths and deaths per case by state and month."""
+    """New cases, new deaths and deaths per case by state and month.
+
+    A county's change is its last counter of the month minus its last one before, however old.
+    ``deaths_per_case`` is null unless cases rose.
+    """
     changes = county_closings(read_table(spark, data_dir, "fact_case"), month_of()).withColumns(
         {count: change_since_last(count, COUNTY, "month") for count in ("cases", "deaths")}
     )
@@ -99,7 +111,11 @@ def monthly_cases_and_deaths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_counties_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three counties with the most new cases in each state and week."""
+    """The three counties with the most new cases in each state and week.
+
+    Weeks begin on Monday. Only known counties whose cases rose take part, and a tie goes to the
+    lower id.
+    """
     counties = read_table(spark, data_dir, "dim_county").withColumnRenamed("name", "county_name")
     standings = Window.partitionBy("state_id", "week_start").orderBy(
         F.desc("new_cases"), "county_id"
@@ -116,9 +132,12 @@ def top_counties_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def county_growth_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each county's waves: three or more weeks in a row in which weekly new cases rose."""
+    """Each county's waves: three or more weeks in a row in which weekly new cases rose.
+
+    A week's gain needs records in it and in the week before, so a week without records ends a run.
+    """
 
-    def since_last_week(value: str):
+    def since_last_week(value: str) -> Column:
         return F.col(value).cast("bigint") - days_earlier(value, COUNTY, 7, "week_start")
 
     # Consecutive weeks stay level with their row numbers, so the difference names the run.

@@ -22,7 +22,11 @@ OUTBREAK_WINDOW_DAYS = 28
 
 
 def seven_day_flights_and_cases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trailing seven-day means of each state's departures and known new cases."""
+    """Trailing seven-day means of each state's departures and known new cases.
+
+    They smooth out the weekday pattern. New cases are known only if a day and the one before both
+    have records; ``known_days`` counts those in the window.
+    """
     week = trailing_days(["state_id"], 7)
     days = state_days(
         read_table(spark, data_dir, "fact_flight"), read_table(spark, data_dir, "fact_case")
@@ -41,7 +45,11 @@ def seven_day_flights_and_cases(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def flights_cases_lag_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per state, the correlation of daily departures with new cases zero to four weeks later."""
+    """Per state, the correlation of daily departures with new cases zero to four weeks later.
+
+    ``pairs`` counts the days with departures whose later new cases are known. Pearson's coefficient
+    is null if either value is constant.
+    """
     spread = F.stddev_pop("flights") * F.stddev_pop("new_cases")
     correlation = F.try_divide(F.covar_pop("flights", "new_cases"), spread)
     return (
@@ -59,7 +67,11 @@ def flights_cases_lag_correlation(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def inbound_case_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each state's daily arrivals, weighted by the new cases of the states they come from."""
+    """Each state's daily arrivals, weighted by the new cases of the states they come from.
+
+    Arrivals are flown flights from other states; unknown or negative new cases weigh 0.
+    ``top_origin_state_id`` is the state that adds most, if any adds something.
+    """
     origin, destination = F.col("origin_state_id"), F.col("destination_state_id")
     main_source = F.when(F.sum("weight") > 0, leader("state_id", "weight"))
     return (
@@ -79,7 +91,11 @@ def inbound_case_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def traffic_around_outbreak(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each state's flown departures in the four weeks before and after it reached 100 cases."""
+    """Each state's flown departures in the four weeks before and after it reached 100 cases.
+
+    The day itself counts as after. ``traffic_ratio`` is after over before, or null without flights
+    before.
+    """
     outbreaks = (
         state_case_totals(read_table(spark, data_dir, "fact_case"))
         .where(F.col("cases") >= OUTBREAK_CASES)

@@ -3,7 +3,7 @@
 Rankings are whole, start at the largest count, and break ties by ascending id or date.
 """
 
-from collections.abc import Callable
+import posixpath
 from dataclasses import dataclass
 from functools import partial
 
@@ -15,10 +15,9 @@ from flightcase.operators.stacking import union_all
 from flightcase.session import run_for_each
 from flightcase.sources.csv_writer import read_report_file, write_report_file
 from flightcase.sources.tables import read_table
+from flightcase.sources.views import TableReader, temporary_views
 from flightcase.workspace import new_folder
 
-TableReader = Callable[[str], DataFrame]
-
 
 @dataclass(frozen=True)
 class Summary:
@@ -87,7 +86,7 @@ def export_summaries(spark: SparkSession, table: TableReader, output_dir: str) -
     """
 
     def export(name: str) -> str:
-        summary, path = SUMMARIES[name](table), f"{output_dir}/{name}.csv"
+        summary, path = SUMMARIES[name](table), posixpath.join(output_dir, f"{name}.csv")
         write_report_file(summary.rows, summary.titles, summary.order, path)
         return path
 
@@ -121,8 +120,9 @@ def total_miles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_reports_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the five summaries as sorted CSV files, and return the records that the files hold."""
-    table = partial(read_table, spark, data_dir)
-    paths = export_summaries(spark, table, new_folder(spark, "export"))
+    names = ("fact_flight", "dim_airline", "dim_airport")
+    with temporary_views(spark, {n: read_table(spark, data_dir, n) for n in names}) as table:
+        paths = export_summaries(spark, table, new_folder(spark, "export"))
     return union_all(
         read_report_file(spark, path).select(F.lit(name).alias("report"), "*")
         for name, path in paths.items()

@@ -35,7 +35,11 @@ def cancellations_by_airline_month(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def route_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All routes ranked by flights, with their airlines, miles and mean air time."""
+    """All routes ranked by flights, with their airlines, miles and mean air time.
+
+    A route has a direction and two known airports. Ties share a rank, and only positive air times
+    enter the mean.
+    """
     timed = F.when(F.col("air_time") > 0, F.col("air_time"))
     measures = {
         "flights": F.count("*"),
@@ -59,7 +63,11 @@ def route_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def state_to_state_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The weekly origin-destination matrix of flown flights between states."""
+    """The weekly origin-destination matrix of flown flights between states.
+
+    ``return_flights`` is the same week's count in the other direction, and ``arrival_share`` the
+    origin's part of all flights into the destination.
+    """
     origin, destination = F.col("origin_state_id"), F.col("destination_state_id")
     flights = F.col("flights")
     both_ways = Window.partitionBy(
@@ -78,7 +86,11 @@ def state_to_state_flows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def airport_traffic_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each airport's monthly departures and arrivals against the first month, idle months too."""
+    """Each airport's monthly departures and arrivals against the first month, idle months too.
+
+    Only flown flights count. ``baseline_ratio`` shows slump and recovery; it is null for an airport
+    without traffic in the table's first month.
+    """
     flights = read_table(spark, data_dir, "fact_flight")
     months = flights.select(month_of()).distinct().agg(F.sort_array(F.collect_list("month")))
     ends = F.posexplode(F.array(*ROUTE)).alias("end", "airport_id")
@@ -112,7 +124,11 @@ def airport_traffic_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def airline_share_by_airport(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each airport's leading airline per month, and the sum of all airlines' squared shares."""
+    """Each airport's leading airline per month, and the sum of all airlines' squared shares.
+
+    Shares are of all departures, cancelled ones included. A ``concentration`` of 1 means a single
+    airline.
+    """
     departures = F.sum("flights")
     return (
         read_table(spark, data_dir, "fact_flight")
@@ -130,7 +146,11 @@ def airline_share_by_airport(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def route_changes_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The routes that each airline served, opened, resumed and dropped from month to month."""
+    """The routes that each airline served, opened, resumed and dropped from month to month.
+
+    A route is served in a month if it was flown. It is opened the first time, dropped in the first
+    month without it, and resumed when it returns.
+    """
     flights = read_table(spark, data_dir, "fact_flight")
     history = timeline(["airline_id", *ROUTE], "month")
     previous, following = F.lag("month").over(history), F.lead("month").over(history)
@@ -163,7 +183,11 @@ def route_changes_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def aircraft_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much each aircraft flew, and its longest time on the ground."""
+    """How much each aircraft flew, and its longest time on the ground.
+
+    An aircraft is a tail number in upper case. ``longest_idle_days`` counts the days strictly
+    between two days with flown flights.
+    """
     idle_days = F.datediff("date", F.lag("date").over(timeline(["tail_number"]))) - 1
     return (
         read_table(spark, data_dir, "fact_flight")
@@ -214,7 +238,10 @@ def traffic_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def air_time_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flights that took more than twice or less than half their route's median air time."""
+    """Flights that took more than twice or less than half their route's median air time.
+
+    Only flown flights with a positive air time count, and the median is exact.
+    """
     flights = read_table(spark, data_dir, "fact_flight").where(was_timed())
     routes = exact_medians(flights, ROUTE, "air_time").toDF(*ROUTE, "route_flights", "route_median")
     median = F.col("route_median")

@@ -73,6 +73,7 @@ STAR_TABLES = {
 _VERDICT = {"ragged_line": "string", "outcome": "string", "reason": "string"}
 
 QUARANTINE_TABLES = {
+    "rejected_codes": _LINE_ORIGIN | {"ragged_line": "string"},
     "rejected_flights": STAGED_TABLES["raw_flights"] | _VERDICT,
     "rejected_cases": STAGED_TABLES["raw_cases"] | _VERDICT,
 }

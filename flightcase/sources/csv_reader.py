@@ -14,13 +14,14 @@ from flightcase.sources import files
 
 # A file too large for one writer comes in parts: NAME, NAME~000001 and so on, each with a header.
 PART_NAME = "{path}~{part:06d}"
-_PART_SUFFIX = re.compile(r"~[0-9]{6}\Z")
+_PART_SUFFIX = r"~[0-9]{6}\z"
 
 # monotonically_increasing_id() counts a task's rows in its lower 33 bits.
 _ROWS_PER_TASK = 1 << 33
 
+_ALL_LINES = {"format": "text", "lineSep": "\n"}
 # With these, Spark's CSV reader skips each header and hands over every other line unsplit.
-_WHOLE_LINES = {"header": "true", "sep": "\n", "lineSep": "\n", "quote": "\uffff"}
+_DATA_LINES = {"format": "csv", "lineSep": "\n", "header": "true", "sep": "\n", "quote": "\uffff"}
 
 
 def read_csv(
@@ -50,7 +51,7 @@ def read_files(spark: SparkSession, found: list[files.File], fields: Sequence[st
     is_complete = F.col("ragged_line").isNull()
     origin = ("line_id", "file_path", "file_name")
     return (
-        _read_lines(spark, found)
+        _read_lines(spark, found, _DATA_LINES)
         .select(*origin, parsed)
         .select(
             *origin,
@@ -60,12 +61,19 @@ def read_files(spark: SparkSession, found: list[files.File], fields: Sequence[st
     )
 
 
-def _read_lines(spark: SparkSession, found: list[files.File]) -> DataFrame:
+def read_verbatim(spark: SparkSession, folder: str) -> DataFrame:
+    """Every physical line below a folder: ``line_id``, relative ``file_path`` and ``line_text``."""
+    found = files.list_files(spark, folder, recursive=True)
+    relative = F.substr("part_path", F.lit(len(files.qualified(spark, folder)) + 2))
+    lines = _read_lines(spark, found, _ALL_LINES).select("line_id", relative, "line")
+    return lines.toDF("line_id", "file_path", "line_text")
+
+
+def _read_lines(spark: SparkSession, found: list[files.File], options: dict[str, str]) -> DataFrame:
     readable, mounts = _reveal_hidden(found)
     lines = (
         spark.read.schema("line string")
-        .options(**_WHOLE_LINES, **mounts)
-        .csv([files.escape_glob(file.path) for file in readable])
+        .load([files.escape_glob(file.path) for file in readable], **options, **mounts)
         .select(
             "line",
             F.col("_metadata.file_path").alias("uri"),
@@ -73,12 +81,8 @@ def _read_lines(spark: SparkSession, found: list[files.File]) -> DataFrame:
         )
     )
     unlisted = F.raise_error(F.concat(F.lit("Read a file that was not listed: "), "uri"))
-    return lines.join(_listing(spark, found, readable), "uri", "left").select(
-        (F.coalesce("first_id", unlisted) + F.col("position")).alias("line_id"),
-        "file_path",
-        "file_name",
-        "line",
-    )
+    listed = lines.join(_listing(spark, found, readable), "uri", "left")
+    return listed.withColumn("line_id", F.coalesce("first_id", unlisted) + F.col("position"))
 
 
 def _reveal_hidden(found: list[files.File]) -> tuple[list[files.File], dict[str, str]]:
@@ -107,12 +111,14 @@ def _listing(spark: SparkSession, found: list[files.File], readable: list[files.
     for file, source in zip(found, readable):
         # Hadoop spells the same URI as file:///a or as file:/a.
         for uri in {source.uri, source.uri.replace(":///", ":/", 1)}:
-            path = _PART_SUFFIX.sub("", file.path)
-            entries.append({"uri": uri, "file_path": path, "first_id": first_id})
+            entries.append({"uri": uri, "part_path": file.path, "first_id": first_id})
         first_id += file.size + _ROWS_PER_TASK
-    schema = pa.schema({"uri": pa.string(), "file_path": pa.string(), "first_id": pa.int64()})
-    listing = spark.createDataFrame(pa.Table.from_pylist(entries, schema))
-    return listing.withColumn("file_name", F.substring_index("file_path", "/", -1))
+    schema = pa.schema({"uri": pa.string(), "part_path": pa.string(), "first_id": pa.int64()})
+    return (
+        spark.createDataFrame(pa.Table.from_pylist(entries, schema))
+        .withColumn("file_path", F.regexp_replace("part_path", _PART_SUFFIX, ""))
+        .withColumn("file_name", F.substring_index("file_path", "/", -1))
+    )
 
 
 def _position_in_file() -> Column:

@@ -1,13 +1,13 @@
 """A delivery: three code lists, flight lines and case lines, all still text."""
 
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightcase.operators.stacking import union_all
 from flightcase.schemas import (
     CASE_FIELDS,
     CODE_LISTS,
@@ -15,26 +15,35 @@ from flightcase.schemas import (
     LOOKUP_FIELDS,
     STAGED_TABLES,
     CodeList,
+    ddl,
 )
 from flightcase.session import run_for_each
 from flightcase.sources import files
 from flightcase.sources.csv_reader import read_files
 from flightcase.sources.csv_writer import write_field_files
 from flightcase.sources.tables import read_table
+from flightcase.sources.views import temporary_views
 
 _FACT_FOLDERS = {"raw_flights": ("flights", FLIGHT_FIELDS), "raw_cases": ("cases", CASE_FIELDS)}
 
 
 @dataclass(frozen=True)
 class Delivery:
-    """The five text tables that a load takes, by their names in ``STAGED_TABLES``."""
+    """What a load takes.
+
+    Attributes:
+        tables: The five text tables, by their names in ``STAGED_TABLES``.
+        rejected_codes: The code list lines that they leave out for not having two fields.
+    """
 
     tables: dict[str, DataFrame]
+    rejected_codes: DataFrame
 
     @classmethod
     def from_tables(cls, spark: SparkSession, data_dir: str) -> "Delivery":
-        """A delivery that is already staged as the ``raw_*`` Parquet tables."""
-        return cls({name: read_table(spark, data_dir, name) for name in STAGED_TABLES})
+        """A delivery that is already staged as the ``raw_*`` tables."""
+        tables = {name: read_table(spark, data_dir, name) for name in STAGED_TABLES}
+        return cls(tables, rejected_codes=spark.read.schema(ddl("rejected_codes")).parquet())
 
     @classmethod
     def from_csv(cls, spark: SparkSession, input_dir: str, partial: bool = False) -> "Delivery":
@@ -50,15 +59,18 @@ class Delivery:
             is_left_out = partial and present and folder not in present
             return [] if is_left_out else files.list_files(spark, f"{input_dir}/{folder}")
 
-        tables = {}
+        tables, ragged = {}, []
         for codes in CODE_LISTS:
             found = [f for f in files_in("lookups") if f.name.lower().startswith(codes.name)]
             if not found and not partial:
                 raise FileNotFoundError(f"There is no {codes.name} list in {input_dir}/lookups.")
-            tables[codes.staged_table] = _code_list_lines(read_files(spark, found, LOOKUP_FIELDS))
+            lines = read_files(spark, found, LOOKUP_FIELDS)
+            complete = lines.where(F.isnull("ragged_line")).withColumnRenamed("line_id", "line_no")
+            tables[codes.staged_table] = complete.select("line_no", *LOOKUP_FIELDS)
+            ragged.append(lines.select("line_id", "file_name", "ragged_line").dropna())
         for name, (folder, fields) in _FACT_FOLDERS.items():
             tables[name] = read_files(spark, files_in(folder), fields).drop("file_path")
-        return cls(tables)
+        return cls(tables, union_all(ragged))
 
     @property
     def flights(self) -> DataFrame:
@@ -93,22 +105,6 @@ class Delivery:
 
     @contextmanager
     def staged(self, prefix: str | None = None) -> Iterator["Delivery"]:
-        """Expose the five tables to SQL as ``<prefix>_raw_flights`` and so on, for one block."""
-        spark = self.flights.sparkSession
-        prefix = prefix or f"staged_{uuid.uuid4().hex}"
-        views = {}
-        try:
-            for name, rows in self.tables.items():
-                rows.createTempView(f"{prefix}_{name}")
-                views[name] = f"{prefix}_{name}"
-            yield Delivery({name: spark.table(view) for name, view in views.items()})
-        finally:
-            for view in views.values():
-                spark.catalog.dropTempView(view)
-
-
-def _code_list_lines(lines: DataFrame) -> DataFrame:
-    """A ragged line fails the job: skipping it would silently reject every use of its code."""
-    problem = F.format_string("%s has a line without two fields: %s", "file_name", "ragged_line")
-    code = F.when(F.col("ragged_line").isNull(), F.col("code")).otherwise(F.raise_error(problem))
-    return lines.select(F.col("line_id").alias("line_no"), code.alias("code"), "description")
+        """Expose the five tables to SQL as ``<prefix>raw_flights`` and so on, for one block."""
+        with temporary_views(self.flights.sparkSession, self.tables, prefix) as view:
+            yield replace(self, tables={name: view(name) for name in self.tables})

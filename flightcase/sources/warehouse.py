@@ -18,7 +18,7 @@ _catalog_lock = threading.Lock()
 
 
 class Warehouse:
-    """Four dimensions, two facts and two quarantine tables under one folder.
+    """Four dimensions, two facts and the quarantine tables under one folder.
 
     The folder can be passed as ``data_dir`` to any query on the stored tables. With a
     ``namespace``, the six star tables can also be read by name, as ``namespace.table``.
@@ -99,19 +99,17 @@ class Warehouse:
         """Point the catalog's entry for a star table at its current folders."""
         if not self.namespace or name not in schemas.STAR_TABLES:
             return
-        folders = table.folders()
-        pattern = folders[0] if len(folders) == 1 else "{" + ",".join(folders) + "}"
-        location = _literal(f"{table.location}/{pattern}")
-        target = self.catalog_name(name)
+        target, folders = self.catalog_name(name), table.folders()
+        # A metastore makes a folder of a new table's location, so that must not be a pattern.
+        first = _literal(f"{table.location}/{folders[0]}")
+        every = _literal(table.location + "/{" + ",".join(folders) + "}") if folders[1:] else first
+        namespace = f"{_identifier(self.namespace)} LOCATION {_literal(self.location)}"
+        sql = self.spark.sql
         with _catalog_lock:
-            if self.spark.catalog.tableExists(target):
-                self.spark.sql(f"ALTER TABLE {target} SET LOCATION {location}")
-                return
-            namespace = f"{_identifier(self.namespace)} LOCATION {_literal(self.location)}"
-            self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}")
-            self.spark.sql(
-                f"CREATE TABLE {target} ({table.schema}) USING parquet LOCATION {location}"
-            )
+            if not self.spark.catalog.tableExists(target):
+                sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}")
+                sql(f"CREATE TABLE {target} ({table.schema}) USING parquet LOCATION {first}")
+            sql(f"ALTER TABLE {target} SET LOCATION {every}")
 
 
 def _conform(rows: DataFrame, name: str) -> DataFrame:

@@ -120,7 +120,11 @@ def stream_latest_county_counts(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def stream_case_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raise an alert for each record that repeats, corrects or back-fills its county's reports."""
+    """Raise an alert for each record that repeats, corrects or back-fills its county's reports.
+
+    ``kind`` is ``repeat`` or ``correction`` if the day was reported before, and ``late`` if only a
+    later day was. ``cases_change`` is measured against the day's previous record.
+    """
     history, alerts = Table.scratch(spark, HISTORY_SCHEMA), Table.scratch(spark, ALERTS_SCHEMA)
     replay(
         lambda records: revision_watcher(records, history, alerts),

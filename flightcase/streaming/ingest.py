@@ -45,7 +45,11 @@ def line_deduplicator(lines: DataFrame, distinct_lines: Table) -> DataStreamWrit
 
 
 def stream_load_flights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the staged flight lines as a stream, and show where each one ended up."""
+    """Load the staged flight lines as a stream, and show where each one ended up.
+
+    The ``outcome`` is ``loaded``, ``malformed`` or ``unmatched``; only loaded lines have a date and
+    ids.
+    """
     warehouse = Warehouse.scratch(spark)
     dimensions = stored_dimensions(spark, data_dir)
     replay(

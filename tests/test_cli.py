@@ -43,6 +43,21 @@ def test_a_warehouse_is_loaded_corrected_extended_and_queried(spark, run, tmp_pa
     assert rows_of(spark.read.parquet(str(tmp_path / "counts"))) == [(12, 16)]
 
 
+def test_a_staged_delivery_can_be_audited_before_it_is_loaded(spark, run, tmp_path):
+    # These lines are damaged on purpose.
+    damaged = {"cases/_late.csv": "header\r\n\r\nshort\r\n2020-03-04,Moor,Nowhere,,1,0\r\n"}
+    run("stage", write_files(tmp_path / "in", FILES | damaged), tmp_path / "staged")
+
+    def result(name):
+        run("query", name, tmp_path / "staged", "--output", tmp_path / name)
+        return rows_of(spark.read.parquet(str(tmp_path / name)))
+
+    assert result("audit_drop_files")[0] == ("cases/_late.csv", 6, 1, 1, 1, 0)
+    assert ("state", "Nowhere", 1) in [row[:3] for row in result("unmatched_keys")]
+    with pytest.raises(SystemExit, match="fact_flight"):
+        run("query", "total_miles", tmp_path / "staged")
+
+
 @pytest.mark.parametrize("command", ["load", "merge"])
 def test_a_missing_input_ends_with_a_message(run, tmp_path, command):
     with pytest.raises(SystemExit, match="no file or folder"):

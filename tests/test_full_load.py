@@ -5,7 +5,6 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
-from pyspark.errors import PySparkException
 
 from flightcase.plans.audits.integrity import audit_foreign_keys, audit_primary_keys
 from flightcase.plans.loading import full
@@ -167,9 +166,13 @@ def test_a_missing_code_list_stops_the_load(load):
         load({path: text for path, text in FILES.items() if "airlines" not in path}, BULK)
 
 
-def test_a_ragged_code_list_stops_the_load(load):
-    with pytest.raises(PySparkException, match="states.csv has a line without two fields"):
-        load(edited("lookups/states.csv", '"Isles, Outer"', "Isles, Outer"), BULK)
+def test_a_ragged_code_list_line_is_set_aside_with_the_lines_that_need_it(warehouse, load):
+    contents = edited("lookups/states.csv", '"Isles, Outer"', "Isles, Outer")
+    with pytest.raises(RejectedLinesError, match="wrong_field_count in states.csv"):
+        load(contents, BULK, fail_on_rejection=True)
+    load(contents, BULK)
+    assert rows_of(warehouse.read("rejected_codes"), "ragged_line") == [('"IS",Isles, Outer',)]
+    assert rows_of(warehouse.read("rejected_flights"), "mkt_carrier_fl_num") == [("4",), ("6",)]
 
 
 def test_a_second_load_replaces_the_first_unless_it_fails(warehouse, load, monkeypatch):
@@ -194,7 +197,7 @@ def test_a_correction_in_a_later_file_gets_the_higher_record_id(warehouse, load)
 
 
 def test_staging_views_exist_only_during_the_block(spark, odd_dir):
-    with pytest.raises(KeyError), Delivery.from_tables(spark, odd_dir).staged("today"):
+    with pytest.raises(KeyError), Delivery.from_tables(spark, odd_dir).staged("today_"):
         assert len(spark.catalog.listTables(pattern="today_*")) == 5
         assert spark.sql("SELECT * FROM today_raw_flights").count() == 240
         raise KeyError

@@ -147,6 +147,29 @@ def test_two_nodes_that_prefer_each_other_end_up_together(spark):
     assert rows_of(find_communities(links)) == [(1, 1), (2, 1), (3, 3), (4, 3)]
 
 
+def test_travel_regions_ignore_cancelled_flights_and_keep_unknown_airports(spark, make_tables):
+    def flights(origin, destination, count, cancelled=None):
+        route = {"origin_airport_id": origin, "destination_airport_id": destination}
+        return [route | {"cancelled": cancelled}] * count
+
+    data_dir = make_tables(
+        dim_airport=[(1, "AAA", "Ash"), (9, "ZZZ", "Unused")],
+        fact_flight=[
+            *flights(1, -2, 4),
+            *flights(3, 4, 9),
+            *flights(1, 4, 1),
+            *flights(1, 3, 50, cancelled=True),
+            *flights(5, 5, 2),
+        ],
+    )
+    assert rows_of(airport_communities(spark, data_dir).drop("name")) == [
+        (-2, None, -2, 2, 1, 4, 1.0),
+        (1, "AAA", -2, 2, 1, 5, 0.8),
+        (3, None, 3, 2, 4, 9, 1.0),
+        (4, None, 3, 2, 4, 10, 0.9),
+    ]
+
+
 def test_travel_regions_hold_more_traffic_than_chance_or_states_would(spark, sample_dir):
     links = tuples(run_sql(sample_dir, MONTHLY_LINKS))
     airports = airport_communities(spark, sample_dir).collect()

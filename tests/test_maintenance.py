@@ -3,10 +3,11 @@ from datetime import date
 import pytest
 
 from flightcase.plans.maintenance.cases import NewCasesReport, append_cases, merge_cases
+from flightcase.plans.maintenance.deliveries import append_folder
 from flightcase.plans.maintenance.dimensions import add_counties, upsert_codes
-from flightcase.plans.maintenance.flights import append_delivery, merge_flights
-from flightcase.schemas import AIRLINES, CODE_LISTS, STATES
-from tests.small_delivery import dimension_frames
+from flightcase.plans.maintenance.flights import merge_flights
+from flightcase.schemas import AIRLINES, STATES
+from tests.small_delivery import FLIGHT_HEADER, dimension_frames, write_files
 from tests.support import frame, rows_of
 
 
@@ -48,17 +49,18 @@ def test_upserting_a_code_list_keeps_ids_and_is_repeatable(spark, warehouse, fil
     assert rows_of(warehouse.read("dim_airline")) == [row[:3] for row in first]
 
 
-def test_a_delivery_is_appended_once_above_the_stored_ids(spark, warehouse, fill):
+def test_a_delivery_is_appended_once_above_the_stored_ids(spark, warehouse, fill, tmp_path):
     for codes, rows in dimension_frames(spark).items():
         warehouse.replace(codes.table, rows)
     fill(fact_flight=[{"flight_id": 500}])
     stored_files = set(warehouse.read("fact_flight").inputFiles())
-    lines = frame(spark, "raw_flights", [{}, {"mkt_carrier": "w9"}, {"mkt_carrier": "ZZ"}])
-    listed = {AIRLINES: [(1, "K1", "Renamed"), (2, "W9", "Wren"), (3, "W9", "Wren again")]}
-    code_lists = {c: frame(spark, c.staged_table, listed.get(c, [])) for c in CODE_LISTS}
-
+    lines = [f"2020-03-01,{code},1,N1,AAA,,NV,BBB,,EM,0,N,60,400,\n" for code in ("K1", "w9", "ZZ")]
+    delivered = {
+        "flights/march.csv": FLIGHT_HEADER + "".join(lines),
+        "lookups/airlines.csv": "Code,Name\nK1,Renamed\nW9,Wren\nW9,Wren again\nZZ\n",
+    }
     for _ in range(2):
-        append_delivery(warehouse, lines, code_lists, label="march")
+        append_folder(warehouse, write_files(tmp_path / "in", delivered), name="march")
 
     flights = rows_of(warehouse.read("fact_flight"), "flight_id", "airline_id")
     assert flights[0] == (500, 1)
@@ -67,6 +69,7 @@ def test_a_delivery_is_appended_once_above_the_stored_ids(spark, warehouse, fill
     assert stored_files < set(warehouse.read("fact_flight").inputFiles())
     assert rows_of(warehouse.read("dim_airline"), "name") == [("Kite Air",)] * 2 + [("Wren",)]
     assert rows_of(warehouse.read("rejected_flights"), "reason") == [("unknown: mkt_carrier",)]
+    assert rows_of(warehouse.read("rejected_codes"), "ragged_line") == [("ZZ",)]
 
 
 def test_merging_flights_rewrites_only_corrected_months(spark, warehouse, fill):
