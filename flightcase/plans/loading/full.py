@@ -64,7 +64,7 @@ def load_delivery(
         lambda: _draft_flight_tables(warehouse, delivery.flights, dimensions, profile),
     )
     for draft in (*code_tables.values(), *case_tables, *flight_tables, rejected_codes):
-        draft.replace()
+        draft.start_over()
 
 
 def table_summary(warehouse: Warehouse) -> DataFrame:

@@ -97,13 +97,14 @@ class NewCasesReport:
         return self._table.read()
 
     def rebuild(self, cases: DataFrame, states: DataFrame) -> None:
-        """Compute the report from all case records."""
-        self._table.replace(
+        """Compute the report afresh from all case records, forgetting applied deliveries."""
+        report = (
             state_case_totals(cases)
             .join(states, "state_id", "left_semi")
             .withColumn("new_cases", daily_change("cases", ["state_id"]))
             .withColumn("status", F.lit("added"))
         )
+        self._table.draft(report).start_over()
 
     def apply(self, lines: DataFrame, states: DataFrame, delivery: str) -> None:
         """Add case lines without reading the records again. A ``delivery`` name counts once."""

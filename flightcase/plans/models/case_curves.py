@@ -28,27 +28,29 @@ _CLUSTERING_ATTEMPTS = 20
 def forecast_last_week(cases: DataFrame) -> DataFrame:
     """Forecast the table's last seven days from what was known on the day before them.
 
-    A county goes on gaining a share of what it gained in the past week. That share is learnt per
-    day ahead and per trend, as the median over all counties' earlier weeks. Those weeks end on the
-    cutoff's weekday, so the shares also carry the weekly reporting pattern.
+    A county goes on at some percentage of its past week's pace. That percentage is learnt per day
+    ahead and per trend, as the median over all counties' earlier weeks. Those weeks end on the
+    cutoff's weekday, so the percentages also carry the weekly reporting pattern.
     """
-    cutoff = cases.agg(F.date_sub(F.max("date"), HORIZON_DAYS).cast("string")).first()[0]
-    cutoff = F.lit(cutoff).cast("date")
-    outlooks = materialize(_weekly_outlooks(cases, cutoff)).select(
-        "*", F.posexplode("next_week").alias("day", "actual_cases")
+    cutoff_text = cases.agg(F.date_sub(F.max("date"), HORIZON_DAYS).cast("string")).first()[0]
+    cutoff = F.lit(cutoff_text).cast("date")
+    days_ahead = F.col("day") + 1
+    outlooks = (
+        materialize(_weekly_outlooks(cases, cutoff))
+        .select("*", F.posexplode("next_week").alias("day", "actual_cases"))
+        .withColumn("at_same_pace", F.col("gain") * days_ahead / HORIZON_DAYS)
     )
-    percent = F.rint(100 * F.try_divide(F.col("actual_cases") - F.col("level"), "gain"))
+    percent = F.rint(100 * F.try_divide(F.col("actual_cases") - F.col("level"), "at_same_pace"))
     examples = outlooks.where(F.col("week_end") < cutoff).withColumn("percent", percent)
-    shares = (
+    paces = (
         exact_medians(examples.where(F.isnotnull("percent")), ["day", "trend"], "percent")
         .where(F.col("size") >= MIN_EXAMPLES)
-        .select("day", "trend", (F.col("median") / 100).alias("share"))
+        .select("day", "trend", (F.col("median") / 100).alias("pace"))
     )
-    days_ahead = F.col("day") + 1
-    forecast = F.col("level") + F.col("gain") * F.coalesce("share", days_ahead / HORIZON_DAYS)
+    forecast = F.col("level") + F.col("at_same_pace") * F.coalesce("pace", F.lit(1.0))
     return (
         outlooks.where(F.col("week_end") == cutoff)
-        .join(as_lookup(shares), ["day", "trend"], "left")
+        .join(as_lookup(paces), ["day", "trend"], "left")
         .select(
             *COUNTY,
             F.date_add("week_end", days_ahead).alias("date"),

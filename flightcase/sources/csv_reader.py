@@ -3,6 +3,7 @@
 import re
 import uuid
 from collections.abc import Sequence
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from flightcase.functions import csv_dialect
 from flightcase.functions.text import text
+from flightcase.operators.stacking import union_all
 from flightcase.sources import files
 
 # A file too large for one writer comes in parts: NAME, NAME~000001 and so on, each with a header.
@@ -18,6 +20,8 @@ _PART_SUFFIX = r"~[0-9]{6}\z"
 
 # monotonically_increasing_id() counts a task's rows in its lower 33 bits.
 _ROWS_PER_TASK = 1 << 33
+# Keeps each scan's listing small enough to broadcast, however many files there are.
+_FILES_PER_SCAN = 20_000
 
 _ALL_LINES = {"format": "text", "lineSep": "\n"}
 # With these, Spark's CSV reader skips each header and hands over every other line unsplit.
@@ -70,19 +74,37 @@ def read_verbatim(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _read_lines(spark: SparkSession, found: list[files.File], options: dict[str, str]) -> DataFrame:
+    """Each ``line`` with its file's names and a ``line_id`` from that file's own range of ids."""
+    first_ids = list(accumulate((file.size + _ROWS_PER_TASK for file in found), initial=0))
+    starts = range(0, max(len(found), 1), _FILES_PER_SCAN)
+    groups = (slice(start, start + _FILES_PER_SCAN) for start in starts)
+    return union_all(_scan(spark, found[group], first_ids[group], options) for group in groups)
+
+
+def _scan(
+    spark: SparkSession, found: list[files.File], first_ids: list[int], options: dict[str, str]
+) -> DataFrame:
     readable, mounts = _reveal_hidden(found)
-    lines = (
+    entries = [
+        {"uri": uri, "part_path": file.path, "first_id": first_id}
+        for file, source, first_id in zip(found, readable, first_ids)
+        # Hadoop spells the same URI as file:///a or as file:/a.
+        for uri in {source.uri, source.uri.replace(":///", ":/", 1)}
+    ]
+    schema = pa.schema({"uri": pa.string(), "part_path": pa.string(), "first_id": pa.int64()})
+    listing = (
+        spark.createDataFrame(pa.Table.from_pylist(entries, schema))
+        .withColumn("file_path", F.regexp_replace("part_path", _PART_SUFFIX, ""))
+        .withColumn("file_name", F.substring_index("file_path", "/", -1))
+    )
+    unlisted = F.raise_error(F.concat(F.lit("Read a file that was not listed: "), "uri"))
+    return (
         spark.read.schema("line string")
         .load([files.escape_glob(file.path) for file in readable], **options, **mounts)
-        .select(
-            "line",
-            F.col("_metadata.file_path").alias("uri"),
-            _position_in_file().alias("position"),
-        )
+        .withColumns({"uri": F.col("_metadata.file_path"), "position": _position_in_file()})
+        .join(listing, "uri", "left")
+        .withColumn("line_id", F.coalesce("first_id", unlisted) + F.col("position"))
     )
-    unlisted = F.raise_error(F.concat(F.lit("Read a file that was not listed: "), "uri"))
-    listed = lines.join(_listing(spark, found, readable), "uri", "left")
-    return listed.withColumn("line_id", F.coalesce("first_id", unlisted) + F.col("position"))
 
 
 def _reveal_hidden(found: list[files.File]) -> tuple[list[files.File], dict[str, str]]:
@@ -105,22 +127,6 @@ def _reveal_hidden(found: list[files.File]) -> tuple[list[files.File], dict[str,
     return readable, mounts
 
 
-def _listing(spark: SparkSession, found: list[files.File], readable: list[files.File]) -> DataFrame:
-    """One row per file: the URI it is read under, its names, and where its line ids begin."""
-    entries, first_id = [], 0
-    for file, source in zip(found, readable):
-        # Hadoop spells the same URI as file:///a or as file:/a.
-        for uri in {source.uri, source.uri.replace(":///", ":/", 1)}:
-            entries.append({"uri": uri, "part_path": file.path, "first_id": first_id})
-        first_id += file.size + _ROWS_PER_TASK
-    schema = pa.schema({"uri": pa.string(), "part_path": pa.string(), "first_id": pa.int64()})
-    return (
-        spark.createDataFrame(pa.Table.from_pylist(entries, schema))
-        .withColumn("file_path", F.regexp_replace("part_path", _PART_SUFFIX, ""))
-        .withColumn("file_name", F.substring_index("file_path", "/", -1))
-    )
-
-
 def _position_in_file() -> Column:
     """A number that rises through a file, found without a shuffle or a second scan.
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 BATCH_SIZE = 10_000
 _WRITE_ATTEMPTS = 3
+_SETTINGS_PREFIX = "spark.flightcase.jdbc."
 
 # No log file in the working directory; large pages and rare checkpoints for bulk inserts.
 _DERBY_DEFAULTS = {
@@ -69,14 +70,37 @@ class Database:
         return dialect.quoteIdentifier(column)
 
 
+def fresh_name(table: str) -> str:
+    """A table name that nothing in the database has yet."""
+    return f"{table}_{uuid.uuid4().hex[-12:]}"
+
+
+@contextmanager
+def open_database(spark: SparkSession, database: Database | None = None) -> Iterator[Database]:
+    """The given database, else the one that the session's settings name, else an embedded one.
+
+    The settings are ``spark.flightcase.jdbc.url`` and any JDBC options under the same prefix.
+    """
+    options = {
+        key.removeprefix(_SETTINGS_PREFIX): value
+        for key, value in spark.conf.getAll.items()
+        if key.startswith(_SETTINGS_PREFIX)
+    }
+    if database or "url" in options:
+        yield database or Database(options.pop("url"), options)
+    else:
+        with embedded_database(spark) as embedded:
+            yield embedded
+
+
 @contextmanager
 def embedded_database(spark: SparkSession) -> Iterator[Database]:
     """An in-memory Derby database for one block. It starts no server and opens no port.
 
-    Only this process can see it, so it serves local sessions; a cluster needs a ``Database``.
+    Only this process can see it, so it serves only local sessions.
     """
     if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
-        raise RuntimeError("Executors cannot reach an embedded database; pass a Database.")
+        raise RuntimeError(f"Executors cannot see an embedded database; set {_SETTINGS_PREFIX}url.")
     java = spark._jvm.java
     for key, value in _DERBY_DEFAULTS.items():
         java.lang.System.getProperties().putIfAbsent(key, value)

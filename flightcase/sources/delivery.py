@@ -96,10 +96,10 @@ class Delivery:
                 flat_name = F.replace("file_name", F.lit("/"), F.lit("%2F"))
                 write_field_files(rows, F.concat(F.lit(f"{folder}/"), flat_name), fields, input_dir)
             else:
-                # The header alone stands for a list without lines.
                 path = f"lookups/{name.removeprefix('raw_')}.csv"
-                files.write_text(spark, f"{input_dir}/{path}", ",".join(LOOKUP_FIELDS))
                 write_field_files(rows.orderBy("line_no"), F.lit(path), LOOKUP_FIELDS, input_dir)
+                if not files.exists(spark, f"{input_dir}/{path}"):
+                    files.write_text(spark, f"{input_dir}/{path}", ",".join(LOOKUP_FIELDS))
 
         run_for_each(spark, write, self.tables)
 

@@ -23,6 +23,7 @@ from flightcase.workspace import new_folder
 _NO_MONTH = 0
 _SET_ASIDE = -1
 
+_FRESH_START = "_fresh_start_"
 _VERSIONS_KEPT = 3
 
 
@@ -62,8 +63,12 @@ class Draft:
     def aside(self) -> DataFrame:
         return self.table.read_folders(self.aside_folders, self.schema)
 
+    def start_over(self) -> None:
+        """Make the rows the table's whole content, and forget the labels of what it held."""
+        self.table.commit(self.folders, _FRESH_START)
+
     def replace(self, label: str = "") -> None:
-        """Make the rows the table's whole content."""
+        """Make the rows the next version of the table's whole content."""
         self.table.commit(self.folders, label)
 
     def append(self, label: str = "") -> None:
@@ -144,9 +149,15 @@ class Table:
         return sorted(f"{self.location}/{folder}" for folder in unused)
 
     def labels(self) -> list[str]:
-        """The labels of all labelled commits, oldest first."""
-        labels = (commit.partition("-")[2] for commit in self._commits())
-        return [unquote(label) for label in labels if label]
+        """The labels of the commits since the table last started over, oldest first."""
+        labels = []
+        for commit in self._commits():
+            label = unquote(commit.partition("-")[2])
+            if label == _FRESH_START:
+                labels.clear()
+            elif label:
+                labels.append(label)
+        return labels
 
     def replace(self, rows: DataFrame, label: str = "") -> None:
         """Make the rows the table's content. Earlier versions stay on disk.

@@ -75,6 +75,7 @@ def local_session(folder: Path):
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(folder / "checkpoints"),
             "spark.sql.warehouse.dir": str(folder / "catalog"),
+            "spark.sql.codegen.cache.maxEntries": "3000",
             "spark.ui.showConsoleProgress": "false",
             # Far from UTC, so that any dependence on the time zone shows.
             "spark.sql.session.timeZone": "Pacific/Auckland",

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from flightcase.plans.loading.scans import set_aside_ragged
 from flightcase.schemas import LOOKUP_FIELDS
-from flightcase.sources import files
+from flightcase.sources import csv_reader, files
 from flightcase.sources.csv_reader import read_csv
 from flightcase.sources.csv_writer import (
     original_path,
@@ -60,8 +60,12 @@ def test_ragged_lines_are_set_aside_with_their_text(spark, tmp_path):
     assert rows_of(aside, "ragged_line") == [("l,o,ng",), ("short",)]
 
 
+@pytest.mark.parametrize("files_per_scan", [3, 100])
 @pytest.mark.parametrize("split_bytes", ["700", "128m"])
-def test_line_ids_follow_file_order_however_files_are_split(spark, tmp_path, split_bytes):
+def test_line_ids_follow_file_order_however_files_are_split(
+    spark, tmp_path, monkeypatch, split_bytes, files_per_scan
+):
+    monkeypatch.setattr(csv_reader, "_FILES_PER_SCAN", files_per_scan)
     sizes = {"a": 3, "b": 900, "c": 40, "d": 300}
     expected = {name: [f"{name}{line}" for line in range(size)] for name, size in sizes.items()}
     contents = {name: ",x\n".join(["header", *lines, ""]) for name, lines in expected.items()}

@@ -6,9 +6,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrameWriter
 
 from flightcase.plans.loading.relational import load_cases_into_database
-from flightcase.sources.database import Database, embedded_database
+from flightcase.sources.database import Database, embedded_database, open_database
 from tests.odd_tables import NAMES
-from tests.support import frame, rows_of
+from tests.support import frame, rows_of, settings
 
 
 @pytest.fixture
@@ -60,9 +60,15 @@ def test_cases_go_to_the_database_that_the_caller_names(spark, database, make_ta
     assert database.read(spark, "sys.systables").where("tabletype = 'T'").count() == 2
 
 
+def test_the_session_can_name_the_database(spark):
+    named = {"spark.flightcase.jdbc.url": "jdbc:none", "spark.flightcase.jdbc.queryTimeout": "9"}
+    with settings(spark, named), open_database(spark) as database:
+        assert database == Database("jdbc:none", {"queryTimeout": "9"})
+
+
 def test_a_cluster_gets_no_embedded_database():
     cluster = SimpleNamespace(sparkContext=SimpleNamespace(master="yarn"))
-    with pytest.raises(RuntimeError, match="pass a Database"), embedded_database(cluster):
+    with pytest.raises(RuntimeError, match="flightcase.jdbc.url"), embedded_database(cluster):
         pass
 
 

@@ -177,7 +177,9 @@ def test_a_ragged_code_list_line_is_set_aside_with_the_lines_that_need_it(wareho
 
 def test_a_second_load_replaces_the_first_unless_it_fails(warehouse, load, monkeypatch):
     load(edited("flights/02.csv", "2020-02-28", "2019-01-01"), BULK)
+    warehouse.append("fact_flight", warehouse.read("fact_flight"), label="april")
     load(FILES, BULK)
+    assert warehouse.table("fact_flight").labels() == []
     assert report(daily.flights_and_new_cases, warehouse) == MAIN_REPORT
 
     def lose_the_cluster(*arguments):

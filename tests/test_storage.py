@@ -58,6 +58,17 @@ def test_a_labelled_write_happens_once(spark, table):
     assert table.labels() == ["week 1/a.b-c", "week 2"]
 
 
+def test_labels_outlast_a_new_version_but_not_a_fresh_start(spark, table):
+    table.append(spark.range(1), "april")
+    table.replace(table.read())
+    table.append(spark.range(1), "april")
+    assert ids(table.read()) == [0]
+
+    table.draft(spark.range(7, 8)).start_over()
+    table.append(spark.range(1), "april")
+    assert ids(table.read()) == [0, 7]
+
+
 @pytest.mark.parametrize("kept", [0, 3, 5])
 def test_rows_set_aside_never_join_the_table(spark, table, kept):
     draft = table.draft(spark.range(5), set_aside=F.col("id") >= kept)
