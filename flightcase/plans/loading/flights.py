@@ -77,9 +77,9 @@ def replace_flights(
     profile: Profile,
     fail_on_rejection: bool = False,
 ) -> DataFrame:
-    """Load the flight table afresh, judging lines singly; returns it with each row's ``line_id``.
+    """Load the flight table afresh, line by line, and return it with each row's ``line_id``.
 
-    The other lines go to quarantine; with ``fail_on_rejection`` they stop the load before it
+    Rejected lines go to quarantine; with ``fail_on_rejection`` they stop the load before it
     writes anything.
     """
     if fail_on_rejection:
@@ -91,7 +91,7 @@ def replace_flights(
 
 
 class FlightAppender:
-    """Appends batches of lines by the strict rules, judging lines singly.
+    """Appends batches of lines by the strict rules, but rejects single lines and not files.
 
     New flights get ids above the stored ones. The stored ids are scanned once; after that, only
     those of the last batch are.

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from flightcase.functions.aggregates import total
 from flightcase.operators.sizing import as_lookup
 from flightcase.operators.stacking import union_all
-from flightcase.plans.loading.cases import draft_case_tables, rejected_cases
+from flightcase.plans.loading.cases import draft_cases, draft_counties, rejected_cases
 from flightcase.plans.loading.dimensions import Dimensions, code_dimension
 from flightcase.plans.loading.flights import draft_flights, rejected_flights
 from flightcase.plans.loading.profiles import BULK, STRICT, Profile
@@ -43,27 +43,28 @@ def load_delivery(
 ) -> None:
     """Replace the warehouse's tables with a delivery; bad lines go to the quarantine tables.
 
-    All tables are written before any is put in place, so a load that fails on the way leaves the
-    previous one readable. With ``fail_on_rejection``, one bad line stops it before it writes.
+    The dimensions are written first, then the facts, and none is put in place before all are
+    written. A load that fails on the way therefore leaves the previous one readable. With
+    ``fail_on_rejection``, one bad line stops it before it writes.
     """
-    spark = warehouse.spark
-    listed = {codes: code_dimension(delivery.lookup(codes), codes) for codes in CODE_LISTS}
+    listed = run_for_each(
+        warehouse.spark, lambda codes: code_dimension(delivery.lookup(codes), codes), CODE_LISTS
+    )
+    flights, cases = delivery.flights, delivery.cases
     if fail_on_rejection:
-        require_no_rejections(delivery.rejected_codes.withColumn("reason", F.lit(RAGGED)))
-        require_no_rejections(rejected_flights(delivery.flights, listed))
-        require_no_rejections(rejected_cases(delivery.cases, listed[STATES]))
+        for lines in _check_ahead(delivery, listed).values():
+            require_no_rejections(lines)
 
-    code_tables = run_for_each(
-        spark, lambda codes: warehouse.draft(codes.table, listed[codes]), CODE_LISTS
-    )
-    dimensions = {codes: draft.rows for codes, draft in code_tables.items()}
-    rejected_codes, case_tables, flight_tables = run_together(
-        spark,
-        lambda: warehouse.draft("rejected_codes", delivery.rejected_codes),
-        lambda: _draft_case_tables(warehouse, delivery.cases, dimensions[STATES], profile),
-        lambda: _draft_flight_tables(warehouse, delivery.flights, dimensions, profile),
-    )
-    for draft in (*code_tables.values(), *case_tables, *flight_tables, rejected_codes):
+    if profile.whole_files:
+        quarantine = _draft_all(warehouse, _check_ahead(delivery, listed))
+        flights = _clean_files(flights, quarantine["rejected_flights"])
+        cases = _clean_files(cases, quarantine["rejected_cases"])
+        star, _ = _draft_star(warehouse, listed, flights, cases, profile)
+    else:
+        star, left_out = _draft_star(warehouse, listed, flights, cases, profile)
+        quarantine = _draft_all(warehouse, left_out | {"rejected_codes": delivery.rejected_codes})
+
+    for draft in (*star, *quarantine.values()):
         draft.start_over()
 
 
@@ -146,28 +147,36 @@ def load_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(report.schema).parquet(path).orderBy("date", "state_id")
 
 
-def _draft_flight_tables(
-    warehouse: Warehouse, lines: DataFrame, dimensions: Dimensions, profile: Profile
-) -> list[Draft]:
-    if profile.whole_files:
-        quarantine = warehouse.draft("rejected_flights", rejected_flights(lines, dimensions))
-        flights, _ = draft_flights(warehouse, _clean_files(lines, quarantine), dimensions, profile)
-    else:
-        flights, rejected = draft_flights(warehouse, lines, dimensions, profile)
-        quarantine = warehouse.draft("rejected_flights", rejected)
-    return [flights, quarantine]
+def _check_ahead(delivery: Delivery, listed: Dimensions) -> dict[str, DataFrame]:
+    """The rows of each quarantine table, found by a pass over the lines that loads nothing."""
+    return {
+        "rejected_codes": delivery.rejected_codes.withColumn("reason", F.lit(RAGGED)),
+        "rejected_flights": rejected_flights(delivery.flights, listed),
+        "rejected_cases": rejected_cases(delivery.cases, listed[STATES]),
+    }
 
 
-def _draft_case_tables(
-    warehouse: Warehouse, lines: DataFrame, states: DataFrame, profile: Profile
-) -> list[Draft]:
-    if profile.whole_files:
-        quarantine = warehouse.draft("rejected_cases", rejected_cases(lines, states))
-        *tables, _ = draft_case_tables(warehouse, _clean_files(lines, quarantine), states, profile)
-    else:
-        *tables, rejected = draft_case_tables(warehouse, lines, states, profile)
-        quarantine = warehouse.draft("rejected_cases", rejected)
-    return [*tables, quarantine]
+def _draft_star(
+    warehouse: Warehouse, listed: Dimensions, flights: DataFrame, cases: DataFrame, profile: Profile
+) -> tuple[list[Draft], dict[str, DataFrame]]:
+    """Write the four dimensions, then the two facts; also returns the lines that these left out."""
+    code_tables, counties = run_together(
+        warehouse.spark,
+        lambda: _draft_all(warehouse, {codes.table: rows for codes, rows in listed.items()}),
+        lambda: draft_counties(warehouse, cases),
+    )
+    dimensions = {codes: code_tables[codes.table].rows for codes in CODE_LISTS}
+    (flight_table, flights_left_out), (case_table, cases_left_out) = run_together(
+        warehouse.spark,
+        lambda: draft_flights(warehouse, flights, dimensions, profile),
+        lambda: draft_cases(warehouse, cases, dimensions[STATES], counties.rows, profile),
+    )
+    left_out = {"rejected_flights": flights_left_out, "rejected_cases": cases_left_out}
+    return [*code_tables.values(), counties, flight_table, case_table], left_out
+
+
+def _draft_all(warehouse: Warehouse, tables: dict[str, DataFrame]) -> dict[str, Draft]:
+    return run_for_each(warehouse.spark, lambda name: warehouse.draft(name, tables[name]), tables)
 
 
 def _clean_files(lines: DataFrame, quarantine: Draft) -> DataFrame:

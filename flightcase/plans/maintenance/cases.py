@@ -9,16 +9,15 @@ from flightcase.operators.series import daily_change
 from flightcase.operators.stacking import union_all
 from flightcase.operators.versions import upsert
 from flightcase.plans.loading.cases import (
+    draft_cases,
     rejected_cases,
-    screen_cases,
     usable_cases,
     with_county_id,
 )
 from flightcase.plans.loading.profiles import STRICT
-from flightcase.plans.loading.screening import is_rejected, rejected_lines
 from flightcase.plans.maintenance.dimensions import add_counties
 from flightcase.plans.reports.grains import STATE_DAY, state_case_totals
-from flightcase.schemas import CASE_FIELDS, CASE_KEY
+from flightcase.schemas import CASE_KEY
 from flightcase.session import run_together
 from flightcase.sources.tables import Table, read_table
 from flightcase.sources.warehouse import Warehouse
@@ -41,25 +40,29 @@ def append_cases(
         lambda: highest_id(warehouse.read("fact_case"), "record_id"),
         lambda: lines.agg(F.least(F.min("line_id"), F.lit(0))).first()[0],
     )
-    record_id = F.col("line_id") + (last_id + 1 - first_line)
-    rows = with_county_id(screen_cases(lines, states, STRICT), counties, "left")
-    records = warehouse.draft("fact_case", rows.withColumn("record_id", record_id), is_rejected())
-    warehouse.append("rejected_cases", rejected_lines(records.aside, CASE_FIELDS), label)
+    id_offset = last_id + 1 - first_line
+    records, rejected = draft_cases(warehouse, lines, states, counties, STRICT, id_offset)
+    warehouse.append("rejected_cases", rejected, label)
     records.append(label)
 
 
-def merge_cases(warehouse: Warehouse, lines: DataFrame, states: DataFrame) -> DataFrame:
+def merge_cases(
+    warehouse: Warehouse, lines: DataFrame, states: DataFrame, all_months: bool = True
+) -> DataFrame:
     """Upsert case lines, leaving one record per county and day; returns them with their ``action``.
 
     The latest line wins, or else the latest stored record. Unseen counties are added first. Both
-    sides meet in one aggregate, which combines a key's copies before the shuffle.
+    sides meet in one aggregate, which combines a key's copies before the shuffle. Without
+    ``all_months``, only the months that the lines mention are rewritten and returned, and stored
+    repeats of other months stay.
     """
-    stored = warehouse.read("fact_case")
+    table = warehouse.table("fact_case")
     usable = usable_cases(lines, states)
-    counties, last_id, _ = run_together(
+    outdated, counties, last_id, _ = run_together(
         warehouse.spark,
+        lambda: table.folders() if all_months else table.folders_of_months(lines),
         lambda: add_counties(warehouse, usable),
-        lambda: highest_id(stored, "record_id"),
+        lambda: highest_id(table.read(), "record_id"),
         lambda: warehouse.append_missing("rejected_cases", rejected_cases(lines, states)),
     )
     counts = ("cases", "deaths")
@@ -72,7 +75,7 @@ def merge_cases(warehouse: Warehouse, lines: DataFrame, states: DataFrame) -> Da
         .otherwise("updated")
     )
     merged = (
-        union_all([stored, with_county_id(usable, counties)])
+        union_all([table.read_folders(outdated), with_county_id(usable, counties)])
         .groupBy(*CASE_KEY)
         .agg(F.max("record_id").alias("record_id"), before.alias("before"), after.alias("after"))
         .select(
@@ -82,7 +85,9 @@ def merge_cases(warehouse: Warehouse, lines: DataFrame, states: DataFrame) -> Da
             action.alias("action"),
         )
     )
-    return warehouse.replace("fact_case", merged)
+    records = warehouse.draft("fact_case", merged)
+    table.commit([*sorted(set(table.folders()) - set(outdated)), *records.folders])
+    return records.rows
 
 
 class NewCasesReport:

@@ -45,4 +45,4 @@ def merge_folder(warehouse: Warehouse, input_dir: str) -> None:
     if not delivery.flights.isEmpty():
         merge_flights(warehouse, delivery.flights, dimensions)
     if not delivery.cases.isEmpty():
-        merge_cases(warehouse, delivery.cases, dimensions[STATES])
+        merge_cases(warehouse, delivery.cases, dimensions[STATES], all_months=False)

@@ -67,8 +67,8 @@ class Warehouse:
         return f"{_identifier(self.namespace)}.{name}"
 
     def table(self, name: str) -> Table:
-        """One of the tables. Flights are stored by month, so corrections rewrite few of them."""
-        dated_by = "date" if name == "fact_flight" else None
+        """One of the tables. Facts are stored by month, so that corrections rewrite little."""
+        dated_by = "date" if name.startswith("fact_") else None
         publish = partial(self._publish, name)
         return Table(self.spark, f"{self.location}/{name}", schemas.ddl(name), dated_by, publish)
 

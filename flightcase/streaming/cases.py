@@ -42,7 +42,7 @@ def find_revisions(records: DataFrame) -> DataFrame:
     """The records that repeat or correct an earlier one for their day, or back-fill an older day.
 
     A county-day may hold any share of the records, so its records are cut into runs of ids. Inside
-    a run a record is compared with its predecessor; a run's first record is judged from one
+    a run a record is compared with its predecessor; a run's first record is compared with one
     summary row per run.
     """
     runs = records.withColumn("run", F.shiftright("record_id", _RUN_BITS))

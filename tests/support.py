@@ -70,7 +70,8 @@ DEFAULTS = {
 def local_session(folder: Path):
     session = start_session(
         {
-            "spark.master": "local[*]",
+            # A failed task gets a second attempt, as on a cluster.
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(folder / "checkpoints"),

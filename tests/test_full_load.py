@@ -185,7 +185,7 @@ def test_a_second_load_replaces_the_first_unless_it_fails(warehouse, load, monke
     def lose_the_cluster(*arguments):
         raise ConnectionError
 
-    monkeypatch.setattr(full, "draft_case_tables", lose_the_cluster)
+    monkeypatch.setattr(full, "draft_cases", lose_the_cluster)
     with pytest.raises(ConnectionError):
         load(edited("lookups/states.csv", '"NV"', '"XX","First"\n"NV"'), BULK)
     assert report(daily.flights_and_new_cases, warehouse) == MAIN_REPORT

@@ -127,6 +127,16 @@ def test_merging_cases_leaves_one_record_per_county_and_day(spark, warehouse, fi
     assert rows_of(warehouse.read("rejected_cases"), "line_id", "reason") == [(4, "unknown: state")]
 
 
+def test_a_routine_case_merge_leaves_other_months_alone(spark, warehouse, fill, states):
+    february = {"date": date(2020, 2, 29)}
+    fill(dim_county=[(1, "Lake")], fact_case=[february, february, {"cases": 1}, {"cases": 2}])
+    files_before = set(warehouse.read("fact_case").inputFiles())
+    merge_cases(warehouse, frame(spark, "raw_cases", [{}]), states, all_months=False)
+    assert rows_of(warehouse.read("fact_case"), "record_id", "cases") == [(1, 0), (2, 0), (4, 5)]
+    kept = files_before & set(warehouse.read("fact_case").inputFiles())
+    assert kept and kept == {file for file in files_before if "202002" in file}
+
+
 def test_appended_cases_get_ids_in_line_order(spark, warehouse, fill, states):
     fill(dim_county=[(1, "Lake")], fact_case=[{"record_id": 90, "cases": 1}])
     sent = [{"line_id": 7, "cases": "3"}, {"line_id": -200, "cases": "2"}, {"cases": "many"}]
