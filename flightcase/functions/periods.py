@@ -1,6 +1,6 @@
 """Calendar periods. They are computed on dates alone, so the time zone plays no part."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -14,6 +14,12 @@ def week_of(date: Column | str = "date") -> Column:
     return F.trunc(date, "week").alias("week_start")
 
 
+def months_of(rows: DataFrame) -> Column:
+    """The months in which the rows are dated, as a sorted array; the calendar limits its length."""
+    months = rows.select(month_of()).distinct()
+    return months.agg(F.sort_array(F.collect_list("month"))).scalar()
+
+
 def is_holdout_day(date: Column | str = "date") -> Column:
     """Every fifth day of the month is kept out of training, to test models on."""
     return F.dayofmonth(date) % 5 == 0

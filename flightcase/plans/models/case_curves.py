@@ -6,7 +6,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightcase.functions.periods import month_of
+from flightcase.functions.periods import month_of, months_of
 from flightcase.operators.medians import exact_medians
 from flightcase.operators.series import days_earlier, timeline
 from flightcase.operators.sizing import as_lookup
@@ -68,7 +68,6 @@ def forecast_county_cases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def county_curves(cases: DataFrame) -> DataFrame:
     """Each sizeable county's ``curve``: the share of its ``peak_cases`` reached by each month."""
-    months = cases.select(month_of()).distinct().agg(F.sort_array(F.collect_list("month")))
 
     def share_by(month: Column) -> Column:
         so_far = F.filter("highs", lambda high: high["month"] <= month)
@@ -83,7 +82,7 @@ def county_curves(cases: DataFrame) -> DataFrame:
             F.collect_list(F.struct("month", "cases")).alias("highs"),
         )
         .where(F.col("peak_cases") >= MIN_PEAK_CASES)
-        .withColumn("months", months.scalar())
+        .withColumn("months", months_of(cases))
         .select(*COUNTY, "peak_cases", F.transform("months", share_by).alias("curve"))
     )
 

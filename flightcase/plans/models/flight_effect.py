@@ -77,7 +77,8 @@ def fit_lagged_effects(panel: DataFrame) -> DataFrame:
 
     ``effect`` is the percentage by which new cases are higher after 1% more arrivals, with a
     standard error clustered by state and a 95% interval. ``cases_per_100_arrivals`` restates it at
-    the panel's means. All are null if arrivals vary only by state and by week.
+    the panel's means. All are null if arrivals vary only by state and by week. The interval is a
+    normal approximation, and too narrow if there are only a few states.
     """
     series = timeline(["state_id"], "week_start")
     earlier = F.array(*(F.lag("arrivals", lag).over(series) for lag in LAG_WEEKS))

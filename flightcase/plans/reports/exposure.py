@@ -51,7 +51,9 @@ def flights_cases_lag_correlation(spark: SparkSession, data_dir: str) -> DataFra
     is null if either value is constant.
     """
     spread = F.stddev_pop("flights") * F.stddev_pop("new_cases")
-    correlation = F.try_divide(F.covar_pop("flights", "new_cases"), spread)
+    # Spark's own corr() raises for a constant column in ANSI mode.
+    ratio = F.try_divide(F.covar_pop("flights", "new_cases"), spread)
+    correlation = F.least(F.greatest(ratio, F.lit(-1.0)), F.lit(1.0))
     return (
         state_departures(read_table(spark, data_dir, "fact_flight"))
         .join(read_table(spark, data_dir, "dim_state").select("state_id"), "state_id")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from flightcase.functions.aggregates import leader, total
 from flightcase.functions.flights import aircraft, was_flown, was_flown_by_known_aircraft, was_timed
-from flightcase.functions.periods import month_of, week_of
+from flightcase.functions.periods import month_of, months_of, week_of
 from flightcase.operators.medians import exact_medians
 from flightcase.operators.numbering import rank_descending
 from flightcase.operators.series import timeline
@@ -92,7 +92,6 @@ def airport_traffic_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     without traffic in the table's first month.
     """
     flights = read_table(spark, data_dir, "fact_flight")
-    months = flights.select(month_of()).distinct().agg(F.sort_array(F.collect_list("month")))
     ends = F.posexplode(F.array(*ROUTE)).alias("end", "airport_id")
     movements = F.struct(
         F.count_if(F.col("end") == 0).alias("departures"),
@@ -110,7 +109,7 @@ def airport_traffic_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("airport_id")
         .agg(by_month.alias("by_month"))
         .join(read_table(spark, data_dir, "dim_airport"), "airport_id")
-        .withColumn("months", months.scalar())
+        .withColumn("months", months_of(flights))
         .withColumn("month", F.explode("months"))
         .select(
             "airport_id",

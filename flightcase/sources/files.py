@@ -51,6 +51,18 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
 
 
+def last_name(spark: SparkSession, folder: str, pattern: str) -> str | None:
+    """The last in order of the folder's names that match a glob, without fetching the others."""
+    jvm = spark._jvm
+    filesystem, location = hadoop_path(spark, folder)
+    if not filesystem.exists(location):
+        return None
+    matches = filesystem.listStatus(location, jvm.org.apache.hadoop.fs.GlobFilter(pattern))
+    sequence = jvm.scala.Predef.genericWrapArray(matches)
+    statuses = jvm.scala.jdk.javaapi.CollectionConverters.asJavaCollection(sequence)
+    return jvm.java.util.Collections.max(statuses).getPath().getName() if matches else None
+
+
 def list_files(spark: SparkSession, path: str, recursive: bool = False) -> list[File]:
     """The file at the path, or the files in that folder whatever their names, by path."""
     filesystem, location = hadoop_path(spark, path)

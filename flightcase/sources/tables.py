@@ -6,10 +6,10 @@ stores rows twice. So each write goes to fresh subfolders, and counts only once
 a table while it writes the next version. Each table takes one writer at a time.
 """
 
+import json
 import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from urllib.parse import quote, unquote
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +23,6 @@ from flightcase.workspace import new_folder
 _NO_MONTH = 0
 _SET_ASIDE = -1
 
-_FRESH_START = "_fresh_start_"
 _VERSIONS_KEPT = 3
 
 
@@ -42,6 +41,13 @@ def stored_columns(spark: SparkSession, data_dir: str, name: str) -> list[tuple[
     return rows.dtypes
 
 
+@dataclass(frozen=True)
+class _Commit:
+    number: int
+    folders: list[str]
+    labels: list[str]
+
+
 @dataclass(frozen=True)
 class Draft:
     """Rows that are written but not yet part of their table.
@@ -65,7 +71,7 @@ class Draft:
 
     def start_over(self) -> None:
         """Make the rows the table's whole content, and forget the labels of what it held."""
-        self.table.commit(self.folders, _FRESH_START)
+        self.table.commit(self.folders, start_over=True)
 
     def replace(self, label: str = "") -> None:
         """Make the rows the next version of the table's whole content."""
@@ -105,7 +111,7 @@ class Table:
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
-        return bool(self._commits())
+        return self._latest_commit().number > 0
 
     def create(self) -> None:
         """Start the table with one empty subfolder, unless it exists."""
@@ -125,10 +131,7 @@ class Table:
 
     def folders(self) -> list[str]:
         """The subfolders that hold the current rows."""
-        commits = self._commits()
-        if not commits:
-            return []
-        return files.read_text(self.spark, f"{self.location}/_commits/{commits[-1]}").split()
+        return self._latest_commit().folders
 
     def folders_of_months(self, rows: DataFrame) -> list[str]:
         """The current subfolders that can hold rows of the same months as these rows."""
@@ -150,14 +153,7 @@ class Table:
 
     def labels(self) -> list[str]:
         """The labels of the commits since the table last started over, oldest first."""
-        labels = []
-        for commit in self._commits():
-            label = unquote(commit.partition("-")[2])
-            if label == _FRESH_START:
-                labels.clear()
-            elif label:
-                labels.append(label)
-        return labels
+        return self._latest_commit().labels
 
     def replace(self, rows: DataFrame, label: str = "") -> None:
         """Make the rows the table's content. Earlier versions stay on disk.
@@ -204,16 +200,22 @@ class Table:
         kept = [folder for folder in written if folder not in aside] or [self._empty_folder()]
         return Draft(self, kept, aside, rows.schema)
 
-    def commit(self, folders: Sequence[str], label: str = "") -> None:
+    def commit(self, folders: Sequence[str], label: str = "", start_over: bool = False) -> None:
         """Make these subfolders the table's content, in one step."""
-        name = f"{len(self._commits()):010d}-{quote(label, safe='')}"
-        files.write_text(self.spark, f"{self.location}/_commits/{name}", "\n".join(folders))
+        latest = self._latest_commit()
+        labels = ([] if start_over else latest.labels) + ([label] if label else [])
+        commit = _Commit(latest.number + 1, list(folders), labels)
+        path = f"{self.location}/_commits/{commit.number:010d}.json"
+        files.write_text(self.spark, path, json.dumps(asdict(commit), indent=1))
         if self._on_commit:
             self._on_commit(self)
 
-    def _commits(self) -> list[str]:
-        names = files.list_names(self.spark, f"{self.location}/_commits")
-        return [name for name in names if name[0].isdigit()]
+    def _latest_commit(self) -> _Commit:
+        folder = f"{self.location}/_commits"
+        name = files.last_name(self.spark, folder, "*.json")
+        if name is None:
+            return _Commit(number=0, folders=[], labels=[])
+        return _Commit(**json.loads(files.read_text(self.spark, f"{folder}/{name}")))
 
     def _parts(self, name: str) -> list[str]:
         children = files.list_names(self.spark, f"{self.location}/{name}")

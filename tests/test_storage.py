@@ -43,6 +43,14 @@ def test_a_table_can_be_replaced_by_rows_read_from_it(spark, table):
     assert ids(table.read()) == [10, 11, 15]
 
 
+def test_the_newest_of_many_commits_counts(spark, tmp_path):
+    table = Table(spark, str(tmp_path / "run 12:30"), "id bigint")
+    for number in range(40):
+        table.commit([f"folder{number}"], f"label{number}")
+    assert table.folders() == ["folder39"]
+    assert len(table.labels()) == 40
+
+
 def test_neither_a_draft_nor_a_failed_write_is_seen(spark, table):
     table.replace(spark.range(2))
     table.draft(spark.range(50))
