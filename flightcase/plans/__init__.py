@@ -1,5 +1,6 @@
 """The batch jobs: loading, maintaining, auditing and analysing the warehouse.
 
-A public function that takes ``(spark, data_dir)`` is a query: it reads the tables in
-``data_dir``, leaves them untouched and returns a DataFrame.
+A public function that takes ``(spark, data)`` is a query: it reads the tables in the folder
+``data``, leaves them untouched and returns a DataFrame. A dict of DataFrames by table name may
+stand in for the folder.
 """

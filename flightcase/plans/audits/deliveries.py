@@ -25,7 +25,7 @@ from flightcase.schemas import (
     LOOKUP_FIELDS,
     STATES,
 )
-from flightcase.sources.tables import read_table
+from flightcase.sources.tables import TableSource, read_table
 
 # Parquet stores longer text, but it would not fit the usual column of a relational copy.
 MAX_TEXT_LENGTH = 255
@@ -43,7 +43,7 @@ COLUMN_RULES = {
 FIELDS_BY_FOLDER = {"lookups/": LOOKUP_FIELDS, "flights/": FLIGHT_FIELDS, "cases/": CASE_FIELDS}
 
 
-def audit_drop_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_drop_files(spark: SparkSession, data: TableSource) -> DataFrame:
     """Count each dropped file's empty, short, complete and long lines, leaving out its header.
 
     A complete line has as many fields as its folder's kind of file should. Header-only files and
@@ -70,7 +70,7 @@ def audit_drop_files(spark: SparkSession, data_dir: str) -> DataFrame:
         for name, has in shapes.items()
     ]
     return (
-        read_table(spark, data_dir, "drop_lines")
+        read_table(spark, data, "drop_lines")
         .withColumn("expected_fields", expected)
         .where(F.isnotnull("expected_fields"))
         .withColumn("surplus", surplus)
@@ -79,7 +79,7 @@ def audit_drop_files(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def audit_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_columns(spark: SparkSession, data: TableSource) -> DataFrame:
     """Count the missing, unreadable and over-long values per column rule, one scan per table.
 
     One row per rule in ``COLUMN_RULES``, also where nothing is wrong. A line may break several.
@@ -97,37 +97,37 @@ def audit_columns(spark: SparkSession, data_dir: str) -> DataFrame:
             }
             for position, rule in enumerate(rules)
         )
-        return read_table(spark, data_dir, table).agg(counts.alias("counts")).select(findings)
+        return read_table(spark, data, table).agg(counts.alias("counts")).select(findings)
 
     return union_all(map(violations, COLUMN_RULES))
 
 
-def unmatched_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def unmatched_keys(spark: SparkSession, data: TableSource) -> DataFrame:
     """List each code or state name that the code lists lack, and how many lines it would stop.
 
     One row per field (``role``) and exact spelling, over all lines whether well-formed or not.
     ``first_line_id`` points at an example.
     """
     return (
-        _used_values(spark, data_dir)
-        .join(_listed_values(spark, data_dir), ["key_kind", "key"], "left_anti")
+        _used_values(spark, data)
+        .join(_listed_values(spark, data), ["key_kind", "key"], "left_anti")
         .select("role", "value", "line_count", "first_line_id")
     )
 
 
-def repeated_lookup_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeated_lookup_codes(spark: SparkSession, data: TableSource) -> DataFrame:
     """Find ambiguous codes and state names, the line a strict load takes, and their uses.
 
     One row per group of matching code list lines. ``uses`` counts the fields of fact lines that
     match it, each of which a bulk load would multiply by ``copies``.
     """
     uses = (
-        _used_values(spark, data_dir)
+        _used_values(spark, data)
         .groupBy("key_kind", "key")
         .agg(F.sum("line_count").alias("uses"))
     )
     return (
-        _listed_values(spark, data_dir)
+        _listed_values(spark, data)
         .groupBy("key_kind", "key")
         .agg(
             F.min("line_no").alias("first_line_no"),
@@ -141,14 +141,14 @@ def repeated_lookup_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def county_identity_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def county_identity_conflicts(spark: SparkSession, data: TableSource) -> DataFrame:
     """Show the county names under which a load merges several spellings, states or codes.
 
     The warehouse keys counties by name alone and drops their codes, so this is the last place where
     such differences can be seen. Blank values are not counted.
     """
     return (
-        read_table(spark, data_dir, "raw_cases")
+        read_table(spark, data, "raw_cases")
         .where(~is_blank("county"))
         .groupBy("county", "state", "fips")
         .agg(F.min("line_id").alias("line_id"), F.count("*").alias("lines"))
@@ -166,16 +166,16 @@ def county_identity_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def compare_load_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_load_profiles(spark: SparkSession, data: TableSource) -> DataFrame:
     """Show by month how the bulk and strict rules disagree on flights, miles and air time.
 
     Neither load is run: each line is weighted by the number of rows that it would become.
     """
     matches = {
-        codes: match_counts(read_table(spark, data_dir, codes.staged_table), "code")
+        codes: match_counts(read_table(spark, data, codes.staged_table), "code")
         for codes in CODE_LISTS
     }
-    lines = well_formed(read_table(spark, data_dir, "raw_flights"), FLIGHT_RULES)
+    lines = well_formed(read_table(spark, data, "raw_flights"), FLIGHT_RULES)
     combinations = F.lit(1)
     for role in FLIGHT_ROLES:
         lines = look_up(lines, role.field, matches[role.code_list], f"{role.field}_matches", "left")
@@ -203,7 +203,7 @@ def compare_load_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def late_lines_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_lines_by_file(spark: SparkSession, data: TableSource) -> DataFrame:
     """Show how far each file reaches back, and so which finished months it would change.
 
     A file's ``month`` is the one that most of its lines are dated in. ``late_lines`` are dated
@@ -211,7 +211,7 @@ def late_lines_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """
 
     def lines_per_day(source: str, field: str) -> DataFrame:
-        counts = read_table(spark, data_dir, f"raw_{source}").groupBy("file_name", field).count()
+        counts = read_table(spark, data, f"raw_{source}").groupBy("file_name", field).count()
         date = F.when(is_date(field), as_date(field)).alias("date")
         return counts.select(F.lit(source).alias("source"), "file_name", date, "count")
 
@@ -233,7 +233,7 @@ def late_lines_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _used_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def _used_values(spark: SparkSession, data: TableSource) -> DataFrame:
     """Each exact text that fact lines hold in a role; only these few are normalised and joined."""
     flight_roles = {role.field: f"{role.code_list.name}_code" for role in FLIGHT_ROLES}
 
@@ -243,7 +243,7 @@ def _used_values(spark: SparkSession, data_dir: str) -> DataFrame:
             for field, kind in key_kinds.items()
         )
         return (
-            read_table(spark, data_dir, table)
+            read_table(spark, data, table)
             .groupBy(*key_kinds)
             .agg(F.count("*").alias("lines"), F.min("line_id").alias("line_id"))
             .select("lines", "line_id", values)
@@ -257,11 +257,11 @@ def _used_values(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _listed_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def _listed_values(spark: SparkSession, data: TableSource) -> DataFrame:
     """Each text that the code lists offer to be matched against."""
     offers = [(f"{codes.name}_code", codes, "code") for codes in CODE_LISTS]
     return union_all(
-        read_table(spark, data_dir, codes.staged_table).select(
+        read_table(spark, data, codes.staged_table).select(
             F.lit(key_kind).alias("key_kind"), "line_no", text(column).alias("value")
         )
         for key_kind, codes, column in [*offers, ("state_name", STATES, "description")]

@@ -18,7 +18,7 @@ from flightcase.schemas import (
     STAR_TABLES,
     id_column,
 )
-from flightcase.sources.tables import read_table
+from flightcase.sources.tables import TableSource, read_table
 
 # Each fact's foreign key columns, with the dimensions they refer to.
 FOREIGN_KEYS = {
@@ -79,7 +79,7 @@ def count_repeats(rows: DataFrame, key: Sequence[Column | str]) -> DataFrame:
     )
 
 
-def audit_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_foreign_keys(spark: SparkSession, data: TableSource) -> DataFrame:
     """Count the orphans of each of the seven foreign keys.
 
     ``orphan_rows`` are the fact rows whose id has no dimension row, and ``orphan_ids`` the distinct
@@ -88,16 +88,16 @@ def audit_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def audit(table: str) -> DataFrame:
         parents = {
-            column: read_table(spark, data_dir, parent).select(id_column(parent))
+            column: read_table(spark, data, parent).select(id_column(parent))
             for column, parent in FOREIGN_KEYS[table].items()
         }
-        orphans = count_orphans(read_table(spark, data_dir, table), parents)
+        orphans = count_orphans(read_table(spark, data, table), parents)
         return orphans.select(F.lit(table).alias("table_name"), "*")
 
     return union_all(map(audit, FOREIGN_KEYS))
 
 
-def audit_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_primary_keys(spark: SparkSession, data: TableSource) -> DataFrame:
     """Check each of the six tables for repeated ids and repeated natural keys.
 
     Two rows per table, also where nothing is wrong. Text keys are compared ignoring case and
@@ -105,7 +105,7 @@ def audit_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     audits = []
     for table, types in STAR_TABLES.items():
-        rows = read_table(spark, data_dir, table)
+        rows = read_table(spark, data, table)
         natural = [
             match_key(column).alias(column) if types[column] == "string" else column
             for column in NATURAL_KEYS[table]
@@ -116,7 +116,7 @@ def audit_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(audits)
 
 
-def audit_airport_states(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_airport_states(spark: SparkSession, data: TableSource) -> DataFrame:
     """Find flights that put an airport in another state than most of its flights do.
 
     Airports have no state of their own, so such a flight is reported under the wrong state and no
@@ -132,7 +132,7 @@ def audit_airport_states(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     usual = leader("state_id", "movements").over(Window.partitionBy("airport_id"))
     return (
-        read_table(spark, data_dir, "fact_flight")
+        read_table(spark, data, "fact_flight")
         .select(ends)
         .groupBy("airport_id", "state_id")
         .agg(F.count("*").alias("movements"), F.count_if("is_origin").alias("departures"))
@@ -143,13 +143,13 @@ def audit_airport_states(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def repeated_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeated_flights(spark: SparkSession, data: TableSource) -> DataFrame:
     """Find flights stored more than once; ``versions`` above 1 means that the copies conflict.
 
     One row per repeated ``FLIGHT_KEY``. A version is a distinct combination of all columns but the
     id.
     """
-    flights = read_table(spark, data_dir, "fact_flight")
+    flights = read_table(spark, data, "fact_flight")
     versions = flights.groupBy(*flights.drop("flight_id").columns).agg(
         F.count("*").alias("copies"),
         F.min("flight_id").alias("first_id"),
@@ -167,7 +167,7 @@ def repeated_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def case_reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def case_reporting_gaps(spark: SparkSession, data: TableSource) -> DataFrame:
     """List the runs of days that each county skipped, which distort daily differences.
 
     One row per gap between two records, with the counts on either side. The days before a county's
@@ -176,7 +176,7 @@ def case_reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     series = timeline(COUNTY)
     previous_date = F.lag("date").over(series)
     return (
-        county_days(read_table(spark, data_dir, "fact_case"))
+        county_days(read_table(spark, data, "fact_case"))
         .select(
             *COUNTY,
             F.date_add(previous_date, 1).alias("gap_start"),
@@ -189,7 +189,7 @@ def case_reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def state_day_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def state_day_coverage(spark: SparkSession, data: TableSource) -> DataFrame:
     """Show per state how far departures and case records cover the same days.
 
     The main report hides the days with cases only, and shows 0 new cases on the days with flights
@@ -197,7 +197,7 @@ def state_day_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     has_flights, has_cases = F.isnotnull("flights"), F.isnotnull("cases")
     days = state_days(
-        read_table(spark, data_dir, "fact_flight"), read_table(spark, data_dir, "fact_case")
+        read_table(spark, data, "fact_flight"), read_table(spark, data, "fact_case")
     )
     coverage = days.groupBy("state_id").agg(
         F.count_if(has_flights & has_cases).alias("days_with_both"),
@@ -205,5 +205,5 @@ def state_day_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(~has_flights).alias("days_cases_only"),
         F.sum(F.when(~has_cases, F.col("flights"))).alias("flights_without_cases"),
     )
-    states = read_table(spark, data_dir, "dim_state").select("state_id", "name")
+    states = read_table(spark, data, "dim_state").select("state_id", "name")
     return states.join(coverage, "state_id", "full").fillna(0)

@@ -11,7 +11,7 @@ from flightcase.operators.numbering import highest_id, number_rows
 from flightcase.operators.stacking import union_all
 from flightcase.schemas import CODE_LISTS, CodeList
 from flightcase.session import run_for_each
-from flightcase.sources.tables import read_table
+from flightcase.sources.tables import TableSource, read_table
 from flightcase.sources.warehouse import Warehouse
 
 Dimensions = Mapping[CodeList, DataFrame]
@@ -37,15 +37,15 @@ def new_counties(lines: DataFrame, stored: DataFrame | None = None) -> DataFrame
     return number_rows(names, "line_id", "county_id", last_id).select("county_id", "name")
 
 
-def stored_dimensions(spark: SparkSession, data_dir: str) -> Dimensions:
+def stored_dimensions(spark: SparkSession, data: TableSource) -> Dimensions:
     """The airline, airport and state dimensions as stored."""
-    return {code_list: read_table(spark, data_dir, code_list.table) for code_list in CODE_LISTS}
+    return {code_list: read_table(spark, data, code_list.table) for code_list in CODE_LISTS}
 
 
-def staged_dimensions(spark: SparkSession, data_dir: str) -> Dimensions:
+def staged_dimensions(spark: SparkSession, data: TableSource) -> Dimensions:
     """The airline, airport and state dimensions that the staged code lists give."""
     return {
-        code_list: code_dimension(read_table(spark, data_dir, code_list.staged_table), code_list)
+        code_list: code_dimension(read_table(spark, data, code_list.staged_table), code_list)
         for code_list in CODE_LISTS
     }
 
@@ -60,10 +60,10 @@ def list_dimensions(dimensions: Dimensions) -> DataFrame:
     )
 
 
-def load_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_dimensions(spark: SparkSession, data: TableSource) -> DataFrame:
     """Write the three code lists as dimensions with ids in file order, and list their rows."""
     warehouse = Warehouse.scratch(spark)
-    staged = staged_dimensions(spark, data_dir)
+    staged = staged_dimensions(spark, data)
     return list_dimensions(
         run_for_each(spark, lambda codes: warehouse.replace(codes.table, staged[codes]), staged)
     )

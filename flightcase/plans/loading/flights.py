@@ -16,7 +16,7 @@ from flightcase.plans.loading.screening import (
     screen,
 )
 from flightcase.schemas import FLIGHT_FIELDS, FLIGHT_ROLES, STAR_TABLES
-from flightcase.sources.tables import Draft, read_table
+from flightcase.sources.tables import Draft, TableSource, read_table
 from flightcase.sources.warehouse import Warehouse
 
 
@@ -117,17 +117,17 @@ class FlightAppender:
         flights.append(label)
 
 
-def load_flights_bulk(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_flights_bulk(spark: SparkSession, data: TableSource) -> DataFrame:
     """Load the staged flights by the bulk rules: blanks become 0, repeated codes multiply."""
-    return _load_staged_flights(spark, data_dir, BULK)
+    return _load_staged_flights(spark, data, BULK)
 
 
-def load_flights_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_flights_strict(spark: SparkSession, data: TableSource) -> DataFrame:
     """Load the staged flights by the strict rules: blanks stay null, the first match counts."""
-    return _load_staged_flights(spark, data_dir, STRICT)
+    return _load_staged_flights(spark, data, STRICT)
 
 
-def _load_staged_flights(spark: SparkSession, data_dir: str, profile: Profile) -> DataFrame:
-    lines = read_table(spark, data_dir, "raw_flights")
-    dimensions = staged_dimensions(spark, data_dir)
+def _load_staged_flights(spark: SparkSession, data: TableSource, profile: Profile) -> DataFrame:
+    lines = read_table(spark, data, "raw_flights")
+    dimensions = staged_dimensions(spark, data)
     return replace_flights(Warehouse.scratch(spark), lines, dimensions, profile).drop("flight_id")

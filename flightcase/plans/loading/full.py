@@ -16,7 +16,7 @@ from flightcase.plans.reports.grains import state_case_totals, state_departures
 from flightcase.schemas import CODE_LISTS, STAR_TABLES, STATES
 from flightcase.session import run_for_each, run_together
 from flightcase.sources.delivery import Delivery
-from flightcase.sources.tables import Draft
+from flightcase.sources.tables import Draft, TableSource
 from flightcase.sources.warehouse import Warehouse
 from flightcase.workspace import scratch_folder
 
@@ -107,7 +107,7 @@ def file_summary(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
     return union_all([summary("flights", delivery.flights), summary("cases", delivery.cases)])
 
 
-def load_warehouse_bulk(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_warehouse_bulk(spark: SparkSession, data: TableSource) -> DataFrame:
     """Bulk-load the staged delivery by way of CSV files, and summarise each written table.
 
     Malformed lines and those with unknown codes go to quarantine, a repeated code multiplies its
@@ -115,28 +115,28 @@ def load_warehouse_bulk(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     warehouse = Warehouse.scratch(spark)
     with scratch_folder(spark, "delivery") as input_dir:
-        Delivery.from_tables(spark, data_dir).write_csv(input_dir)
+        Delivery.from_tables(spark, data).write_csv(input_dir)
         load_folder(warehouse, input_dir, BULK)
     return table_summary(warehouse)
 
 
-def load_warehouse_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_warehouse_strict(spark: SparkSession, data: TableSource) -> DataFrame:
     """Load the staged delivery, accepting or refusing each file whole, and report on the files.
 
     One malformed or unmatched line gets its file refused; the quarantine tables name those lines. A
     repeated code takes its first match, and blank air times and distances stay null.
     """
     warehouse = Warehouse.scratch(spark)
-    delivery = Delivery.from_tables(spark, data_dir)
+    delivery = Delivery.from_tables(spark, data)
     load_delivery(warehouse, delivery, STRICT)
     return file_summary(warehouse, delivery)
 
 
-def load_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_and_report(spark: SparkSession, data: TableSource) -> DataFrame:
     """Create and bulk-load a warehouse, then save its departures and new cases per state-day."""
     warehouse = Warehouse.scratch(spark, in_catalog=True)
     warehouse.create()
-    load_delivery(warehouse, Delivery.from_tables(spark, data_dir), BULK)
+    load_delivery(warehouse, Delivery.from_tables(spark, data), BULK)
     flights, cases, states = (
         spark.table(warehouse.catalog_name(name))
         for name in ("fact_flight", "fact_case", "dim_state")

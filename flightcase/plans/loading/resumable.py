@@ -10,7 +10,7 @@ from flightcase.operators.sizing import as_lookup
 from flightcase.plans.loading.dimensions import Dimensions, staged_dimensions
 from flightcase.plans.loading.flights import FlightAppender, draft_flights
 from flightcase.plans.loading.profiles import STRICT
-from flightcase.sources.tables import Table, read_table
+from flightcase.sources.tables import Table, TableSource, read_table
 from flightcase.sources.warehouse import Warehouse
 
 FILES_PER_BATCH = 1000
@@ -80,14 +80,14 @@ class ResumableFlightLoad:
         return self._warehouse.table("fact_flight").labels()
 
 
-def resume_interrupted_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def resume_interrupted_load(spark: SparkSession, data: TableSource) -> DataFrame:
     """A recovery drill: break off a flight load, restart it, and reconcile each file's rows.
 
     The first run commits a quarter of the files, writes the next, and stops short of its commit.
     """
     warehouse = Warehouse.scratch(spark)
-    lines = read_table(spark, data_dir, "raw_flights")
-    dimensions = staged_dimensions(spark, data_dir)
+    lines = read_table(spark, data, "raw_flights")
+    dimensions = staged_dimensions(spark, data)
     delivered = as_lookup(lines.groupBy("file_name").agg(F.count("*").alias("line_count")))
     quarter = min(max(delivered.count() // 4, 1), FILES_PER_BATCH)
 

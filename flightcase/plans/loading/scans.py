@@ -15,7 +15,7 @@ from flightcase.schemas import CASE_FIELDS, FLIGHT_FIELDS, LOOKUP_FIELDS
 from flightcase.sources import files
 from flightcase.sources.csv_reader import read_csv
 from flightcase.sources.csv_writer import original_path, write_line_files
-from flightcase.sources.tables import read_table
+from flightcase.sources.tables import TableSource, read_table
 from flightcase.workspace import new_folder
 
 
@@ -47,24 +47,24 @@ def scan_restored(
     return set_aside_ragged(lines, f"{root}/ragged_lines").select("file_path", *fields)
 
 
-def scan_lookup_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_lookup_csv(spark: SparkSession, data: TableSource) -> DataFrame:
     """The code and description on every line of the dropped code lists."""
-    root = restore_subfolder(read_table(spark, data_dir, "drop_lines"), "lookups")
+    root = restore_subfolder(read_table(spark, data, "drop_lines"), "lookups")
     return scan_restored(spark, root, f"{root}/lookups", LOOKUP_FIELDS, recursive=True)
 
 
-def scan_flight_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_flight_directory(spark: SparkSession, data: TableSource) -> DataFrame:
     """The text fields of every file directly in the flight folder, whatever its name."""
-    root = restore_subfolder(read_table(spark, data_dir, "drop_lines"), "flights")
+    root = restore_subfolder(read_table(spark, data, "drop_lines"), "flights")
     return scan_restored(spark, root, f"{root}/flights", FLIGHT_FIELDS).drop("placeholder")
 
 
-def scan_case_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_case_csv(spark: SparkSession, data: TableSource) -> DataFrame:
     """The dropped case lines with typed dates and counts; what cannot be read becomes null.
 
     A blank count is 0. ``well_formed`` says that the date and both counts could be read.
     """
-    root = restore_subfolder(read_table(spark, data_dir, "drop_lines"), "cases")
+    root = restore_subfolder(read_table(spark, data, "drop_lines"), "cases")
     lines = scan_restored(spark, root, f"{root}/cases", CASE_FIELDS, recursive=True)
     typed = lines.withColumns(
         {

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flightcase.schemas import STAR_TABLES
 from flightcase.session import run_for_each
-from flightcase.sources.tables import stored_columns
+from flightcase.sources.tables import TableSource, stored_columns
 from flightcase.sources.warehouse import Warehouse
 
 
@@ -28,17 +28,17 @@ def catalog_columns(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def check_layout(spark: SparkSession, folder: str) -> None:
-    """Raise unless the folder's star tables have exactly the declared columns, order and types."""
-    found = run_for_each(spark, lambda table: stored_columns(spark, folder, table), STAR_TABLES)
+def check_layout(spark: SparkSession, data: TableSource) -> None:
+    """Raise unless the given star tables have exactly the declared columns, order and types."""
+    found = run_for_each(spark, lambda table: stored_columns(spark, data, table), STAR_TABLES)
     for table, columns in STAR_TABLES.items():
         if found[table] != list(columns.items()):
-            raise ValueError(f"{table} in {folder} has the columns {found[table]}, not {columns}.")
+            raise ValueError(f"{table} has the columns {found[table]}, not {columns}.")
 
 
-def create_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+def create_star_schema(spark: SparkSession, data: TableSource) -> DataFrame:
     """Create a fresh namespace of six empty tables like the given ones, and list their columns."""
-    check_layout(spark, data_dir)
+    check_layout(spark, data)
     warehouse = Warehouse.scratch(spark, in_catalog=True)
     warehouse.create()
     return catalog_columns(warehouse)

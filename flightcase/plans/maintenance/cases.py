@@ -19,7 +19,7 @@ from flightcase.plans.maintenance.dimensions import add_counties
 from flightcase.plans.reports.grains import STATE_DAY, state_case_totals
 from flightcase.schemas import CASE_KEY
 from flightcase.session import run_together
-from flightcase.sources.tables import Table, read_table
+from flightcase.sources.tables import Table, TableSource, read_table
 from flightcase.sources.warehouse import Warehouse
 from flightcase.workspace import new_folder
 
@@ -120,16 +120,16 @@ class NewCasesReport:
         self._table.replace(upsert(saved, changes, STATE_DAY), label=delivery)
 
 
-def append_case_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+def append_case_delivery(spark: SparkSession, data: TableSource) -> DataFrame:
     """Append the staged case lines to a copy of the warehouse, and show each month's growth.
 
     Nothing is merged. ``rows_of_new_counties`` counts the rows whose county name had to be added.
     """
-    warehouse = Warehouse.copy_of(spark, data_dir, ["dim_county", "fact_case"])
+    warehouse = Warehouse.copy_of(spark, data, ["dim_county", "fact_case"])
     is_added = F.col("record_id") > highest_id(warehouse.read("fact_case"), "record_id")
     is_new_county = F.col("county_id") > highest_id(warehouse.read("dim_county"), "county_id")
-    lines = read_table(spark, data_dir, "raw_cases")
-    append_cases(warehouse, lines, read_table(spark, data_dir, "dim_state"))
+    lines = read_table(spark, data, "raw_cases")
+    append_cases(warehouse, lines, read_table(spark, data, "dim_state"))
     return (
         warehouse.read("fact_case")
         .groupBy(month_of())
@@ -141,23 +141,23 @@ def append_case_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def merge_case_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_case_corrections(spark: SparkSession, data: TableSource) -> DataFrame:
     """Merge the staged case lines into a copy of the stored records, one per county and day."""
-    warehouse = Warehouse.copy_of(spark, data_dir, ["dim_county", "fact_case"])
-    lines = read_table(spark, data_dir, "raw_cases")
-    merged = merge_cases(warehouse, lines, read_table(spark, data_dir, "dim_state"))
+    warehouse = Warehouse.copy_of(spark, data, ["dim_county", "fact_case"])
+    lines = read_table(spark, data, "raw_cases")
+    merged = merge_cases(warehouse, lines, read_table(spark, data, "dim_state"))
     return merged.select(*CASE_KEY, "cases", "deaths", "action")
 
 
-def refresh_new_cases_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_new_cases_report(spark: SparkSession, data: TableSource) -> DataFrame:
     """Save the new-cases report, then update only the days that the staged case lines touch.
 
     The result equals a full recomputation. ``status`` is ``added``, ``changed`` or ``same``.
     """
-    states = read_table(spark, data_dir, "dim_state")
+    states = read_table(spark, data, "dim_state")
     report = NewCasesReport(spark, new_folder(spark, "new-cases"))
-    report.rebuild(read_table(spark, data_dir, "fact_case"), states)
-    report.apply(read_table(spark, data_dir, "raw_cases"), states, delivery="raw_cases")
+    report.rebuild(read_table(spark, data, "fact_case"), states)
+    report.apply(read_table(spark, data, "raw_cases"), states, delivery="raw_cases")
     return report.read()
 
 

@@ -16,7 +16,7 @@ from flightcase.plans.loading.rules import CASE_RULES, well_formed
 from flightcase.schemas import CODE_LISTS, CodeList
 from flightcase.session import run_for_each
 from flightcase.sources.delivery import Delivery
-from flightcase.sources.tables import read_table
+from flightcase.sources.tables import TableSource, read_table
 from flightcase.sources.warehouse import Warehouse
 
 
@@ -57,23 +57,23 @@ def upsert_codes(warehouse: Warehouse, code_list: CodeList, lines: DataFrame) ->
     return warehouse.replace(code_list.table, kept.unionByName(inserted))
 
 
-def extend_county_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+def extend_county_dimension(spark: SparkSession, data: TableSource) -> DataFrame:
     """A copy of the county dimension, extended by the unseen names of the staged case lines.
 
     Only well-formed lines count. Stored rows stay as they are, and ``is_new`` marks the others.
     """
-    warehouse = Warehouse.copy_of(spark, data_dir, ["dim_county"])
+    warehouse = Warehouse.copy_of(spark, data, ["dim_county"])
     last_id = highest_id(warehouse.read("dim_county"), "county_id")
-    lines = well_formed(read_table(spark, data_dir, "raw_cases"), CASE_RULES)
+    lines = well_formed(read_table(spark, data, "raw_cases"), CASE_RULES)
     return add_counties(warehouse, lines).withColumn("is_new", F.col("county_id") > last_id)
 
 
-def upsert_lookup_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_lookup_dimensions(spark: SparkSession, data: TableSource) -> DataFrame:
     """Copies of the airline, airport and state dimensions, with the staged lists merged in."""
-    warehouse = Warehouse.copy_of(spark, data_dir, [codes.table for codes in CODE_LISTS])
+    warehouse = Warehouse.copy_of(spark, data, [codes.table for codes in CODE_LISTS])
 
     def upsert(codes: CodeList) -> DataFrame:
-        return upsert_codes(warehouse, codes, read_table(spark, data_dir, codes.staged_table))
+        return upsert_codes(warehouse, codes, read_table(spark, data, codes.staged_table))
 
     return list_dimensions(run_for_each(spark, upsert, CODE_LISTS))
 

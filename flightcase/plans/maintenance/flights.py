@@ -17,7 +17,7 @@ from flightcase.plans.maintenance.dimensions import add_all_codes
 from flightcase.schemas import CODE_LISTS, FLIGHT_FIELDS, FLIGHT_KEY
 from flightcase.session import run_together
 from flightcase.sources.delivery import Delivery
-from flightcase.sources.tables import read_table
+from flightcase.sources.tables import TableSource, read_table
 from flightcase.sources.warehouse import Warehouse
 
 CORRECTABLE = ("tail_number", "cancelled", "distance", "air_time")
@@ -64,16 +64,16 @@ def merge_flights(warehouse: Warehouse, lines: DataFrame, dimensions: Dimensions
     )
 
 
-def append_flight_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+def append_flight_delivery(spark: SparkSession, data: TableSource) -> DataFrame:
     """Append the staged flights to a copy of the warehouse, and show each month's growth.
 
     Codes that only the staged lists have are added to the dimensions first. Nothing is merged, so
     a flight that is already stored is stored again.
     """
     tables = ["fact_flight", *(codes.table for codes in CODE_LISTS)]
-    warehouse = Warehouse.copy_of(spark, data_dir, tables)
+    warehouse = Warehouse.copy_of(spark, data, tables)
     is_added = F.col("flight_id") > highest_id(warehouse.read("fact_flight"), "flight_id")
-    delivery = Delivery.from_tables(spark, data_dir)
+    delivery = Delivery.from_tables(spark, data)
     FlightAppender(warehouse, add_all_codes(warehouse, delivery)).append(delivery.flights)
     return (
         warehouse.read("fact_flight")
@@ -87,15 +87,15 @@ def append_flight_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def merge_flight_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_flight_corrections(spark: SparkSession, data: TableSource) -> DataFrame:
     """Merge the staged flight lines into a copy of the stored flights, the latest line winning.
 
     One row per flight afterwards, with what happened to it: ``inserted``, ``updated`` or
     ``unchanged``. ``stored_flight_id`` is null for an inserted one.
     """
-    warehouse = Warehouse.copy_of(spark, data_dir, ["fact_flight"])
-    lines = read_table(spark, data_dir, "raw_flights")
-    merged = merge_flights(warehouse, lines, stored_dimensions(spark, data_dir))
+    warehouse = Warehouse.copy_of(spark, data, ["fact_flight"])
+    lines = read_table(spark, data, "raw_flights")
+    merged = merge_flights(warehouse, lines, stored_dimensions(spark, data))
     stored_id = F.when(F.col("action") != "inserted", F.col("flight_id"))
     return merged.select(stored_id.alias("stored_flight_id"), *FLIGHT_KEY, *CORRECTABLE, "action")
 

@@ -9,7 +9,7 @@ from flightcase.functions.periods import is_holdout_day
 from flightcase.operators.medians import exact_medians
 from flightcase.operators.sizing import as_lookup
 from flightcase.schemas import ROUTE
-from flightcase.sources.tables import read_table
+from flightcase.sources.tables import TableSource, read_table
 
 # The overall line counts as much as this many flights of a route's own.
 LINE_WEIGHT = 3
@@ -37,14 +37,14 @@ def estimate_air_time(training: DataFrame, flights: DataFrame) -> DataFrame:
     )
 
 
-def impute_air_time(spark: SparkSession, data_dir: str) -> DataFrame:
+def impute_air_time(spark: SparkSession, data: TableSource) -> DataFrame:
     """Estimate the air time of flown flights that lack one, and of held-out days as a check.
 
     ``role`` is ``missing`` or ``holdout``; all other flown flights with a distance train the model.
     """
     role = F.when(F.zeroifnull("air_time") <= 0, "missing").when(is_holdout_day(), "holdout")
     flights = (
-        read_table(spark, data_dir, "fact_flight")
+        read_table(spark, data, "fact_flight")
         .where(was_flown() & (F.col("distance") > 0))
         .withColumn("role", role)
     )
@@ -52,7 +52,7 @@ def impute_air_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimate_air_time(training, wanted).select("flight_id", "role", "predicted_air_time")
 
 
-def fit_air_time_by_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_air_time_by_distance(spark: SparkSession, data: TableSource) -> DataFrame:
     """Each airline's least-squares line of air time on distance; null where it is undefined.
 
     All flown flights with a positive air time and distance count, outliers included.
@@ -60,7 +60,7 @@ def fit_air_time_by_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     points = ("air_time", "distance")
     has_line = varies("distance")
     return (
-        read_table(spark, data_dir, "fact_flight")
+        read_table(spark, data, "fact_flight")
         .where(was_timed() & (F.col("distance") > 0))
         .groupBy("airline_id")
         .agg(

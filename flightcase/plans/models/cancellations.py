@@ -16,7 +16,7 @@ from flightcase.functions.periods import is_holdout_day
 from flightcase.operators.sizing import as_lookup
 from flightcase.operators.stacking import as_rows
 from flightcase.plans.reports.grains import known_new_cases
-from flightcase.sources.tables import read_table
+from flightcase.sources.tables import TableSource, read_table
 from flightcase.workspace import materialize
 
 CELL = ["date", "airline_id", "origin_state_id"]
@@ -64,13 +64,13 @@ def cancellation_chances(training: DataFrame, flights: DataFrame, cases: DataFra
     return flights.join(as_lookup(chances), CELL)
 
 
-def predict_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_cancellations(spark: SparkSession, data: TableSource) -> DataFrame:
     """Learn cancellations from the schedule and the case counts, and score the held-out days."""
-    decided = read_table(spark, data_dir, "fact_flight").where(F.isnotnull("cancelled"))
+    decided = read_table(spark, data, "fact_flight").where(F.isnotnull("cancelled"))
     scored = cancellation_chances(
         decided.where(~is_holdout_day()),
         decided.where(is_holdout_day()),
-        read_table(spark, data_dir, "fact_case"),
+        read_table(spark, data, "fact_case"),
     )
     return scored.select("flight_id", "cancelled", "probability")
 

@@ -12,7 +12,7 @@ from flightcase.operators.series import days_earlier, timeline
 from flightcase.operators.sizing import as_lookup
 from flightcase.plans.reports.grains import county_days
 from flightcase.schemas import COUNTY
-from flightcase.sources.tables import read_table
+from flightcase.sources.tables import TableSource, read_table
 from flightcase.workspace import materialize
 
 HORIZON_DAYS = 7
@@ -61,9 +61,9 @@ def forecast_last_week(cases: DataFrame) -> DataFrame:
     )
 
 
-def forecast_county_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_county_cases(spark: SparkSession, data: TableSource) -> DataFrame:
     """Forecast each county's cumulative cases one to seven days ahead, beside what happened."""
-    return forecast_last_week(read_table(spark, data_dir, "fact_case"))
+    return forecast_last_week(read_table(spark, data, "fact_case"))
 
 
 def county_curves(cases: DataFrame) -> DataFrame:
@@ -87,13 +87,13 @@ def county_curves(cases: DataFrame) -> DataFrame:
     )
 
 
-def cluster_county_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_county_curves(spark: SparkSession, data: TableSource) -> DataFrame:
     """Sort counties into three kinds by when their cases came, with k-means on their curves.
 
     Counties that never reached 100 cases are left out. ``squared_distance`` tells how far a
     county's curve lies from its cluster's mean.
     """
-    curves = materialize(county_curves(read_table(spark, data_dir, "fact_case")))
+    curves = materialize(county_curves(read_table(spark, data, "fact_case")))
     clustered = _with_clusters(curves.withColumn("features", array_to_vector("curve")))
     means = clustered.groupBy("cluster").agg(
         vector_to_array(Summarizer.mean(F.col("features"))).alias("mean_curve")

@@ -16,7 +16,7 @@ from flightcase.operators.series import change_since_last, timeline
 from flightcase.operators.stacking import union_all
 from flightcase.plans.reports.grains import county_days
 from flightcase.schemas import COUNTY
-from flightcase.sources.tables import read_table
+from flightcase.sources.tables import TableSource, read_table
 from flightcase.workspace import materialize
 
 LAG_WEEKS = [1, 2, 3, 4]
@@ -120,10 +120,10 @@ def fit_lagged_effects(panel: DataFrame) -> DataFrame:
     )
 
 
-def flight_effect_on_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+def flight_effect_on_cases(spark: SparkSession, data: TableSource) -> DataFrame:
     """Estimate what air traffic adds to later cases, beyond state differences and the trend."""
     flights, cases, states = (
-        read_table(spark, data_dir, name) for name in ("fact_flight", "fact_case", "dim_state")
+        read_table(spark, data, name) for name in ("fact_flight", "fact_case", "dim_state")
     )
     return fit_lagged_effects(weekly_panel(flights, cases, states))
 

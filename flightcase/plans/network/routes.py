@@ -13,7 +13,7 @@ from flightcase.operators.graph.pagerank import pagerank
 from flightcase.operators.graph.reach import nodes_by_distance
 from flightcase.operators.sizing import as_lookup
 from flightcase.operators.stacking import as_rows
-from flightcase.sources.tables import read_table
+from flightcase.sources.tables import TableSource, read_table
 from flightcase.workspace import materialize
 
 _ENDS = {"origin_airport_id": "source", "destination_airport_id": "target"}
@@ -30,40 +30,40 @@ def route_links(flights: DataFrame, network: Column | None = None) -> DataFrame:
     )
 
 
-def airport_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+def airport_pagerank(spark: SparkSession, data: TableSource) -> DataFrame:
     """Each airport's importance in each month's network, as PageRank weighted by flights.
 
     The score is the long-run share of time that a traveller spends there who takes a random flight
     85% of the time and otherwise jumps to any airport.
     """
-    links = route_links(read_table(spark, data_dir, "fact_flight"), month_of())
+    links = route_links(read_table(spark, data, "fact_flight"), month_of())
     return pagerank(links).toDF("month", "airport_id", "score")
 
 
-def airport_reach_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def airport_reach_by_month(spark: SparkSession, data: TableSource) -> DataFrame:
     """How many airports lie exactly one, two or more legs from each airport in each month.
 
     Legs have a direction, and may be chained across airlines and in any order of dates.
     """
-    links = route_links(read_table(spark, data_dir, "fact_flight"), month_of())
+    links = route_links(read_table(spark, data, "fact_flight"), month_of())
     return nodes_by_distance(links).toDF("month", "origin_airport_id", "legs", "airports")
 
 
-def route_network_components(spark: SparkSession, data_dir: str) -> DataFrame:
+def route_network_components(spark: SparkSession, data: TableSource) -> DataFrame:
     """The groups of airports that each day's flights leave cut off from one another.
 
     One row per date and airport with flights; a group is named after its lowest airport id.
     """
-    links = route_links(read_table(spark, data_dir, "fact_flight"), F.col("date"))
+    links = route_links(read_table(spark, data, "fact_flight"), F.col("date"))
     return connected_components(links).toDF("date", "airport_id", "component_id", "component_size")
 
 
-def earliest_air_reach_from_outbreak(spark: SparkSession, data_dir: str) -> DataFrame:
+def earliest_air_reach_from_outbreak(spark: SparkSession, data: TableSource) -> DataFrame:
     """The first day on which a chain of flights could have led from the first cases to an airport.
 
     Chains begin in the states that reported those cases, and take at most one flight a day.
     """
-    positive = read_table(spark, data_dir, "fact_case").where(F.col("cases") > 0)
+    positive = read_table(spark, data, "fact_case").where(F.col("cases") > 0)
     start = F.lit(positive.agg(F.min("date").cast("string")).first()[0]).cast("date")
     sources = as_lookup(
         positive.where(F.col("date") == start)
@@ -71,7 +71,7 @@ def earliest_air_reach_from_outbreak(spark: SparkSession, data_dir: str) -> Data
         .distinct()
     )
     links = materialize(
-        read_table(spark, data_dir, "fact_flight")
+        read_table(spark, data, "fact_flight")
         .withColumnsRenamed(_ENDS)
         .where(was_flown() & (F.col("date") >= start))
         .join(sources, "origin_state_id", "left")
@@ -86,14 +86,15 @@ def earliest_air_reach_from_outbreak(spark: SparkSession, data_dir: str) -> Data
     )
 
 
-def airport_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+def airport_communities(spark: SparkSession, data: TableSource) -> DataFrame:
     """Group airports into travel regions with dense traffic inside and little between them.
 
     One row per airport with flights. ``community_id`` is the lowest airport id in its region and
     ``hub_airport_id`` the region's busiest airport. ``flights`` counts the airport's departures
-    and arrivals, and ``internal_share`` is the part of them that stays within the region.
+    and arrivals, and ``internal_share`` is the part of them that stays within the region. The
+    ``community_`` columns give the same two figures for the region as a whole.
     """
-    links = as_lookup(route_links(read_table(spark, data_dir, "fact_flight")))
+    links = as_lookup(route_links(read_table(spark, data, "fact_flight")))
     members = find_communities(links)
     for end in _ENDS.values():
         links = links.join(members.toDF(end, f"{end}_community"), end)
@@ -105,17 +106,17 @@ def airport_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     airports = as_lookup(
         links.select(ends, "weight", F.when(is_internal, F.col("weight")).alias("internal"))
         .groupBy("airport_id", "community_id")
-        .agg(
-            F.sum("weight").alias("flights"),
-            (total("internal") / F.sum("weight")).alias("internal_share"),
-        )
+        .agg(F.sum("weight").alias("flights"), total("internal").alias("internal"))
     )
     regions = airports.groupBy("community_id").agg(
         F.count("*").alias("community_size"),
         leader("airport_id", "flights").alias("hub_airport_id"),
+        (F.sum("internal") / F.sum("flights")).alias("community_internal_share"),
+        F.sum("flights").alias("community_flights"),
     )
     return (
         airports.join(as_lookup(regions), "community_id")
-        .join(read_table(spark, data_dir, "dim_airport"), "airport_id", "left")
+        .join(read_table(spark, data, "dim_airport"), "airport_id", "left")
+        .withColumn("internal_share", F.col("internal") / F.col("flights"))
         .select("airport_id", "code", "name", *regions.columns, "flights", "internal_share")
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from flightcase.operators.series import daily_change
 from flightcase.plans.reports.grains import STATE_DAY, state_case_totals, state_departures
-from flightcase.sources.tables import read_table
+from flightcase.sources.tables import TableSource, read_table
 
 
 def departures_and_new_cases(
@@ -32,38 +32,38 @@ def departures_and_new_cases(
     )
 
 
-def flights_and_new_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+def flights_and_new_cases(spark: SparkSession, data: TableSource) -> DataFrame:
     """The main report: departures and newly reported cases per state and day.
 
     New cases are the state's total minus its total one calendar day earlier, so they can be
     negative. A state-day without departures has no row.
     """
     report = departures_and_new_cases(
-        state_departures(read_table(spark, data_dir, "fact_flight")),
-        state_case_totals(read_table(spark, data_dir, "fact_case")),
-        read_table(spark, data_dir, "dim_state"),
+        state_departures(read_table(spark, data, "fact_flight")),
+        state_case_totals(read_table(spark, data, "fact_case")),
+        read_table(spark, data, "dim_state"),
     )
     return report.orderBy(*STATE_DAY).drop("state_id")
 
 
-def cumulative_cases_by_state_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def cumulative_cases_by_state_day(spark: SparkSession, data: TableSource) -> DataFrame:
     """Cumulative cases per state and day, as the sum of the county counters."""
-    totals = state_case_totals(read_table(spark, data_dir, "fact_case"))
-    return _by_state_name(totals, read_table(spark, data_dir, "dim_state"), "cases")
+    totals = state_case_totals(read_table(spark, data, "fact_case"))
+    return _by_state_name(totals, read_table(spark, data, "dim_state"), "cases")
 
 
-def new_cases_by_state_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def new_cases_by_state_day(spark: SparkSession, data: TableSource) -> DataFrame:
     """New cases per state and day; a first day, or one after a gap, shows the whole total."""
-    totals = state_case_totals(read_table(spark, data_dir, "fact_case"))
+    totals = state_case_totals(read_table(spark, data, "fact_case"))
     changes = totals.withColumn("new_cases", daily_change("cases", ["state_id"]))
-    return _by_state_name(changes, read_table(spark, data_dir, "dim_state"), "new_cases")
+    return _by_state_name(changes, read_table(spark, data, "dim_state"), "new_cases")
 
 
-def flights_by_state_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def flights_by_state_day(spark: SparkSession, data: TableSource) -> DataFrame:
     """Departures per state and day."""
-    departures = state_departures(read_table(spark, data_dir, "fact_flight"))
+    departures = state_departures(read_table(spark, data, "fact_flight"))
     counts = departures.withColumnRenamed("flights", "number_of_flights")
-    return _by_state_name(counts, read_table(spark, data_dir, "dim_state"), "number_of_flights")
+    return _by_state_name(counts, read_table(spark, data, "dim_state"), "number_of_flights")
 
 
 def _by_state_name(days: DataFrame, states: DataFrame, measure: str) -> DataFrame:

@@ -7,19 +7,19 @@ from flightcase.functions.periods import month_of, week_of
 from flightcase.operators.series import change_since_last, daily_change, days_earlier, timeline
 from flightcase.plans.reports.grains import county_closings, county_days
 from flightcase.schemas import COUNTY
-from flightcase.sources.tables import read_table
+from flightcase.sources.tables import TableSource, read_table
 
 TOP_COUNTIES = 3
 MIN_STREAK_WEEKS = 3
 
 
-def county_daily_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def county_daily_changes(spark: SparkSession, data: TableSource) -> DataFrame:
     """Each county's new cases and deaths per day, with falling counters flagged.
 
     Without a record for the calendar day before, ``has_previous_day`` is false and the whole
     counter shows as new.
     """
-    changes = county_days(read_table(spark, data_dir, "fact_case")).select(
+    changes = county_days(read_table(spark, data, "fact_case")).select(
         *COUNTY,
         "date",
         days_earlier("cases", COUNTY).isNotNull().alias("has_previous_day"),
@@ -78,22 +78,22 @@ def carried_state_totals(cases: DataFrame) -> DataFrame:
     )
 
 
-def state_totals_carried_forward(spark: SparkSession, data_dir: str) -> DataFrame:
+def state_totals_carried_forward(spark: SparkSession, data: TableSource) -> DataFrame:
     """State totals and new cases per day that skipped days and repeated records do not distort.
 
     One row per state and date of the table, from the state's first record on. ``counties_carried``
     counts the counties that contribute an older record.
     """
-    return carried_state_totals(read_table(spark, data_dir, "fact_case"))
+    return carried_state_totals(read_table(spark, data, "fact_case"))
 
 
-def monthly_cases_and_deaths(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_cases_and_deaths(spark: SparkSession, data: TableSource) -> DataFrame:
     """New cases, new deaths and deaths per case by state and month.
 
     A county's change is its last counter of the month minus its last one before, however old.
     ``deaths_per_case`` is null unless cases rose.
     """
-    changes = county_closings(read_table(spark, data_dir, "fact_case"), month_of()).withColumns(
+    changes = county_closings(read_table(spark, data, "fact_case"), month_of()).withColumns(
         {count: change_since_last(count, COUNTY, "month") for count in ("cases", "deaths")}
     )
     deaths_per_case = F.when(F.col("new_cases") > 0, F.col("new_deaths") / F.col("new_cases"))
@@ -104,24 +104,24 @@ def monthly_cases_and_deaths(spark: SparkSession, data_dir: str) -> DataFrame:
             F.sum("cases").alias("new_cases"),
             F.sum("deaths").alias("new_deaths"),
         )
-        .join(read_table(spark, data_dir, "dim_state"), "state_id")
+        .join(read_table(spark, data, "dim_state"), "state_id")
         .select("state_id", "month", "name", "counties", "new_cases", "new_deaths")
         .withColumn("deaths_per_case", deaths_per_case)
     )
 
 
-def top_counties_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_counties_by_week(spark: SparkSession, data: TableSource) -> DataFrame:
     """The three counties with the most new cases in each state and week.
 
     Weeks begin on Monday. Only known counties whose cases rose take part, and a tie goes to the
     lower id.
     """
-    counties = read_table(spark, data_dir, "dim_county").withColumnRenamed("name", "county_name")
+    counties = read_table(spark, data, "dim_county").withColumnRenamed("name", "county_name")
     standings = Window.partitionBy("state_id", "week_start").orderBy(
         F.desc("new_cases"), "county_id"
     )
     return (
-        county_closings(read_table(spark, data_dir, "fact_case"), week_of())
+        county_closings(read_table(spark, data, "fact_case"), week_of())
         .withColumn("new_cases", change_since_last("cases", COUNTY, "week_start"))
         .where(F.col("new_cases") > 0)
         .join(counties, "county_id")
@@ -131,7 +131,7 @@ def top_counties_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def county_growth_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+def county_growth_streaks(spark: SparkSession, data: TableSource) -> DataFrame:
     """Each county's waves: three or more weeks in a row in which weekly new cases rose.
 
     A week's gain needs records in it and in the week before, so a week without records ends a run.
@@ -143,7 +143,7 @@ def county_growth_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     # Consecutive weeks stay level with their row numbers, so the difference names the run.
     run = F.date_sub("week_start", 7 * F.row_number().over(timeline(COUNTY, "week_start")))
     return (
-        county_closings(read_table(spark, data_dir, "fact_case"), week_of())
+        county_closings(read_table(spark, data, "fact_case"), week_of())
         .withColumn("gain", since_last_week("cases"))
         .withColumn("is_rising", since_last_week("gain") > 0)
         .where("is_rising")

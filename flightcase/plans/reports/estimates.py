@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from flightcase.functions.flights import aircraft, was_flown_by_known_aircraft, was_timed
 from flightcase.functions.periods import month_of
 from flightcase.schemas import ROUTE
-from flightcase.sources.tables import read_table
+from flightcase.sources.tables import TableSource, read_table
 from flightcase.workspace import materialize
 
 # 2 ** 14 registers: at most 16 KiB per sketch, with a standard error of 0.8%.
@@ -42,17 +42,17 @@ def estimate_aircraft(sketches: DataFrame) -> DataFrame:
     )
 
 
-def approx_active_aircraft(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_active_aircraft(spark: SparkSession, data: TableSource) -> DataFrame:
     """Estimate the different aircraft leaving each state, from saved daily sketches alone."""
-    flights = read_table(spark, data_dir, "fact_flight")
+    flights = read_table(spark, data, "fact_flight")
     return estimate_aircraft(materialize(daily_aircraft_sketches(flights)))
 
 
-def approx_air_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_air_time_quantiles(spark: SparkSession, data: TableSource) -> DataFrame:
     """Estimate the median, 90th and 99th percentile of air time per airline and month."""
     quantiles = F.percentile_approx("air_time", list(QUANTILES.values()), QUANTILE_ACCURACY)
     return (
-        read_table(spark, data_dir, "fact_flight")
+        read_table(spark, data, "fact_flight")
         .where(was_timed())
         .groupBy("airline_id", month_of())
         .agg(
@@ -62,14 +62,14 @@ def approx_air_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_busiest_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_busiest_routes(spark: SparkSession, data: TableSource) -> DataFrame:
     """The airline routes that carry at least 0.2% of all flights.
 
     Routes are few next to flights, so counting them inside each task is as cheap as a sketch would
     be, and the estimate has no error.
     """
     routes = (
-        read_table(spark, data_dir, "fact_flight")
+        read_table(spark, data, "fact_flight")
         .groupBy("airline_id", *ROUTE)
         .agg(F.count("*").alias("flights_estimate"))
     )

@@ -14,14 +14,14 @@ from flightcase.plans.reports.grains import (
     state_days,
     state_departures,
 )
-from flightcase.sources.tables import read_table
+from flightcase.sources.tables import TableSource, read_table
 
 LAG_DAYS = [0, 7, 14, 21, 28]
 OUTBREAK_CASES = 100
 OUTBREAK_WINDOW_DAYS = 28
 
 
-def seven_day_flights_and_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+def seven_day_flights_and_cases(spark: SparkSession, data: TableSource) -> DataFrame:
     """Trailing seven-day means of each state's departures and known new cases.
 
     They smooth out the weekday pattern. New cases are known only if a day and the one before both
@@ -29,10 +29,10 @@ def seven_day_flights_and_cases(spark: SparkSession, data_dir: str) -> DataFrame
     """
     week = trailing_days(["state_id"], 7)
     days = state_days(
-        read_table(spark, data_dir, "fact_flight"), read_table(spark, data_dir, "fact_case")
+        read_table(spark, data, "fact_flight"), read_table(spark, data, "fact_case")
     )
     return (
-        days.join(read_table(spark, data_dir, "dim_state").select("state_id"), "state_id")
+        days.join(read_table(spark, data, "dim_state").select("state_id"), "state_id")
         .withColumn("new_cases", known_daily_change("cases", ["state_id"]))
         .select(
             "state_id",
@@ -44,7 +44,7 @@ def seven_day_flights_and_cases(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
-def flights_cases_lag_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+def flights_cases_lag_correlation(spark: SparkSession, data: TableSource) -> DataFrame:
     """Per state, the correlation of daily departures with new cases zero to four weeks later.
 
     ``pairs`` counts the days with departures whose later new cases are known. Pearson's coefficient
@@ -55,11 +55,11 @@ def flights_cases_lag_correlation(spark: SparkSession, data_dir: str) -> DataFra
     ratio = F.try_divide(F.covar_pop("flights", "new_cases"), spread)
     correlation = F.least(F.greatest(ratio, F.lit(-1.0)), F.lit(1.0))
     return (
-        state_departures(read_table(spark, data_dir, "fact_flight"))
-        .join(read_table(spark, data_dir, "dim_state").select("state_id"), "state_id")
+        state_departures(read_table(spark, data, "fact_flight"))
+        .join(read_table(spark, data, "dim_state").select("state_id"), "state_id")
         .withColumn("lag_days", F.explode(F.lit(LAG_DAYS)))
         .withColumn("date", F.date_add("date", "lag_days"))
-        .join(known_new_cases(read_table(spark, data_dir, "fact_case")), STATE_DAY)
+        .join(known_new_cases(read_table(spark, data, "fact_case")), STATE_DAY)
         .groupBy("state_id", "lag_days")
         .agg(
             F.count("*").alias("pairs"),
@@ -68,7 +68,7 @@ def flights_cases_lag_correlation(spark: SparkSession, data_dir: str) -> DataFra
     )
 
 
-def inbound_case_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+def inbound_case_exposure(spark: SparkSession, data: TableSource) -> DataFrame:
     """Each state's daily arrivals, weighted by the new cases of the states they come from.
 
     Arrivals are flown flights from other states; unknown or negative new cases weigh 0.
@@ -77,11 +77,11 @@ def inbound_case_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     origin, destination = F.col("origin_state_id"), F.col("destination_state_id")
     main_source = F.when(F.sum("weight") > 0, leader("state_id", "weight"))
     return (
-        read_table(spark, data_dir, "fact_flight")
+        read_table(spark, data, "fact_flight")
         .where(was_flown() & (origin != destination))
         .groupBy("date", origin.alias("state_id"), destination)
         .agg(F.count("*").alias("arrivals"))
-        .join(known_new_cases(read_table(spark, data_dir, "fact_case")), STATE_DAY, "left")
+        .join(known_new_cases(read_table(spark, data, "fact_case")), STATE_DAY, "left")
         .withColumn("weight", F.col("arrivals") * F.greatest("new_cases", F.lit(0)))
         .groupBy("date", destination)
         .agg(
@@ -92,20 +92,20 @@ def inbound_case_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def traffic_around_outbreak(spark: SparkSession, data_dir: str) -> DataFrame:
+def traffic_around_outbreak(spark: SparkSession, data: TableSource) -> DataFrame:
     """Each state's flown departures in the four weeks before and after it reached 100 cases.
 
     The day itself counts as after. ``traffic_ratio`` is after over before, or null without flights
     before.
     """
     outbreaks = (
-        state_case_totals(read_table(spark, data_dir, "fact_case"))
+        state_case_totals(read_table(spark, data, "fact_case"))
         .where(F.col("cases") >= OUTBREAK_CASES)
         .groupBy("state_id")
         .agg(F.min("date").alias("outbreak_date"))
-        .join(read_table(spark, data_dir, "dim_state"), "state_id")
+        .join(read_table(spark, data, "dim_state"), "state_id")
     )
-    departures = state_departures(read_table(spark, data_dir, "fact_flight").where(was_flown()))
+    departures = state_departures(read_table(spark, data, "fact_flight").where(was_flown()))
     window = F.floor(F.datediff("date", "outbreak_date") / OUTBREAK_WINDOW_DAYS)
     return (
         outbreaks.join(departures, "state_id", "left")
@@ -118,15 +118,15 @@ def traffic_around_outbreak(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def flights_with_latest_case_total(spark: SparkSession, data_dir: str) -> DataFrame:
+def flights_with_latest_case_total(spark: SparkSession, data: TableSource) -> DataFrame:
     """Every flight with the latest case totals known that day for its two states.
 
     The as-of search runs once per state and day; the flights only look its answers up.
     """
-    flights = read_table(spark, data_dir, "fact_flight")
+    flights = read_table(spark, data, "fact_flight")
     either_state = F.explode(F.array("origin_state_id", "destination_state_id"))
     wanted = flights.select("date", either_state.alias("state_id")).distinct()
-    totals = state_case_totals(read_table(spark, data_dir, "fact_case"))
+    totals = state_case_totals(read_table(spark, data, "fact_case"))
     latest = as_lookup(as_of(wanted, totals, ["state_id"]))
     attached = []
     for end in ("origin", "destination"):

@@ -14,7 +14,7 @@ from flightcase.functions.aggregates import mean_to_four_decimals
 from flightcase.operators.stacking import union_all
 from flightcase.session import run_for_each
 from flightcase.sources.csv_writer import read_report_file, write_report_file
-from flightcase.sources.tables import read_table
+from flightcase.sources.tables import TableSource, read_table
 from flightcase.sources.views import TableReader, temporary_views
 from flightcase.workspace import new_folder
 
@@ -93,35 +93,35 @@ def export_summaries(spark: SparkSession, table: TableReader, output_dir: str) -
     return run_for_each(spark, export, SUMMARIES)
 
 
-def airline_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def airline_ranking(spark: SparkSession, data: TableSource) -> DataFrame:
     """All airlines by number of flights."""
-    return _airlines(partial(read_table, spark, data_dir)).sorted()
+    return _airlines(partial(read_table, spark, data)).sorted()
 
 
-def airport_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def airport_ranking(spark: SparkSession, data: TableSource) -> DataFrame:
     """All airports by number of departures."""
-    return _airports(partial(read_table, spark, data_dir)).sorted()
+    return _airports(partial(read_table, spark, data)).sorted()
 
 
-def flights_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def flights_per_day(spark: SparkSession, data: TableSource) -> DataFrame:
     """All days by number of flights."""
-    return _days(partial(read_table, spark, data_dir)).sorted()
+    return _days(partial(read_table, spark, data)).sorted()
 
 
-def average_airtime(spark: SparkSession, data_dir: str) -> DataFrame:
+def average_airtime(spark: SparkSession, data: TableSource) -> DataFrame:
     """The mean of all stored air times to four decimals; zeros count and nulls do not."""
-    return _airtime(partial(read_table, spark, data_dir)).sorted()
+    return _airtime(partial(read_table, spark, data)).sorted()
 
 
-def total_miles(spark: SparkSession, data_dir: str) -> DataFrame:
+def total_miles(spark: SparkSession, data: TableSource) -> DataFrame:
     """The total distance of all stored flights, cancelled ones included."""
-    return _miles(partial(read_table, spark, data_dir)).sorted()
+    return _miles(partial(read_table, spark, data)).sorted()
 
 
-def export_reports_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_reports_csv(spark: SparkSession, data: TableSource) -> DataFrame:
     """Save the five summaries as sorted CSV files, and return the records that the files hold."""
     names = ("fact_flight", "dim_airline", "dim_airport")
-    with temporary_views(spark, {n: read_table(spark, data_dir, n) for n in names}) as table:
+    with temporary_views(spark, {n: read_table(spark, data, n) for n in names}) as table:
         paths = export_summaries(spark, table, new_folder(spark, "export"))
     return union_all(
         read_report_file(spark, path).select(F.lit(name).alias("report"), "*")

@@ -12,29 +12,29 @@ from flightcase.operators.series import timeline
 from flightcase.operators.sizing import as_lookup
 from flightcase.operators.stacking import as_rows
 from flightcase.schemas import ROUTE
-from flightcase.sources.tables import read_table
+from flightcase.sources.tables import TableSource, read_table
 
 OUTLIER_FACTOR = 2
 
 
-def cancellations_by_airline_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def cancellations_by_airline_month(spark: SparkSession, data: TableSource) -> DataFrame:
     """Each airline's monthly cancellations; the rate leaves out flights of unknown outcome."""
     decided = F.col("flights") - F.col("unknown_flights")
     return (
-        read_table(spark, data_dir, "fact_flight")
+        read_table(spark, data, "fact_flight")
         .groupBy("airline_id", month_of())
         .agg(
             F.count("*").alias("flights"),
             F.count_if("cancelled").alias("cancelled_flights"),
             F.count_if(F.isnull("cancelled")).alias("unknown_flights"),
         )
-        .join(read_table(spark, data_dir, "dim_airline"), "airline_id")
+        .join(read_table(spark, data, "dim_airline"), "airline_id")
         .select("airline_id", "month", "name", "flights", "cancelled_flights", "unknown_flights")
         .withColumn("cancellation_rate", F.try_divide("cancelled_flights", decided))
     )
 
 
-def route_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def route_ranking(spark: SparkSession, data: TableSource) -> DataFrame:
     """All routes ranked by flights, with their airlines, miles and mean air time.
 
     A route has a direction and two known airports. Ties share a rank, and only positive air times
@@ -48,11 +48,11 @@ def route_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
         "average_airtime": F.avg(timed),
     }
     routes = (
-        read_table(spark, data_dir, "fact_flight")
+        read_table(spark, data, "fact_flight")
         .groupBy(*ROUTE)
         .agg(*(measure.alias(name) for name, measure in measures.items()))
     )
-    airports = read_table(spark, data_dir, "dim_airport").select("airport_id", "code")
+    airports = read_table(spark, data, "dim_airport").select("airport_id", "code")
     for end in ("origin", "destination"):
         routes = routes.join(airports.toDF(f"{end}_airport_id", f"{end}_code"), f"{end}_airport_id")
     return (
@@ -62,7 +62,7 @@ def route_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def state_to_state_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+def state_to_state_flows(spark: SparkSession, data: TableSource) -> DataFrame:
     """The weekly origin-destination matrix of flown flights between states.
 
     ``return_flights`` is the same week's count in the other direction, and ``arrival_share`` the
@@ -76,7 +76,7 @@ def state_to_state_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     inbound = Window.partitionBy("week_start", destination)
     other_way = F.sum(flights).over(both_ways) - flights
     return (
-        read_table(spark, data_dir, "fact_flight")
+        read_table(spark, data, "fact_flight")
         .where(was_flown())
         .groupBy(week_of(), origin, destination)
         .agg(F.count("*").alias("flights"))
@@ -85,13 +85,13 @@ def state_to_state_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def airport_traffic_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+def airport_traffic_recovery(spark: SparkSession, data: TableSource) -> DataFrame:
     """Each airport's monthly departures and arrivals against the first month, idle months too.
 
     Only flown flights count. ``baseline_ratio`` shows slump and recovery; it is null for an airport
     without traffic in the table's first month.
     """
-    flights = read_table(spark, data_dir, "fact_flight")
+    flights = read_table(spark, data, "fact_flight")
     ends = F.posexplode(F.array(*ROUTE)).alias("end", "airport_id")
     movements = F.struct(
         F.count_if(F.col("end") == 0).alias("departures"),
@@ -108,7 +108,7 @@ def airport_traffic_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(movements.alias("movements"))
         .groupBy("airport_id")
         .agg(by_month.alias("by_month"))
-        .join(read_table(spark, data_dir, "dim_airport"), "airport_id")
+        .join(read_table(spark, data, "dim_airport"), "airport_id")
         .withColumn("months", months_of(flights))
         .withColumn("month", F.explode("months"))
         .select(
@@ -122,7 +122,7 @@ def airport_traffic_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def airline_share_by_airport(spark: SparkSession, data_dir: str) -> DataFrame:
+def airline_share_by_airport(spark: SparkSession, data: TableSource) -> DataFrame:
     """Each airport's leading airline per month, and the sum of all airlines' squared shares.
 
     Shares are of all departures, cancelled ones included. A ``concentration`` of 1 means a single
@@ -130,7 +130,7 @@ def airline_share_by_airport(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     departures = F.sum("flights")
     return (
-        read_table(spark, data_dir, "fact_flight")
+        read_table(spark, data, "fact_flight")
         .groupBy("origin_airport_id", month_of(), "airline_id")
         .agg(F.count("*").alias("flights"))
         .groupBy("origin_airport_id", "month")
@@ -144,13 +144,13 @@ def airline_share_by_airport(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def route_changes_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def route_changes_by_month(spark: SparkSession, data: TableSource) -> DataFrame:
     """The routes that each airline served, opened, resumed and dropped from month to month.
 
     A route is served in a month if it was flown. It is opened the first time, dropped in the first
     month without it, and resumed when it returns.
     """
-    flights = read_table(spark, data_dir, "fact_flight")
+    flights = read_table(spark, data, "fact_flight")
     history = timeline(["airline_id", *ROUTE], "month")
     previous, following = F.lag("month").over(history), F.lead("month").over(history)
     next_month = F.add_months("month", 1)
@@ -181,7 +181,7 @@ def route_changes_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def aircraft_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
+def aircraft_utilization(spark: SparkSession, data: TableSource) -> DataFrame:
     """How much each aircraft flew, and its longest time on the ground.
 
     An aircraft is a tail number in upper case. ``longest_idle_days`` counts the days strictly
@@ -189,7 +189,7 @@ def aircraft_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     idle_days = F.datediff("date", F.lag("date").over(timeline(["tail_number"]))) - 1
     return (
-        read_table(spark, data_dir, "fact_flight")
+        read_table(spark, data, "fact_flight")
         .where(was_flown_by_known_aircraft())
         .groupBy(aircraft(), "date")
         .agg(
@@ -211,13 +211,13 @@ def aircraft_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def traffic_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+def traffic_cube(spark: SparkSession, data: TableSource) -> DataFrame:
     """Traffic by month, airline and origin state with all subtotals; null stands for all.
 
     The cube expands the finest cells eightfold, not the flights.
     """
     return (
-        read_table(spark, data_dir, "fact_flight")
+        read_table(spark, data, "fact_flight")
         .groupBy(month_of(), "airline_id", "origin_state_id")
         .agg(
             F.count("*").alias("flights"),
@@ -236,12 +236,12 @@ def traffic_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def air_time_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def air_time_outliers(spark: SparkSession, data: TableSource) -> DataFrame:
     """Flights that took more than twice or less than half their route's median air time.
 
     Only flown flights with a positive air time count, and the median is exact.
     """
-    flights = read_table(spark, data_dir, "fact_flight").where(was_timed())
+    flights = read_table(spark, data, "fact_flight").where(was_timed())
     routes = exact_medians(flights, ROUTE, "air_time").toDF(*ROUTE, "route_flights", "route_median")
     median = F.col("route_median")
     return (

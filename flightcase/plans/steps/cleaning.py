@@ -9,55 +9,55 @@ from flightcase.plans.loading.flights import duplicate_flag
 from flightcase.plans.loading.profiles import PROFILES
 from flightcase.plans.loading.rules import CASE_RULES, FLIGHT_RULES, well_formed
 from flightcase.schemas import CODE_LISTS, KEPT_FLIGHT_FIELDS
-from flightcase.sources.tables import read_table
+from flightcase.sources.tables import TableSource, read_table
 
 
-def project_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def project_columns(spark: SparkSession, data: TableSource) -> DataFrame:
     """The twelve fields of each flight line that a load keeps."""
-    return read_table(spark, data_dir, "raw_flights").select("line_id", *KEPT_FLIGHT_FIELDS)
+    return read_table(spark, data, "raw_flights").select("line_id", *KEPT_FLIGHT_FIELDS)
 
 
-def rename_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def rename_columns(spark: SparkSession, data: TableSource) -> DataFrame:
     """The lines of the three code lists under their dimensions' column names."""
     return union_all(
-        read_table(spark, data_dir, codes.staged_table).withColumn("dimension", F.lit(codes.name))
+        read_table(spark, data, codes.staged_table).withColumn("dimension", F.lit(codes.name))
         for codes in CODE_LISTS
     ).withColumnRenamed("description", "name")
 
 
-def flag_from_code(spark: SparkSession, data_dir: str) -> DataFrame:
+def flag_from_code(spark: SparkSession, data: TableSource) -> DataFrame:
     """Whether each profile takes a flight line's ``dup`` code to mean a duplicate."""
     flags = (duplicate_flag(rules).alias(f"{name}_duplicate") for name, rules in PROFILES.items())
-    return read_table(spark, data_dir, "raw_flights").select("line_id", "dup", *flags)
+    return read_table(spark, data, "raw_flights").select("line_id", "dup", *flags)
 
 
-def blank_to_null(spark: SparkSession, data_dir: str) -> DataFrame:
+def blank_to_null(spark: SparkSession, data: TableSource) -> DataFrame:
     """The air time and distance of well-formed flight lines, with blanks as null."""
-    lines = well_formed(read_table(spark, data_dir, "raw_flights"), FLIGHT_RULES)
+    lines = well_formed(read_table(spark, data, "raw_flights"), FLIGHT_RULES)
     measures = (as_whole_number(field).alias(field) for field in ("air_time", "distance"))
     return lines.select("line_id", *measures)
 
 
-def blank_to_zero(spark: SparkSession, data_dir: str) -> DataFrame:
+def blank_to_zero(spark: SparkSession, data: TableSource) -> DataFrame:
     """The cases and deaths of well-formed case lines, with blanks as 0."""
-    lines = well_formed(read_table(spark, data_dir, "raw_cases"), CASE_RULES)
+    lines = well_formed(read_table(spark, data, "raw_cases"), CASE_RULES)
     counts = (as_whole_number(field, blank=0).alias(field) for field in ("cases", "deaths"))
     return lines.select("line_id", *counts)
 
 
-def cast_text_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
+def cast_text_to_date(spark: SparkSession, data: TableSource) -> DataFrame:
     """Each flight line's date text beside its date, which is null unless the text is valid."""
     date = F.when(is_date("fl_date"), as_date("fl_date")).alias("date")
-    return read_table(spark, data_dir, "raw_flights").select("line_id", "fl_date", date)
+    return read_table(spark, data, "raw_flights").select("line_id", "fl_date", date)
 
 
-def cast_text_to_int(spark: SparkSession, data_dir: str) -> DataFrame:
+def cast_text_to_int(spark: SparkSession, data: TableSource) -> DataFrame:
     """Each flight line's distance text beside its whole miles, null unless it is a number."""
     miles = F.when(is_number("distance"), as_whole_number("distance")).alias("miles")
-    return read_table(spark, data_dir, "raw_flights").select("line_id", "distance", miles)
+    return read_table(spark, data, "raw_flights").select("line_id", "distance", miles)
 
 
-def cast_text_to_bool(spark: SparkSession, data_dir: str) -> DataFrame:
+def cast_text_to_bool(spark: SparkSession, data: TableSource) -> DataFrame:
     """Each flight line's cancellation text beside its flag, null unless it is a number."""
     flag = F.when(is_number("cancelled"), as_flag("cancelled")).alias("is_cancelled")
-    return read_table(spark, data_dir, "raw_flights").select("line_id", "cancelled", flag)
+    return read_table(spark, data, "raw_flights").select("line_id", "cancelled", flag)

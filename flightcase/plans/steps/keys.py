@@ -21,68 +21,68 @@ from flightcase.plans.loading.profiles import BULK
 from flightcase.plans.loading.rules import CASE_RULES, well_formed
 from flightcase.plans.maintenance.dimensions import add_counties
 from flightcase.schemas import COUNTY, FLIGHT_ROLES
-from flightcase.sources.tables import read_table
+from flightcase.sources.tables import TableSource, read_table
 from flightcase.sources.warehouse import Warehouse
 
 
-def filter_equals(spark: SparkSession, data_dir: str) -> DataFrame:
+def filter_equals(spark: SparkSession, data: TableSource) -> DataFrame:
     """The stored airports whose code is the commonest origin of the staged flight lines."""
-    origins = read_table(spark, data_dir, "raw_flights").groupBy(text("origin").alias("code"))
+    origins = read_table(spark, data, "raw_flights").groupBy(text("origin").alias("code"))
     commonest = origins.count().agg(leader("code", "count")).first()[0]
-    return rows_matching(read_table(spark, data_dir, "dim_airport"), "code", commonest)
+    return rows_matching(read_table(spark, data, "dim_airport"), "code", commonest)
 
 
-def lookup_by_code(spark: SparkSession, data_dir: str) -> DataFrame:
+def lookup_by_code(spark: SparkSession, data: TableSource) -> DataFrame:
     """Each flight line with a known carrier, and the stored id of that airline."""
-    airlines = first_match(read_table(spark, data_dir, "dim_airline"), "code", "airline_id")
-    lines = read_table(spark, data_dir, "raw_flights").select("line_id", "mkt_carrier")
+    airlines = first_match(read_table(spark, data, "dim_airline"), "code", "airline_id")
+    lines = read_table(spark, data, "raw_flights").select("line_id", "mkt_carrier")
     return look_up(lines, "mkt_carrier", airlines, "airline_id")
 
 
-def lookup_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+def lookup_by_name(spark: SparkSession, data: TableSource) -> DataFrame:
     """Each case line whose state and county names are stored, with their ids."""
-    states = first_match(read_table(spark, data_dir, "dim_state"), "name", "state_id")
-    lines = look_up(read_table(spark, data_dir, "raw_cases"), "state", states, "state_id")
-    counties = read_table(spark, data_dir, "dim_county")
+    states = first_match(read_table(spark, data, "dim_state"), "name", "state_id")
+    lines = look_up(read_table(spark, data, "raw_cases"), "state", states, "state_id")
+    counties = read_table(spark, data, "dim_county")
     return with_county_id(lines, counties).select("line_id", *COUNTY)
 
 
-def lookup_first_match(spark: SparkSession, data_dir: str) -> DataFrame:
+def lookup_first_match(spark: SparkSession, data: TableSource) -> DataFrame:
     """Each known origin code of the flight lines: how many airports have it, and the id taken."""
-    airports = read_table(spark, data_dir, "dim_airport")
-    origins = read_table(spark, data_dir, "raw_flights").select("origin").distinct()
+    airports = read_table(spark, data, "dim_airport")
+    origins = read_table(spark, data, "raw_flights").select("origin").distinct()
     counted = look_up(origins, "origin", match_counts(airports, "code"), "matches")
     return look_up(counted, "origin", first_match(airports, "code", "airport_id"), "airport_id")
 
 
-def star_join_roles(spark: SparkSession, data_dir: str) -> DataFrame:
+def star_join_roles(spark: SparkSession, data: TableSource) -> DataFrame:
     """Each flight line with every combination of stored ids that its five codes match."""
-    lines = read_table(spark, data_dir, "raw_flights")
-    keyed = with_foreign_keys(lines, stored_dimensions(spark, data_dir), BULK)
+    lines = read_table(spark, data, "raw_flights")
+    keyed = with_foreign_keys(lines, stored_dimensions(spark, data), BULK)
     return keyed.select("line_id", *(role.id_column for role in FLIGHT_ROLES))
 
 
-def collated_equality(spark: SparkSession, data_dir: str) -> DataFrame:
+def collated_equality(spark: SparkSession, data: TableSource) -> DataFrame:
     """Each state spelling of the case lines, with the stored states that it is equal to."""
-    states = every_match(read_table(spark, data_dir, "dim_state"), "name", "state_id")
-    spellings = read_table(spark, data_dir, "raw_cases").groupBy("state")
+    states = every_match(read_table(spark, data, "dim_state"), "name", "state_id")
+    spellings = read_table(spark, data, "raw_cases").groupBy("state")
     return look_up(spellings.agg(F.count("*").alias("line_count")), "state", states, "state_id")
 
 
-def distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def distinct_values(spark: SparkSession, data: TableSource) -> DataFrame:
     """The distinct county names of the case lines, each as spelled on its first line."""
-    return first_spellings(read_table(spark, data_dir, "raw_cases"), "county", "line_id")
+    return first_spellings(read_table(spark, data, "raw_cases"), "county", "line_id")
 
 
-def dimension_get_or_create(spark: SparkSession, data_dir: str) -> DataFrame:
+def dimension_get_or_create(spark: SparkSession, data: TableSource) -> DataFrame:
     """Each well-formed case line with its county's id, which is created if the name is new."""
-    lines = well_formed(read_table(spark, data_dir, "raw_cases"), CASE_RULES)
-    counties = add_counties(Warehouse.copy_of(spark, data_dir, ["dim_county"]), lines)
+    lines = well_formed(read_table(spark, data, "raw_cases"), CASE_RULES)
+    counties = add_counties(Warehouse.copy_of(spark, data, ["dim_county"]), lines)
     return with_county_id(lines, counties).select("line_id", "county_id")
 
 
-def assign_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def assign_surrogate_keys(spark: SparkSession, data: TableSource) -> DataFrame:
     """Consecutive record ids for the staged case lines, in order and above the stored ids."""
-    last_id = highest_id(read_table(spark, data_dir, "fact_case"), "record_id")
-    lines = read_table(spark, data_dir, "raw_cases").select("line_id")
+    last_id = highest_id(read_table(spark, data, "fact_case"), "record_id")
+    lines = read_table(spark, data, "raw_cases").select("line_id")
     return number_rows(lines, "line_id", "record_id", after=last_id)

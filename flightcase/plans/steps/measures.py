@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from flightcase.functions.aggregates import mean_to_four_decimals
 from flightcase.operators.series import daily_change
 from flightcase.plans.reports.grains import STATE_DAY
-from flightcase.sources.tables import read_table
+from flightcase.sources.tables import TableSource, read_table
 
 _MONTHLY_ARRIVALS_AND_DEATHS = """
 WITH arrivals AS (
@@ -24,101 +24,101 @@ SELECT * FROM arrivals LEFT JOIN tolls USING (month, state_id)
 """
 
 
-def group_sum(spark: SparkSession, data_dir: str) -> DataFrame:
+def group_sum(spark: SparkSession, data: TableSource) -> DataFrame:
     """Cumulative deaths per date and state."""
-    records = read_table(spark, data_dir, "fact_case")
+    records = read_table(spark, data, "fact_case")
     return records.groupBy(*STATE_DAY).agg(F.sum("deaths").alias("deaths"))
 
 
-def group_count_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def group_count_rows(spark: SparkSession, data: TableSource) -> DataFrame:
     """Arrivals per date and destination state."""
     destination = F.col("destination_state_id").alias("state_id")
-    flights = read_table(spark, data_dir, "fact_flight")
+    flights = read_table(spark, data, "fact_flight")
     return flights.groupBy("date", destination).agg(F.count("*").alias("arrivals"))
 
 
-def group_count_column(spark: SparkSession, data_dir: str) -> DataFrame:
+def group_count_column(spark: SparkSession, data: TableSource) -> DataFrame:
     """Per airline, the flights that have a stored air time."""
-    flights = read_table(spark, data_dir, "fact_flight")
+    flights = read_table(spark, data, "fact_flight")
     return flights.groupBy("airline_id").agg(F.count("air_time").alias("timed_flights"))
 
 
-def group_with_dependent_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def group_with_dependent_columns(spark: SparkSession, data: TableSource) -> DataFrame:
     """Arrivals per airport id, with the code and name that the id determines."""
     arrivals = (
-        read_table(spark, data_dir, "fact_flight")
+        read_table(spark, data, "fact_flight")
         .groupBy(F.col("destination_airport_id").alias("airport_id"))
         .agg(F.count("*").alias("arrivals"))
     )
-    return read_table(spark, data_dir, "dim_airport").join(arrivals, "airport_id")
+    return read_table(spark, data, "dim_airport").join(arrivals, "airport_id")
 
 
-def global_avg(spark: SparkSession, data_dir: str) -> DataFrame:
+def global_avg(spark: SparkSession, data: TableSource) -> DataFrame:
     """The mean distance of all stored flights, to four decimals."""
-    flights = read_table(spark, data_dir, "fact_flight")
+    flights = read_table(spark, data, "fact_flight")
     return flights.agg(mean_to_four_decimals("distance").alias("average_distance"))
 
 
-def global_sum(spark: SparkSession, data_dir: str) -> DataFrame:
+def global_sum(spark: SparkSession, data: TableSource) -> DataFrame:
     """The total air time of all stored flights."""
-    return read_table(spark, data_dir, "fact_flight").agg(F.sum("air_time").alias("total_minutes"))
+    return read_table(spark, data, "fact_flight").agg(F.sum("air_time").alias("total_minutes"))
 
 
-def join_dimension_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def join_dimension_labels(spark: SparkSession, data: TableSource) -> DataFrame:
     """The daily arrivals of known states, labelled after they are counted."""
-    states = read_table(spark, data_dir, "dim_state")
-    return group_count_rows(spark, data_dir).join(states, "state_id")
+    states = read_table(spark, data, "dim_state")
+    return group_count_rows(spark, data).join(states, "state_id")
 
 
-def sort_multi_key(spark: SparkSession, data_dir: str) -> DataFrame:
+def sort_multi_key(spark: SparkSession, data: TableSource) -> DataFrame:
     """The labelled daily arrivals by date, then by a state id that is not shown."""
-    return join_dimension_labels(spark, data_dir).orderBy(*STATE_DAY).drop("state_id")
+    return join_dimension_labels(spark, data).orderBy(*STATE_DAY).drop("state_id")
 
 
-def sort_by_measure_desc(spark: SparkSession, data_dir: str) -> DataFrame:
+def sort_by_measure_desc(spark: SparkSession, data: TableSource) -> DataFrame:
     """All airports by number of arrivals, largest first, ties by id."""
-    return group_with_dependent_columns(spark, data_dir).orderBy(F.desc("arrivals"), "airport_id")
+    return group_with_dependent_columns(spark, data).orderBy(F.desc("arrivals"), "airport_id")
 
 
-def date_sub_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def date_sub_days(spark: SparkSession, data: TableSource) -> DataFrame:
     """The daily death totals, each with the calendar day that it is compared with."""
-    return group_sum(spark, data_dir).withColumn("previous_date", F.date_sub("date", 1))
+    return group_sum(spark, data).withColumn("previous_date", F.date_sub("date", 1))
 
 
-def previous_day_self_join(spark: SparkSession, data_dir: str) -> DataFrame:
+def previous_day_self_join(spark: SparkSession, data: TableSource) -> DataFrame:
     """Each daily death total beside the state's total of the day before, or null."""
-    earlier = group_sum(spark, data_dir).toDF("previous_date", "state_id", "previous_deaths")
-    pairs = date_sub_days(spark, data_dir).join(earlier, ["previous_date", "state_id"], "left")
+    earlier = group_sum(spark, data).toDF("previous_date", "state_id", "previous_deaths")
+    pairs = date_sub_days(spark, data).join(earlier, ["previous_date", "state_id"], "left")
     return pairs.select(*STATE_DAY, "deaths", "previous_deaths")
 
 
-def subtract_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+def subtract_measures(spark: SparkSession, data: TableSource) -> DataFrame:
     """New deaths per state and day where the day before is known; they may be negative."""
     change = F.col("deaths") - F.col("previous_deaths")
-    return previous_day_self_join(spark, data_dir).select(*STATE_DAY, change.alias("new_deaths"))
+    return previous_day_self_join(spark, data).select(*STATE_DAY, change.alias("new_deaths"))
 
 
-def cumulative_to_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def cumulative_to_daily(spark: SparkSession, data: TableSource) -> DataFrame:
     """New deaths per state and day in one scan; a day after a gap shows the whole total."""
     change = daily_change("deaths", ["state_id"]).alias("new_deaths")
-    return group_sum(spark, data_dir).select(*STATE_DAY, change)
+    return group_sum(spark, data).select(*STATE_DAY, change)
 
 
-def align_facts_left_join(spark: SparkSession, data_dir: str) -> DataFrame:
+def align_facts_left_join(spark: SparkSession, data: TableSource) -> DataFrame:
     """Each state-day with arrivals beside its new deaths, which are null without a record."""
-    deaths = cumulative_to_daily(spark, data_dir)
-    return group_count_rows(spark, data_dir).join(deaths, STATE_DAY, "left")
+    deaths = cumulative_to_daily(spark, data)
+    return group_count_rows(spark, data).join(deaths, STATE_DAY, "left")
 
 
-def coalesce_default(spark: SparkSession, data_dir: str) -> DataFrame:
+def coalesce_default(spark: SparkSession, data: TableSource) -> DataFrame:
     """Each state-day with arrivals beside its new deaths, which are 0 without a record."""
-    return align_facts_left_join(spark, data_dir).fillna(0, "new_deaths")
+    return align_facts_left_join(spark, data).fillna(0, "new_deaths")
 
 
-def nested_cte(spark: SparkSession, data_dir: str) -> DataFrame:
+def nested_cte(spark: SparkSession, data: TableSource) -> DataFrame:
     """Monthly arrivals and closing death tolls per state, as SQL with nested named subqueries."""
     return spark.sql(
         _MONTHLY_ARRIVALS_AND_DEATHS,
-        flights=read_table(spark, data_dir, "fact_flight"),
-        cases=read_table(spark, data_dir, "fact_case"),
+        flights=read_table(spark, data, "fact_flight"),
+        cases=read_table(spark, data, "fact_case"),
     )

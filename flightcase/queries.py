@@ -15,12 +15,13 @@ from importlib import resources
 from pyspark.sql import DataFrame, SparkSession
 
 from flightcase import plans, streaming
+from flightcase.sources.tables import TableSource
 
-Query = Callable[[SparkSession, str], DataFrame]
+Query = Callable[[SparkSession, TableSource], DataFrame]
 
 
 def all_queries() -> dict[str, Query]:
-    """Every public function that turns ``(spark, data_dir)`` into a DataFrame."""
+    """Every public function that turns ``(spark, data)`` into a DataFrame."""
     found = {}
     for package in (plans, streaming):
         for info in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
@@ -46,7 +47,7 @@ def _is_query(member: object) -> bool:
     if not inspect.isfunction(member) or member.__name__.startswith("_"):
         return False
     signature = inspect.signature(member)
-    takes_tables = list(signature.parameters)[:2] == ["spark", "data_dir"]
+    takes_tables = list(signature.parameters)[:2] == ["spark", "data"]
     return takes_tables and signature.return_annotation is DataFrame
 
 

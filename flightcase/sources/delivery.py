@@ -21,7 +21,7 @@ from flightcase.session import run_for_each
 from flightcase.sources import files
 from flightcase.sources.csv_reader import read_files
 from flightcase.sources.csv_writer import write_field_files
-from flightcase.sources.tables import read_table
+from flightcase.sources.tables import TableSource, read_table
 from flightcase.sources.views import temporary_views
 
 _FACT_FOLDERS = {"raw_flights": ("flights", FLIGHT_FIELDS), "raw_cases": ("cases", CASE_FIELDS)}
@@ -40,9 +40,9 @@ class Delivery:
     rejected_codes: DataFrame
 
     @classmethod
-    def from_tables(cls, spark: SparkSession, data_dir: str) -> "Delivery":
+    def from_tables(cls, spark: SparkSession, data: TableSource) -> "Delivery":
         """A delivery that is already staged as the ``raw_*`` tables."""
-        tables = {name: read_table(spark, data_dir, name) for name in STAGED_TABLES}
+        tables = {name: read_table(spark, data, name) for name in STAGED_TABLES}
         return cls(tables, rejected_codes=spark.read.schema(ddl("rejected_codes")).parquet())
 
     @classmethod

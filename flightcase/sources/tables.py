@@ -8,7 +8,7 @@ a table while it writes the next version. Each table takes one writer at a time.
 
 import json
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +19,10 @@ from flightcase import schemas
 from flightcase.sources import files
 from flightcase.workspace import new_folder
 
+# Where a query finds its tables: the folder of a warehouse, a folder of <name>.parquet files or
+# folders, or DataFrames by table name.
+TableSource = str | Mapping[str, DataFrame]
+
 # Subfolders are named after their month, as in part=202012, or after one of these.
 _NO_MONTH = 0
 _SET_ASIDE = -1
@@ -26,18 +30,22 @@ _SET_ASIDE = -1
 _VERSIONS_KEPT = 3
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table from a warehouse, or from a folder of ``<name>.parquet`` files or folders."""
-    stored = Table(spark, f"{data_dir}/{name}", schemas.ddl(name))
+def read_table(spark: SparkSession, data: TableSource, name: str) -> DataFrame:
+    """One of the tables, with its declared columns."""
+    if isinstance(data, Mapping):
+        return data[name].select(*schemas.TABLES[name])
+    stored = Table(spark, f"{data}/{name}", schemas.ddl(name))
     if stored.exists():
         return stored.read()
-    return spark.read.schema(stored.schema).parquet(_plain_path(data_dir, name))
+    return spark.read.schema(stored.schema).parquet(_plain_path(data, name))
 
 
-def stored_columns(spark: SparkSession, data_dir: str, name: str) -> list[tuple[str, str]]:
-    """A table's column names and types; for plain Parquet, as its files state them."""
-    stored = Table(spark, f"{data_dir}/{name}", schemas.ddl(name))
-    rows = stored.read() if stored.exists() else spark.read.parquet(_plain_path(data_dir, name))
+def stored_columns(spark: SparkSession, data: TableSource, name: str) -> list[tuple[str, str]]:
+    """The column names and types that a table really has, whatever is declared for it."""
+    if isinstance(data, Mapping):
+        return data[name].dtypes
+    stored = Table(spark, f"{data}/{name}", schemas.ddl(name))
+    rows = stored.read() if stored.exists() else spark.read.parquet(_plain_path(data, name))
     return rows.dtypes
 
 
@@ -237,5 +245,5 @@ def _new_name() -> str:
     return uuid.uuid4().hex[-12:]
 
 
-def _plain_path(data_dir: str, name: str) -> str:
-    return files.escape_glob(f"{data_dir}/{name}.parquet")
+def _plain_path(folder: str, name: str) -> str:
+    return files.escape_glob(f"{folder}/{name}.parquet")

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from flightcase import schemas
 from flightcase.session import run_for_each
 from flightcase.sources import files
-from flightcase.sources.tables import Draft, Table, read_table
+from flightcase.sources.tables import Draft, Table, TableSource, read_table
 from flightcase.workspace import new_folder, on_release
 
 # Tables are written side by side, and each may be the first to need its namespace.
@@ -20,7 +20,7 @@ _catalog_lock = threading.Lock()
 class Warehouse:
     """Four dimensions, two facts and the quarantine tables under one folder.
 
-    The folder can be passed as ``data_dir`` to any query on the stored tables. With a
+    The folder can be passed as ``data`` to any query on the stored tables. With a
     ``namespace``, the six star tables can also be read by name, as ``namespace.table``.
     """
 
@@ -40,11 +40,11 @@ class Warehouse:
         return cls(spark, folder, namespace)
 
     @classmethod
-    def copy_of(cls, spark: SparkSession, data_dir: str, tables: Iterable[str]) -> "Warehouse":
+    def copy_of(cls, spark: SparkSession, data: TableSource, tables: Iterable[str]) -> "Warehouse":
         """A working copy of some tables, on which a change can be tried out."""
         copy = cls.scratch(spark)
         run_for_each(
-            spark, lambda name: copy.replace(name, read_table(spark, data_dir, name)), tables
+            spark, lambda name: copy.replace(name, read_table(spark, data, name)), tables
         )
         return copy
 

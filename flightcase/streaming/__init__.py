@@ -2,6 +2,6 @@
 
 Each job takes streaming DataFrames and returns a ``DataStreamWriter``; the caller adds a
 checkpoint location and a trigger, and starts it. Rows may arrive months late and must still count,
-so no job sets a watermark. The functions that take ``(spark, data_dir)`` replay stored tables
+so no job sets a watermark. The functions that take ``(spark, data)`` replay stored tables
 through a job and return its final result.
 """

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from flightcase.operators.stacking import union_all
 from flightcase.schemas import CASE_KEY, COUNTY, ddl
 from flightcase.session import run_together
-from flightcase.sources.tables import Table, read_table
+from flightcase.sources.tables import Table, TableSource, read_table
 from flightcase.streaming.replay import replay
 from flightcase.streaming.sinks import batch_label, upserting
 
@@ -109,17 +109,17 @@ def revision_watcher(records: DataFrame, history: Table, alerts: Table) -> DataS
     return records.writeStream.foreachBatch(watch)
 
 
-def stream_latest_county_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_county_counts(spark: SparkSession, data: TableSource) -> DataFrame:
     """Keep each county's current cases and deaths from a feed with late and corrected records."""
     latest_counts = Table.scratch(spark, LATEST_COUNTS_SCHEMA)
     replay(
         lambda records: latest_count_keeper(records, latest_counts),
-        read_table(spark, data_dir, "fact_case"),
+        read_table(spark, data, "fact_case"),
     )
     return latest_counts.read()
 
 
-def stream_case_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_case_revisions(spark: SparkSession, data: TableSource) -> DataFrame:
     """Raise an alert for each record that repeats, corrects or back-fills its county's reports.
 
     ``kind`` is ``repeat`` or ``correction`` if the day was reported before, and ``late`` if only a
@@ -128,7 +128,7 @@ def stream_case_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     history, alerts = Table.scratch(spark, HISTORY_SCHEMA), Table.scratch(spark, ALERTS_SCHEMA)
     replay(
         lambda records: revision_watcher(records, history, alerts),
-        read_table(spark, data_dir, "fact_case"),
+        read_table(spark, data, "fact_case"),
     )
     return alerts.read()
 

@@ -9,7 +9,7 @@ from flightcase.operators.stacking import union_all
 from flightcase.plans.loading.dimensions import Dimensions, stored_dimensions
 from flightcase.plans.loading.flights import FlightAppender
 from flightcase.schemas import KEPT_FLIGHT_FIELDS, ROUTE
-from flightcase.sources.tables import Table, read_table
+from flightcase.sources.tables import Table, TableSource, read_table
 from flightcase.sources.warehouse import Warehouse
 from flightcase.streaming.replay import replay
 from flightcase.streaming.sinks import batch_label
@@ -44,17 +44,17 @@ def line_deduplicator(lines: DataFrame, distinct_lines: Table) -> DataStreamWrit
     return kept.writeStream.foreachBatch(append_unseen)
 
 
-def stream_load_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_load_flights(spark: SparkSession, data: TableSource) -> DataFrame:
     """Load the staged flight lines as a stream, and show where each one ended up.
 
     The ``outcome`` is ``loaded``, ``malformed`` or ``unmatched``; only loaded lines have a date and
     ids.
     """
     warehouse = Warehouse.scratch(spark)
-    dimensions = stored_dimensions(spark, data_dir)
+    dimensions = stored_dimensions(spark, data)
     replay(
         lambda lines: flight_loader(lines, warehouse, dimensions),
-        read_table(spark, data_dir, "raw_flights"),
+        read_table(spark, data, "raw_flights"),
     )
     loaded = warehouse.table("fact_flight").read(also="line_id bigint")
     rejected = warehouse.read("rejected_flights").select("line_id", "outcome")
@@ -62,11 +62,11 @@ def stream_load_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.select("line_id", "outcome", "date", "airline_id", *ROUTE)
 
 
-def stream_distinct_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_distinct_flights(spark: SparkSession, data: TableSource) -> DataFrame:
     """Remove re-sent lines from the flight feed, however far apart the copies arrive."""
     distinct_lines = Table.scratch(spark, DISTINCT_LINES_SCHEMA, dated_by="fl_date")
     replay(
         lambda lines: line_deduplicator(lines, distinct_lines),
-        read_table(spark, data_dir, "raw_flights").select("line_id", *KEPT_FLIGHT_FIELDS),
+        read_table(spark, data, "raw_flights").select("line_id", *KEPT_FLIGHT_FIELDS),
     )
     return distinct_lines.read()

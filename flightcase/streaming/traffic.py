@@ -9,7 +9,7 @@ from flightcase.functions.flights import aircraft, was_flown_by_known_aircraft
 from flightcase.operators.stacking import union_all
 from flightcase.plans.reports.daily import departures_and_new_cases
 from flightcase.plans.reports.grains import STATE_DAY
-from flightcase.sources.tables import Table, read_table
+from flightcase.sources.tables import Table, TableSource, read_table
 from flightcase.streaming.replay import replay
 from flightcase.streaming.sinks import upserting
 
@@ -117,49 +117,49 @@ def spell_tracker(flights: DataFrame, spells: Table) -> DataStreamWriter:
     return writer.foreachBatch(lambda batch, batch_id: spells.roll_over(batch))
 
 
-def stream_flights_by_state_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_flights_by_state_day(spark: SparkSession, data: TableSource) -> DataFrame:
     """Keep departures and cancellations per state and day up to date as flights arrive."""
     counts = Table.scratch(spark, STATE_DEPARTURES_SCHEMA)
-    states = read_table(spark, data_dir, "dim_state")
+    states = read_table(spark, data, "dim_state")
     replay(
         lambda flights: departure_counter(flights, states, counts),
-        _flight_feed(spark, data_dir, "origin_state_id", "cancelled"),
+        _flight_feed(spark, data, "origin_state_id", "cancelled"),
     )
     return counts.read()
 
 
-def stream_flights_and_new_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_flights_and_new_cases(spark: SparkSession, data: TableSource) -> DataFrame:
     """Maintain the main report of departures and new cases per state and day from two feeds."""
     totals = Table.scratch(spark, STATE_TOTALS_SCHEMA)
     report = Table.scratch(spark, MAIN_REPORT_SCHEMA)
-    states = read_table(spark, data_dir, "dim_state")
+    states = read_table(spark, data, "dim_state")
     replay(
         lambda flights, cases: main_report_keeper(flights, cases, states, totals, report),
-        _flight_feed(spark, data_dir, "origin_state_id"),
-        read_table(spark, data_dir, "fact_case").select("record_id", *STATE_DAY, "cases"),
+        _flight_feed(spark, data, "origin_state_id"),
+        read_table(spark, data, "fact_case").select("record_id", *STATE_DAY, "cases"),
     )
     return report.read()
 
 
-def stream_airport_seven_day_departures(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_airport_seven_day_departures(spark: SparkSession, data: TableSource) -> DataFrame:
     """Monitor each airport's departures and cancellations over sliding seven-day windows."""
     airport_days = Table.scratch(spark, AIRPORT_DAYS_SCHEMA)
     replay(
         lambda flights: airport_monitor(flights, airport_days),
-        _flight_feed(spark, data_dir, "origin_airport_id", "cancelled"),
+        _flight_feed(spark, data, "origin_airport_id", "cancelled"),
     )
     return sliding_windows(airport_days.read())
 
 
-def stream_aircraft_service_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_aircraft_service_spells(spark: SparkSession, data: TableSource) -> DataFrame:
     """Track each aircraft's spells in service, which a week or more of parking separates."""
     spells = Table.scratch(spark, SPELLS_SCHEMA)
     replay(
         lambda flights: spell_tracker(flights, spells),
-        _flight_feed(spark, data_dir, "tail_number", "cancelled", "distance"),
+        _flight_feed(spark, data, "tail_number", "cancelled", "distance"),
     )
     return spells.read()
 
 
-def _flight_feed(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    return read_table(spark, data_dir, "fact_flight").select("flight_id", "date", *columns)
+def _flight_feed(spark: SparkSession, data: TableSource, *columns: str) -> DataFrame:
+    return read_table(spark, data, "fact_flight").select("flight_id", "date", *columns)

@@ -83,6 +83,12 @@ def test_summaries_rank_by_count_then_id(loaded):
     assert report(summaries.total_miles, warehouse) == [(3000,)]
 
 
+def test_a_report_can_run_on_dataframes_in_place_of_a_folder(spark, loaded):
+    tables = {name: loaded[BULK].read(name) for name in ("fact_flight", "fact_case", "dim_state")}
+    tables["fact_flight"] = tables["fact_flight"].where("month(date) = 3")
+    assert daily.flights_and_new_cases(spark, tables).collect() == MAIN_REPORT[3:]
+
+
 def test_the_profiles_disagree_on_the_mean_air_time(loaded):
     assert report(summaries.average_airtime, loaded[BULK]) == [(Decimal("71.6667"),)]
     assert report(summaries.average_airtime, loaded[STRICT]) == [(Decimal("86.0000"),)]

@@ -163,10 +163,10 @@ def test_travel_regions_ignore_cancelled_flights_and_keep_unknown_airports(spark
         ],
     )
     assert rows_of(airport_communities(spark, data_dir).drop("name")) == [
-        (-2, None, -2, 2, 1, 4, 1.0),
-        (1, "AAA", -2, 2, 1, 5, 0.8),
-        (3, None, 3, 2, 4, 9, 1.0),
-        (4, None, 3, 2, 4, 10, 0.9),
+        (-2, None, -2, 2, 1, 8 / 9, 9, 4, 1.0),
+        (1, "AAA", -2, 2, 1, 8 / 9, 9, 5, 0.8),
+        (3, None, 3, 2, 4, 18 / 19, 19, 9, 1.0),
+        (4, None, 3, 2, 4, 18 / 19, 19, 10, 0.9),
     ]
 
 
