@@ -13,9 +13,11 @@ BATCH_SIZE = 10_000
 _WRITE_ATTEMPTS = 3
 _SETTINGS_PREFIX = "spark.flightcase.jdbc."
 
-# No log file in the working directory; large pages and rare checkpoints for bulk inserts.
+# No log file in the working directory. For bulk inserts: large pages, rare checkpoints, and no
+# attempts to lock a whole table, which tasks that write side by side could never get.
 _DERBY_DEFAULTS = {
     "derby.stream.error.method": "java.io.Writer.nullWriter",
+    "derby.locks.escalationThreshold": "2000000000",
     "derby.storage.pageSize": "32768",
     "derby.storage.logSwitchInterval": "128000000",
     "derby.storage.checkpointInterval": "128000000",

@@ -21,7 +21,8 @@ class Warehouse:
     """Four dimensions, two facts and the quarantine tables under one folder.
 
     The folder can be passed as ``data`` to any query on the stored tables. With a
-    ``namespace``, the six star tables can also be read by name, as ``namespace.table``.
+    ``namespace``, the six star tables can also be read by name, as ``namespace.table``. The
+    catalog follows this object's writes; ``create`` catches it up with those of other jobs.
     """
 
     def __init__(self, spark: SparkSession, location: str, namespace: str | None = None):
@@ -43,9 +44,7 @@ class Warehouse:
     def copy_of(cls, spark: SparkSession, data: TableSource, tables: Iterable[str]) -> "Warehouse":
         """A working copy of some tables, on which a change can be tried out."""
         copy = cls.scratch(spark)
-        run_for_each(
-            spark, lambda name: copy.replace(name, read_table(spark, data, name)), tables
-        )
+        run_for_each(spark, lambda name: copy.replace(name, read_table(spark, data, name)), tables)
         return copy
 
     def create(self) -> None:
@@ -100,16 +99,22 @@ class Warehouse:
         if not self.namespace or name not in schemas.STAR_TABLES:
             return
         target, folders = self.catalog_name(name), table.folders()
-        # A metastore makes a folder of a new table's location, so that must not be a pattern.
-        first = _literal(f"{table.location}/{folders[0]}")
-        every = _literal(table.location + "/{" + ",".join(folders) + "}") if folders[1:] else first
-        namespace = f"{_identifier(self.namespace)} LOCATION {_literal(self.location)}"
-        sql = self.spark.sql
+        origin = f"Published from {table.location}"
+        sql, catalog = self.spark.sql, self.spark.catalog
         with _catalog_lock:
-            if not self.spark.catalog.tableExists(target):
-                sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}")
-                sql(f"CREATE TABLE {target} ({table.schema}) USING parquet LOCATION {first}")
-            sql(f"ALTER TABLE {target} SET LOCATION {every}")
+            if not catalog.tableExists(target):
+                home = _literal(self.location)
+                sql(f"CREATE NAMESPACE IF NOT EXISTS {_identifier(self.namespace)} LOCATION {home}")
+                # A metastore makes a folder of a new table's location, so it must be no pattern.
+                first = _literal(f"{table.location}/{folders[0]}")
+                sql(
+                    f"CREATE TABLE {target} ({table.schema}) USING parquet "
+                    f"COMMENT {_literal(origin)} LOCATION {first}"
+                )
+            elif catalog.getTable(target).description != origin:
+                raise ValueError(f"{target} exists, and does not belong to this warehouse.")
+            pattern = "{" + ",".join(folders) + "}" if len(folders) > 1 else folders[0]
+            sql(f"ALTER TABLE {target} SET LOCATION {_literal(f'{table.location}/{pattern}')}")
 
 
 def _conform(rows: DataFrame, name: str) -> DataFrame:

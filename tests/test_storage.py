@@ -130,6 +130,13 @@ def test_creating_the_schema_again_keeps_its_rows(spark, published):
     assert {table.name for table in listed if not table.isTemporary} == set(STAR_TABLES)
 
 
+def test_another_warehouses_tables_are_not_taken_over(spark, published, tmp_path):
+    published.append("dim_county", frame(spark, "dim_county", [(1, "Lake")]))
+    with pytest.raises(ValueError, match="does not belong"):
+        Warehouse(spark, str(tmp_path / "elsewhere"), published.namespace).create()
+    assert ids(spark.table(published.catalog_name("dim_county"))) == [1]
+
+
 def test_the_catalog_follows_appends_and_replacements(spark, published):
     name = published.catalog_name("fact_flight")
     flights = frame(spark, "fact_flight", [{"date": date(2020, month, 1)} for month in (1, 2, 3)])
