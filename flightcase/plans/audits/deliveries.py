@@ -1,6 +1,6 @@
 """Checks to run on a delivery before it is loaded."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flightcase.functions.aggregates import leader, total
@@ -169,37 +169,43 @@ def county_identity_conflicts(spark: SparkSession, data: TableSource) -> DataFra
 def compare_load_profiles(spark: SparkSession, data: TableSource) -> DataFrame:
     """Show by month how the bulk and strict rules disagree on flights, miles and air time.
 
-    Neither load is run: each line is weighted by the number of rows that it would become.
+    Neither load is run. The lines are totalled per month and combination of codes, and each total
+    is weighted by the number of rows that one of its lines would become.
     """
+    air_time = as_whole_number("air_time")
+    totals = (
+        well_formed(read_table(spark, data, "raw_flights"), FLIGHT_RULES)
+        .groupBy(month_of(as_date("fl_date")), *(role.field for role in FLIGHT_ROLES))
+        .agg(
+            F.count("*").alias("lines"),
+            total(as_whole_number("distance")).alias("miles"),
+            total(air_time).alias("minutes"),
+            F.count(air_time).alias("timed"),
+        )
+    )
     matches = {
         codes: match_counts(read_table(spark, data, codes.staged_table), "code")
         for codes in CODE_LISTS
     }
-    lines = well_formed(read_table(spark, data, "raw_flights"), FLIGHT_RULES)
-    combinations = F.lit(1)
+    bulk = F.lit(1)
     for role in FLIGHT_ROLES:
-        lines = look_up(lines, role.field, matches[role.code_list], f"{role.field}_matches", "left")
-        combinations *= F.zeroifnull(f"{role.field}_matches")
-
-    bulk, miles, air_time = F.col("rows"), F.col("miles"), F.col("air_time")
-    is_loaded = bulk > 0
-    return (
-        lines.select(
-            month_of(as_date("fl_date")),
-            combinations.alias("rows"),
-            as_whole_number("distance").alias("miles"),
-            as_whole_number("air_time").alias("air_time"),
-        )
-        .groupBy("month")
-        .agg(
-            F.count("*").alias("line_count"),
-            F.sum(bulk).alias("bulk_flights"),
-            F.count_if(is_loaded).alias("strict_flights"),
-            total(bulk * miles).alias("bulk_miles"),
-            total(F.when(is_loaded, miles)).alias("strict_miles"),
-            F.try_divide(total(bulk * air_time), F.sum(bulk)).alias("bulk_average_airtime"),
-            F.avg(F.when(is_loaded, air_time)).alias("strict_average_airtime"),
-        )
+        totals = look_up(totals, role.field, matches[role.code_list], f"{role.field}_rows", "left")
+        bulk *= F.zeroifnull(f"{role.field}_rows")
+    strict = F.least(bulk, F.lit(1))
+
+    def loaded(weight: Column, measure: str) -> Column:
+        return F.sum(weight * F.col(measure))
+
+    bulk_airtime = F.try_divide(loaded(bulk, "minutes"), loaded(bulk, "lines"))
+    strict_airtime = F.try_divide(loaded(strict, "minutes"), loaded(strict, "timed"))
+    return totals.groupBy("month").agg(
+        F.sum("lines").alias("line_count"),
+        loaded(bulk, "lines").alias("bulk_flights"),
+        loaded(strict, "lines").alias("strict_flights"),
+        loaded(bulk, "miles").alias("bulk_miles"),
+        loaded(strict, "miles").alias("strict_miles"),
+        bulk_airtime.alias("bulk_average_airtime"),
+        strict_airtime.alias("strict_average_airtime"),
     )
 
 

@@ -65,20 +65,15 @@ def earliest_air_reach_from_outbreak(spark: SparkSession, data: TableSource) ->
     """
     positive = read_table(spark, data, "fact_case").where(F.col("cases") > 0)
     start = F.lit(positive.agg(F.min("date").cast("string")).first()[0]).cast("date")
-    sources = as_lookup(
-        positive.where(F.col("date") == start)
-        .select(F.col("state_id").alias("origin_state_id"), F.lit(True).alias("from_source"))
-        .distinct()
-    )
+    first_states = as_lookup(positive.where(F.col("date") == start).select("state_id").distinct())
     links = materialize(
         read_table(spark, data, "fact_flight")
         .withColumnsRenamed(_ENDS)
         .where(was_flown() & (F.col("date") >= start))
-        .join(sources, "origin_state_id", "left")
-        .groupBy("source", "target", "date")
-        .agg(F.bool_or("from_source").alias("from_source"))
+        .select("source", "target", "date", F.col("origin_state_id").alias("state_id"))
+        .distinct()
     )
-    seeds = links.where("from_source").select("target", "date").toDF("node", "reached")
+    seeds = links.join(first_states, "state_id").select("target", "date").toDF("node", "reached")
     return earliest_arrivals(links, seeds).select(
         F.col("node").alias("airport_id"),
         F.col("reached").alias("reached_date"),

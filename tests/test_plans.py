@@ -44,20 +44,34 @@ def flight_lines(request, spark, sample_dir, tmp_path):
     return read_csv(spark, f"{write_files(tmp_path, FILES)}/flights", FLIGHT_FIELDS)
 
 
-@pytest.mark.parametrize("name", READ_ONLY_QUERIES)
-def test_no_report_shuffles_a_fact_before_aggregating_it(spark, sample_dir, explain, name):
-    plan = explain(READ_ONLY_QUERIES[name](spark, sample_dir))
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan)
-
-    ancestors = []
+def facts_shuffled_whole(plan: str) -> list[str]:
+    """The scans of large tables that reach a shuffle without passing an aggregate."""
+    found, ancestors = [], []
     for line in plan.splitlines():
         depth = len(line) - len(line.lstrip(" :+-"))
         ancestors = [(level, node) for level, node in ancestors if level < depth]
         if re.search(r"FileScan .*/(fact_\w+|raw_flights|raw_cases|drop_lines)\.parquet", line):
-            path = "\n".join(node for _, node in ancestors)
-            _, shuffle, stage = path.rpartition(" Exchange ")
-            assert not shuffle or "Aggregate" in stage, line
+            _, shuffle, stage = "\n".join(node for _, node in ancestors).rpartition(" Exchange ")
+            if shuffle and "Aggregate" not in stage:
+                found.append(line)
         ancestors.append((depth, line))
+    return found
+
+
+@pytest.mark.parametrize("name", READ_ONLY_QUERIES)
+def test_no_report_shuffles_a_fact_before_aggregating_it(spark, sample_dir, explain, name):
+    plan = explain(READ_ONLY_QUERIES[name](spark, sample_dir))
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan)
+    assert facts_shuffled_whole(plan) == []
+
+
+def test_without_broadcasts_only_reports_on_single_flights_shuffle_them(
+    spark, sample_dir, explain, without_broadcast
+):
+    plans = {name: explain(query(spark, sample_dir)) for name, query in READ_ONLY_QUERIES.items()}
+    shuffling = {name for name, plan in plans.items() if facts_shuffled_whole(plan)}
+    assert shuffling == {"air_time_outliers", "flights_with_latest_case_total"}
+    assert not any("Broadcast" in plan for plan in plans.values())
 
 
 def test_the_main_report_scans_each_fact_once_for_few_columns(spark, sample_dir, explain):
