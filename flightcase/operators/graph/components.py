@@ -1,73 +1,62 @@
-"""Connected components by hooking and shortcutting (Zhang, Azad and Hu, FastSV, 2020).
+"""Connected components by linking, shortcutting and altering (Liu and Tarjan, 2019).
 
-Every node points at a node of its component with an id no higher than its own. A step hands each
-node's pointer's pointer to its neighbours and to the nodes they point at. Paths shorten by a
-factor in each step, so even a long chain settles quickly.
+Every link points from a node to a lower one, and the lowest such node is its parent. A step points
+each node at its parent's parent, and moves all other links to the parents of their ends. The links
+never grow in number and paths shorten by a factor, so even a long chain settles quickly.
 """
 
-import numpy as np
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightcase.operators.graph.iteration import until_settled
-from flightcase.operators.graph.small_networks import MAX_LINKS_PER_TASK, all_fit, solve_each
 from flightcase.operators.sizing import as_lookup
-from flightcase.operators.stacking import union_all
 
 
-def connected_components(
-    links: DataFrame, max_links_per_task: int = MAX_LINKS_PER_TASK
-) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
     """Each ``network`` and ``node`` with its component's lowest id and size, ignoring direction."""
+    links = as_lookup(links)
+    nodes = links.select("network", F.explode(F.array("source", "target")).alias("node")).distinct()
+    members = as_lookup(
+        nodes.join(lowest_reachable(links, ["network"]), ["network", "node"], "left").withColumn(
+            "component", F.coalesce("component", "node")
+        )
+    )
+    sizes = as_lookup(members.groupBy("network", "component").agg(F.count("*").alias("size")))
+    return members.join(sizes, ["network", "component"]).select(
+        "network", "node", "component", "size"
+    )
 
-    def solve(ids, source, target, weight):
-        sender, receiver = np.concatenate([source, target]), np.concatenate([target, source])
-        pointer = np.arange(len(ids))
-        while True:
-            lowered = pointer[pointer]
-            offer = lowered[sender]
-            np.minimum.at(lowered, receiver, offer)
-            np.minimum.at(lowered, pointer[receiver], offer)
-            if np.array_equal(lowered, pointer):
-                sizes = np.bincount(pointer)
-                return {"node": ids, "component": ids[pointer], "size": sizes[pointer]}
-            pointer = lowered
 
-    links = as_lookup(links)
-    if all_fit(links, max_links_per_task):
-        return solve_each(links, solve, "node bigint, component bigint, size bigint")
-    return _by_joins(links)
+def lowest_reachable(links: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Each ``node`` that can reach a lower one, with the lowest as its ``component``.
 
+    Links join a ``source`` and a ``target`` both ways. Columns ``within`` tell graphs apart.
+    """
 
-def _by_joins(links: DataFrame) -> DataFrame:
-    neighbours = union_all(
-        links.select("network", *ends).toDF("network", "node", "neighbour")
-        for ends in (("source", "target"), ("target", "source"))
-    )
+    def pointing_down(pairs: DataFrame) -> DataFrame:
+        node, lower = F.greatest("source", "target"), F.least("source", "target")
+        return (
+            pairs.where(F.col("source") != F.col("target"))
+            .groupBy(*within, node.alias("node"), lower.alias("lower"))
+            .agg(F.bool_or("active").alias("active"))
+        )
 
     def step(state: DataFrame) -> DataFrame:
-        pointers = state.select("network", "node", "component")
-        shortcuts = as_lookup(
-            pointers.join(pointers.toDF("network", "component", "offer"), ["network", "component"])
+        parents = as_lookup(state.groupBy(*within, "node").agg(F.min("lower").alias("parent")))
+        with_parents = state.join(parents, [*within, "node"]).join(
+            parents.toDF(*within, "lower", "lower_parent"), [*within, "lower"], "left"
         )
-        hooks = (
-            neighbours.join(shortcuts, ["network", "node"])
-            .groupBy("network", F.col("neighbour").alias("node"))
-            .agg(F.min("offer").alias("offer"))
-            .join(pointers, ["network", "node"])
-            .select("network", F.explode(F.array("node", "component")).alias("node"), "offer")
-        )
-        is_lowered = F.min("offer") < F.min("component")
-        return (
-            union_all([shortcuts, hooks])
-            .groupBy("network", "node")
-            .agg(is_lowered.alias("active"), F.min("offer").alias("component"))
+        leads_to_parent = F.col("lower") == F.col("parent")
+        return pointing_down(
+            with_parents.select(
+                *within,
+                F.when(leads_to_parent, F.col("node")).otherwise(F.col("parent")).alias("source"),
+                F.coalesce("lower_parent", "lower").alias("target"),
+                (~leads_to_parent | F.col("lower_parent").isNotNull()).alias("active"),
+            )
         )
 
-    nodes = neighbours.select("network", "node").distinct()
-    start = nodes.withColumns({"component": F.col("node"), "active": F.lit(True)})
-    members = until_settled(start, step)
-    sizes = as_lookup(members.groupBy("network", "component").agg(F.count("*").alias("size")))
-    return members.join(sizes, ["network", "component"]).select(
-        "network", "node", "component", "size"
-    )
+    start = pointing_down(links.withColumn("active", F.lit(True)))
+    return until_settled(start, step).withColumnRenamed("lower", "component")

@@ -1,12 +1,15 @@
 """Global numbering and ranking that never sorts a large table in one task."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightcase.operators.sizing import as_lookup, is_small
+from flightcase.workspace import materialize
 
-# Order values are unique, so a range of them holds at most 2 ** _RANGE_BITS rows.
-_RANGE_BITS = 20
+# monotonically_increasing_id() counts a task's rows in this many low bits, below the task's number.
+_ROW_BITS = 33
 
 
 def highest_id(rows: DataFrame, column: str) -> int:
@@ -14,10 +17,27 @@ def highest_id(rows: DataFrame, column: str) -> int:
     return rows.agg(F.coalesce(F.max(column), F.lit(0))).first()[0]
 
 
-def number_rows(rows: DataFrame, order: str, name: str, after: int = 0) -> DataFrame:
-    """Add ids ``after + 1``, ``after + 2`` and so on, following a unique whole-number column."""
-    numbered = _running_total(as_lookup(rows), F.col(order), F.lit(1), name)
-    return numbered.withColumn(name, F.col(name) + after)
+def number_rows(
+    rows: DataFrame, order: str | Sequence[str | Column], name: str, after: int = 0
+) -> DataFrame:
+    """Add ids ``after + 1``, ``after + 2`` and so on, in the given order. Ties come in any order.
+
+    Large inputs are sorted in ranges that Spark draws from the data, so it does not matter how the
+    values are spread. Each range counts its own rows and adds the sizes of the earlier ranges.
+    """
+    order = [order] if isinstance(order, str) else list(order)
+    if is_small(rows):
+        place = F.row_number().over(Window.orderBy(*order)).cast("bigint")
+        return rows.withColumn(name, place + after)
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    counted = materialize(in_order.withColumn(name, F.monotonically_increasing_id()))
+    range_number = F.shiftright(name, _ROW_BITS)
+    sizes = dict(counted.groupBy(range_number).count().collect())
+    first_ids = [after + 1]
+    for number in range(max(sizes, default=0)):
+        first_ids.append(first_ids[-1] + sizes.get(number, 0))
+    first_id = F.from_json(F.lit(str(first_ids)), "array<bigint>")[range_number]
+    return counted.withColumn(name, first_id + F.col(name) % 2**_ROW_BITS)
 
 
 def unique_id(after: int = 0) -> Column:
@@ -32,30 +52,10 @@ def unique_id(after: int = 0) -> Column:
 def rank_descending(rows: DataFrame, count: str, name: str) -> DataFrame:
     """Add 1 plus the number of rows with a larger count, so that ties share a rank.
 
-    Only the distinct counts are sorted, however many rows share one.
+    Only the distinct counts are sorted in one task. Counts that add up to n take fewer than
+    sqrt(2 n) + 1 values: 1.4 million for a trillion flights.
     """
     rows = as_lookup(rows)
     ties = rows.groupBy(count).agg(F.count("*").alias("_ties"))
-    ranks = _running_total(ties, -F.col(count), F.col("_ties"), name).select(
-        count, (F.col(name) - F.col("_ties") + 1).alias(name)
-    )
-    return rows.join(as_lookup(ranks), count)
-
-
-def _running_total(rows: DataFrame, order: Column, weight: Column, name: str) -> DataFrame:
-    """Sum within ranges of the order in parallel, then add the totals of all earlier ranges."""
-    if is_small(rows):
-        return rows.withColumn(name, F.sum(weight).over(Window.orderBy(order)))
-    ranged = rows.withColumn("_range", F.shiftright(order, _RANGE_BITS))
-    earlier = F.sum("_weight").over(Window.orderBy("_range")) - F.col("_weight")
-    offsets = (
-        ranged.groupBy("_range")
-        .agg(F.sum(weight).alias("_weight"))
-        .select("_range", earlier.alias("_earlier"))
-    )
-    return (
-        ranged.withColumn(name, F.sum(weight).over(Window.partitionBy("_range").orderBy(order)))
-        .join(offsets, "_range")
-        .withColumn(name, F.col(name) + F.col("_earlier"))
-        .drop("_range", "_earlier")
-    )
+    larger = F.sum("_ties").over(Window.orderBy(F.desc(count))) - F.col("_ties")
+    return rows.join(as_lookup(ties.select(count, (larger + 1).alias(name))), count)
