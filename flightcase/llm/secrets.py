@@ -128,8 +128,9 @@ def peak_entropy(candidate: Column, characters: CharacterClass) -> Column:
                 before["counts"],
                 lambda n, i: n + (i == entering).cast("int") - i.eqNullSafe(leaving).cast("int"),
             )
-            lowest = F.least(before["lowest"], F.when(leaving.isNotNull(), filled))
-            return state(counts, filled - F.coalesce(loss, F.lit(0.0)), lowest)
+            is_full = leaving.isNotNull()
+            lowest = F.least(before["lowest"], F.when(is_full, filled))
+            return state(counts, filled - F.when(is_full, loss).otherwise(0.0), lowest)
 
         no_counts = F.array_repeat(F.lit(0), len(characters.alphabet))
         empty = state(no_counts, F.lit(0.0), F.lit(None).cast("double"))
