@@ -7,10 +7,8 @@ lets more rows through to the join, and changes no result. Null is a key like an
 """
 
 import math
-import operator
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightcase.llm.expressions import spare_name
@@ -32,9 +30,9 @@ class KeyList:
     def __init__(self, keys: DataFrame, folder: str | None = None, max_blocks: int = MAX_BLOCKS):
         self._keys = materialize(keys.toDF("key").distinct(), folder)
         self._block_count = min(math.ceil(self._keys.count() / _KEYS_PER_BLOCK) or 1, max_blocks)
-        hashed, one = F.xxhash64("key"), F.lit(1).cast("bigint")
-        words = [F.bit_or(F.call_function("shiftleft", one, bit)) for bit in _bits(hashed)]
-        self._blocks = self._keys.groupBy(self._block(hashed)).agg(F.array(*words))
+        words = ", ".join(f"bit_or(shiftleft(1L, {bit}))" for bit in _bits("xxhash64(key)"))
+        block = F.expr(self._block("xxhash64(key)"))
+        self._blocks = self._keys.groupBy(block).agg(F.expr(f"array({words}) AS words"))
 
     def possibly_listed(self, rows: DataFrame, column: str) -> DataFrame:
         """The listed rows and a few others, without a shuffle."""
@@ -70,18 +68,17 @@ class KeyList:
         hashed, block, words = (spare_name(rows, name) for name in ("hashed", "block", "words"))
         beside_blocks = rows.withColumn(hashed, F.xxhash64(column)).join(
             F.broadcast(self._blocks.toDF(block, words)),
-            self._block(F.col(hashed)) == F.col(block),
+            F.expr(f"{self._block(hashed)} = {block}"),
             "inner" if passing else "left",
         )
-        are_set = (F.bit_get(F.col(words)[i], b) == 1 for i, b in enumerate(_bits(F.col(hashed))))
-        passes = F.col(words).isNotNull() & reduce(operator.and_, are_set)
+        are_set = (f"bit_get({words}[{i}], {bit}) = 1" for i, bit in enumerate(_bits(hashed)))
+        passes = F.expr(" AND ".join([f"{words} IS NOT NULL", *are_set]))
         return beside_blocks.where(passes if passing else ~passes).drop(hashed, block, words)
 
-    def _block(self, hashed: Column) -> Column:
-        return F.pmod(hashed, F.lit(self._block_count))
+    def _block(self, hashed: str) -> str:
+        return f"pmod({hashed}, {self._block_count})"
 
 
-def _bits(hashed: Column) -> list[Column]:
-    """The place of a key's bit in each word of its block."""
-    mixed = F.xxhash64(hashed)
-    return [F.shiftright(mixed, 6 * i).bitwiseAND(63).cast("int") for i in range(_WORDS_PER_BLOCK)]
+def _bits(hashed: str) -> list[str]:
+    """SQL for the place of a key's bit in each word of its block."""
+    return [f"int(shiftright(xxhash64({hashed}), {6 * i}) & 63)" for i in range(_WORDS_PER_BLOCK)]
