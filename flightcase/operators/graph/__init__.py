@@ -1,6 +1,5 @@
 """Graph algorithms on DataFrames of links, which have a ``source`` and a ``target`` id.
 
 Where links also have a ``network`` column, each of its values is a graph of its own. All
-algorithms run as repeated joins, to convergence and for graphs of any size. Those on many networks
-first check their sizes: if all are small, one shuffle and one task per network replace the joins.
+algorithms run as repeated joins, to convergence and for graphs of any size.
 """

@@ -3,75 +3,61 @@
 import math
 import sys
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightcase.operators.graph.iteration import until_settled
-from flightcase.operators.graph.small_networks import MAX_LINKS_PER_TASK, all_fit, solve_each
 from flightcase.operators.sizing import as_lookup
+from flightcase.operators.stacking import union_all
 from flightcase.workspace import materialize
 
+# The steps of a round form one query, in which Spark shuffles or broadcasts the links only once.
+_STEPS_PER_ROUND = 8
 
-def pagerank(
-    links: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-12,
-    max_links_per_task: int = MAX_LINKS_PER_TASK,
-) -> DataFrame:
+
+def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-12) -> DataFrame:
     """The ``score`` of each ``network`` and ``node``; a network's scores sum to 1.
 
     Solves ``rank = 1 + damping * inflow`` until no rank changes by more than ``tolerance`` of
     itself. Scaling those ranks to sum to 1 is the same as letting dead ends jump anywhere, and
     spares each step a sum over the whole network.
     """
-    # Each step shrinks the total error by the damping factor, so after this many only floating
-    # point noise can be left.
-    enough_steps = math.ceil(math.log(sys.float_info.epsilon, damping))
-
-    def solve(ids, source, target, weight):
-        share = weight / np.bincount(source, weight)[source]
-        rank = np.full(len(ids), 1 / (1 - damping))
-        for _ in range(enough_steps):
-            previous = rank
-            rank = 1 + damping * np.bincount(target, share * rank[source], len(ids))
-            if np.all(np.abs(rank - previous) <= tolerance * rank):
-                break
-        return {"node": ids, "score": rank / rank.sum()}
-
     links = as_lookup(links)
-    if all_fit(links, max_links_per_task):
-        return solve_each(links, solve, "node bigint, score double")
-    return _by_joins(links, damping, tolerance, enough_steps)
-
-
-def _by_joins(links: DataFrame, damping: float, tolerance: float, enough_steps: int) -> DataFrame:
-    outgoing = as_lookup(links.groupBy("network", "source").agg(F.sum("weight").alias("outgoing")))
-    shares = materialize(
-        links.join(outgoing, ["network", "source"]).select(
-            "network",
-            F.col("source").alias("node"),
-            "target",
-            (F.col("weight") / F.col("outgoing")).alias("share"),
-        )
-    )
-
-    def step(ranks: DataFrame) -> DataFrame:
-        inflow = (
-            shares.join(ranks, ["network", "node"])
-            .groupBy("network", F.col("target").alias("node"))
-            .agg(F.sum(F.col("share") * F.col("rank")).alias("inflow"))
-        )
-        rank = 1 + damping * F.zeroifnull("inflow")
-        is_moving = F.abs(rank - F.col("rank")) > tolerance * rank
-        return ranks.join(inflow, ["network", "node"], "left").select(
-            "network", "node", rank.alias("rank"), is_moving.alias("active")
-        )
-
     nodes = links.select("network", F.explode(F.array("source", "target")).alias("node")).distinct()
+    shares = materialize(_shares(links, nodes))
+    rank = (1 + damping * F.zeroifnull(F.sum(F.col("share") * F.col("rank")))).alias("rank")
+    previous = F.max(F.when(F.isnull("share"), F.col("rank"))).alias("previous")
+    is_moving = F.abs(F.col("rank") - F.col("previous")) > tolerance * F.col("rank")
+    receiver = F.col("target").alias("node")
+
+    def one_round(ranks: DataFrame) -> DataFrame:
+        for _ in range(_STEPS_PER_ROUND):
+            flows = ranks.join(shares, ["network", "node"], "left")
+            ranks = flows.groupBy("network", receiver).agg(rank, previous)
+        return ranks.withColumn("active", is_moving).drop("previous")
+
+    # Each step shrinks the total error by the damping factor, so after this many rounds only
+    # floating point noise can be left.
+    enough_rounds = math.ceil(math.log(sys.float_info.epsilon, damping) / _STEPS_PER_ROUND)
     start = nodes.withColumns({"rank": F.lit(1 / (1 - damping)), "active": F.lit(True)})
-    ranks = until_settled(start, step, enough_steps)
+    ranks = until_settled(start, one_round, enough_rounds)
     sums = as_lookup(ranks.groupBy("network").agg(F.sum("rank").alias("all_ranks")))
     return ranks.join(sums, "network").select(
         "network", "node", (F.col("rank") / F.col("all_ranks")).alias("score")
     )
+
+
+def _shares(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The ``share`` of a ``node``'s rank that goes to each ``target``.
+
+    Each node also leads to itself, without a share. That keeps nodes without inflow, and every
+    node's previous rank, with no second join.
+    """
+    outgoing = as_lookup(links.groupBy("network", "source").agg(F.sum("weight").alias("outgoing")))
+    onward = links.join(outgoing, ["network", "source"]).select(
+        "network",
+        F.col("source").alias("node"),
+        "target",
+        (F.col("weight") / F.col("outgoing")).alias("share"),
+    )
+    return union_all([onward, nodes.withColumn("target", F.col("node"))])

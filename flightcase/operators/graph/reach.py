@@ -4,50 +4,18 @@ A node keeps the nodes that it can reach as bits, 64 to a word, and takes over t
 its targets in each step. Only the number of new bits is kept, so pairs of nodes never become rows.
 """
 
-import itertools
-
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightcase.operators.graph.iteration import until_settled
-from flightcase.operators.graph.small_networks import all_fit, solve_each
+from flightcase.operators.numbering import number_rows
 from flightcase.operators.sizing import as_lookup
 from flightcase.operators.stacking import union_all
 
-# A task passes over its links once per step and word, so its limit is lower than for other work.
-MAX_LINKS_PER_TASK = 100_000
-
 
-def nodes_by_distance(links: DataFrame, max_links_per_task: int = MAX_LINKS_PER_TASK) -> DataFrame:
+def nodes_by_distance(links: DataFrame) -> DataFrame:
     """Per ``network``, ``node`` and ``distance``: the ``nodes`` exactly that many links away."""
-
-    def solve(ids, source, target, weight):
-        counts = {}
-        for first in range(0, len(ids), 64):
-            seen = np.zeros(len(ids), np.uint64)
-            word = seen[first : first + 64]
-            word[:] = np.uint64(1) << np.arange(len(word), dtype=np.uint64)
-            fresh = seen.copy()
-            for distance in itertools.count(1):
-                offered = np.zeros_like(seen)
-                np.bitwise_or.at(offered, source, fresh[target])
-                fresh = offered & ~seen
-                if not fresh.any():
-                    break
-                seen |= fresh
-                counts[distance] = counts.get(distance, 0) + np.bitwise_count(fresh).astype(int)
-        table = np.array(list(counts.values()), np.int64).reshape(-1, len(ids))
-        row, node = table.nonzero()
-        return {"node": ids[node], "distance": np.int32(row + 1), "nodes": table[row, node]}
-
     links = as_lookup(links)
-    if all_fit(links, max_links_per_task):
-        return solve_each(links, solve, "node bigint, distance int, nodes bigint")
-    return _by_joins(links)
-
-
-def _by_joins(links: DataFrame) -> DataFrame:
     backwards = links.select("network", F.col("target").alias("node"), "source")
 
     def step(state: DataFrame) -> DataFrame:
@@ -74,11 +42,12 @@ def _by_joins(links: DataFrame) -> DataFrame:
             .withColumn("finds", F.array_compact(F.array_append("finds", find)))
         )
 
-    own_bit = F.expr("shiftleft(1L, CAST(node & 63 AS INT))")
+    own_bit = F.expr("shiftleft(1L, CAST(number & 63 AS INT))")
     nodes = links.select("network", F.explode(F.array("source", "target")).alias("node")).distinct()
-    start = nodes.withColumns(
+    # Consecutive numbers fill the words, however far apart the ids lie.
+    start = number_rows(nodes, ["network", "node"], "number").withColumns(
         {
-            "word": F.shiftright("node", 6),
+            "word": F.shiftright("number", 6),
             "seen": own_bit,
             "fresh": own_bit,
             "distance": F.lit(0),

@@ -1,4 +1,4 @@
-"""The graph algorithms against brute force, both within tasks and as repeated joins."""
+"""The graph algorithms against brute force."""
 
 import random
 from collections import Counter, defaultdict
@@ -16,8 +16,6 @@ from flightcase.operators.graph.reach import nodes_by_distance
 from flightcase.plans.network.routes import airport_communities, airport_pagerank
 from tests.support import rows_of, run_sql, tuples
 
-either_way = pytest.mark.parametrize("max_links", [10_000, 0], ids=["in-tasks", "by-joins"])
-
 MONTHLY_LINKS = """
     SELECT date_trunc('month', date)::DATE, origin_airport_id, destination_airport_id, count(*)
     FROM fact_flight
@@ -82,10 +80,9 @@ def modularity(links, community) -> float:
     return inside / volume.total() - sum((part / volume.total()) ** 2 for part in volume.values())
 
 
-@either_way
-def test_pagerank_is_the_long_run_share_of_a_random_walk(spark, max_links):
+def test_pagerank_is_the_long_run_share_of_a_random_walk(spark):
     links = random_links()
-    scores = pagerank(link_frame(spark, links), 0.5, tolerance=1e-7, max_links_per_task=max_links)
+    scores = pagerank(link_frame(spark, links), 0.5, tolerance=1e-7)
     found = {row[:2]: row[2] for row in rows_of(scores)}
     assert found == pytest.approx(stationary_shares(links, 0.5), rel=1e-6)
 
@@ -98,26 +95,25 @@ def test_airport_scores_are_converged(request, spark, tables):
     assert found == pytest.approx(expected, rel=1e-9)
 
 
-@either_way
-def test_components_include_long_chains(spark, max_links):
-    chain = random.Random(5).sample(range(400), 400)
+def test_components_include_long_chains(spark):
+    chain = random.Random(5).sample(range(-(2**61), 2**61), 400)
     links = random_links() + [(4, *pair, 1) for pair in zip(chain, chain[1:])]
     expected = [
         (*key, min(found), len(found)) for key, found in distances(links, both_ways=True).items()
     ]
-    assert rows_of(connected_components(link_frame(spark, links), max_links)) == sorted(expected)
+    assert rows_of(connected_components(link_frame(spark, links))) == sorted(expected)
 
 
-@either_way
-def test_reach_counts_nodes_by_shortest_distance(spark, max_links):
+def test_reach_counts_nodes_by_shortest_distance(spark):
     links = random_links()
+    links += [(5, a << 30, b << 30, 1) for network, a, b, _ in links if network == 2]
     expected = [
         (*key, distance, nodes)
         for key, found in distances(links).items()
         for distance, nodes in Counter(found.values()).items()
         if distance
     ]
-    assert rows_of(nodes_by_distance(link_frame(spark, links), max_links)) == sorted(expected)
+    assert rows_of(nodes_by_distance(link_frame(spark, links))) == sorted(expected)
 
 
 def test_a_longer_chain_can_arrive_earlier_but_not_within_one_day(spark):
