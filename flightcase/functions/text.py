@@ -1,5 +1,6 @@
 """Blank text, and matching codes and names regardless of letter case and accents."""
 
+import re
 import string
 import unicodedata
 
@@ -10,10 +11,13 @@ _COMBINING_ACCENTS = "".join(map(chr, range(0x300, 0x370)))
 
 
 def _plain_letters() -> dict[str, str]:
-    """Each accented lower-case Latin, Greek or Cyrillic letter, with its base letter."""
+    """Each accented or stroked lower-case Latin, Greek or Cyrillic letter, with its base letter."""
     letters = {"ς": "σ"}
     for letter in map(chr, range(0xC0, 0x2000)):
         base = unicodedata.normalize("NFD", letter).rstrip(_COMBINING_ACCENTS)
+        name = unicodedata.name(base, "") if len(base) == 1 else ""
+        if stroked := re.fullmatch("LATIN SMALL LETTER (.) WITH STROKE", name):
+            base = stroked[1].lower()
         if letter.islower() and len(base) == 1 and base != letter:
             letters[letter] = base
     return letters
@@ -45,7 +49,8 @@ def match_key(column: Column | str) -> Column:
     """
     lowered = F.lower(column)
     accented = "".join(_PLAIN_LETTERS) + _COMBINING_ACCENTS
-    unaccented = F.translate(lowered, accented, "".join(_PLAIN_LETTERS.values()))
+    # The detour through upper case folds letters that have no capital of their own: ß becomes ss.
+    unaccented = F.translate(F.lower(F.upper(lowered)), accented, "".join(_PLAIN_LETTERS.values()))
     return F.coalesce(F.when(_is_ascii(column), lowered), unaccented, F.lit(""))
 
 

@@ -31,6 +31,11 @@ def evaluate(spark, expression, values):
         ("İzmir", "izmir", True),
         ("Việt", "VIET", True),
         ("ΟΔΌΣ", "οδοσ", True),
+        ("Straße", "STRASSE", True),
+        ("STRA\N{LATIN CAPITAL LETTER SHARP S}E", "strasse", True),
+        ("Łódź", "Lodz", True),
+        ("Tromsø", "TROMSO", True),
+        ("Đǿħ", "doh", True),
         (None, "", True),
         ("K1", "K1 ", False),
         ("a b", "a\N{NO-BREAK SPACE}b", False),
