@@ -8,13 +8,19 @@ from flightcase.operators.stacking import union_all
 from flightcase.plans.loading.flights import duplicate_flag
 from flightcase.plans.loading.profiles import PROFILES
 from flightcase.plans.loading.rules import CASE_RULES, FLIGHT_RULES, well_formed
-from flightcase.schemas import CODE_LISTS, KEPT_FLIGHT_FIELDS
+from flightcase.schemas import CODE_LISTS, KEPT_CASE_FIELDS, KEPT_FLIGHT_FIELDS
 from flightcase.sources.tables import TableSource, read_table
 
 
 def project_columns(spark: SparkSession, data: TableSource) -> DataFrame:
-    """The twelve fields of each flight line that a load keeps."""
-    return read_table(spark, data, "raw_flights").select("line_id", *KEPT_FLIGHT_FIELDS)
+    """The fields that a load keeps: twelve of each flight line, and five of each case line.
+
+    ``source`` tells the two apart, and a line is null in the fields of the other kind.
+    """
+    return union_all(
+        read_table(spark, data, f"raw_{name}").select(F.lit(name).alias("source"), "line_id", *kept)
+        for name, kept in {"flights": KEPT_FLIGHT_FIELDS, "cases": KEPT_CASE_FIELDS}.items()
+    )
 
 
 def rename_columns(spark: SparkSession, data: TableSource) -> DataFrame:

@@ -3,8 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightcase.functions.aggregates import leader
-from flightcase.functions.text import text
 from flightcase.operators.lookup import (
     every_match,
     first_match,
@@ -25,11 +23,12 @@ from flightcase.sources.tables import TableSource, read_table
 from flightcase.sources.warehouse import Warehouse
 
 
-def filter_equals(spark: SparkSession, data: TableSource) -> DataFrame:
-    """The stored airports whose code is the commonest origin of the staged flight lines."""
-    origins = read_table(spark, data, "raw_flights").groupBy(text("origin").alias("code"))
-    commonest = origins.count().agg(leader("code", "count")).first()[0]
-    return rows_matching(read_table(spark, data, "dim_airport"), "code", commonest)
+def filter_equals(spark: SparkSession, data: TableSource, code: str | None = None) -> DataFrame:
+    """The stored airports with a given ``code``; by default, that of the first one stored."""
+    airports = read_table(spark, data, "dim_airport")
+    if code is None:
+        code = airports.agg(F.min_by("code", "airport_id")).first()[0]
+    return rows_matching(airports, "code", code)
 
 
 def lookup_by_code(spark: SparkSession, data: TableSource) -> DataFrame:

@@ -95,7 +95,8 @@ def previous_day_self_join(spark: SparkSession, data: TableSource) -> DataFrame:
 def subtract_measures(spark: SparkSession, data: TableSource) -> DataFrame:
     """New deaths per state and day where the day before is known; they may be negative."""
     change = F.col("deaths") - F.col("previous_deaths")
-    return previous_day_self_join(spark, data).select(*STATE_DAY, change.alias("new_deaths"))
+    pairs = previous_day_self_join(spark, data).where(F.isnotnull("previous_deaths"))
+    return pairs.select(*STATE_DAY, change.alias("new_deaths"))
 
 
 def cumulative_to_daily(spark: SparkSession, data: TableSource) -> DataFrame:

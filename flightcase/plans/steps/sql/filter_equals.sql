@@ -1,6 +1,3 @@
 SELECT *
 FROM dim_airport
-WHERE code COLLATE NOCASE.NOACCENT = (
-    SELECT coalesce(origin, '') AS used FROM raw_flights
-    GROUP BY used ORDER BY count(*) DESC, used LIMIT 1
-)
+WHERE code COLLATE NOCASE.NOACCENT = (SELECT arg_min(code, airport_id) FROM dim_airport)

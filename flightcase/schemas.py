@@ -23,6 +23,16 @@ FLIGHT_FIELDS = (
 )
 CASE_FIELDS = ("date", "county", "state", "fips", "cases", "deaths")
 
+# The five inputs of a load. Each is staged as the table raw_<input>.
+INPUT_FIELDS = {
+    "airlines": LOOKUP_FIELDS,
+    "airports": LOOKUP_FIELDS,
+    "states": LOOKUP_FIELDS,
+    "flights": FLIGHT_FIELDS,
+    "cases": CASE_FIELDS,
+}
+
+KEPT_CASE_FIELDS = tuple(field for field in CASE_FIELDS if field != "fips")
 KEPT_FLIGHT_FIELDS = tuple(
     field
     for field in FLIGHT_FIELDS
@@ -70,6 +80,9 @@ STAR_TABLES = {
     },
 }
 
+# The only columns of the star tables that may be null.
+OPTIONAL_COLUMNS = frozenset({"cancelled", "duplicate", "distance", "air_time"})
+
 _VERDICT = {"ragged_line": "string", "outcome": "string", "reason": "string"}
 
 QUARANTINE_TABLES = {
@@ -78,10 +91,22 @@ QUARANTINE_TABLES = {
     "rejected_cases": STAGED_TABLES["raw_cases"] | _VERDICT,
 }
 
+# Each fact with its quarantine table and the measure that serves as its control total.
+CONTROLS = {
+    "fact_flight": ("rejected_flights", "distance"),
+    "fact_case": ("rejected_cases", "cases"),
+}
+
+# The rows that a repair took out of each star table.
+REMOVED_TABLES = {
+    f"removed_{table}": columns | {"kept_id": "bigint", "reason": "string"}
+    for table, columns in STAR_TABLES.items()
+}
+
 # Unparsed CSV files, archived with one row per physical line.
 ARCHIVE_TABLES = {"drop_lines": {"line_id": "bigint", "file_path": "string", "line_text": "string"}}
 
-TABLES = STAGED_TABLES | STAR_TABLES | QUARANTINE_TABLES | ARCHIVE_TABLES
+TABLES = STAGED_TABLES | STAR_TABLES | QUARANTINE_TABLES | REMOVED_TABLES | ARCHIVE_TABLES
 
 # dim_county holds bare names that states share, so a real county is a pair of ids.
 COUNTY = ("state_id", "county_id")
