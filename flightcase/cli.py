@@ -15,8 +15,9 @@ from flightcase.plans.loading.screening import RejectedLinesError
 from flightcase.plans.maintenance.deliveries import append_folder, merge_folder, stage_folder
 from flightcase.plans.reports.summaries import export_summaries
 from flightcase.queries import all_queries
-from flightcase.schemas import QUARANTINE_TABLES, STAR_TABLES
+from flightcase.schemas import INPUT_FIELDS, QUARANTINE_TABLES, STAR_TABLES
 from flightcase.session import start_session
+from flightcase.sources.delivery import Inputs, UnclearInputError
 from flightcase.sources.tables import read_table
 from flightcase.sources.views import temporary_views
 from flightcase.sources.warehouse import Warehouse
@@ -33,7 +34,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark.sparkContext.setLogLevel(arguments.log_level)
     try:
         arguments.run(spark, arguments)
-    except (AnalysisException, FileNotFoundError, RejectedLinesError) as error:
+    except (AnalysisException, FileNotFoundError, RejectedLinesError, UnclearInputError) as error:
         sys.exit(f"flightcase: {error}")
     finally:
         release_all(spark)
@@ -44,26 +45,33 @@ def _list_queries() -> None:
         print(f"{name:37}{inspect.getdoc(query).splitlines()[0]}")
 
 
+def _inputs(arguments: argparse.Namespace) -> Inputs:
+    named = {name: paths for name in INPUT_FIELDS if (paths := getattr(arguments, name))}
+    if bool(named) == bool(arguments.input_dir):
+        raise UnclearInputError("Give either a delivery folder or a path per input.")
+    return named or arguments.input_dir
+
+
 def _load(spark: SparkSession, arguments: argparse.Namespace) -> None:
     warehouse = Warehouse(spark, arguments.warehouse)
     profile = PROFILES[arguments.profile]
-    load_folder(warehouse, arguments.input_dir, profile, arguments.fail_on_rejection)
+    load_folder(warehouse, _inputs(arguments), profile, arguments.fail_on_rejection)
     table_summary(warehouse).show()
 
 
 def _stage(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    stage_folder(Warehouse(spark, arguments.warehouse), arguments.input_dir)
+    stage_folder(Warehouse(spark, arguments.warehouse), _inputs(arguments))
 
 
 def _append(spark: SparkSession, arguments: argparse.Namespace) -> None:
     warehouse = Warehouse(spark, arguments.warehouse)
-    append_folder(warehouse, arguments.input_dir, arguments.name)
+    append_folder(warehouse, _inputs(arguments), arguments.name)
     table_summary(warehouse).show()
 
 
 def _merge(spark: SparkSession, arguments: argparse.Namespace) -> None:
     warehouse = Warehouse(spark, arguments.warehouse)
-    merge_folder(warehouse, arguments.input_dir)
+    merge_folder(warehouse, _inputs(arguments))
     table_summary(warehouse).show()
 
 
@@ -97,8 +105,10 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
 
     delivery = argparse.ArgumentParser(add_help=False)
-    delivery.add_argument("input_dir", help="folder with lookups/, flights/ and cases/")
+    delivery.add_argument("input_dir", nargs="?", help="folder with lookups/, flights/ and cases/")
     delivery.add_argument("warehouse", help="folder of the warehouse")
+    for name in INPUT_FIELDS:
+        delivery.add_argument(f"--{name}", nargs="+", metavar="PATH", help="files or folders")
     result = argparse.ArgumentParser(add_help=False)
     result.add_argument("--output", help="write all rows to this new Parquet folder")
     result.add_argument("--rows", type=int, default=20, help="rows to print otherwise")

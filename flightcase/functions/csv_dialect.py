@@ -32,6 +32,16 @@ def parse_line(line: Column, fields: Sequence[str], ragged: str) -> Column:
     return F.from_csv(line, schema, OPTIONS | {"columnNameOfCorruptRecord": ragged})
 
 
+def escape_line_breaks(field: Column) -> Column:
+    """The field on one line. The comma in a line break's code makes a writer quote the field."""
+    return F.replace(F.replace(field, F.lit("%"), F.lit("%25")), F.lit("\n"), F.lit("%,"))
+
+
+def restore_line_breaks(line: Column) -> Column:
+    """Undo ``escape_line_breaks`` for all fields of a line."""
+    return F.replace(F.replace(line, F.lit("%,"), F.lit("\n")), F.lit("%25"), F.lit("%"))
+
+
 def format_line(values: Sequence[Column]) -> Column:
     """The values as one record, quoted only where they hold a comma, quote or line break."""
     return F.concat_ws(",", *map(_format_field, values))

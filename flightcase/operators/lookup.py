@@ -7,7 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightcase.functions.text import match_key, text
-from flightcase.operators.sizing import as_lookup
+from flightcase.operators.sizing import as_lookup, is_small
+
+# Any other spelling is on less than a thousandth of the rows.
+_SPREAD_SPELLINGS = 1000
 
 
 def every_match(dimension: DataFrame, column: str, id_column: str) -> DataFrame:
@@ -22,6 +25,12 @@ def first_match(dimension: DataFrame, column: str, id_column: str) -> DataFrame:
     return _one_value_per_key(dimension, column, F.min(id_column))
 
 
+def first_row(dimension: DataFrame, column: str, id_column: str) -> DataFrame:
+    """An index of each text's lowest ``id``, with the ``name`` as it is spelled there."""
+    row = F.struct(F.min(id_column).alias("id"), F.min_by(column, id_column).alias("name"))
+    return _one_value_per_key(dimension, column, row)
+
+
 def match_counts(dimension: DataFrame, column: str) -> DataFrame:
     """An index of the number of rows that hold each text."""
     return _one_value_per_key(dimension, column, F.count("*"))
@@ -35,6 +44,31 @@ def look_up(
     return rows.join(entries, match_key(field) == F.col("_key"), how).drop("_key")
 
 
+def look_up_evenly(
+    rows: DataFrame, field: str, index: DataFrame, name: str, how: str = "inner"
+) -> DataFrame:
+    """Like ``look_up``, for an index that may be too large to broadcast.
+
+    The rows are then shuffled, and one name may be on any share of them. So the commonest names are
+    counted first. Their entries are copied to all tasks, and their rows dealt out by ``line_id``.
+    """
+    if is_small(index):
+        return look_up(rows, field, index, name, how)
+    commonest = rows.groupBy(field).count().orderBy(F.desc("count")).limit(_SPREAD_SPELLINGS)
+    hashes = [str(row[0]) for row in commonest.select(F.xxhash64(match_key(field))).collect()]
+    tasks = rows.sparkSession.conf.get("spark.sql.shuffle.partitions")
+    # With several salts per task, those that land in the same task even out.
+    salts = f"if(xxhash64(_key) IN ({', '.join(hashes) or 'NULL'}), 4 * {tasks}, 1)"
+    entries = index.select(F.col("key").alias("_key"), F.col("value").alias(name))
+    copies = entries.withColumn("_salt", F.expr(f"explode(sequence(0L, {salts} - 1))"))
+    return (
+        rows.withColumn("_key", match_key(field))
+        .withColumn("_salt", F.expr(f"pmod(xxhash64(line_id), {salts})"))
+        .join(copies, ["_key", "_salt"], how)
+        .drop("_key", "_salt")
+    )
+
+
 def rows_matching(dimension: DataFrame, column: str, value: Column | str) -> DataFrame:
     """The rows whose code or name matches one value."""
     return dimension.where(match_key(column) == match_key(F.lit(value)))

@@ -18,18 +18,19 @@ def highest_id(rows: DataFrame, column: str) -> int:
 
 
 def number_rows(
-    rows: DataFrame, order: str | Sequence[str | Column], name: str, after: int = 0
+    rows: DataFrame, order: str | Sequence[str] | None, name: str, after: int = 0
 ) -> DataFrame:
     """Add ids ``after + 1``, ``after + 2`` and so on, in the given order. Ties come in any order.
 
     Large inputs are sorted in ranges that Spark draws from the data, so it does not matter how the
     values are spread. Each range counts its own rows and adds the sizes of the earlier ranges.
+    Without an ``order``, the rows are numbered as they come, with no shuffle.
     """
-    order = [order] if isinstance(order, str) else list(order)
-    if is_small(rows):
+    order = [order] if isinstance(order, str) else order
+    if order and is_small(rows):
         place = F.row_number().over(Window.orderBy(*order)).cast("bigint")
         return rows.withColumn(name, place + after)
-    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order) if order else rows
     counted = materialize(in_order.withColumn(name, F.monotonically_increasing_id()))
     range_number = F.shiftright(name, _ROW_BITS)
     sizes = dict(counted.groupBy(range_number).count().collect())

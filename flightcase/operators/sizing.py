@@ -1,18 +1,25 @@
 """Size checks that choose between a plan for small inputs and one for any input.
 
-The library gives no broadcast hints. Spark broadcasts a join side only if it lies below
-``spark.sql.autoBroadcastJoinThreshold``; these helpers make sure that it can tell.
+The library asks for a broadcast only where the size has a fixed bound. Any other join side is
+broadcast only below ``spark.sql.autoBroadcastJoinThreshold``; these helpers let Spark tell.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from flightcase.workspace import materialize
 
 
+def size_in_bytes(rows: DataFrame) -> int:
+    """Spark's estimate from the sizes of the files behind the rows."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether the sizes of the files behind the rows put them below the broadcast threshold."""
-    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+    return size_in_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def as_lookup(rows: DataFrame) -> DataFrame:
@@ -23,3 +30,13 @@ def as_lookup(rows: DataFrame) -> DataFrame:
     both join sides are plain scans, which is what adaptive execution needs to split a hot key.
     """
     return rows if is_small(rows) else materialize(rows)
+
+
+def narrow_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys are among the wanted ones, and a few more, found without a shuffle.
+
+    Only short hashes of the keys are broadcast, of which there are at most 4 million.
+    """
+    short_hash = F.xxhash64(*keys).bitwiseAND(2**22 - 1)
+    hashes = wanted.select(short_hash.alias("_hash")).distinct()
+    return rows.join(F.broadcast(hashes), short_hash == F.col("_hash"), "left_semi")

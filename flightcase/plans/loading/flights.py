@@ -85,8 +85,9 @@ def replace_flights(
     if fail_on_rejection:
         require_no_rejections(rejected_flights(lines, dimensions))
     flights, rejected = draft_flights(warehouse, lines, dimensions, profile)
-    warehouse.draft("rejected_flights", rejected).start_over()
-    flights.start_over()
+    with warehouse.transaction():
+        warehouse.draft("rejected_flights", rejected).start_over()
+        flights.start_over()
     return flights.rows.select("line_id", *STAR_TABLES["fact_flight"])
 
 

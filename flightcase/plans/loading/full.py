@@ -13,25 +13,19 @@ from flightcase.plans.loading.profiles import BULK, STRICT, Profile
 from flightcase.plans.loading.screening import RAGGED, rejection_counts, require_no_rejections
 from flightcase.plans.reports.daily import departures_and_new_cases
 from flightcase.plans.reports.grains import state_case_totals, state_departures
-from flightcase.schemas import CODE_LISTS, STAR_TABLES, STATES
+from flightcase.schemas import CODE_LISTS, CONTROLS, STAR_TABLES, STATES
 from flightcase.session import run_for_each, run_together
-from flightcase.sources.delivery import Delivery
+from flightcase.sources.delivery import Delivery, Inputs
 from flightcase.sources.tables import Draft, TableSource
 from flightcase.sources.warehouse import Warehouse
 from flightcase.workspace import scratch_folder
 
-# Each fact with its quarantine table and the measure that serves as its control total.
-_CONTROLS = {
-    "fact_flight": ("rejected_flights", "distance"),
-    "fact_case": ("rejected_cases", "cases"),
-}
-
 
 def load_folder(
-    warehouse: Warehouse, input_dir: str, profile: Profile = BULK, fail_on_rejection: bool = False
+    warehouse: Warehouse, inputs: Inputs, profile: Profile = BULK, fail_on_rejection: bool = False
 ) -> None:
-    """Replace the warehouse with a folder of CSV files laid out as ``Delivery.from_csv`` says."""
-    with Delivery.from_csv(warehouse.spark, input_dir).staged() as delivery:
+    """Replace the warehouse with CSV files: a delivery folder, or the paths of each input."""
+    with Delivery.from_csv(warehouse.spark, inputs).staged() as delivery:
         load_delivery(warehouse, delivery, profile, fail_on_rejection)
 
 
@@ -43,9 +37,9 @@ def load_delivery(
 ) -> None:
     """Replace the warehouse's tables with a delivery; bad lines go to the quarantine tables.
 
-    The dimensions are written first, then the facts, and none is put in place before all are
-    written. A load that fails on the way therefore leaves the previous one readable. With
-    ``fail_on_rejection``, one bad line stops it before it writes.
+    The dimensions are written first, then the facts, and one commit puts them all in place. A load
+    that fails on the way therefore leaves the previous one whole. With ``fail_on_rejection``, one
+    bad line stops it before it writes.
     """
     listed = run_for_each(
         warehouse.spark, lambda codes: code_dimension(delivery.lookup(codes), codes), CODE_LISTS
@@ -64,8 +58,9 @@ def load_delivery(
         star, left_out = _draft_star(warehouse, listed, flights, cases, profile)
         quarantine = _draft_all(warehouse, left_out | {"rejected_codes": delivery.rejected_codes})
 
-    for draft in (*star, *quarantine.values()):
-        draft.start_over()
+    with warehouse.transaction():
+        for draft in (*star, *quarantine.values()):
+            draft.start_over()
 
 
 def table_summary(warehouse: Warehouse) -> DataFrame:
@@ -74,9 +69,9 @@ def table_summary(warehouse: Warehouse) -> DataFrame:
 
     def summary(table: str) -> DataFrame:
         rows = warehouse.read(table)
-        if table not in _CONTROLS:
+        if table not in CONTROLS:
             return rows.agg(F.count("*").alias("row_count"))
-        quarantine, measure = _CONTROLS[table]
+        quarantine, measure = CONTROLS[table]
         loaded = rows.agg(F.count("*").alias("row_count"), F.sum(measure).alias("measure_sum"))
         return union_all([loaded, warehouse.read(quarantine).agg(*rejection_counts())])
 
@@ -115,8 +110,7 @@ def load_warehouse_bulk(spark: SparkSession, data: TableSource) -> DataFrame:
     """
     warehouse = Warehouse.scratch(spark)
     with scratch_folder(spark, "delivery") as input_dir:
-        Delivery.from_tables(spark, data).write_csv(input_dir)
-        load_folder(warehouse, input_dir, BULK)
+        load_folder(warehouse, Delivery.from_tables(spark, data).write_csv(input_dir), BULK)
     return table_summary(warehouse)
 
 

@@ -10,6 +10,8 @@ from flightcase.operators.sizing import as_lookup
 from flightcase.plans.loading.dimensions import Dimensions, staged_dimensions
 from flightcase.plans.loading.flights import FlightAppender, draft_flights
 from flightcase.plans.loading.profiles import STRICT
+from flightcase.schemas import FLIGHT_FIELDS
+from flightcase.sources.csv_reader import CsvFiles
 from flightcase.sources.tables import Table, TableSource, read_table
 from flightcase.sources.warehouse import Warehouse
 
@@ -17,8 +19,9 @@ FILES_PER_BATCH = 1000
 
 
 class ResumableFlightLoad:
-    """Appends the files of ``lines`` that the warehouse has not taken in yet.
+    """Appends the files of ``source`` that the warehouse has not taken in yet.
 
+    The source is CSV files, which are known by their paths, or staged lines with a ``file_name``.
     A batch's file names are entered in the warehouse's ``load_ledger`` before it is written, and
     its rows are committed under the batch's label. A restart therefore repeats an unfinished batch
     with the same files, and never a finished one.
@@ -27,15 +30,17 @@ class ResumableFlightLoad:
     def __init__(
         self,
         warehouse: Warehouse,
-        lines: DataFrame,
+        source: CsvFiles | DataFrame,
         dimensions: Dimensions,
         files_per_batch: int = FILES_PER_BATCH,
     ):
         self._warehouse = warehouse
-        self._lines = lines
+        self._source = source
         self._appender = FlightAppender(warehouse, dimensions)
         self._files_per_batch = files_per_batch
-        self._files = as_lookup(lines.select("file_name").distinct())
+        is_csv = isinstance(source, CsvFiles)
+        names = source.listing().select("path") if is_csv else source.select("file_name")
+        self._files = as_lookup(names.toDF("file_name").distinct())
         self._ledger = Table(
             warehouse.spark, f"{warehouse.location}/load_ledger", "batch string, file_name string"
         )
@@ -63,10 +68,12 @@ class ResumableFlightLoad:
         return batch
 
     def lines_of(self, batch: str) -> DataFrame:
-        """The batch's lines. Its few names become a filter that reaches the scan."""
+        """The batch's lines. Only its own CSV files are opened; a table is filtered at the scan."""
         entries = self._ledger.read().where(F.col("batch") == batch)
-        names = entries.agg(F.collect_list("file_name")).first()[0]
-        return self._lines.where(F.col("file_name").isin(names))
+        names = set(entries.agg(F.collect_list("file_name")).first()[0])
+        if isinstance(self._source, CsvFiles):
+            return self._source.where(lambda file: file.path in names).read(FLIGHT_FIELDS)
+        return self._source.where(F.col("file_name").isin(names))
 
     def load(self, batch: str) -> None:
         """Write and commit one batch."""

@@ -12,51 +12,50 @@ from pyspark.sql import functions as F
 from flightcase.functions.fields import as_date, as_whole_number, is_date, is_number
 from flightcase.functions.text import is_blank
 from flightcase.schemas import CASE_FIELDS, FLIGHT_FIELDS, LOOKUP_FIELDS
-from flightcase.sources import files
-from flightcase.sources.csv_reader import read_csv
-from flightcase.sources.csv_writer import original_path, write_line_files
+from flightcase.sources.csv_reader import CsvFiles
+from flightcase.sources.csv_writer import write_line_files
 from flightcase.sources.tables import TableSource, read_table
 from flightcase.workspace import new_folder
 
 
-def restore_subfolder(archive: DataFrame, subfolder: str) -> str:
-    """Write the archived files below ``subfolder/`` into a new working folder, and return that."""
-    root = new_folder(archive.sparkSession, "drop")
-    files.make_folder(archive.sparkSession, f"{root}/{subfolder}")
-    write_line_files(archive.where(F.col("file_path").startswith(f"{subfolder}/")), root)
-    return root
+def restore_files(archive: DataFrame, prefix: str = "") -> CsvFiles:
+    """Write the archived files whose paths begin with ``prefix`` into a new working folder."""
+    folder = f"{new_folder(archive.sparkSession, 'drop')}/files"
+    return write_line_files(archive.where(F.col("file_path").startswith(prefix)), folder)
+
+
+def restore_flight_folder(archive: DataFrame) -> CsvFiles:
+    """The archived files directly in ``flights/``."""
+    return restore_files(archive.where(~F.col("file_path").like("%/%/%")), "flights/")
 
 
 def set_aside_ragged(lines: DataFrame, path: str) -> DataFrame:
-    """Write the lines with a wrong field count to a new Parquet folder, and return the others."""
-    is_ragged = F.col("ragged_line").isNotNull()
-    lines.where(is_ragged).select("file_path", "line_id", "ragged_line").write.parquet(path)
-    return lines.where(~is_ragged).drop("ragged_line")
+    """Write the lines to a new Parquet folder in one pass, and return the complete ones.
+
+    Those with a wrong field count are left in its subfolder ``is_ragged=true``.
+    """
+    marked = lines.withColumn("is_ragged", F.isnotnull("ragged_line"))
+    marked.write.partitionBy("is_ragged").parquet(path)
+    written = lines.sparkSession.read.schema(marked.schema).parquet(path)
+    return written.where(~F.col("is_ragged")).drop("is_ragged", "ragged_line")
 
 
-def scan_restored(
-    spark: SparkSession,
-    root: str,
-    paths: str | Sequence[str],
-    fields: Sequence[str],
-    recursive: bool = False,
-) -> DataFrame:
-    """The complete lines of files restored under ``root``, with their archived ``file_path``."""
-    lines = read_csv(spark, paths, fields, recursive)
-    lines = lines.withColumn("file_path", original_path(F.col("file_path"), root))
-    return set_aside_ragged(lines, f"{root}/ragged_lines").select("file_path", *fields)
+def scan_restored(restored: CsvFiles, fields: Sequence[str]) -> DataFrame:
+    """The complete lines of restored files, with their archived ``file_path``."""
+    lines = set_aside_ragged(restored.read(fields), f"{new_folder(restored.spark, 'scan')}/lines")
+    return lines.select(F.col("file_name").alias("file_path"), *fields)
 
 
 def scan_lookup_csv(spark: SparkSession, data: TableSource) -> DataFrame:
     """The code and description on every line of the dropped code lists."""
-    root = restore_subfolder(read_table(spark, data, "drop_lines"), "lookups")
-    return scan_restored(spark, root, f"{root}/lookups", LOOKUP_FIELDS, recursive=True)
+    restored = restore_files(read_table(spark, data, "drop_lines"), "lookups/")
+    return scan_restored(restored, LOOKUP_FIELDS)
 
 
 def scan_flight_directory(spark: SparkSession, data: TableSource) -> DataFrame:
     """The text fields of every file directly in the flight folder, whatever its name."""
-    root = restore_subfolder(read_table(spark, data, "drop_lines"), "flights")
-    return scan_restored(spark, root, f"{root}/flights", FLIGHT_FIELDS).drop("placeholder")
+    restored = restore_flight_folder(read_table(spark, data, "drop_lines"))
+    return scan_restored(restored, FLIGHT_FIELDS).drop("placeholder")
 
 
 def scan_case_csv(spark: SparkSession, data: TableSource) -> DataFrame:
@@ -64,8 +63,8 @@ def scan_case_csv(spark: SparkSession, data: TableSource) -> DataFrame:
 
     A blank count is 0. ``well_formed`` says that the date and both counts could be read.
     """
-    root = restore_subfolder(read_table(spark, data, "drop_lines"), "cases")
-    lines = scan_restored(spark, root, f"{root}/cases", CASE_FIELDS, recursive=True)
+    restored = restore_files(read_table(spark, data, "drop_lines"), "cases/")
+    lines = scan_restored(restored, CASE_FIELDS)
     typed = lines.withColumns(
         {
             "date": F.when(is_date("date"), as_date("date")),

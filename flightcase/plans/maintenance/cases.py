@@ -34,14 +34,12 @@ def append_cases(
     """
     if label in warehouse.table("fact_case").labels():
         return
-    counties, last_id, first_line = run_together(
+    counties, last_id = run_together(
         warehouse.spark,
         lambda: add_counties(warehouse, usable_cases(lines, states)),
         lambda: highest_id(warehouse.read("fact_case"), "record_id"),
-        lambda: lines.agg(F.least(F.min("line_id"), F.lit(0))).first()[0],
     )
-    id_offset = last_id + 1 - first_line
-    records, rejected = draft_cases(warehouse, lines, states, counties, STRICT, id_offset)
+    records, rejected = draft_cases(warehouse, lines, states, counties, STRICT, after=last_id)
     warehouse.append("rejected_cases", rejected, label)
     records.append(label)
 
@@ -60,7 +58,7 @@ def merge_cases(
     usable = usable_cases(lines, states)
     outdated, counties, last_id, _ = run_together(
         warehouse.spark,
-        lambda: table.folders() if all_months else table.folders_of_months(lines),
+        lambda: table.folders() if all_months else table.folders_for(lines),
         lambda: add_counties(warehouse, usable),
         lambda: highest_id(table.read(), "record_id"),
         lambda: warehouse.append_missing("rejected_cases", rejected_cases(lines, states)),

@@ -1,48 +1,138 @@
-"""Taking a whole CSV delivery into a filled warehouse. It may hold only some of the files."""
+"""Taking a whole CSV delivery into a filled warehouse. It may hold only some of the inputs.
 
+Each job changes all its tables in one step, so one that fails midway leaves them as they were.
+"""
+
+import re
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from flightcase.functions.aggregates import total
+from flightcase.operators.stacking import union_all
 from flightcase.plans.loading.flights import FlightAppender
+from flightcase.plans.loading.scans import restore_files
+from flightcase.plans.loading.screening import RAGGED
 from flightcase.plans.maintenance.cases import append_cases, merge_cases
-from flightcase.plans.maintenance.dimensions import add_all_codes, upsert_codes
+from flightcase.plans.maintenance.dimensions import add_all_codes, insert_all_codes, upsert_codes
 from flightcase.plans.maintenance.flights import merge_flights
-from flightcase.schemas import CODE_LISTS, STATES
+from flightcase.schemas import CODE_LISTS, CONTROLS, STAR_TABLES, STATES
 from flightcase.session import run_for_each, run_together
-from flightcase.sources.csv_reader import read_verbatim
-from flightcase.sources.delivery import Delivery
+from flightcase.sources.csv_reader import CsvFiles
+from flightcase.sources.delivery import Delivery, Inputs, find_inputs
+from flightcase.sources.tables import TableSource, read_table
 from flightcase.sources.warehouse import Warehouse
 
+# The archived paths that belong to each input.
+_ARCHIVED_INPUTS = {
+    "airlines": "lookups/airlines",
+    "airports": "lookups/airports",
+    "states": "lookups/states",
+    "flights": "flights/[^/]*$",
+    "cases": "cases/",
+}
 
-def stage_folder(warehouse: Warehouse, input_dir: str) -> None:
+
+def stage_folder(warehouse: Warehouse, inputs: Inputs) -> None:
     """Save the delivery as the ``raw_*`` tables and ``drop_lines``, and load nothing.
 
     The audits can then check it, and the queries that load or merge can show what it would do.
     """
+
+    def archived(name: str, own: CsvFiles) -> DataFrame:
+        folder = name if name in ("flights", "cases") else "lookups"
+        lines = own.lines().select("line_id", F.concat(F.lit(f"{folder}/"), "file_name"), "line")
+        return lines.toDF("line_id", "file_path", "line_text")
+
     spark = warehouse.spark
-    delivery = Delivery.from_csv(spark, input_dir, partial=True)
-    tables = delivery.tables | {"drop_lines": read_verbatim(spark, input_dir)}
-    run_for_each(spark, lambda name: warehouse.replace(name, tables[name]), tables)
-
-
-def append_folder(warehouse: Warehouse, input_dir: str, name: str) -> None:
-    """Add unseen codes, then all flights and case records. A ``name`` is added only once."""
-    delivery = Delivery.from_csv(warehouse.spark, input_dir, partial=True)
-    dimensions = add_all_codes(warehouse, delivery)
-    run_together(
-        warehouse.spark,
-        lambda: FlightAppender(warehouse, dimensions).append(delivery.flights, name),
-        lambda: append_cases(warehouse, delivery.cases, dimensions[STATES], name),
-        lambda: warehouse.append("rejected_codes", delivery.rejected_codes, name),
-    )
+    found = find_inputs(spark, inputs, partial=True)
+    archive = union_all(archived(name, own) for name, own in found.items())
+    tables = Delivery.from_csv(spark, found).tables | {"drop_lines": archive}
+    with warehouse.transaction():
+        run_for_each(spark, lambda name: warehouse.replace(name, tables[name]), tables)
+
+
+def append_folder(
+    warehouse: Warehouse, inputs: Inputs, name: str, repeat_codes: bool = False
+) -> Delivery:
+    """Add unseen codes, then all flights and case records. A ``name`` is added only once.
+
+    With ``repeat_codes``, every code list line is added, even if its code is stored. Facts take the
+    lowest matching ids either way. Returns the delivery as it was read.
+    """
+    delivery = Delivery.from_csv(warehouse.spark, inputs, partial=True)
+    if name in warehouse.table("fact_flight").labels():
+        return delivery
+    with warehouse.transaction():
+        dimensions = (insert_all_codes if repeat_codes else add_all_codes)(warehouse, delivery)
+        run_together(
+            warehouse.spark,
+            lambda: FlightAppender(warehouse, dimensions).append(delivery.flights, name),
+            lambda: append_cases(warehouse, delivery.cases, dimensions[STATES], name),
+            lambda: warehouse.append("rejected_codes", delivery.rejected_codes, name),
+        )
+    return delivery
 
 
-def merge_folder(warehouse: Warehouse, input_dir: str) -> None:
+def merge_folder(warehouse: Warehouse, inputs: Inputs) -> None:
     """Upsert the code lists, flights and case records. Doing so again changes nothing."""
     spark = warehouse.spark
-    delivery = Delivery.from_csv(spark, input_dir, partial=True)
-    dimensions = run_for_each(
-        spark, lambda codes: upsert_codes(warehouse, codes, delivery.lookup(codes)), CODE_LISTS
+    delivery = Delivery.from_csv(spark, inputs, partial=True)
+    with warehouse.transaction():
+        dimensions = run_for_each(
+            spark, lambda codes: upsert_codes(warehouse, codes, delivery.lookup(codes)), CODE_LISTS
+        )
+        warehouse.append_missing("rejected_codes", delivery.rejected_codes)
+        if not delivery.flights.isEmpty():
+            merge_flights(warehouse, delivery.flights, dimensions)
+        if not delivery.cases.isEmpty():
+            merge_cases(warehouse, delivery.cases, dimensions[STATES], all_months=False)
+
+
+def load_named_files(spark: SparkSession, data: TableSource) -> DataFrame:
+    """Append the dropped files to a copy of the warehouse, and account for each file's lines.
+
+    A line is ragged, malformed, unmatched or added. ``measure_sum`` is the total distance or cases
+    of the added rows.
+    """
+    warehouse, dropped = run_together(
+        spark,
+        lambda: Warehouse.copy_of(spark, data, STAR_TABLES),
+        lambda: restore_files(read_table(spark, data, "drop_lines")),
+    )
+
+    def files_of(pattern: str) -> CsvFiles:
+        return dropped.where(lambda file: re.match(pattern, file.name))
+
+    inputs = {name: files_of(pattern) for name, pattern in _ARCHIVED_INPUTS.items()}
+    delivery = append_folder(warehouse, inputs, "dropped files", repeat_codes=True)
+
+    named = [own.listing().withColumn("input", F.lit(name)) for name, own in inputs.items()]
+    counts = {"ragged": "ragged_lines", "malformed": "malformed_lines"}
+    counts |= {"unmatched": "unmatched_lines", "added": "rows_added"}
+    return (
+        union_all([*named, _line_outcomes(warehouse, delivery)])
+        .groupBy(F.col("file_name").alias("file_path"))
+        .agg(
+            F.max("input").alias("input"),
+            *(F.count_if(F.col("outcome") == kind).alias(count) for kind, count in counts.items()),
+            total("measure").alias("measure_sum"),
+        )
+    )
+
+
+def _line_outcomes(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
+    """The ``file_name``, ``outcome`` and ``measure`` of each line of the only appended delivery."""
+    added = [delivery.lookup(codes).select("file_name") for codes in CODE_LISTS]
+    rejected = [warehouse.read("rejected_codes").withColumn("reason", F.lit(RAGGED))]
+    for fact, (quarantine, measure) in CONTROLS.items():
+        rows = warehouse.table(fact).read(also="file_name string").where(F.isnotnull("file_name"))
+        added.append(rows.select("file_name", F.col(measure).alias("measure")))
+        rejected.append(warehouse.read(quarantine).select("file_name", "reason", "outcome"))
+    outcome = F.when(F.col("reason") == RAGGED, "ragged").otherwise(F.col("outcome"))
+    return union_all(
+        [
+            union_all(added).withColumn("outcome", F.lit("added")),
+            union_all(rejected).select("file_name", outcome.alias("outcome")),
+        ]
     )
-    warehouse.append_missing("rejected_codes", delivery.rejected_codes)
-    if not delivery.flights.isEmpty():
-        merge_flights(warehouse, delivery.flights, dimensions)
-    if not delivery.cases.isEmpty():
-        merge_cases(warehouse, delivery.cases, dimensions[STATES], all_months=False)

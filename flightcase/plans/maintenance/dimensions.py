@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightcase.functions.text import match_key, text
-from flightcase.operators.lookup import first_match, look_up, without_match
+from flightcase.operators.lookup import first_match, first_spellings, look_up, without_match
 from flightcase.operators.numbering import highest_id
+from flightcase.operators.stacking import union_all
 from flightcase.plans.loading.dimensions import (
     Dimensions,
     code_dimension,
@@ -13,8 +14,8 @@ from flightcase.plans.loading.dimensions import (
     new_counties,
 )
 from flightcase.plans.loading.rules import CASE_RULES, well_formed
-from flightcase.schemas import CODE_LISTS, CodeList
-from flightcase.session import run_for_each
+from flightcase.schemas import CODE_LISTS, CodeList, id_column
+from flightcase.session import run_for_each, run_together
 from flightcase.sources.delivery import Delivery
 from flightcase.sources.tables import TableSource, read_table
 from flightcase.sources.warehouse import Warehouse
@@ -38,6 +39,17 @@ def add_all_codes(warehouse: Warehouse, delivery: Delivery) -> Dimensions:
     return run_for_each(warehouse.spark, add, CODE_LISTS)
 
 
+def insert_all_codes(warehouse: Warehouse, delivery: Delivery) -> Dimensions:
+    """Add every line of the three code lists, stored codes too, and return the dimensions."""
+
+    def insert(codes: CodeList) -> DataFrame:
+        lines = delivery.lookup(codes).orderBy("line_no").select(text("code"), text("description"))
+        warehouse.insert(codes.table, ["code", "name"], lines)
+        return warehouse.read(codes.table)
+
+    return run_for_each(warehouse.spark, insert, CODE_LISTS)
+
+
 def upsert_codes(warehouse: Warehouse, code_list: CodeList, lines: DataFrame) -> DataFrame:
     """Merge a code list into its dimension, and return all rows with the ``action`` taken.
 
@@ -78,6 +90,31 @@ def upsert_lookup_dimensions(spark: SparkSession, data: TableSource) -> DataFram
     return list_dimensions(run_for_each(spark, upsert, CODE_LISTS))
 
 
+def insert_with_generated_ids(spark: SparkSession, data: TableSource) -> DataFrame:
+    """Copies of the four dimensions, after inserting every staged code and each county name.
+
+    Nothing is compared with the stored rows. The inserts supply no ids; ``is_new`` marks the rows
+    that the dimensions numbered.
+    """
+    tables = [*(codes.table for codes in CODE_LISTS), "dim_county"]
+    warehouse = Warehouse.copy_of(spark, data, tables)
+    last_ids = run_for_each(spark, lambda t: highest_id(warehouse.read(t), id_column(t)), tables)
+    delivery = Delivery.from_tables(spark, data)
+    counties = first_spellings(delivery.cases, "county", "line_id").orderBy("line_id")
+    run_together(
+        spark,
+        lambda: insert_all_codes(warehouse, delivery),
+        lambda: warehouse.insert("dim_county", ["name"], counties.select("name")),
+    )
+    return union_all(
+        warehouse.read(table)
+        .withColumnRenamed(id_column(table), "id")
+        .select(F.lit(table.removeprefix("dim_")).alias("dimension"), "*")
+        .withColumn("is_new", F.col("id") > last_id)
+        for table, last_id in last_ids.items()
+    )
+
+
 def _first_lines(lines: DataFrame) -> DataFrame:
     first = F.min_by(F.struct("line_no", "code", "description"), "line_no")
     return lines.groupBy(match_key("code").alias("key")).agg(first.alias("line")).select("line.*")

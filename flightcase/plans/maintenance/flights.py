@@ -34,7 +34,7 @@ def merge_flights(warehouse: Warehouse, lines: DataFrame, dimensions: Dimensions
     dates = lines.select(F.col("fl_date").alias("date"))
     nearby, last_id = run_together(
         warehouse.spark,
-        lambda: table.read_folders(table.folders_of_months(dates)),
+        lambda: table.read_folders(table.folders_for(dates)),
         lambda: highest_id(table.read(), "flight_id"),
     )
     stored_keys = nearby.select(*FLIGHT_KEY).distinct().withColumn("is_stored", F.lit(True))
@@ -46,7 +46,7 @@ def merge_flights(warehouse: Warehouse, lines: DataFrame, dimensions: Dimensions
     )
 
     resent = inserted.aside.where(~is_rejected())
-    outdated = table.folders_of_months(resent)
+    outdated = table.folders_for(resent)
     untouched = sorted(set(table.folders()) - set(outdated))
     rejected = rejected_lines(inserted.aside, FLIGHT_FIELDS)
     corrected, _ = run_together(

@@ -1,113 +1,154 @@
 """Reading delivered CSV files as text fields bound by position."""
 
+import os.path
 import re
 import uuid
-from collections.abc import Sequence
-from itertools import accumulate
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightcase.functions import csv_dialect
-from flightcase.functions.text import text
+from flightcase.operators.sizing import size_in_bytes
 from flightcase.operators.stacking import union_all
 from flightcase.sources import files
 
-# A file too large for one writer comes in parts: NAME, NAME~000001 and so on, each with a header.
-PART_NAME = "{path}~{part:06d}"
-_PART_SUFFIX = r"~[0-9]{6}\z"
+# A file, a folder, or a list of either.
+Paths = str | Sequence[str]
 
+# A line id is its file's number times this, plus less than the line's byte offset.
+_IDS_PER_FILE = 2**40
 # monotonically_increasing_id() counts a task's rows in its lower 33 bits.
-_ROWS_PER_TASK = 1 << 33
+_ROWS_PER_TASK = 2**33
 # Keeps each scan's listing small enough to broadcast, however many files there are.
 _FILES_PER_SCAN = 20_000
 
-_ALL_LINES = {"format": "text", "lineSep": "\n"}
-# With these, Spark's CSV reader skips each header and hands over every other line unsplit.
-_DATA_LINES = {"format": "csv", "lineSep": "\n", "header": "true", "sep": "\n", "quote": "\uffff"}
 
-
-def read_csv(
-    spark: SparkSession, paths: str | Sequence[str], fields: Sequence[str], recursive: bool = False
-) -> DataFrame:
-    """Read a file, a list of files, or every file of a folder whatever its name.
-
-    A file's first non-blank line is its header and is skipped whatever it says. Blank lines are
-    skipped too. Each other line gives a row:
-
-    * ``line_id`` is unique, and rises through each file and from file to file in path order;
-    * ``file_path`` and ``file_name`` say where the line came from;
-    * ``fields`` are unquoted but otherwise unchanged, and never null;
-    * ``ragged_line`` is null, unless the line has too few or too many fields. Then it holds the
-      line, and all ``fields`` are empty because none of them can be trusted.
-    """
-    roots = [paths] if isinstance(paths, str) else paths
-    found = {file for root in roots for file in files.list_files(spark, root, recursive)}
-    return read_files(spark, sorted(found), fields)
-
-
-def read_files(spark: SparkSession, found: list[files.File], fields: Sequence[str]) -> DataFrame:
-    """Like ``read_csv``, for files that are already listed in their order of arrival."""
-    line = csv_dialect.without_line_end(F.col("line"))
-    # Filters cannot move below a generator, so each line is parsed once however it is filtered.
-    parsed = F.inline(F.array(csv_dialect.parse_line(line, fields, "ragged_line")))
-    is_complete = F.col("ragged_line").isNull()
-    origin = ("line_id", "file_path", "file_name")
-    return (
-        _read_lines(spark, found, _DATA_LINES)
-        .select(*origin, parsed)
-        .select(
-            *origin,
-            *(text(F.when(is_complete, F.col(field))).alias(field) for field in fields),
-            "ragged_line",
+@dataclass(frozen=True)
+class CsvFile:
+    """A file on disk, its place in the order of arrival, and the name that its lines carry."""
+
+    number: int
+    name: str
+    path: str
+    uri: str
+
+
+@dataclass(frozen=True)
+class CsvFiles:
+    """The files of one input. ``escaped`` says that line breaks in their fields are encoded."""
+
+    spark: SparkSession
+    members: Sequence[CsvFile]
+    escaped: bool = False
+
+    @classmethod
+    def at(cls, spark: SparkSession, paths: Paths, recursive: bool = False) -> "CsvFiles":
+        """The named files, and those in the named folders whatever their names, in path order.
+
+        Each is known by its path below the folder that holds them all. A missing path is an error.
+        """
+        roots = [paths] if isinstance(paths, str) else paths
+        found = sorted({file for root in roots for file in files.list_files(spark, root, recursive)})
+        if oversized := [file.path for file in found if file.size >= _IDS_PER_FILE]:
+            raise ValueError(f"Split {oversized[0]}; a file must be smaller than 1 TiB.")
+        start = os.path.commonprefix([file.path for file in found]).rfind("/") + 1
+        members = [CsvFile(n, file.path[start:], file.path, file.uri) for n, file in enumerate(found)]
+        return cls(spark, members)
+
+    def where(self, keep: Callable[[CsvFile], object]) -> "CsvFiles":
+        """Some of the files. The others are then neither listed nor opened."""
+        return replace(self, members=list(filter(keep, self.members)))
+
+    def listing(self) -> DataFrame:
+        """The ``path`` and ``file_name`` of each file."""
+        entries = [{"path": file.path, "file_name": file.name} for file in self.members]
+        schema = pa.schema({"path": pa.string(), "file_name": pa.string()})
+        return self.spark.createDataFrame(pa.Table.from_pylist(entries, schema))
+
+    def read(self, fields: Sequence[str]) -> DataFrame:
+        """Skip each file's first line, whatever it says, and empty lines. Each other gives a row.
+
+        * ``line_id`` is unique, and rises through each file and from file to file;
+        * ``file_name`` says where the line came from;
+        * ``fields`` are unquoted but otherwise unchanged, and never null;
+        * ``ragged_line`` is null, unless the line has too few or too many fields. Then it holds the
+          line, and all ``fields`` are empty because none of them can be trusted.
+        """
+        line = csv_dialect.without_line_end(F.col("line"))
+        if self.escaped:
+            line = csv_dialect.restore_line_breaks(line)
+        # Filters cannot move below a generator, so each line is parsed once however it is filtered.
+        parsed = F.inline(F.array(csv_dialect.parse_line(line, fields, "ragged_line")))
+        trusted = (f"coalesce(if(ragged_line IS NULL, {f}, NULL), '') AS {f}" for f in fields)
+        return (
+            self.lines()
+            .where(~F.col("is_header") & ~F.col("line").isin("", "\r"))
+            .select("line_id", "file_name", parsed)
+            .selectExpr("line_id", "file_name", *trusted, "ragged_line")
         )
-    )
 
+    def lines(self) -> DataFrame:
+        """Every physical ``line``, with ``line_id``, ``file_name``, ``path`` and ``is_header``."""
+        starts = range(0, max(len(self.members), 1), _FILES_PER_SCAN)
+        return union_all(_scan(self.spark, self.members[n : n + _FILES_PER_SCAN]) for n in starts)
 
-def read_verbatim(spark: SparkSession, folder: str) -> DataFrame:
-    """Every physical line below a folder: ``line_id``, relative ``file_path`` and ``line_text``."""
-    found = files.list_files(spark, folder, recursive=True)
-    relative = F.substr("part_path", F.lit(len(files.qualified(spark, folder)) + 2))
-    lines = _read_lines(spark, found, _ALL_LINES).select("line_id", relative, "line")
-    return lines.toDF("line_id", "file_path", "line_text")
 
-
-def _read_lines(spark: SparkSession, found: list[files.File], options: dict[str, str]) -> DataFrame:
-    """Each ``line`` with its file's names and a ``line_id`` from that file's own range of ids."""
-    first_ids = list(accumulate((file.size + _ROWS_PER_TASK for file in found), initial=0))
-    starts = range(0, max(len(found), 1), _FILES_PER_SCAN)
-    groups = (slice(start, start + _FILES_PER_SCAN) for start in starts)
-    return union_all(_scan(spark, found[group], first_ids[group], options) for group in groups)
+def read_csv(
+    spark: SparkSession, paths: Paths, fields: Sequence[str], recursive: bool = False
+) -> DataFrame:
+    """Read a file, a list of files, or every file of a folder, as ``CsvFiles.read`` says."""
+    return CsvFiles.at(spark, paths, recursive).read(fields)
 
 
-def _scan(
-    spark: SparkSession, found: list[files.File], first_ids: list[int], options: dict[str, str]
-) -> DataFrame:
+def _scan(spark: SparkSession, found: Sequence[CsvFile]) -> DataFrame:
     readable, mounts = _reveal_hidden(found)
     entries = [
-        {"uri": uri, "part_path": file.path, "first_id": first_id}
-        for file, source, first_id in zip(found, readable, first_ids)
+        {"uri": uri, "path": file.path, "file_name": file.name, "first": file.number * _IDS_PER_FILE}
+        for file, source in zip(found, readable)
         # Hadoop spells the same URI as file:///a or as file:/a.
         for uri in {source.uri, source.uri.replace(":///", ":/", 1)}
     ]
-    schema = pa.schema({"uri": pa.string(), "part_path": pa.string(), "first_id": pa.int64()})
-    listing = (
-        spark.createDataFrame(pa.Table.from_pylist(entries, schema))
-        .withColumn("file_path", F.regexp_replace("part_path", _PART_SUFFIX, ""))
-        .withColumn("file_name", F.substring_index("file_path", "/", -1))
+    schema = pa.schema(dict.fromkeys(["uri", "path", "file_name"], "string") | {"first": "int64"})
+    listing = spark.createDataFrame(pa.Table.from_pylist(entries, schema))
+    # A split has more bytes than lines, so its positions stay below those of the next split.
+    lines = _one_split_per_task(spark, [file.path for file in readable], mounts).selectExpr(
+        "value AS line",
+        "_metadata.file_path AS uri",
+        f"_metadata.file_block_start + monotonically_increasing_id() % {_ROWS_PER_TASK} AS position",
     )
-    unlisted = F.raise_error(F.concat(F.lit("Read a file that was not listed: "), "uri"))
-    return (
-        spark.read.schema("line string")
-        .load([files.escape_glob(file.path) for file in readable], **options, **mounts)
-        .withColumns({"uri": F.col("_metadata.file_path"), "position": _position_in_file()})
-        .join(listing, "uri", "left")
-        .withColumn("line_id", F.coalesce("first_id", unlisted) + F.col("position"))
+    return listing.join(lines, "uri", "right").selectExpr(
+        "coalesce(first, raise_error('Read an unlisted file: ' || uri)) + position AS line_id",
+        "file_name",
+        "path",
+        "line",
+        "position = 0 AS is_header",
     )
 
 
-def _reveal_hidden(found: list[files.File]) -> tuple[list[files.File], dict[str, str]]:
+def _one_split_per_task(spark: SparkSession, paths: list[str], options: dict[str, str]) -> DataFrame:
+    """Read text so that a row's number in its task is its line's number in its split.
+
+    Spark packs splits into a task until their sizes and opening costs fill it, so the cost is set
+    to the split size. That is a setting of the session. The scan gets a session of its own, whose
+    settings it keeps in any query, and no other job is affected.
+    """
+    reading = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if not key.startswith("spark."):  # Hadoop's settings, such as credentials
+            reading.conf.set(key, value)
+    lines = reading.read.options(**options).text([*map(files.escape_glob, paths)], lineSep="\n")
+    per_core = size_in_bytes(lines) // spark.sparkContext.defaultParallelism
+    least, most = spark._jconf.filesOpenCostInBytes(), spark._jconf.filesMaxPartitionBytes()
+    for setting in ("maxPartitionBytes", "openCostInBytes"):
+        reading.conf.set(f"spark.sql.files.{setting}", min(max(per_core, least, 1), most))
+    reading.conf.unset("spark.sql.files.maxPartitionNum")
+    return lines
+
+
+def _reveal_hidden(found: Sequence[CsvFile]) -> tuple[list[CsvFile], dict[str, str]]:
     """Give the files that Spark skips by name a visible alias.
 
     The aliases are mount points of Hadoop's view file system, so such files are split and read in
@@ -115,27 +156,14 @@ def _reveal_hidden(found: list[files.File]) -> tuple[list[files.File], dict[str,
     """
     table = f"flightcase{uuid.uuid4().hex}"
     readable, mounts = [], {}
-    for number, file in enumerate(found):
-        if file.name.startswith(("_", ".")) or file.name.endswith("._COPYING_"):
-            extension = re.search(r"(\.[a-z0-9]+)?\Z", file.name).group()
-            link = f"/{number}{extension}"
+    for file in found:
+        name = file.path.rpartition("/")[2]
+        if name.startswith(("_", ".")) or name.endswith("._COPYING_"):
+            extension = re.search(r"(\.[a-z0-9]+)?\Z", name).group()
+            link = f"/{file.number}{extension}"
             mounts[f"fs.viewfs.mounttable.{table}.link.{link}"] = file.uri
             alias = f"viewfs://{table}{link}"
-            readable.append(files.File(alias, alias, file.size))
+            readable.append(replace(file, path=alias, uri=alias))
         else:
             readable.append(file)
     return readable, mounts
-
-
-def _position_in_file() -> Column:
-    """A number that rises through a file, found without a shuffle or a second scan.
-
-    It is the byte offset of the line's split plus the line's number within its task. A split has
-    more bytes than lines, so this stays below the offset of the next split.
-    """
-    start = F.col("_metadata.file_block_start")
-    length = F.col("_metadata.file_block_length")
-    is_last_split = start + length >= F.col("_metadata.file_size")
-    row = F.monotonically_increasing_id() % _ROWS_PER_TASK
-    overrun = F.raise_error("Too many file splits per task; raise spark.sql.files.maxPartitionNum.")
-    return start + row + F.when((row < length) | is_last_split, 0).otherwise(overrun)

@@ -1,77 +1,73 @@
-"""Writing named CSV files: whole deliveries in parallel, and single sorted reports."""
+"""Writing CSV files: whole deliveries in parallel, and single sorted reports.
+
+A delivered file is laid out as a folder of parts, each with a header. The parts stay where the tasks
+wrote them, and readers are told which file each belongs to.
+"""
 
 import re
-from collections import defaultdict
 from collections.abc import Sequence
-from urllib.parse import quote, unquote
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightcase.functions import csv_dialect
+from flightcase.operators.numbering import number_rows
 from flightcase.operators.sizing import as_lookup
-from flightcase.session import run_for_each
 from flightcase.sources import files
-from flightcase.sources.csv_reader import PART_NAME
+from flightcase.sources.csv_reader import CsvFile, CsvFiles
 from flightcase.workspace import scratch_folder
 
 LINES_PER_PART = 200_000
 
-# Names that cannot stand on disk as they are: empty, dots only, or suggesting compression.
-_RESERVED_NAME = re.compile(r"\.*|.*\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)", re.IGNORECASE)
-
 
-def write_field_files(rows: DataFrame, file_path: Column, fields: Sequence[str], root: str) -> None:
-    """Write the fields of each row to the CSV file ``root/file_path``, below a header.
+def write_field_files(
+    rows: DataFrame, fields: Sequence[str], folder: str, order: str | None = None
+) -> CsvFiles:
+    """Lay out a CSV file of these fields for each ``file_name``, in a new folder.
 
-    Nothing is shuffled: a file whose rows lie in several partitions is written in as many parts.
+    Without an ``order`` nothing is shuffled. Line breaks in fields are encoded, so that the parts
+    can be split for reading.
     """
-    spark = rows.sparkSession
-    with scratch_folder(spark, "parts", parent=root) as staging:
-        (
-            rows.select(file_path.alias("file_path"), *fields)
-            .write.partitionBy("file_path")
-            .options(header=True, **csv_dialect.OPTIONS)
-            .csv(f"{staging}/parts")
-        )
-        _name_parts(spark, f"{staging}/parts", root)
+    rows = rows.withColumn("file", _folder_name("file_name"))
+    if order:
+        rows = rows.repartitionByRange("file", order).sortWithinPartitions("file", order)
+    escaped = (csv_dialect.escape_line_breaks(F.col(field)).alias(field) for field in fields)
+    writer = rows.select("file", *escaped).write.partitionBy("file")
+    writer.options(header=True, **csv_dialect.OPTIONS).csv(folder)
+    return CsvFiles(rows.sparkSession, _written_parts(rows.sparkSession, folder), escaped=True)
 
 
-def write_line_files(lines: DataFrame, root: str, lines_per_part: int = LINES_PER_PART) -> None:
-    """Restore archived lines (``line_id``, ``file_path``, ``line_text``) as files under ``root``.
+def write_line_files(
+    lines: DataFrame, folder: str, lines_per_part: int = LINES_PER_PART
+) -> CsvFiles:
+    """Restore archived lines (``line_id``, ``file_path``, ``line_text``) in a new folder.
 
-    A file's lowest ``line_id`` is its header. A long file is spread over parts of about
+    A file's lowest ``line_id`` is its header. A long file is cut into successive parts of at most
     ``lines_per_part`` lines, each starting with that header, so no task writes more than that.
     """
-    spark = lines.sparkSession
+    own_part = F.floor(F.col("number") / lines_per_part)
+    numbered = number_rows(lines, ["file_path", "line_id"], "number", after=-1)
     heads = as_lookup(
-        lines.groupBy("file_path").agg(
+        numbered.groupBy("file_path").agg(
             F.min("line_id").alias("header_id"),
-            F.ceil(F.count("*") / lines_per_part).alias("parts"),
+            F.min(own_part).alias("first_part"),
+            F.max(own_part).alias("last_part"),
         )
     )
     is_header = F.col("line_id") == F.col("header_id")
-    every_part = F.sequence(F.lit(0), F.col("parts") - 1)
-    one_part = F.array(F.pmod(F.xxhash64("line_id"), "parts"))
-    # Readers take the first non-blank line for the header, so a blank one needs some text.
-    is_blank_header = is_header & F.col("line_text").rlike(r"\A[\x00-\x20]*\z")
-    with scratch_folder(spark, "parts", parent=root) as staging:
-        (
-            lines.join(heads, "file_path")
-            .withColumn("part", F.explode(F.when(is_header, every_part).otherwise(one_part)))
-            .withColumn("line", F.when(is_blank_header, "header").otherwise(F.col("line_text")))
-            .repartition("file_path", "part")
-            .sortWithinPartitions("file_path", "part", "line_id")
-            .select("file_path", "part", "line")
-            .write.partitionBy("file_path", "part")
-            .text(f"{staging}/parts")
-        )
-        _name_parts(spark, f"{staging}/parts", root)
-
-
-def original_path(path_on_disk: Column, root: str) -> Column:
-    """The ``file_path`` for which a file was written under ``root``."""
-    return F.url_decode(F.replace(F.substr(path_on_disk, F.lit(len(root) + 2)), F.lit("+")))
+    every_part, one_part = F.sequence("first_part", "last_part"), F.array(own_part)
+    (
+        numbered.join(heads, "file_path")
+        .withColumn("part", F.explode(F.when(is_header, every_part).otherwise(one_part)))
+        .withColumn("file", _folder_name("file_path"))
+        .repartition("file", "part")
+        .sortWithinPartitions("file", "part", "line_id")
+        .select("file", "part", "line_text")
+        .write.partitionBy("file", "part")
+        .text(folder)
+    )
+    return CsvFiles(lines.sparkSession, _written_parts(lines.sparkSession, folder))
 
 
 def write_report_file(
@@ -96,8 +92,8 @@ def write_report_file(
             .select("line")
             .write.text(f"{staging}/file")
         )
-        (written,) = _data_files(spark, staging)
-        files.move(spark, written.path, path)
+        (written,) = _data_files(spark, f"{staging}/file")
+        files.move(spark, unquote(written), path)
 
 
 def read_report_file(spark: SparkSession, path: str) -> DataFrame:
@@ -109,26 +105,23 @@ def read_report_file(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _name_parts(spark: SparkSession, staging: str, root: str) -> None:
-    """Move what tasks wrote under ``staging/file_path=...`` to the paths those folders name."""
-    parts = defaultdict(list)
-    for file in _data_files(spark, staging):
-        folder = file.path.removeprefix(f"{staging}/file_path=").partition("/")[0]
-        parts[unquote(folder)].append(file)
-    targets = {}
-    for file_path, written in parts.items():
-        path = "/".join([root, *map(_name_on_disk, file_path.split("/"))])
-        for part, file in enumerate(written):
-            targets[file.path] = PART_NAME.format(path=path, part=part) if part else path
-    run_for_each(spark, lambda source: files.move(spark, source, targets[source]), targets)
+def _folder_name(name: str) -> Column:
+    """Spark escapes a partition value, slashes included. The brackets keep it from being empty."""
+    return F.concat(F.lit("("), name, F.lit(")"))
+
 
+def _written_parts(spark: SparkSession, folder: str) -> list[CsvFile]:
+    def describe(uri: str) -> tuple[str, list[int], str, str]:
+        path = unquote(uri)
+        name, _, part = path.rpartition("/file=(")[2].partition(")/")
+        return unquote(name), [int(n) for n in re.findall(r"part[=-](\d+)", part)], path, uri
 
-def _name_on_disk(name: str) -> str:
-    """A reversible form of a name from the data that is valid anywhere and stays in its folder."""
-    encoded = quote(name, safe="").replace("~", "%7E")
-    return f"{encoded}+" if _RESERVED_NAME.fullmatch(encoded) else encoded
+    parts = enumerate(sorted(map(describe, _data_files(spark, folder))))
+    return [CsvFile(number, name, path, uri) for number, (name, _, path, uri) in parts]
 
 
-def _data_files(spark: SparkSession, folder: str) -> list[files.File]:
-    written = files.list_files(spark, folder, recursive=True)
-    return [file for file in written if file.name.startswith("part-")]
+def _data_files(spark: SparkSession, folder: str) -> list[str]:
+    """The URIs of the files that a job wrote. Spark lists them, and hands them over in one call."""
+    written = spark.read.text(files.escape_glob(folder), recursiveFileLookup=True)
+    uris = spark._jvm.scala.Predef.genericWrapArray(written._jdf.inputFiles())
+    return re.findall("[^ ]+", uris.mkString(" "))

@@ -3,12 +3,14 @@
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Row, SparkSession
 
+from flightcase.workspace import materialize, scratch_folder
+
 BATCH_SIZE = 10_000
 _WRITE_ATTEMPTS = 3
 _SETTINGS_PREFIX = "spark.flightcase.jdbc."
@@ -49,17 +51,54 @@ class Database:
         Every task commits on its own, so one that is lost after its commit inserts its rows again
         when it is retried. The row count reveals that, and the table is then filled afresh.
         """
-        expected = rows.count()
-        writer = rows.write.format("jdbc").options(
-            **self._options(), dbtable=table, batchsize=BATCH_SIZE
-        )
-        for attempt in range(_WRITE_ATTEMPTS):
-            writer.mode("overwrite" if attempt else "errorifexists").save()
-            (stored,) = self._ask(rows.sparkSession, "COUNT(*) AS row_total", table)
-            if stored == expected:
-                return
+        spark = rows.sparkSession
+        with scratch_folder(spark, "outgoing") as folder:
+            rows = materialize(rows, folder)
+            expected = rows.count()
+            writer = rows.write.format("jdbc").options(
+                **self._options(), dbtable=table, batchsize=BATCH_SIZE
+            )
+            for attempt in range(_WRITE_ATTEMPTS):
+                writer.mode("overwrite" if attempt else "errorifexists").save()
+                (stored,) = self._ask(spark, "COUNT(*) AS row_total", table)
+                if stored == expected:
+                    return
         raise RuntimeError(f"{table} holds {stored} rows instead of {expected}.")
 
+    def append(self, table: str, rows: DataFrame) -> None:
+        """Insert each row once into the like-named columns of an existing table, or none at all.
+
+        The batches go to a temporary table, from which one statement moves them on. The database
+        fills the other columns, such as generated ids.
+        """
+        spark = rows.sparkSession
+        existing = {column.lower(): column for column in self.read(spark, table).columns}
+        if unknown := [column for column in rows.columns if column.lower() not in existing]:
+            raise ValueError(f"{table} has no column {unknown[0]}.")
+        columns = [existing[column.lower()] for column in rows.columns]
+        names = ", ".join(self._quoted(spark, column) for column in columns)
+        with self.temporary_table("incoming", rows.toDF(*columns)) as incoming:
+            self.execute(spark, f"INSERT INTO {table} ({names}) SELECT {names} FROM {incoming}")
+
+    @contextmanager
+    def temporary_table(self, purpose: str, rows: DataFrame) -> Iterator[str]:
+        """Store the rows under a fresh name, and drop that table when the block ends."""
+        table = f"{purpose}_{uuid.uuid4().hex[-12:]}"
+        self.create_table(table, rows)
+        try:
+            yield table
+        finally:
+            self.execute(rows.sparkSession, f"DROP TABLE {table}")
+
+    def execute(self, spark: SparkSession, statement: str) -> None:
+        """Run and commit one statement that returns no rows."""
+        java = spark._jvm.java
+        properties = java.util.Properties()
+        properties.putAll(self.properties)
+        with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+            with closing(connection.createStatement()) as handle:
+                handle.executeUpdate(statement)
+
     def _options(self) -> dict[str, str | int]:
         return self.properties | {"url": self.url, "numPartitions": self.max_connections}
 
@@ -72,11 +111,6 @@ class Database:
         return dialect.quoteIdentifier(column)
 
 
-def fresh_name(table: str) -> str:
-    """A table name that nothing in the database has yet."""
-    return f"{table}_{uuid.uuid4().hex[-12:]}"
-
-
 @contextmanager
 def open_database(spark: SparkSession, database: Database | None = None) -> Iterator[Database]:
     """The given database, else the one that the session's settings name, else an embedded one.

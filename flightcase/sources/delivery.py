@@ -1,6 +1,8 @@
 """A delivery: three code lists, flight lines and case lines, all still text."""
 
-from collections.abc import Iterator
+import re
+from collections import Counter
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
@@ -8,23 +10,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightcase.operators.stacking import union_all
-from flightcase.schemas import (
-    CASE_FIELDS,
-    CODE_LISTS,
-    FLIGHT_FIELDS,
-    LOOKUP_FIELDS,
-    STAGED_TABLES,
-    CodeList,
-    ddl,
-)
+from flightcase.schemas import CODE_LISTS, INPUT_FIELDS, STAGED_TABLES, CodeList, ddl
 from flightcase.session import run_for_each
 from flightcase.sources import files
-from flightcase.sources.csv_reader import read_files
+from flightcase.sources.csv_reader import CsvFiles, Paths
 from flightcase.sources.csv_writer import write_field_files
 from flightcase.sources.tables import TableSource, read_table
 from flightcase.sources.views import temporary_views
 
-_FACT_FOLDERS = {"raw_flights": ("flights", FLIGHT_FIELDS), "raw_cases": ("cases", CASE_FIELDS)}
+# A folder laid out as ``paths_in_folder`` says, or the files of each input in ``INPUT_FIELDS``.
+Inputs = str | Mapping[str, Paths | CsvFiles]
+
+_LIST_NAME = re.compile(r"(airline|airport|state)s?[-_0-9]*(\.\w+)*", re.IGNORECASE)
+
+
+class UnclearInputError(ValueError):
+    """It cannot be told which input a file belongs to."""
 
 
 @dataclass(frozen=True)
@@ -46,30 +47,16 @@ class Delivery:
         return cls(tables, rejected_codes=spark.read.schema(ddl("rejected_codes")).parquet())
 
     @classmethod
-    def from_csv(cls, spark: SparkSession, input_dir: str, partial: bool = False) -> "Delivery":
-        """A delivery of CSV files.
-
-        ``flights/`` and ``cases/`` hold any number of files, which count as having arrived in
-        name order. ``lookups/`` holds files whose names begin with ``airline``, ``airport`` and
-        ``state``, in either letter case. Only a ``partial`` delivery may lack any of these.
-        """
-        present = files.list_names(spark, input_dir)
-
-        def files_in(folder: str) -> list[files.File]:
-            is_left_out = partial and present and folder not in present
-            return [] if is_left_out else files.list_files(spark, f"{input_dir}/{folder}")
-
-        tables, ragged = {}, []
+    def from_csv(cls, spark: SparkSession, inputs: Inputs, partial: bool = False) -> "Delivery":
+        """A delivery of CSV files; see ``find_inputs``."""
+        found = find_inputs(spark, inputs, partial)
+        lines = run_for_each(spark, lambda name: found[name].read(INPUT_FIELDS[name]), found)
+        tables, ragged = {f"raw_{name}": rows for name, rows in lines.items()}, []
         for codes in CODE_LISTS:
-            found = [f for f in files_in("lookups") if f.name.lower().startswith(codes.name)]
-            if not found and not partial:
-                raise FileNotFoundError(f"There is no {codes.name} list in {input_dir}/lookups.")
-            lines = read_files(spark, found, LOOKUP_FIELDS)
-            complete = lines.where(F.isnull("ragged_line")).withColumnRenamed("line_id", "line_no")
-            tables[codes.staged_table] = complete.select("line_no", *LOOKUP_FIELDS)
-            ragged.append(lines.select("line_id", "file_name", "ragged_line").dropna())
-        for name, (folder, fields) in _FACT_FOLDERS.items():
-            tables[name] = read_files(spark, files_in(folder), fields).drop("file_path")
+            listed = tables[codes.staged_table]
+            ragged.append(listed.select("line_id", "file_name", "ragged_line").dropna())
+            complete = listed.where(F.isnull("ragged_line")).drop("ragged_line")
+            tables[codes.staged_table] = complete.withColumnRenamed("line_id", "line_no")
         return cls(tables, union_all(ragged))
 
     @property
@@ -84,27 +71,62 @@ class Delivery:
         """The lines of one code list."""
         return self.tables[code_list.staged_table]
 
-    def write_csv(self, input_dir: str) -> None:
-        """Lay the delivery out in an empty folder, in the form that ``from_csv`` reads."""
-        spark = self.flights.sparkSession
-
-        def write(name: str) -> None:
-            rows = self.tables[name]
-            if name in _FACT_FOLDERS:
-                folder, fields = _FACT_FOLDERS[name]
-                files.make_folder(spark, f"{input_dir}/{folder}")
-                flat_name = F.replace("file_name", F.lit("/"), F.lit("%2F"))
-                write_field_files(rows, F.concat(F.lit(f"{folder}/"), flat_name), fields, input_dir)
-            else:
-                path = f"lookups/{name.removeprefix('raw_')}.csv"
-                write_field_files(rows.orderBy("line_no"), F.lit(path), LOOKUP_FIELDS, input_dir)
-                if not files.exists(spark, f"{input_dir}/{path}"):
-                    files.write_text(spark, f"{input_dir}/{path}", ",".join(LOOKUP_FIELDS))
-
-        run_for_each(spark, write, self.tables)
+    def write_csv(self, folder: str) -> dict[str, CsvFiles]:
+        """Lay the delivery out in an empty folder, and return the files of each input."""
+
+        def write(name: str) -> CsvFiles:
+            rows = self.tables[f"raw_{name}"]
+            if "line_no" in rows.columns:
+                rows = rows.withColumn("file_name", F.lit(f"{name}.csv"))
+                return write_field_files(rows, INPUT_FIELDS[name], f"{folder}/{name}", "line_no")
+            return write_field_files(rows, INPUT_FIELDS[name], f"{folder}/{name}")
+
+        return run_for_each(self.flights.sparkSession, write, INPUT_FIELDS)
 
     @contextmanager
     def staged(self, prefix: str | None = None) -> Iterator["Delivery"]:
         """Expose the five tables to SQL as ``<prefix>raw_flights`` and so on, for one block."""
         with temporary_views(self.flights.sparkSession, self.tables, prefix) as view:
             yield replace(self, tables={name: view(name) for name in self.tables})
+
+
+def find_inputs(spark: SparkSession, inputs: Inputs, partial: bool = False) -> dict[str, CsvFiles]:
+    """The files of ``airlines``, ``airports``, ``states``, ``flights`` and ``cases``.
+
+    Each input is a file, a folder or a list of them, whatever their names and places. Its files
+    count as having arrived in path order. Only a ``partial`` delivery may leave an input out.
+    """
+    named = paths_in_folder(spark, inputs) if isinstance(inputs, str) else inputs
+    if unknown := sorted(named.keys() - INPUT_FIELDS.keys()):
+        raise UnclearInputError(f"{unknown[0]} is none of the inputs {', '.join(INPUT_FIELDS)}.")
+    if (missing := [name for name in INPUT_FIELDS if not named.get(name)]) and not partial:
+        raise FileNotFoundError(f"The delivery has no {' and no '.join(missing)}.")
+    given = {name: named.get(name, ()) for name in INPUT_FIELDS}
+    found = {
+        name: paths if isinstance(paths, CsvFiles) else CsvFiles.at(spark, paths)
+        for name, paths in given.items()
+    }
+    uses = Counter(file.path for own in found.values() for file in own.members)
+    if twice := [path for path, count in uses.items() if count > 1]:
+        raise UnclearInputError(f"{twice[0]} is named for more than one input.")
+    return found
+
+
+def paths_in_folder(spark: SparkSession, folder: str) -> dict[str, str]:
+    """The inputs in a folder of ``flights/``, ``cases/`` and ``lookups/``.
+
+    ``lookups/`` holds at most one file per code list, named like ``airlines.csv``, ``AIRPORT.txt``
+    or ``states_2022-01.csv.gz``. Any other file there is an error, so none is misread or ignored.
+    """
+    if not files.exists(spark, folder):
+        raise FileNotFoundError(f"There is no file or folder at {folder}.")
+    present = files.list_names(spark, folder)
+    paths = {name: f"{folder}/{name}" for name in ("flights", "cases") if name in present}
+    for file in files.list_files(spark, f"{folder}/lookups") if "lookups" in present else ():
+        match = _LIST_NAME.fullmatch(file.name)
+        if not match:
+            raise UnclearInputError(f"{file.path} is no known code list; name a path per input.")
+        name = f"{match[1].lower()}s"
+        if paths.setdefault(name, file.path) != file.path:
+            raise UnclearInputError(f"Both {paths[name]} and {file.path} could list the {name}.")
+    return paths

@@ -1,15 +1,14 @@
 """Parquet tables whose writes take effect whole or not at all.
 
 Overwriting a Parquet folder loses the old rows before the new ones are safe, and appending twice
-stores rows twice. So each write goes to fresh subfolders, and counts only once a small file in
-``_commits`` lists them. A job that dies midway leaves folders that nobody reads, and a job may read
-a table while it writes the next version. Each table takes one writer at a time.
+stores rows twice. So each write goes to fresh subfolders, and counts only once a commit lists
+them. A job that dies midway leaves folders that nobody reads, and a job may read a table while it
+writes the next version.
 """
 
-import json
 import uuid
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,24 +16,29 @@ from pyspark.sql.types import StructType
 
 from flightcase import schemas
 from flightcase.sources import files
+from flightcase.sources.commits import CommitLog, Version
 from flightcase.workspace import new_folder
 
 # Where a query finds its tables: the folder of a warehouse, a folder of <name>.parquet files or
 # folders, or DataFrames by table name.
 TableSource = str | Mapping[str, DataFrame]
 
-# Subfolders are named after their month, as in part=202012, or after one of these.
+# Subfolders are named after their month or bucket, as in part=202012, or after one of these.
 _NO_MONTH = 0
 _SET_ASIDE = -1
 
 _VERSIONS_KEPT = 3
 
+# Stands between stream and batch in a label. Spark repeats only a stream's last batch, so a table
+# remembers only that one.
+BATCH_MARK = "/micro-batch/"
+
 
 def read_table(spark: SparkSession, data: TableSource, name: str) -> DataFrame:
     """One of the tables, with its declared columns."""
     if isinstance(data, Mapping):
         return data[name].select(*schemas.TABLES[name])
-    stored = Table(spark, f"{data}/{name}", schemas.ddl(name))
+    stored = Table(spark, f"{data}/{name}", schemas.ddl(name), log=CommitLog(spark, data))
     if stored.exists():
         return stored.read()
     return spark.read.schema(stored.schema).parquet(_plain_path(data, name))
@@ -44,18 +48,11 @@ def stored_columns(spark: SparkSession, data: TableSource, name: str) -> list[tu
     """The column names and types that a table really has, whatever is declared for it."""
     if isinstance(data, Mapping):
         return data[name].dtypes
-    stored = Table(spark, f"{data}/{name}", schemas.ddl(name))
+    stored = Table(spark, f"{data}/{name}", schemas.ddl(name), log=CommitLog(spark, data))
     rows = stored.read() if stored.exists() else spark.read.parquet(_plain_path(data, name))
     return rows.dtypes
 
 
-@dataclass(frozen=True)
-class _Commit:
-    number: int
-    folders: list[str]
-    labels: list[str]
-
-
 @dataclass(frozen=True)
 class Draft:
     """Rows that are written but not yet part of their table.
@@ -93,8 +90,10 @@ class Draft:
 class Table:
     """A table made of the subfolders that its latest commit lists.
 
-    With ``dated_by``, each write is split by the month of that column, so that jobs can read or
-    rewrite single months. ``on_commit`` is called with the table after each change.
+    Each write is split by the month of the column ``dated_by``, or into ``buckets`` by a hash of the
+    columns ``bucketed_by``, so that jobs can read or rewrite single parts. A table must always be
+    opened with the same split. Tables that change together share a ``log``. With ``keep_open``,
+    there is always an ``open_folder``.
     """
 
     def __init__(
@@ -103,28 +102,40 @@ class Table:
         location: str,
         schema: str,
         dated_by: str | None = None,
-        on_commit: Callable[["Table"], None] | None = None,
+        bucketed_by: Sequence[str] = (),
+        buckets: int = 16,
+        log: CommitLog | None = None,
+        keep_open: bool = False,
     ):
         self.spark = spark
         self.location = location
         self.schema = schema
         self._dated_by = dated_by
-        self._on_commit = on_commit
-        self._own_versions: list[list[str]] = []
+        self._bucketed_by = bucketed_by
+        self._buckets = buckets
+        self._log = log or CommitLog(spark, location)
+        self._name = location.rpartition("/")[2] if log else "table"
+        self._keep_open = keep_open
+        self._own_folders: set[str] = set()
+        self._retired: list[set[str]] = []
 
     @classmethod
-    def scratch(cls, spark: SparkSession, schema: str, dated_by: str | None = None) -> "Table":
+    def scratch(cls, spark: SparkSession, schema: str, **split) -> "Table":
         """An empty table in a working folder."""
-        return cls(spark, new_folder(spark, "table"), schema, dated_by)
+        return cls(spark, new_folder(spark, "table"), schema, **split)
+
+    @property
+    def is_split(self) -> bool:
+        return bool(self._dated_by or self._bucketed_by)
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
-        return self._latest_commit().number > 0
+        return self._name in self._log.versions()
 
     def create(self) -> None:
-        """Start the table with one empty subfolder, unless it exists."""
-        if not self.exists():
-            self.commit([self._empty_folder()])
+        """Give the table an open folder unless it has one. Its rows stay."""
+        if not self.open_folder():
+            self.commit([*self.folders(), self._empty_folder()])
 
     def read(self, also: str = "") -> DataFrame:
         """The current rows. ``also`` declares columns that jobs wrote beside the table's own."""
@@ -139,16 +150,26 @@ class Table:
 
     def folders(self) -> list[str]:
         """The subfolders that hold the current rows."""
-        return self._latest_commit().folders
+        return self._version().folders
 
-    def folders_of_months(self, rows: DataFrame) -> list[str]:
-        """The current subfolders that can hold rows of the same months as these rows."""
-        if not self._dated_by:
+    def open_folder(self) -> str | None:
+        """A current subfolder that may hold rows of any month or bucket."""
+        return next((folder for folder in self.folders() if not _part_of(folder)), None)
+
+    def folders_for(self, rows: DataFrame) -> list[str]:
+        """The current subfolders that can hold rows of the same months or buckets as these."""
+        if not self.is_split:
             return self.folders()
-        dates = rows.select(self._dated_by).distinct()
-        months = set(dates.agg(F.collect_set(self._month().cast("string"))).first()[0])
-        parts = {folder: folder.partition("/part=")[2] for folder in self.folders()}
-        return [folder for folder, part in parts.items() if part in months or not part]
+        values = rows.select(self._dated_by).distinct() if self._dated_by else rows
+        parts = {"", *values.agg(F.collect_set(self._part().cast("string"))).first()[0]}
+        return [folder for folder in self.folders() if _part_of(folder) in parts]
+
+    def folders_since(self, rows: DataFrame) -> list[str]:
+        """The current subfolders that can hold rows from the earliest of these rows' dates on."""
+        if not self._dated_by:
+            return self.folders_for(rows)
+        first = rows.agg(F.min(self._part())).first()[0] or _NO_MONTH
+        return [folder for folder in self.folders() if int(_part_of(folder) or first) >= first]
 
     def unused_folders(self) -> list[str]:
         """The paths of earlier versions and abandoned writes, for a retention job to remove."""
@@ -161,7 +182,7 @@ class Table:
 
     def labels(self) -> list[str]:
         """The labels of the commits since the table last started over, oldest first."""
-        return self._latest_commit().labels
+        return self._version().labels
 
     def replace(self, rows: DataFrame, label: str = "") -> None:
         """Make the rows the table's content. Earlier versions stay on disk.
@@ -176,16 +197,21 @@ class Table:
         if label not in self.labels():
             self.draft(rows).append(label)
 
-    def roll_over(self, rows: DataFrame) -> None:
-        """Replace the content as a stream does after each batch, without piling up versions.
+    def roll_over(
+        self, rows: DataFrame, outdated: Sequence[str] | None = None, label: str = ""
+    ) -> None:
+        """Put the rows in place of some subfolders, or of all, as a stream does after each batch.
 
-        Of the versions that this object wrote, only the last few stay, for readers still at work.
+        What this object wrote itself is removed a few versions later, when readers are done with it.
         """
-        draft = self.draft(rows)
-        draft.replace()
-        self._own_versions.append(draft.folders)
-        if len(self._own_versions) > _VERSIONS_KEPT:
-            for folder in self._own_versions.pop(0):
+        current = self.folders()
+        replaced = set(current if outdated is None else outdated)
+        written = self.draft(rows).folders
+        self.commit([*(folder for folder in current if folder not in replaced), *written], label)
+        self._retired.append(replaced & self._own_folders)
+        self._own_folders = self._own_folders - replaced | set(written)
+        if len(self._retired) >= _VERSIONS_KEPT:
+            for folder in self._retired.pop(0):
                 filesystem, path = files.hadoop_path(self.spark, f"{self.location}/{folder}")
                 filesystem.delete(path, True)
 
@@ -196,10 +222,10 @@ class Table:
         """
         name = _new_name()
         path = f"{self.location}/{name}"
-        if not self._dated_by and set_aside is None:
+        if not self.is_split and set_aside is None:
             rows.write.parquet(path)
             return Draft(self, [name], [], rows.schema)
-        part = self._month()
+        part = self._part()
         if set_aside is not None:
             part = F.when(set_aside, _SET_ASIDE).otherwise(part)
         rows.withColumn("part", part).write.partitionBy("part").parquet(path)
@@ -210,26 +236,24 @@ class Table:
 
     def commit(self, folders: Sequence[str], label: str = "", start_over: bool = False) -> None:
         """Make these subfolders the table's content, in one step."""
-        latest = self._latest_commit()
-        labels = ([] if start_over else latest.labels) + ([label] if label else [])
-        commit = _Commit(latest.number + 1, list(folders), labels)
-        path = f"{self.location}/_commits/{commit.number:010d}.json"
-        files.write_text(self.spark, path, json.dumps(asdict(commit), indent=1))
-        if self._on_commit:
-            self._on_commit(self)
-
-    def _latest_commit(self) -> _Commit:
-        folder = f"{self.location}/_commits"
-        name = files.last_name(self.spark, folder, "*.json")
-        if name is None:
-            return _Commit(number=0, folders=[], labels=[])
-        return _Commit(**json.loads(files.read_text(self.spark, f"{folder}/{name}")))
+        labels = [] if start_over else self.labels()
+        stream, mark, _ = label.rpartition(BATCH_MARK)
+        if mark:
+            labels = [earlier for earlier in labels if not earlier.startswith(stream + mark)]
+        if self._keep_open and all(map(_part_of, folders)):
+            folders = [*folders, self._empty_folder()]
+        self._log.record(self._name, Version(list(folders), [*labels, label] if label else labels))
+
+    def _version(self) -> Version:
+        return self._log.versions().get(self._name, Version([], []))
 
     def _parts(self, name: str) -> list[str]:
         children = files.list_names(self.spark, f"{self.location}/{name}")
         return [f"{name}/{child}" for child in children if child.startswith("part=")]
 
-    def _month(self) -> Column:
+    def _part(self) -> Column:
+        if self._bucketed_by:
+            return F.pmod(F.xxhash64(*self._bucketed_by), F.lit(self._buckets))
         if not self._dated_by:
             return F.lit(_NO_MONTH)
         date = F.col(self._dated_by).try_cast("date")
@@ -241,6 +265,10 @@ class Table:
         return name
 
 
+def _part_of(folder: str) -> str:
+    return folder.partition("/part=")[2]
+
+
 def _new_name() -> str:
     return uuid.uuid4().hex[-12:]
 

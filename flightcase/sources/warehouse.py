@@ -1,21 +1,20 @@
 """The star schema on disk, optionally published in Spark's catalog."""
 
-import threading
 import uuid
-from collections.abc import Iterable
-from functools import partial
+from collections.abc import Iterable, Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flightcase import schemas
+from flightcase.operators.numbering import highest_id, number_rows
 from flightcase.session import run_for_each
-from flightcase.sources import files
+from flightcase.sources import catalog, files
+from flightcase.sources.commits import CommitLog
 from flightcase.sources.tables import Draft, Table, TableSource, read_table
 from flightcase.workspace import new_folder, on_release
 
-# Tables are written side by side, and each may be the first to need its namespace.
-_catalog_lock = threading.Lock()
-
 
 class Warehouse:
     """Four dimensions, two facts and the quarantine tables under one folder.
@@ -29,6 +28,7 @@ class Warehouse:
         self.spark = spark
         self.location = files.qualified(spark, location)
         self.namespace = namespace
+        self._log = CommitLog(spark, self.location, self._publish)
 
     @classmethod
     def scratch(cls, spark: SparkSession, in_catalog: bool = False) -> "Warehouse":
@@ -49,27 +49,40 @@ class Warehouse:
 
     def create(self) -> None:
         """Create the namespace and those star tables that are missing; filled ones stay."""
+        ready = [name for name in schemas.STAR_TABLES if self.table(name).open_folder()]
+        self._publish(ready)
+        with self.transaction():
+            for name in schemas.STAR_TABLES:
+                self.table(name).create()
+
+    def transaction(self) -> AbstractContextManager[None]:
+        """Let all writes of a block take effect together when it ends, or not at all.
 
-        def create_table(name: str) -> None:
-            table = self.table(name)
-            if table.exists():
-                self._publish(name, table)
-            else:
-                table.create()
+        Until then, only this object's readers see them.
+        """
+        return self._log.transaction()
 
-        run_for_each(self.spark, create_table, schemas.STAR_TABLES)
+    def snapshot(self) -> dict[str, DataFrame]:
+        """All tables as of one commit, as ``data`` for a query that may run during a load."""
+        versions = self._log.versions().items()
+        return {name: self.table(name).read_folders(version.folders) for name, version in versions}
 
     def catalog_name(self, name: str) -> str:
         """The name under which SQL and ``spark.table`` find a star table."""
         if not self.namespace:
             raise ValueError("This warehouse has no namespace in the catalog.")
-        return f"{_identifier(self.namespace)}.{name}"
+        return catalog.qualified_name(self.namespace, name)
 
     def table(self, name: str) -> Table:
         """One of the tables. Facts are stored by month, so that corrections rewrite little."""
-        dated_by = "date" if name.startswith("fact_") else None
-        publish = partial(self._publish, name)
-        return Table(self.spark, f"{self.location}/{name}", schemas.ddl(name), dated_by, publish)
+        return Table(
+            self.spark,
+            f"{self.location}/{name}",
+            schemas.ddl(name),
+            dated_by="date" if name.startswith("fact_") else None,
+            log=self._log,
+            keep_open=bool(self.namespace),
+        )
 
     def read(self, name: str) -> DataFrame:
         """The current rows of a table."""
@@ -94,40 +107,46 @@ class Warehouse:
         stored = self.read(name)
         self.append(name, rows.select(stored.columns).subtract(stored))
 
-    def _publish(self, name: str, table: Table) -> None:
-        """Point the catalog's entry for a star table at its current folders."""
-        if not self.namespace or name not in schemas.STAR_TABLES:
-            return
-        target, folders = self.catalog_name(name), table.folders()
-        origin = f"Published from {table.location}"
-        sql, catalog = self.spark.sql, self.spark.catalog
-        with _catalog_lock:
-            if not catalog.tableExists(target):
-                home = _literal(self.location)
-                sql(f"CREATE NAMESPACE IF NOT EXISTS {_identifier(self.namespace)} LOCATION {home}")
-                # A metastore makes a folder of a new table's location, so it must be no pattern.
-                first = _literal(f"{table.location}/{folders[0]}")
-                sql(
-                    f"CREATE TABLE {target} ({table.schema}) USING parquet "
-                    f"COMMENT {_literal(origin)} LOCATION {first}"
-                )
-            elif catalog.getTable(target).description != origin:
-                raise ValueError(f"{target} exists, and does not belong to this warehouse.")
-            pattern = "{" + ",".join(folders) + "}" if len(folders) > 1 else folders[0]
-            sql(f"ALTER TABLE {target} SET LOCATION {_literal(f'{table.location}/{pattern}')}")
+    def insert(self, name: str, columns: Sequence[str], rows: DataFrame, label: str = "") -> None:
+        """Append rows to some columns of a star table, which gives each row its id.
+
+        As in ``INSERT INTO name (columns) SELECT``, the rows' columns bind by position. Ids continue
+        by ones from the highest stored id, in the order of the rows if these are sorted. Optional
+        columns that are left out become null; a null in any other column fails the insert.
+        """
+        _check_insert(name, columns, len(rows.columns))
+        key = schemas.id_column(name)
+        numbered = number_rows(rows.toDF(*columns), None, key, highest_id(self.read(name), key))
+
+        def value(column: str) -> Column:
+            if column in schemas.OPTIONAL_COLUMNS:
+                return F.col(column) if column in columns else F.lit(None)
+            return F.coalesce(column, F.raise_error(f"{name}.{column} must not be null."))
+
+        complete = numbered.select(*(value(column).alias(column) for column in schemas.TABLES[name]))
+        self.append(name, complete, label)
+
+    def _publish(self, changed: list[str]) -> None:
+        tables = {name: self.table(name) for name in schemas.STAR_TABLES if name in changed}
+        if self.namespace and tables:
+            catalog.publish(self.spark, self.namespace, self.location, tables)
+
+
+def _check_insert(name: str, columns: Sequence[str], values: int) -> None:
+    if name not in schemas.STAR_TABLES:
+        raise ValueError(f"{name} is none of the tables {', '.join(schemas.STAR_TABLES)}.")
+    fillable = set(schemas.TABLES[name]) - {schemas.id_column(name)}
+    if unknown := set(columns) - fillable:
+        raise ValueError(f"An insert into {name} cannot name {', '.join(sorted(unknown))}.")
+    if omitted := fillable - set(columns) - schemas.OPTIONAL_COLUMNS:
+        raise ValueError(f"An insert into {name} must name {', '.join(sorted(omitted))}.")
+    if not len(set(columns)) == len(columns) == values:
+        raise ValueError(f"Rows of {values} values need as many different columns, not {columns}.")
 
 
 def _conform(rows: DataFrame, name: str) -> DataFrame:
     """The table's columns by name and in its types, then any others, which record provenance."""
     columns = schemas.TABLES[name]
     typed = [f"CAST({column} AS {data_type}) AS {column}" for column, data_type in columns.items()]
-    extra = [_identifier(column) for column in rows.columns if column not in columns]
+    extra = [catalog.identifier(column) for column in rows.columns if column not in columns]
     return rows.selectExpr(*typed, *extra)
-
-
-def _identifier(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
-def _literal(value: str) -> str:
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"

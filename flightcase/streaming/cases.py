@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from flightcase.operators.sizing import narrow_to
 from flightcase.operators.stacking import union_all
+from flightcase.operators.versions import latest_per_key
 from flightcase.schemas import CASE_KEY, COUNTY, ddl
 from flightcase.session import run_together
 from flightcase.sources.tables import Table, TableSource, read_table
@@ -29,7 +31,10 @@ _COUNTS = ("cases", "deaths")
 
 
 def latest_count_keeper(records: DataFrame, latest_counts: Table) -> DataStreamWriter:
-    """Keep each county's record with the latest date; a late one never displaces a newer one."""
+    """Keep each county's record with the latest date; a late one never displaces a newer one.
+
+    If the table is bucketed by county, a batch rewrites only the buckets that it changes.
+    """
     columns = ("date", "record_id", *_COUNTS)
     latest = F.max(F.struct(*columns))
     per_county = records.groupBy(*COUNTY).agg(
@@ -82,28 +87,40 @@ def find_revisions(records: DataFrame) -> DataFrame:
     )
 
 
-def revision_watcher(records: DataFrame, history: Table, alerts: Table) -> DataStreamWriter:
+def revision_watcher(
+    records: DataFrame, history: Table, newest: Table, alerts: Table
+) -> DataStreamWriter:
     """Append an alert for each revising record; batches must come in ascending ``record_id``.
 
-    Lateness has no limit, so what was reported lives in the ``history`` table and not in executor
-    state. A batch reads only the part of it from its own earliest date on.
+    Lateness has no limit, so what was reported lives in tables and not in executor state.
+    ``history`` holds the closing records of all county-days, and is best dated by ``date``.
+    ``newest`` holds one record of each county's latest day, and is best bucketed by county. Only
+    the stored records of a batch's own county-days and counties are shuffled.
     """
 
     def watch(batch: DataFrame, batch_id: int) -> None:
         label = batch_label(batch, batch_id)
-        first_id, first_date = batch.agg(F.min("record_id"), F.min("date").cast("string")).first()
+        first_id, months, buckets = run_together(
+            batch.sparkSession,
+            lambda: batch.agg(F.min("record_id")).first()[0],
+            lambda: history.folders_for(batch),
+            lambda: newest.folders_for(batch),
+        )
         if first_id is None:
             return
-        is_new = F.col("record_id") >= first_id
-        known = history.read().where((F.col("date") >= first_date) & ~is_new)
-        revisions = find_revisions(batch.unionByName(known)).where(is_new)
+        latest_days = newest.read_folders(buckets)
+        same_days = narrow_to(history.read_folders(months), batch, CASE_KEY)
+        compared = union_all([batch, same_days, narrow_to(latest_days, batch, COUNTY)])
+        # The alerts come first, so that a repeated batch never raises them from its own traces.
+        alerts.append(find_revisions(compared).where(F.col("record_id") >= first_id), label)
         closings = batch.groupBy(*CASE_KEY).agg(
             F.max("record_id").alias("record_id"), *_counts_of(F.max_by)
         )
+        advanced = latest_per_key(latest_days.unionByName(closings), COUNTY, "date")
         run_together(
             batch.sparkSession,
-            lambda: alerts.append(revisions, label),
             lambda: history.append(closings, label),
+            lambda: newest.roll_over(advanced, buckets),
         )
 
     return records.writeStream.foreachBatch(watch)
@@ -111,7 +128,7 @@ def revision_watcher(records: DataFrame, history: Table, alerts: Table) -> DataS
 
 def stream_latest_county_counts(spark: SparkSession, data: TableSource) -> DataFrame:
     """Keep each county's current cases and deaths from a feed with late and corrected records."""
-    latest_counts = Table.scratch(spark, LATEST_COUNTS_SCHEMA)
+    latest_counts = Table.scratch(spark, LATEST_COUNTS_SCHEMA, bucketed_by=COUNTY)
     replay(
         lambda records: latest_count_keeper(records, latest_counts),
         read_table(spark, data, "fact_case"),
@@ -125,9 +142,11 @@ def stream_case_revisions(spark: SparkSession, data: TableSource) -> DataFrame:
     ``kind`` is ``repeat`` or ``correction`` if the day was reported before, and ``late`` if only a
     later day was. ``cases_change`` is measured against the day's previous record.
     """
-    history, alerts = Table.scratch(spark, HISTORY_SCHEMA), Table.scratch(spark, ALERTS_SCHEMA)
+    history = Table.scratch(spark, HISTORY_SCHEMA, dated_by="date")
+    newest = Table.scratch(spark, HISTORY_SCHEMA, bucketed_by=COUNTY)
+    alerts = Table.scratch(spark, ALERTS_SCHEMA)
     replay(
-        lambda records: revision_watcher(records, history, alerts),
+        lambda records: revision_watcher(records, history, newest, alerts),
         read_table(spark, data, "fact_case"),
     )
     return alerts.read()

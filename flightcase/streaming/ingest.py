@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from flightcase.functions.text import text
+from flightcase.operators.sizing import narrow_to
 from flightcase.operators.stacking import union_all
 from flightcase.plans.loading.dimensions import Dimensions, stored_dimensions
 from flightcase.plans.loading.flights import FlightAppender
@@ -32,11 +33,13 @@ def line_deduplicator(lines: DataFrame, distinct_lines: Table) -> DataStreamWrit
 
     Without a limit on lateness, ``dropDuplicates`` would hold the whole feed in executor state.
     Here the output table is the memory. Copies share their date, so if the table is dated by
-    ``fl_date``, a batch is compared only with the months that it mentions.
+    ``fl_date``, a batch scans only the months that it mentions. Stored lines that cannot be among
+    its own are dropped in that scan, before any shuffle.
     """
 
     def append_unseen(batch: DataFrame, batch_id: int) -> None:
-        seen = distinct_lines.read_folders(distinct_lines.folders_of_months(batch))
+        nearby = distinct_lines.read_folders(distinct_lines.folders_for(batch))
+        seen = narrow_to(nearby, batch, KEPT_FLIGHT_FIELDS)
         unseen = batch.distinct().join(seen, batch.columns, "left_anti")
         distinct_lines.append(unseen, batch_label(batch, batch_id))
 

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from flightcase.operators.versions import upsert
-from flightcase.sources.tables import Table
+from flightcase.sources.tables import BATCH_MARK, Table
+from flightcase.workspace import materialize, scratch_folder
 
 
 def batch_label(batch: DataFrame, batch_id: int) -> str:
@@ -14,7 +15,18 @@ def batch_label(batch: DataFrame, batch_id: int) -> str:
     query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
     if query_id is None:
         raise RuntimeError("A batch has a label only inside foreachBatch.")
-    return f"{query_id}-{batch_id}"
+    return f"{query_id}{BATCH_MARK}{batch_id}"
+
+
+def upsert_into(table: Table, changes: DataFrame, keys: Sequence[str]) -> None:
+    """Replace or add rows by key. Of a table that is split by its keys, other parts are not read."""
+    if not table.is_split:
+        table.roll_over(upsert(table.read(), changes, keys))
+        return
+    with scratch_folder(table.spark, "changes") as folder:
+        changes = materialize(changes, folder)
+        outdated = table.folders_for(changes)
+        table.roll_over(upsert(table.read_folders(outdated), changes, keys), outdated)
 
 
 def upserting(
@@ -26,7 +38,7 @@ def upserting(
     """Upsert the groups that each batch changes. They carry totals, so a repeat is harmless."""
 
     def write(changes: DataFrame, batch_id: int) -> None:
-        table.roll_over(upsert(table.read(), changes, keys))
+        upsert_into(table, changes, keys)
         if afterwards:
             afterwards()
 

@@ -1,6 +1,6 @@
 """Live traffic figures. State is kept per day or per spell, never per flight."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -11,7 +11,7 @@ from flightcase.plans.reports.daily import departures_and_new_cases
 from flightcase.plans.reports.grains import STATE_DAY
 from flightcase.sources.tables import Table, TableSource, read_table
 from flightcase.streaming.replay import replay
-from flightcase.streaming.sinks import upserting
+from flightcase.streaming.sinks import batch_label, upserting
 
 STATE_DEPARTURES_SCHEMA = (
     "date date, state_id bigint, name string, number_of_flights bigint, cancelled_flights bigint"
@@ -26,9 +26,8 @@ AIRPORT_DAYS_SCHEMA = (
 SPELLS_SCHEMA = "tail_number string, first_date date, last_date date, flights bigint, miles bigint"
 
 WINDOW_DAYS = 7
-# Flights up to seven days apart share a spell; the half day keeps the limit clear of any date.
-SPELL_GAP = "7 days 12 hours"
-_SECONDS_PER_DAY = 86_400
+# Flights up to this many days apart share a spell.
+SPELL_GAP_DAYS = 7
 
 
 def departure_counter(flights: DataFrame, states: DataFrame, counts: Table) -> DataStreamWriter:
@@ -95,26 +94,46 @@ def sliding_windows(airport_days: DataFrame) -> DataFrame:
     )
 
 
+def join_spells(spells: DataFrame) -> DataFrame:
+    """Unite an aircraft's spells that overlap or lie at most ``SPELL_GAP_DAYS`` apart."""
+    in_order = Window.partitionBy("tail_number").orderBy("first_date")
+    busy_until = F.max("last_date").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        spells.withColumn("follows_gap", F.datediff("first_date", busy_until) > SPELL_GAP_DAYS)
+        .withColumn("spell", F.count_if("follows_gap").over(in_order))
+        .groupBy("tail_number", "spell")
+        .agg(
+            F.min("first_date").alias("first_date"),
+            F.max("last_date").alias("last_date"),
+            F.sum("flights").alias("flights"),
+            F.sum("miles").alias("miles"),
+        )
+        .drop("spell")
+    )
+
+
 def spell_tracker(flights: DataFrame, spells: Table) -> DataStreamWriter:
-    """Keep each aircraft's spells in service, as session windows.
+    """Keep each aircraft's spells in service; a late flight may extend one or join two.
 
-    A late flight may join two spells into one, so each batch saves the whole set.
+    The table is the only state. A batch cannot touch spells that ended over a week before its
+    earliest flight, so if the table is dated by ``last_date``, older months are left alone.
     """
-    midnight = F.timestamp_seconds(F.unix_date("date").cast("bigint") * _SECONDS_PER_DAY)
-    sessions = (
-        flights.where(was_flown_by_known_aircraft())
-        .select(aircraft(), "date", "distance", midnight.alias("midnight"))
-        .groupBy("tail_number", F.session_window("midnight", SPELL_GAP))
-        .agg(
-            F.min("date").alias("first_date"),
-            F.max("date").alias("last_date"),
-            F.count("*").alias("flights"),
-            total("distance").alias("miles"),
+
+    def track(batch: DataFrame, batch_id: int) -> None:
+        label = batch_label(batch, batch_id)
+        if label in spells.labels() or batch.isEmpty():
+            return
+        reach = batch.select(F.date_sub("date", SPELL_GAP_DAYS).alias("last_date"))
+        outdated = spells.folders_since(reach)
+        days = (
+            batch.groupBy(aircraft(), F.col("date").alias("first_date"))
+            .agg(F.count("*").alias("flights"), total("distance").alias("miles"))
+            .withColumn("last_date", F.col("first_date"))
         )
-        .drop("session_window")
-    )
-    writer = sessions.writeStream.outputMode("complete")
-    return writer.foreachBatch(lambda batch, batch_id: spells.roll_over(batch))
+        joined = join_spells(spells.read_folders(outdated).unionByName(days))
+        spells.roll_over(joined, outdated, label)
+
+    return flights.where(was_flown_by_known_aircraft()).writeStream.foreachBatch(track)
 
 
 def stream_flights_by_state_day(spark: SparkSession, data: TableSource) -> DataFrame:
@@ -153,7 +172,7 @@ def stream_airport_seven_day_departures(spark: SparkSession, data: TableSource)
 
 def stream_aircraft_service_spells(spark: SparkSession, data: TableSource) -> DataFrame:
     """Track each aircraft's spells in service, which a week or more of parking separates."""
-    spells = Table.scratch(spark, SPELLS_SCHEMA)
+    spells = Table.scratch(spark, SPELLS_SCHEMA, dated_by="last_date")
     replay(
         lambda flights: spell_tracker(flights, spells),
         _flight_feed(spark, data, "tail_number", "cancelled", "distance"),

@@ -98,6 +98,26 @@ def settings(spark, changes: dict[str, str]):
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
+@contextmanager
+def measured_stages(spark):
+    """Yields a list that gets Spark's own figures for the stages that the block completes."""
+    context = spark.sparkContext._jsc.sc()
+    first, stages = context.dagScheduler().nextStageId(), []
+    yield stages
+    context.listenerBus().waitUntilEmpty()
+    for number in range(first, context.dagScheduler().nextStageId()):
+        stage = context.statusStore().lastStageAttempt(number)
+        if stage.numCompleteTasks():
+            stages.append(stage)
+
+
+def rows_shuffled_to_tasks(spark, stage) -> list[int]:
+    store = spark.sparkContext._jsc.sc().statusStore()
+    tasks = store.taskList(stage.stageId(), stage.attemptId(), 10_000)
+    metrics = (tasks.apply(number).taskMetrics().get() for number in range(tasks.size()))
+    return [task.shuffleReadMetrics().recordsRead() for task in metrics]
+
+
 def arrow_table(name: str, rows) -> pa.Table:
     """Rows are tuples of all columns, or dicts that get default values and ids from 1."""
     columns = INPUT_TABLES[name]

@@ -33,7 +33,7 @@ def test_a_warehouse_is_loaded_corrected_extended_and_queried(spark, run, tmp_pa
     assert "fact_flight" in run("load", first, warehouse, "--profile", "strict")
     assert " 3000|" in run("query", "total_miles", warehouse)
 
-    run("merge", second, warehouse)
+    run("merge", warehouse, "--flights", f"{second}/flights/03.csv")
     run("export", warehouse, tmp_path / "reports")
     assert (tmp_path / "reports" / "miles.csv").read_text() == "total_miles\n3050\n"
 

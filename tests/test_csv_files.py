@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 from flightcase.plans.loading.scans import set_aside_ragged
 from flightcase.schemas import LOOKUP_FIELDS
 from flightcase.sources import csv_reader, files
-from flightcase.sources.csv_reader import read_csv
+from flightcase.sources.csv_reader import CsvFiles, read_csv
 from flightcase.sources.csv_writer import (
-    original_path,
     read_report_file,
     write_field_files,
     write_line_files,
@@ -56,7 +55,7 @@ def test_ragged_lines_are_set_aside_with_their_text(spark, tmp_path):
     lines = read_csv(spark, write_files(tmp_path / "in", {"list.csv": content}), LOOKUP_FIELDS)
     complete = set_aside_ragged(lines, str(tmp_path / "aside"))
     assert rows_of(complete, *LOOKUP_FIELDS) == [("", ""), ("K1", 'x, "y" \\'), ("a", "b")]
-    aside = spark.read.parquet(str(tmp_path / "aside"))
+    aside = spark.read.parquet(str(tmp_path / "aside" / "is_ragged=true"))
     assert rows_of(aside, "ragged_line") == [("l,o,ng",), ("short",)]
 
 
@@ -75,41 +74,67 @@ def test_line_ids_follow_file_order_however_files_are_split(
     }
     with settings(spark, splitting):
         found = rows_of(read_csv(spark, write_files(tmp_path, contents), LOOKUP_FIELDS))
-    assert [row[3] for row in found] == sum(expected.values(), [])
+    assert [row[2] for row in found] == sum(expected.values(), [])
     assert len({row[0] for row in found}) == len(found)
 
 
-def test_fields_survive_the_trip_through_a_file_in_parts(spark, tmp_path):
-    rows = frame(spark, "raw_states", [(n, name, name) for n, name in enumerate(NAMES)])
-    write_field_files(rows.repartition(3), F.lit("states.csv"), LOOKUP_FIELDS, str(tmp_path))
-    lines = read_csv(spark, str(tmp_path), LOOKUP_FIELDS)
-    assert len(files.list_files(spark, str(tmp_path))) == 3
-    assert rows_of(lines, "file_name", *LOOKUP_FIELDS) == [
-        ("states.csv", name, name) for name in sorted(NAMES)
-    ]
+def test_a_line_of_white_space_is_set_aside_and_only_an_empty_one_ignored(spark, tmp_path):
+    folder = write_files(tmp_path, {"list.csv": "a,b\n   \n\n\t\r\n\r\nB\n , \n"})
+    lines = rows_of(read_csv(spark, folder, LOOKUP_FIELDS), "line_id", "code", "ragged_line")
+    assert [line[1:] for line in lines] == [("", "   "), ("", "\t"), ("", "B"), (" ", None)]
+
+
+@pytest.mark.parametrize("split_bytes", ["300", "128m"])
+def test_exactly_the_first_line_is_skipped_whatever_it_says(spark, tmp_path, split_bytes):
+    body = [f"K{line}" for line in range(100)]
+    headers = {"a": "", "b": "\r", "c": "  ", "d": "K0,x"}
+    contents = {name: f"{first}\n" + ",x\n".join([*body, ""]) for name, first in headers.items()}
+    splitting = {"spark.sql.files.maxPartitionBytes": split_bytes}
+    with settings(spark, splitting | {"spark.sql.files.maxPartitionNum": "1"}):
+        assert codes(spark, write_files(tmp_path, contents)) == body * len(headers)
+
+
+def test_files_keep_their_exact_names_and_are_told_apart_across_folders(spark, tmp_path):
+    names = ["2020/a~202001", "2020/a~202002", "2021/a~202001"]
+    folder = write_files(tmp_path, dict.fromkeys(names, "header\nK1,x\n"))
+    lines = read_csv(spark, [f"{folder}/2020", f"{folder}/{names[2]}"], LOOKUP_FIELDS)
+    assert rows_of(lines, "file_name") == [(name,) for name in names]
+    found = CsvFiles.at(spark, f"{folder}/2020").members
+    assert [file.name for file in found] == ["a~202001", "a~202002"]
+
+
+def test_fields_and_their_order_survive_the_trip_through_a_file_in_parts(spark, tmp_path):
+    names = [*NAMES, "New\nTown", "a\r\nb\r", "\n", "100%", "%,", "%25", "%\n"]
+    rows = frame(spark, "raw_states", [(n, name, name) for n, name in enumerate(names)])
+    rows = rows.repartition(3).withColumn("file_name", F.lit("states.csv"))
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        written = write_field_files(rows, LOOKUP_FIELDS, str(tmp_path / "out"), order="line_no")
+    assert len(written.members) > 1
+    assert all(Path(file.path).name.startswith("part-") for file in written.members)
+    lines = rows_of(written.read(LOOKUP_FIELDS))
+    assert [line[1:] for line in lines] == [("states.csv", name, name, None) for name in names]
 
 
 def test_archived_lines_are_restored_byte_for_byte(spark, tmp_path):
-    archive = [(9, "a/_x.csv", "K2,b"), (2, "a/_x.csv", "Code,Name\r"), (5, "a/_x.csv", "")]
-    write_line_files(frame(spark, "drop_lines", archive), str(tmp_path))
-    assert (tmp_path / "a/_x.csv").read_bytes() == b"Code,Name\r\n\nK2,b\n"
+    archive = [(9, "a/_x.csv", "K2,b"), (2, "a/_x.csv", " \r"), (5, "a/_x.csv", "")]
+    (file,) = write_line_files(frame(spark, "drop_lines", archive), str(tmp_path / "out")).members
+    assert (file.name, files.read_text(spark, file.path)) == ("a/_x.csv", " \r\n\nK2,b\n")
 
 
-def test_a_long_archived_file_is_restored_in_parts_with_headers(spark, tmp_path):
-    archive = [(line, "big.csv", f"K{line},x") for line in range(100)]
-    write_line_files(frame(spark, "drop_lines", archive), str(tmp_path), lines_per_part=20)
-    assert len(files.list_files(spark, str(tmp_path))) == 5
-    assert sorted(codes(spark, str(tmp_path))) == sorted(f"K{line}" for line in range(1, 100))
+def test_a_long_archived_file_is_restored_in_order_in_parts_with_headers(spark, tmp_path):
+    archive = frame(spark, "drop_lines", [(n**3, "big.csv", f"K{n},x") for n in range(120)])
+    written = write_line_files(archive, str(tmp_path / "out"), lines_per_part=10)
+    assert len(written.members) == 12
+    lines = rows_of(written.read(LOOKUP_FIELDS), "line_id", "code")
+    assert [code for _, code in lines] == [f"K{n}" for n in range(1, 120)]
 
 
 def test_paths_from_the_data_cannot_leave_the_folder(spark, tmp_path):
-    paths = ["../escape.csv", "/absolute.csv", "a//b", "plain.gz"]
-    archive = [{"file_path": path, "line_text": "K1,x"} for path in paths * 2]
-    root = files.qualified(spark, str(tmp_path / "root"))
-    write_line_files(frame(spark, "drop_lines", archive), root)
-    lines = read_csv(spark, root, LOOKUP_FIELDS, recursive=True)
+    paths = ["", "../escape.csv", "/absolute.csv", "a//b", "file=(x)/y", "plain.gz"]
+    archive = frame(spark, "drop_lines", [{"file_path": p, "line_text": "K1,x"} for p in paths * 2])
+    lines = write_line_files(archive, str(tmp_path / "root")).read(LOOKUP_FIELDS)
     assert [path.name for path in tmp_path.iterdir()] == ["root"]
-    assert rows_of(lines.select(original_path(F.col("file_path"), root))) == [(p,) for p in paths]
+    assert rows_of(lines, "file_name") == [(path,) for path in paths]
 
 
 def test_a_report_file_is_sorted_and_replaced_by_the_next(spark, tmp_path):

@@ -2,6 +2,7 @@ from datetime import date
 from types import SimpleNamespace
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrameWriter
 
@@ -37,6 +38,25 @@ def test_an_existing_table_is_left_alone(spark, database):
     assert rows_of(database.read(spark, "numbers")) == [(0,), (1,)]
 
 
+def test_rows_are_appended_to_an_existing_table_whole_or_not_at_all(spark, database):
+    database.execute(
+        spark,
+        "CREATE TABLE airline (id INT GENERATED ALWAYS AS IDENTITY, "
+        "code VARCHAR(10) NOT NULL, name VARCHAR(255))",
+    )
+    for values in ("('Kite', 'K1')", "('Peña', 'P2'), (NULL, 'W9')"):
+        database.append("airline", spark.sql(f"VALUES {values} AS rows(name, code)"))
+    with pytest.raises(Py4JJavaError):
+        database.append("airline", spark.sql("VALUES ('OK'), (NULL) AS rows(code)"))
+    with pytest.raises(ValueError, match="no column title"):
+        database.append("airline", spark.sql("SELECT 'Kite' AS title"))
+
+    stored = database.read(spark, "airline")
+    assert rows_of(stored, "code", "name") == [("K1", "Kite"), ("P2", "Peña"), ("W9", None)]
+    assert rows_of(stored, "id") == [(1,), (2,), (3,)]
+    assert database.read(spark, "sys.systables").where("tabletype = 'T'").count() == 1
+
+
 def test_rows_that_a_retried_task_inserted_twice_do_not_stay(spark, database, monkeypatch):
     save = DataFrameWriter.save
 
@@ -57,7 +77,7 @@ def test_cases_go_to_the_database_that_the_caller_names(spark, database, make_ta
     )
     totals = load_cases_into_database(spark, data_dir, database)
     assert rows_of(totals) == [(date(2020, 3, 1), 4, 2, 3, 0)]
-    assert database.read(spark, "sys.systables").where("tabletype = 'T'").count() == 2
+    assert database.read(spark, "sys.systables").where("tabletype = 'T'").isEmpty()
 
 
 def test_the_session_can_name_the_database(spark):

@@ -1,5 +1,6 @@
 """From CSV files to reports, checked against figures worked out by hand."""
 
+import itertools
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
@@ -8,13 +9,16 @@ import pytest
 
 from flightcase.plans.audits.integrity import audit_foreign_keys, audit_primary_keys
 from flightcase.plans.loading import full
+from flightcase.plans.loading.cases import load_case_records
 from flightcase.plans.loading.flights import replace_flights
 from flightcase.plans.loading.full import load_delivery, load_folder
 from flightcase.plans.loading.profiles import BULK, PROFILES, STRICT
 from flightcase.plans.loading.screening import RejectedLinesError
 from flightcase.plans.reports import daily, summaries
 from flightcase.plans.reports.grains import county_days
-from flightcase.sources.delivery import Delivery
+from flightcase.sources import files
+from flightcase.sources.delivery import Delivery, UnclearInputError
+from flightcase.sources.tables import Table
 from flightcase.sources.warehouse import Warehouse
 from tests.small_delivery import CASE_HEADER, FILES, dimension_frames, edited, write_files
 from tests.support import frame, rows_of
@@ -168,7 +172,7 @@ def test_a_flight_load_that_accepts_no_bad_line_fails_before_it_writes(spark, tm
 
 
 def test_a_missing_code_list_stops_the_load(load):
-    with pytest.raises(FileNotFoundError, match="no airline list"):
+    with pytest.raises(FileNotFoundError, match="no airlines"):
         load({path: text for path, text in FILES.items() if "airlines" not in path}, BULK)
 
 
@@ -197,6 +201,96 @@ def test_a_second_load_replaces_the_first_unless_it_fails(warehouse, load, monke
     assert report(daily.flights_and_new_cases, warehouse) == MAIN_REPORT
 
 
+def test_a_reload_shows_only_the_whole_old_or_the_whole_new_warehouse(warehouse, load, monkeypatch):
+    def state_on_disk():
+        outside = Warehouse(warehouse.spark, warehouse.location)
+        return {name: outside.table(name).folders() for name in outside.snapshot()}
+
+    def look_around(write):
+        def watched(*arguments, **options):
+            seen.append(state_on_disk())
+            write(*arguments, **options)
+            seen.append(state_on_disk())
+
+        return watched
+
+    def lose_the_cluster(*arguments):
+        raise ConnectionError
+
+    load(FILES, BULK)
+    old, ranking, seen = state_on_disk(), report(summaries.airline_ranking, warehouse), []
+    reordered = edited("lookups/airlines.csv", '"K1"', '"A0","Never Flown"\n"K1"')
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(files, "write_text", lose_the_cluster)
+        load(reordered, BULK)
+    assert report(summaries.airline_ranking, warehouse) == ranking
+
+    # What a crash just before or after each table's commit, or any file's, would leave behind.
+    monkeypatch.setattr(Table, "commit", look_around(Table.commit))
+    monkeypatch.setattr(files, "write_text", look_around(files.write_text))
+    load(reordered, BULK)
+    new = state_on_disk()
+    assert all(old[name] != new[name] for name in old)
+    assert [state for state, _ in itertools.groupby(seen)] == [old, new]
+    assert report(summaries.airline_ranking, warehouse) == ranking
+
+
+def test_inputs_are_loaded_from_any_paths_and_nothing_else_is_read(warehouse, tmp_path_factory):
+    places = dict(zip(FILES, ["x/1", "x/2", "_3", "y/a.csv", "z/a.csv", "deep/er/c"]))
+    contents = {places[path]: text for path, text in FILES.items()} | {"y/b.csv": "not\nnamed"}
+    root = write_files(tmp_path_factory.mktemp("anywhere"), contents)
+    inputs = {
+        "states": f"{root}/x/1",
+        "airlines": [f"{root}/x/2"],
+        "airports": f"{root}/_3",
+        "flights": [f"{root}/y/a.csv", f"{root}/z"],
+        "cases": f"{root}/deep/er",
+    }
+    with pytest.raises(FileNotFoundError):
+        load_folder(warehouse, inputs | {"cases": f"{root}/missing"})
+    with pytest.raises(UnclearInputError, match="more than one input"):
+        load_folder(warehouse, inputs | {"states": f"{root}/x"})
+    with pytest.raises(UnclearInputError, match="counties"):
+        load_folder(warehouse, inputs | {"counties": f"{root}/y/b.csv"})
+    assert not files.exists(warehouse.spark, warehouse.location)
+    load_folder(warehouse, inputs, STRICT, fail_on_rejection=True)
+    assert report(daily.flights_and_new_cases, warehouse) == MAIN_REPORT
+
+
+@pytest.mark.parametrize("name", ["state_population.csv", "carriers.csv", "states_2021.txt"])
+def test_an_unknown_or_second_code_list_stops_the_load(load, name):
+    with pytest.raises(UnclearInputError, match=name):
+        load(FILES | {f"lookups/{name}": "a,b\nNV,3\n"}, BULK)
+
+
+def test_a_staged_field_with_a_line_break_survives_the_csv_load(spark, make_tables):
+    data_dir = make_tables(
+        raw_airlines=[(1, "K1", "Kite\nAir")],
+        raw_airports=[(1, "AAA", ""), (2, "BBB", "")],
+        raw_states=[(1, "NV", "North\nvale"), (2, "EM", "Eastmoor")],
+        raw_flights=[{}, {"origin_city_name": "New\nTown"}],
+        raw_cases=[{"state": "north\nvale"}, {"state": "North vale"}],
+    )
+    assert rows_of(full.load_warehouse_bulk(spark, data_dir))[-2:] == [
+        ("fact_case", 1, 0, 1, 5),
+        ("fact_flight", 2, 0, 0, 800),
+    ]
+
+
+def test_case_records_are_numbered_in_line_order_for_any_line_ids(spark, warehouse, make_tables):
+    line_ids = [-(2**63), 1_600_000_000_000_000_000, 2**63 - 1]
+    data_dir = make_tables(
+        raw_states=[(1, "NV", "Northvale"), (2, "N2", "NORTHVALE")],
+        raw_cases=[{"line_id": line_id} for line_id in reversed(line_ids)],
+    )
+    expected = list(itertools.product(line_ids, [1, 2]))
+    assert rows_of(load_case_records(spark, data_dir), "line_id", "state_id") == expected
+    load_delivery(warehouse, Delivery.from_tables(spark, data_dir))
+    records = warehouse.table("fact_case").read(also="line_id bigint")
+    numbered = [(number, *key) for number, key in enumerate(expected, 1)]
+    assert rows_of(records, "record_id", "line_id", "state_id") == numbered
+
+
 def test_a_correction_in_a_later_file_gets_the_higher_record_id(warehouse, load):
     correction = CASE_HEADER + "2020-03-01,Hill,Dovia,03001,11,0\n" * 50
     load(FILES | {"cases/update.csv": correction}, BULK)

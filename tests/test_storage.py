@@ -1,6 +1,7 @@
 import uuid
 from datetime import date
 from types import SimpleNamespace
+from urllib.parse import unquote
 
 import pytest
 from pyspark.errors import PySparkException
@@ -90,7 +91,7 @@ def test_a_dated_table_can_be_read_by_month(spark, tmp_path):
     days = ["2020-01-31", "2020-02-01", "2020-02-29", "2021-02-01", "no date", None]
     table.append(spark.createDataFrame(list(enumerate(days)), schema))
     wanted = spark.createDataFrame([(0, "2020-02-10"), (0, "")], schema)
-    assert ids(table.read_folders(table.folders_of_months(wanted))) == [1, 2, 4, 5]
+    assert ids(table.read_folders(table.folders_for(wanted))) == [1, 2, 4, 5]
 
 
 def test_rolling_over_removes_only_versions_of_the_same_run(spark, table):
@@ -142,12 +143,79 @@ def test_the_catalog_follows_appends_and_replacements(spark, published):
     flights = frame(spark, "fact_flight", [{"date": date(2020, month, 1)} for month in (1, 2, 3)])
     published.replace("fact_flight", flights.where("flight_id < 3"))
     published.append("fact_flight", flights.where("flight_id = 3"))
-    assert rows_of(spark.table(name)) == rows_of(flights)
+    assert rows_of(spark.table(name), *flights.columns) == rows_of(flights)
     published.replace("fact_flight", flights.where("flight_id = 2"))
     assert ids(spark.table(name)) == [2]
     assert ids(read_table(spark, published.location, "fact_flight")) == [2]
 
 
+def test_a_published_fact_keeps_one_location_and_takes_sql_inserts(spark, published):
+    name = published.catalog_name("fact_case")
+    for month in range(1, 9):
+        record = {"record_id": month, "date": date(2020, month, 1)}
+        published.append("fact_case", frame(spark, "fact_case", [record]))
+    details = spark.sql(f"DESCRIBE EXTENDED {name}").where("col_name = 'Location'")
+    assert unquote(details.first().data_type) == f"{published.location}/fact_case"
+
+    columns = ", ".join(STAR_TABLES["fact_case"])
+    spark.sql(f"INSERT INTO {name} ({columns}) VALUES (9, DATE '2020-02-02', 1, 0, 1, 1)")
+    assert ids(spark.table(name)) == ids(published.read("fact_case")) == list(range(1, 10))
+
+
+def test_the_writes_of_a_transaction_are_seen_together_or_never(spark, warehouse):
+    outside = Warehouse(spark, warehouse.location)
+
+    def write_both():
+        warehouse.append("dim_county", frame(spark, "dim_county", [(1, "Lake")]))
+        warehouse.append("fact_case", frame(spark, "fact_case", [{}]))
+        assert ids(warehouse.read("dim_county")) == [1]
+        assert outside.snapshot() == {}
+
+    with pytest.raises(ConnectionError), warehouse.transaction():
+        write_both()
+        raise ConnectionError
+    with warehouse.transaction():
+        write_both()
+    assert {name: ids(rows) for name, rows in outside.snapshot().items()} == {
+        "dim_county": [1],
+        "fact_case": [1],
+    }
+
+
+def test_inserts_into_named_columns_continue_the_ids(spark, warehouse):
+    warehouse.replace("dim_airline", frame(spark, "dim_airline", [(2, "K1", ""), (7, "K2", "")]))
+    stored_files = set(warehouse.read("dim_airline").inputFiles())
+    rows = spark.sql("VALUES ('Kite', 'K1'), ('Wren', 'W9') ORDER BY 1 DESC")
+    for _ in range(2):
+        warehouse.insert("dim_airline", ["name", "code"], rows)
+    assert rows_of(warehouse.read("dim_airline"))[2:] == [
+        (8, "W9", "Wren"),
+        (9, "K1", "Kite"),
+        (10, "W9", "Wren"),
+        (11, "K1", "Kite"),
+    ]
+    assert stored_files < set(warehouse.read("dim_airline").inputFiles())
+
+
+def test_an_insert_into_a_fact_may_leave_out_optional_columns_only(spark, warehouse):
+    flight = frame(spark, "fact_flight", [{}]).drop("flight_id", "air_time", "cancelled")
+    warehouse.insert("fact_flight", flight.columns, flight)
+    with pytest.raises(PySparkException, match="tail_number must not be null"):
+        warehouse.insert("fact_flight", flight.columns, flight.replace("N1", None))
+    assert rows_of(warehouse.read("fact_flight"), "flight_id", "air_time", "distance") == [
+        (1, None, 400)
+    ]
+
+
+@pytest.mark.parametrize(
+    "columns", [["code", "title"], ["code"], ["airline_id", "code", "name"], ["code", "name", "name"]]
+)
+def test_an_insert_with_wrong_columns_is_refused_before_any_write(spark, warehouse, columns):
+    with pytest.raises(ValueError):
+        warehouse.insert("dim_airline", columns, spark.range(1).select(["id"] * len(columns)))
+    assert not files.exists(spark, warehouse.location)
+
+
 def test_appended_columns_are_matched_by_name(spark, warehouse):
     warehouse.append("dim_county", spark.sql("SELECT 'Lake' AS name, 1 AS county_id"))
     assert rows_of(warehouse.read("dim_county")) == [(1, "Lake")]

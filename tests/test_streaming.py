@@ -56,16 +56,16 @@ def test_crashes_around_a_commit_lose_and_repeat_nothing(spark, odd_dir, monkeyp
 
 @pytest.mark.parametrize("batches", [1, 7])
 def test_alerts_do_not_depend_on_batch_boundaries(spark, odd_dir, batches):
-    history = Table.scratch(spark, cases.HISTORY_SCHEMA)
+    history, newest = (Table.scratch(spark, cases.HISTORY_SCHEMA) for _ in range(2))
     alerts = Table.scratch(spark, cases.ALERTS_SCHEMA)
     records = read_table(spark, odd_dir, "fact_case")
-    watcher = partial(cases.revision_watcher, history=history, alerts=alerts)
+    watcher = partial(cases.revision_watcher, history=history, newest=newest, alerts=alerts)
     replay.replay(watcher, records, batches=batches)
     assert_matches_sql(alerts.read(), odd_dir, plain_sql(cases.stream_case_revisions))
 
 
 def test_spells_do_not_depend_on_arrival_order(spark, odd_dir):
-    spells = Table.scratch(spark, traffic.SPELLS_SCHEMA)
+    spells = Table.scratch(spark, traffic.SPELLS_SCHEMA, dated_by="last_date")
     flights = read_table(spark, odd_dir, "fact_flight")
     shuffled = flights.withColumn("flight_id", F.hash("flight_id"))
     replay.replay(lambda feed: traffic.spell_tracker(feed, spells), shuffled, batches=4)
