@@ -1,6 +1,6 @@
 """Reports on the county case counters, which skip days, fall, and arrive more than once."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from flightcase.functions.periods import month_of, week_of
@@ -30,6 +30,27 @@ def county_daily_changes(spark: SparkSession, data: TableSource) -> DataFrame:
     return changes.withColumn("is_decrease", F.col("has_previous_day") & has_fallen)
 
 
+def repair_county_series(spark: SparkSession, data: TableSource) -> DataFrame:
+    """Each county's counters for every day from its first record to its last, never falling.
+
+    A counter that is not positive counts as unreported, because blanks were stored as 0. A recount
+    lowers all earlier days that lie above it. Growth between two reports is spread evenly over the
+    days between them, rounded down; before the first there are no cases, and after the last no more.
+    """
+    next_record = F.lead("date").over(timeline(COUNTY))
+    counters = ("cases", "deaths")
+    days = (
+        county_days(read_table(spark, data, "fact_case"))
+        .withColumn("last_day", F.coalesce(F.date_sub(next_record, 1), "date"))
+        .withColumn("offset", F.explode(F.sequence(F.lit(0), F.datediff("last_day", "date"))))
+        .withColumns({"date": F.date_add("date", "offset"), "has_record": F.col("offset") == 0})
+        .withColumns({counter: _lowest_later_report(counter) for counter in counters})
+        .withColumns({counter: _interpolated(counter) for counter in counters})
+    )
+    changes = (change_since_last(c, COUNTY).cast("int").alias(f"new_{c}") for c in counters)
+    return days.select(*COUNTY, "date", "has_record", *counters, *changes)
+
+
 def carried_state_totals(cases: DataFrame) -> DataFrame:
     """State totals in which every county counts with its latest report, however old.
 
@@ -158,3 +179,22 @@ def county_growth_streaks(spark: SparkSession, data: TableSource) -> DataFrame:
         .where(F.col("weeks") >= MIN_STREAK_WEEKS)
         .drop("run")
     )
+
+
+def _from_the_end() -> WindowSpec:
+    """A county's days from its last one back to the current one."""
+    return Window.partitionBy(*COUNTY).orderBy(F.desc("date"))
+
+
+def _lowest_later_report(counter: str) -> Column:
+    reported = F.when(F.col("has_record") & (F.col(counter) > 0), F.col(counter))
+    return F.when(reported.isNotNull(), F.min(reported).over(_from_the_end()))
+
+
+def _interpolated(counter: str) -> Column:
+    report = F.when(F.isnotnull(counter), F.struct("date", F.col(counter).alias("value")))
+    before, after = (F.last(report, True).over(w) for w in (timeline(COUNTY), _from_the_end()))
+    growth = (after["value"] - before["value"]).cast("bigint") * F.datediff("date", before["date"])
+    days_apart = F.greatest(F.datediff(after["date"], before["date"]), F.lit(1))
+    share = F.zeroifnull(F.call_function("div", growth, days_apart))
+    return F.zeroifnull(before["value"] + share).cast("int")

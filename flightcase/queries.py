@@ -11,6 +11,7 @@ import pkgutil
 import re
 from collections.abc import Callable
 from importlib import resources
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,8 +34,7 @@ def all_queries() -> dict[str, Query]:
 
 def plain_sql(query: Query) -> str | None:
     """One DuckDB statement that gives the query's rows, or None if SQL cannot state them."""
-    package = query.__module__.rpartition(".")[0]
-    file = resources.files(package) / "sql" / f"{query.__name__}.sql"
+    file = Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql"
     if not file.is_file():
         return None
     statement = file.read_text(encoding="utf-8")

@@ -2,12 +2,15 @@ from datetime import date
 
 import pytest
 
+from flightcase.plans.maintenance import deliveries
 from flightcase.plans.maintenance.cases import NewCasesReport, append_cases, merge_cases
 from flightcase.plans.maintenance.deliveries import append_folder
 from flightcase.plans.maintenance.dimensions import add_counties, upsert_codes
 from flightcase.plans.maintenance.flights import merge_flights
-from flightcase.schemas import AIRLINES, STATES
-from tests.small_delivery import FLIGHT_HEADER, dimension_frames, write_files
+from flightcase.plans.maintenance.repair import repair_into, repair_warehouse
+from flightcase.schemas import AIRLINES, STAR_TABLES, STATES
+from flightcase.sources.tables import read_table
+from tests.small_delivery import FILES, FLIGHT_HEADER, dimension_frames, write_files
 from tests.support import frame, rows_of
 
 
@@ -72,6 +75,41 @@ def test_a_delivery_is_appended_once_above_the_stored_ids(spark, warehouse, fill
     assert rows_of(warehouse.read("rejected_codes"), "ragged_line") == [("ZZ",)]
 
 
+def test_an_append_that_fails_midway_changes_no_table(warehouse, fill, tmp_path, monkeypatch):
+    def lose_the_cluster(*arguments):
+        raise ConnectionError
+
+    def contents():
+        return {name: rows_of(rows) for name, rows in warehouse.snapshot().items()}
+
+    fill(dim_airline=[(5, "K1", "Stored")], fact_flight=[{}])
+    before, delivery = contents(), write_files(tmp_path / "in", FILES)
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(deliveries, "append_cases", lose_the_cluster)
+        append_folder(warehouse, delivery, "march", repeat_codes=True)
+    assert contents() == before
+
+    for _ in range(2):
+        append_folder(warehouse, delivery, "march", repeat_codes=True)
+    airlines = rows_of(warehouse.read("dim_airline"), "airline_id", "code")
+    assert airlines == [(5, "K1"), (6, "K1"), (7, "K2"), (8, "W9")]
+    flown_by = [row[0] for row in rows_of(warehouse.read("fact_flight"), "airline_id")]
+    assert flown_by == [1, 5, 5, 5, 7, 8, 8]
+
+
+def test_a_repair_keeps_removed_rows_whole_and_leaves_nothing_to_repair(spark, warehouse, odd_dir):
+    outcomes = rows_of(repair_into(warehouse, odd_dir))
+    for name in STAR_TABLES:
+        verdicts = {row[1]: row[2:] for row in outcomes if row[0] == name}
+        assert rows_of(warehouse.read(f"removed_{name}")) == [
+            row + verdicts[row[0]]
+            for row in rows_of(read_table(spark, odd_dir, name))
+            if verdicts[row[0]][1] in ("orphan", "superseded")
+        ]
+    survivors = [(*row[:3], "kept") for row in outcomes if row[1] == row[2]]
+    assert rows_of(repair_warehouse(spark, warehouse.location)) == survivors
+
+
 def test_merging_flights_rewrites_only_corrected_months(spark, warehouse, fill):
     january = {"date": date(2020, 1, 5)}
     fill(fact_flight=[january, {"duplicate": True}, {"air_time": 61}, {"flight_number": 2}])

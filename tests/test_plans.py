@@ -11,7 +11,7 @@ from flightcase.plans.loading.resumable import ResumableFlightLoad
 from flightcase.plans.reports.daily import flights_and_new_cases
 from flightcase.queries import all_queries
 from flightcase.schemas import FLIGHT_FIELDS
-from flightcase.sources.csv_reader import read_csv
+from flightcase.sources.csv_reader import CsvFiles, read_csv
 from flightcase.sources.tables import read_table
 from tests.small_delivery import FILES, write_files
 from tests.support import settings
@@ -70,7 +70,11 @@ def test_without_broadcasts_only_reports_on_single_flights_shuffle_them(
 ):
     plans = {name: explain(query(spark, sample_dir)) for name, query in READ_ONLY_QUERIES.items()}
     shuffling = {name for name, plan in plans.items() if facts_shuffled_whole(plan)}
-    assert shuffling == {"air_time_outliers", "flights_with_latest_case_total"}
+    assert shuffling == {
+        "air_time_outliers",
+        "flights_with_latest_case_total",
+        "link_codeshare_flights",
+    }
     assert not any("Broadcast" in plan for plan in plans.values())
 
 
@@ -107,3 +111,15 @@ def test_a_batch_of_a_resumable_load_is_filtered_at_the_scan(spark, sample_dir,
     lines = read_table(spark, sample_dir, "raw_flights")
     load = ResumableFlightLoad(warehouse, lines, stored_dimensions(spark, sample_dir), 2)
     assert "PushedFilters: [In(file_name" in explain(load.lines_of(load.next_batch()))
+
+
+def test_a_batch_of_a_resumable_csv_load_scans_only_its_own_files(
+    spark, sample_dir, warehouse, tmp_path
+):
+    source = CsvFiles.at(spark, f"{write_files(tmp_path / 'in', FILES)}/flights")
+    load = ResumableFlightLoad(warehouse, source, stored_dimensions(spark, sample_dir), 1)
+    for file in source.members:
+        batch = load.next_batch()
+        assert [path[-6:] for path in load.lines_of(batch).inputFiles()] == [file.name]
+        load.load(batch)
+    assert load.next_batch() is None
