@@ -58,7 +58,8 @@ def _sweep(bins: list[Bin], lengths: Sequence[int], capacity: int) -> bool:
         for number, items in enumerate(underfull)
         for size, bundle in [(0, ()), *_bundles(items, lengths).items()]
     )
-    sizes, owners, counts = np.array([(size, n, len(bundle)) for size, n, bundle in offers]).T.copy()
+    sizes, owners, bundles = zip(*offers)
+    sizes, owners, counts = np.array(sizes), np.array(owners), np.array([*map(len, bundles)])
     # A bin that has changed is closed for the rest of the sweep, as its offers are out of date.
     rooms = np.array([room(items) for items in underfull])
 
@@ -77,10 +78,10 @@ def _sweep(bins: list[Bin], lengths: Sequence[int], capacity: int) -> bool:
         most, rooms[number] = rooms[number], 0
         while most and (exchange := best_exchange(donor, most))[0]:
             _, given, offer = exchange
-            _, receiver, taken = offers[offer]
-            for items, leaving, coming in (donor, given, taken), (underfull[receiver], taken, given):
-                items[:] = [item for item in items if item not in leaving] + list(coming)
-            rooms[receiver], has_changed = 0, True
+            receiver, taken = underfull[owners[offer]], bundles[offer]
+            donor[:] = [item for item in donor if item not in given] + list(taken)
+            receiver[:] = [item for item in receiver if item not in taken] + list(given)
+            rooms[owners[offer]], has_changed = 0, True
     return has_changed
 
 

@@ -104,7 +104,7 @@ def group_similar_vectors(
             folder,
         )
         degrees = found.groupBy(F.col("source").alias("node")).agg(F.sum("links").alias("links"))
-        outcomes = (
+        outcomes = materialize(
             originals.join(degrees, "node", "left")
             .join(lowest_reachable(found), "node", "left")
             .select(
@@ -112,9 +112,10 @@ def group_similar_vectors(
                 "embedding",
                 (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links"),
                 F.coalesce("component", "node").alias("component_id"),
-            )
+            ),
+            folder,
         )
-        linkable = rows.where(is_linkable).join(materialize(outcomes, folder), ["label", "embedding"])
+        linkable = rows.where(is_linkable).join(outcomes, ["label", "embedding"])
         alone = rows.where(~is_linkable).select("vec_id", F.lit(0), "vec_id")
         groups = linkable.select("vec_id", "n_links", "component_id").union(alone)
         return materialize(groups.withColumn("kept", F.equal_null("vec_id", "component_id")))

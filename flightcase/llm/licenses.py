@@ -52,7 +52,7 @@ def find_licenses(
     ``containment`` is the share of a template's distinct word shingles in one window, ignoring
     letter case and punctuation; ``first_word`` and ``last_word`` count from 0. Of a license's
     matches the fullest is given, then the first. It is left out if a fuller match of another
-    license overlaps it, as happens between versions. A true match escapes with probability ``miss``.
+    license overlaps it, as between versions. A true match escapes with probability ``miss``.
 
     Texts that are null or have no words match nothing, and a template of fewer than ``width`` words
     matches only a text of just those words. Rows that share an id, null included, count as one.
@@ -62,7 +62,8 @@ def find_licenses(
     shingles = word_shingles(F.col("text"), width)
     with scratch_folder(documents.sparkSession, "licenses") as folder:
         notices = materialize(_notices(templates, shingles, threshold), folder)
-        sizes = notices.select("stride", F.size("shingles"), share_of(F.size("shingles"), threshold))
+        size = F.size("shingles")
+        sizes = notices.select("stride", size, share_of(size, threshold))
         least_shared, band_counts = {}, {}
         for plan in (WindowPlan(*row) for row in sizes.distinct().collect()):
             least_shared[plan.stride] = min(plan.shared, least_shared.get(plan.stride, plan.shared))

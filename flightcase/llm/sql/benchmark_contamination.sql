@@ -6,8 +6,9 @@ shingles AS (
     SELECT DISTINCT
         doc_id,
         item_id,
-        unnest([array_to_string(words[i + 1 : i + 5], ' ') FOR i IN range(greatest(len(words) - 4, 1))])
-            AS shingle
+        unnest([
+            array_to_string(words[i + 1 : i + 5], ' ') FOR i IN range(greatest(len(words) - 4, 1))
+        ]) AS shingle
     FROM texts
     WHERE len(words) > 0
 ),

@@ -10,8 +10,9 @@ WITH RECURSIVE texts AS (
 shingles AS (
     SELECT DISTINCT
         doc_id,
-        unnest([array_to_string(words[i + 1 : i + 4], ' ') FOR i IN range(greatest(len(words) - 3, 1))])
-            AS shingle
+        unnest([
+            array_to_string(words[i + 1 : i + 4], ' ') FOR i IN range(greatest(len(words) - 3, 1))
+        ]) AS shingle
     FROM texts
     WHERE len(words) > 0
 ),

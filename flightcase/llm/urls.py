@@ -43,7 +43,7 @@ def judge_urls(
 ) -> DataFrame:
     """Add ``host``, ``path``, ``canonical_url``, ``listed``, ``rule`` and ``verdict`` to each row.
 
-    Both tables have a ``url``. The longest fitting rule decides, and of equally long ones the first.
+    Both tables have a ``url``. The longest fitting rule decides; of equally long ones, the first.
     Without one, a page is blocked if its canonical URL is listed. A URL that is null or lacks
     ``://`` has an empty host and path and no canonical form, and is allowed.
     """

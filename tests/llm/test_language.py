@@ -31,7 +31,8 @@ def test_unseen_texts_get_their_language_in_any_letter_case(spark, model):
     rng = random.Random(1)
     languages = list(SYLLABLES) * 30
     texts = [rng.choice([str, str.upper])(sentence(rng, language, 12)) for language in languages]
-    found = rows_of(identify_languages(documents(spark, texts), model), "doc_id", "lang_pred", "score")
+    guesses = identify_languages(documents(spark, texts), model)
+    found = rows_of(guesses, "doc_id", "lang_pred", "score")
     assert model.languages == tuple(SYLLABLES)
     assert [row[1] for row in found] == languages
     assert all(0.5 < row[2] <= 1 for row in found)

@@ -45,7 +45,7 @@ def test_unseen_junk_goes_and_unseen_prose_stays_unchanged(spark, model):
 def test_every_row_gets_a_score_from_its_whole_text(spark, model):
     rng = random.Random(2)
     spoiled_late = prose(rng, 20_000) + prose(rng, 200_000).upper()
-    rows = table(spark, "documents", [*enumerate([*ODD_TEXTS, spoiled_late]), (None, ""), (None, "")])
+    rows = table(spark, "documents", [*enumerate([*ODD_TEXTS, spoiled_late]), *[(None, "")] * 2])
     scores = [row[1] for row in rows_of(score_quality(rows, model), "doc_id", "score")]
     assert all(0 <= score <= 1 for score in scores)
     assert scores[0] == scores[1] == scores[-1] == scores[-2]
