@@ -3,7 +3,7 @@
 import math
 import sys
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightcase.operators.graph.iteration import until_settled
@@ -21,25 +21,40 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-12)
     Solves ``rank = 1 + damping * inflow`` until no rank changes by more than ``tolerance`` of
     itself. Scaling those ranks to sum to 1 is the same as letting dead ends jump anywhere, and
     spares each step a sum over the whole network.
+
+    Each step overshoots in the direction that a rank is moving (Golub and Varga, 1961), which saves
+    over half the steps where links mostly go both ways. On one-way cycles that would diverge, so
+    the overshoot has a limit that shrinks by the damping factor.
     """
     links = as_lookup(links)
     nodes = links.select("network", F.explode(F.array("source", "target")).alias("node")).distinct()
     shares = materialize(_shares(links, nodes))
-    rank = (1 + damping * F.zeroifnull(F.sum(F.col("share") * F.col("rank")))).alias("rank")
-    previous = F.max(F.when(F.isnull("share"), F.col("rank"))).alias("previous")
-    is_moving = F.abs(F.col("rank") - F.col("previous")) > tolerance * F.col("rank")
-    receiver = F.col("target").alias("node")
+
+    def own(column: str) -> Column:
+        return F.max(F.when(F.isnull("share"), F.col(column)))
+
+    rank = 1 + damping * F.zeroifnull(F.sum(F.col("share") * F.col("guess")))
+    push = (2 / (1 + math.sqrt(1 - damping**2)) - 1) * (rank - own("last_guess"))
+    limit = damping * own("limit")
+    step = [
+        rank.alias("rank"),
+        (rank + F.greatest(F.least(push, limit * rank), -limit * rank)).alias("guess"),
+        own("guess").alias("last_guess"),
+        limit.alias("limit"),
+    ]
+    is_moving = F.abs(F.col("rank") - F.col("last_guess")) > tolerance * F.col("rank")
 
     def one_round(ranks: DataFrame) -> DataFrame:
         for _ in range(_STEPS_PER_ROUND):
             flows = ranks.join(shares, ["network", "node"], "left")
-            ranks = flows.groupBy("network", receiver).agg(rank, previous)
-        return ranks.withColumn("active", is_moving).drop("previous")
+            ranks = flows.groupBy("network", F.col("target").alias("node")).agg(*step)
+        return ranks.withColumn("active", is_moving)
 
     # Each step shrinks the total error by the damping factor, so after this many rounds only
     # floating point noise can be left.
     enough_rounds = math.ceil(math.log(sys.float_info.epsilon, damping) / _STEPS_PER_ROUND)
-    start = nodes.withColumns({"rank": F.lit(1 / (1 - damping)), "active": F.lit(True)})
+    even = dict.fromkeys(("guess", "last_guess", "rank"), F.lit(1 / (1 - damping)))
+    start = nodes.withColumns(even | {"limit": F.lit(1.0), "active": F.lit(True)})
     ranks = until_settled(start, one_round, enough_rounds)
     sums = as_lookup(ranks.groupBy("network").agg(F.sum("rank").alias("all_ranks")))
     return ranks.join(sums, "network").select(

@@ -87,6 +87,12 @@ def test_pagerank_is_the_long_run_share_of_a_random_walk(spark):
     assert found == pytest.approx(stationary_shares(links, 0.5), rel=1e-6)
 
 
+def test_pagerank_settles_on_a_one_way_cycle(spark):
+    links = [(0, 1, 2, 1), (0, 2, 3, 1), (0, 3, 4, 1), (0, 4, 1, 1), (0, 9, 1, 1)]
+    found = {row[:2]: row[2] for row in rows_of(pagerank(link_frame(spark, links), tolerance=1e-4))}
+    assert found == pytest.approx(stationary_shares(links, 0.85), rel=1e-3)
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])
 def test_airport_scores_are_converged(request, spark, tables):
     data_dir = request.getfixturevalue(tables)
