@@ -3,6 +3,8 @@
 An *index* is a DataFrame of ``key`` and ``value`` made from one text column of a dimension.
 """
 
+from collections import Counter
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ from flightcase.operators.sizing import as_lookup, is_small
 
 # Any other spelling is on less than a thousandth of the rows.
 _SPREAD_SPELLINGS = 1000
+# With several portions to a task, those that happen to land together even out.
+_PORTIONS_PER_TASK = 16
 
 
 def every_match(dimension: DataFrame, column: str, id_column: str) -> DataFrame:
@@ -50,15 +54,12 @@ def look_up_evenly(
     """Like ``look_up``, for an index that may be too large to broadcast.
 
     The rows are then shuffled, and one name may be on any share of them. So the commonest names are
-    counted first. Their entries are copied to all tasks, and their rows dealt out by ``line_id``.
+    counted first. Their rows are dealt out by ``line_id``, and their entries copied to match.
     """
-    if is_small(index):
+    if is_small(index) or not (counts := _salt_counts(rows, field)):
         return look_up(rows, field, index, name, how)
-    commonest = rows.groupBy(field).count().orderBy(F.desc("count")).limit(_SPREAD_SPELLINGS)
-    hashes = [str(row[0]) for row in commonest.select(F.xxhash64(match_key(field))).collect()]
-    tasks = rows.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    # With several salts per task, those that land in the same task even out.
-    salts = f"if(xxhash64(_key) IN ({', '.join(hashes) or 'NULL'}), 4 * {tasks}, 1)"
+    by_hash = ", ".join(f"{hashed}L, {count}" for hashed, count in counts.items())
+    salts = f"coalesce(map({by_hash})[xxhash64(_key)], 1)"
     entries = index.select(F.col("key").alias("_key"), F.col("value").alias(name))
     copies = entries.withColumn("_salt", F.expr(f"explode(sequence(0L, {salts} - 1))"))
     return (
@@ -90,5 +91,21 @@ def first_spellings(rows: DataFrame, field: str, order: str) -> DataFrame:
     )
 
 
+def _salt_counts(rows: DataFrame, field: str) -> Counter[int]:
+    """By the hash of its key, the number of portions that each frequent name is cut into."""
+    commonest = (
+        rows.rollup(field)
+        .agg(F.count("*").alias("rows"), F.grouping_id().alias("is_total"))
+        .orderBy(F.desc("rows"), F.desc("is_total"))
+        .select(F.xxhash64(match_key(field)), "rows")
+        .take(1 + _SPREAD_SPELLINGS)
+    )
+    portions = _PORTIONS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = Counter()
+    for hashed, count in commonest[1:]:
+        counts[hashed] += portions * count // commonest[0]["rows"]
+    return +counts
+
+
 def _one_value_per_key(dimension: DataFrame, column: str, value: Column) -> DataFrame:
     return as_lookup(dimension.groupBy(match_key(column).alias("key")).agg(value.alias("value")))

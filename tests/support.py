@@ -2,13 +2,14 @@
 
 import math
 import re
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from datetime import date
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from py4j.protocol import Py4JJavaError
 
 from flightcase import schemas
 from flightcase.session import start_session
@@ -106,9 +107,10 @@ def measured_stages(spark):
     yield stages
     context.listenerBus().waitUntilEmpty()
     for number in range(first, context.dagScheduler().nextStageId()):
-        stage = context.statusStore().lastStageAttempt(number)
-        if stage.numCompleteTasks():
-            stages.append(stage)
+        with suppress(Py4JJavaError):  # Spark soon forgets the stages that it skipped.
+            stage = context.statusStore().lastStageAttempt(number)
+            if stage.numCompleteTasks():
+                stages.append(stage)
 
 
 def rows_shuffled_to_tasks(spark, stage) -> list[int]:
