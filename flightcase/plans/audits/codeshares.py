@@ -48,9 +48,8 @@ def link_codeshare_flights(spark: SparkSession, data: TableSource) -> DataFrame:
             chosen["airline_id"].alias("operating_airline_id"),
         )
     )
-    return copies.join(as_lookup(answers), version).select(
-        "flight_id", "date", "airline_id", "candidates", "operated_flight_id", "operating_airline_id"
-    )
+    linked = copies.join(as_lookup(answers), version)
+    return linked.select("flight_id", "date", "airline_id", *answers.drop(*version).columns)
 
 
 def _best_two_airlines(operated: DataFrame, keys: Sequence[str], name: str) -> DataFrame:

@@ -1,7 +1,8 @@
 WITH legs AS (
     SELECT
         *,
-        translate(tail_number, 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS aircraft
+        translate(tail_number, 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')
+            AS aircraft
     FROM fact_flight
 )
 SELECT

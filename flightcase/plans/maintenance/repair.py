@@ -21,13 +21,15 @@ from flightcase.session import run_for_each, run_together
 from flightcase.sources.tables import TableSource, read_table
 from flightcase.sources.warehouse import Warehouse
 
+_DIMENSIONS = [table for table in STAR_TABLES if table not in FOREIGN_KEYS]
+
 
 def repair_into(target: Warehouse, data: TableSource) -> DataFrame:
     """Replace the target's star tables with repaired ones, and tell what became of each given row.
 
-    Dimension rows with matching codes, or county names, merge into the lowest id. A fact row with an
-    unknown id is an ``orphan``. The others are ``rekeyed`` to the surviving ids, and of those with
-    one natural key the last loaded stays. Orphans and ``superseded`` rows go unchanged to
+    Dimension rows with matching codes, or county names, merge into the lowest id. A fact row with
+    an unknown id is an ``orphan``. The others are ``rekeyed`` to the surviving ids, and of those
+    with one natural key the last loaded stays. Orphans and ``superseded`` rows go unchanged to
     ``removed_<table>``. The result takes effect in one step, and only if it passes the key audits.
     """
     spark = target.spark
@@ -39,7 +41,7 @@ def repair_into(target: Warehouse, data: TableSource) -> DataFrame:
         return _store(target, name, _judge_fact(read_table(spark, data, name), name, dimensions))
 
     with target.transaction():
-        dimensions = run_for_each(spark, repair_dimension, sorted(STAR_TABLES - FOREIGN_KEYS.keys()))
+        dimensions = run_for_each(spark, repair_dimension, _DIMENSIONS)
         facts = run_for_each(spark, repair_fact, FOREIGN_KEYS)
         _require_sound_keys(spark, target.snapshot())
     return union_all([*dimensions.values(), *facts.values()])
@@ -83,10 +85,7 @@ def _judge_fact(rows: DataFrame, name: str, dimensions: Mapping[str, DataFrame])
         .when(is_rekeyed, "rekeyed")
         .otherwise("kept")
     )
-    surviving = {
-        column: F.when(F.col("action") == "rekeyed", F.col(f"new_{column}")).otherwise(F.col(column))
-        for column in references
-    }
+    surviving = {c: F.expr(f"if(action = 'rekeyed', new_{c}, {c})") for c in references}
     return (
         rows.join(repeated, natural, "left")
         .withColumns({"kept_id": F.when(~is_orphan, F.coalesce("last_id", key)), "action": action})
@@ -99,8 +98,9 @@ def _store(target: Warehouse, name: str, judged: DataFrame) -> DataFrame:
     draft = target.draft(name, judged, set_aside=F.col("action").isin("orphan", "superseded"))
     draft.replace()
     target.append(f"removed_{name}", draft.aside.withColumnRenamed("action", "reason"))
-    outcomes = draft.rows.union(draft.aside).select(F.lit(name), id_column(name), "kept_id", "action")
-    return outcomes.toDF("table_name", "id", "kept_id", "action")
+    return draft.rows.union(draft.aside).select(
+        F.lit(name).alias("table_name"), F.col(id_column(name)).alias("id"), "kept_id", "action"
+    )
 
 
 def _require_sound_keys(spark: SparkSession, tables: TableSource) -> None:

@@ -11,7 +11,8 @@ WITH named AS (
 lines AS (
     SELECT
         *,
-        len(fields) <> CASE input WHEN 'flights' THEN 15 WHEN 'cases' THEN 6 ELSE 2 END AS is_ragged,
+        len(fields) <> CASE input WHEN 'flights' THEN 15 WHEN 'cases' THEN 6 ELSE 2 END
+            AS is_ragged,
         [strip_accents(lower(field)) FOR field IN fields] AS keys,
         [regexp_full_match(field, '(-?\d{1,9}(\.\d+)?)?') FOR field IN fields] AS is_count,
         regexp_full_match(fields[1], '[1-9]\d{3}-\d\d-\d\d')
@@ -35,7 +36,7 @@ known AS (
 outcomes AS (
     SELECT
         file_path,
-        try_cast(CASE input WHEN 'flights' THEN fields[14] WHEN 'cases' THEN fields[5] END AS INTEGER)
+        try_cast(fields[CASE input WHEN 'flights' THEN 14 WHEN 'cases' THEN 5 END] AS INTEGER)
             AS measure,
         CASE
             WHEN is_ragged THEN 'ragged'

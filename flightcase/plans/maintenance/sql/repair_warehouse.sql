@@ -11,8 +11,10 @@ facts AS (
         flight_id AS id,
         date,
         [a.kept_id, flight_number, o.kept_id] AS rest_of_key,
-        [airline_id, origin_airport_id, origin_state_id, destination_airport_id, destination_state_id]
-            AS old_ids,
+        [
+            airline_id, origin_airport_id, origin_state_id,
+            destination_airport_id, destination_state_id
+        ] AS old_ids,
         [a.kept_id, o.kept_id, os.kept_id, d.kept_id, ds.kept_id] AS new_ids
     FROM fact_flight
     JOIN members AS a ON a.dimension = 'airline' AND a.id = airline_id

@@ -35,7 +35,8 @@ def repair_county_series(spark: SparkSession, data: TableSource) -> DataFrame:
 
     A counter that is not positive counts as unreported, because blanks were stored as 0. A recount
     lowers all earlier days that lie above it. Growth between two reports is spread evenly over the
-    days between them, rounded down; before the first there are no cases, and after the last no more.
+    days between them, rounded down. Days before the first report are 0; those after the last
+    repeat it.
     """
     next_record = F.lead("date").over(timeline(COUNTY))
     counters = ("cases", "deaths")

@@ -55,7 +55,8 @@ class _Entry:
         self._sql = table.spark.sql
         self._origin = f"Published from {table.location}"
         self._paths = {
-            folder.replace("/part=", "-"): f"{table.location}/{folder}" for folder in table.folders()
+            folder.replace("/part=", "-"): f"{table.location}/{folder}"
+            for folder in table.folders()
         }
 
     def needs_only_additions(self) -> bool:

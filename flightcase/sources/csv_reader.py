@@ -51,12 +51,12 @@ class CsvFiles:
         Each is known by its path below the folder that holds them all. A missing path is an error.
         """
         roots = [paths] if isinstance(paths, str) else paths
-        found = sorted({file for root in roots for file in files.list_files(spark, root, recursive)})
+        found = {file for root in roots for file in files.list_files(spark, root, recursive)}
         if oversized := [file.path for file in found if file.size >= _IDS_PER_FILE]:
             raise ValueError(f"Split {oversized[0]}; a file must be smaller than 1 TiB.")
         start = os.path.commonprefix([file.path for file in found]).rfind("/") + 1
-        members = [CsvFile(n, file.path[start:], file.path, file.uri) for n, file in enumerate(found)]
-        return cls(spark, members)
+        ordered = enumerate(sorted(found))
+        return cls(spark, [CsvFile(n, f.path[start:], f.path, f.uri) for n, f in ordered])
 
     def where(self, keep: Callable[[CsvFile], object]) -> "CsvFiles":
         """Some of the files. The others are then neither listed nor opened."""
@@ -106,21 +106,21 @@ def read_csv(
 def _scan(spark: SparkSession, found: Sequence[CsvFile]) -> DataFrame:
     readable, mounts = _reveal_hidden(found)
     entries = [
-        {"uri": uri, "path": file.path, "file_name": file.name, "first": file.number * _IDS_PER_FILE}
+        {"uri": uri, "path": file.path, "file_name": file.name, "number": file.number}
         for file, source in zip(found, readable)
         # Hadoop spells the same URI as file:///a or as file:/a.
         for uri in {source.uri, source.uri.replace(":///", ":/", 1)}
     ]
-    schema = pa.schema(dict.fromkeys(["uri", "path", "file_name"], "string") | {"first": "int64"})
+    schema = pa.schema(dict.fromkeys(["uri", "path", "file_name"], "string") | {"number": "int64"})
     listing = spark.createDataFrame(pa.Table.from_pylist(entries, schema))
     # A split has more bytes than lines, so its positions stay below those of the next split.
+    position = f"_metadata.file_block_start + monotonically_increasing_id() % {_ROWS_PER_TASK}"
     lines = _one_split_per_task(spark, [file.path for file in readable], mounts).selectExpr(
-        "value AS line",
-        "_metadata.file_path AS uri",
-        f"_metadata.file_block_start + monotonically_increasing_id() % {_ROWS_PER_TASK} AS position",
+        "value AS line", "_metadata.file_path AS uri", f"{position} AS position"
     )
+    number = "coalesce(number, raise_error('Read a file that was not listed: ' || uri))"
     return listing.join(lines, "uri", "right").selectExpr(
-        "coalesce(first, raise_error('Read an unlisted file: ' || uri)) + position AS line_id",
+        f"{number} * {_IDS_PER_FILE} + position AS line_id",
         "file_name",
         "path",
         "line",
@@ -128,7 +128,9 @@ def _scan(spark: SparkSession, found: Sequence[CsvFile]) -> DataFrame:
     )
 
 
-def _one_split_per_task(spark: SparkSession, paths: list[str], options: dict[str, str]) -> DataFrame:
+def _one_split_per_task(
+    spark: SparkSession, paths: list[str], options: dict[str, str]
+) -> DataFrame:
     """Read text so that a row's number in its task is its line's number in its split.
 
     Spark packs splits into a task until their sizes and opening costs fill it, so the cost is set

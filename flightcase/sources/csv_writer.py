@@ -1,7 +1,7 @@
 """Writing CSV files: whole deliveries in parallel, and single sorted reports.
 
-A delivered file is laid out as a folder of parts, each with a header. The parts stay where the tasks
-wrote them, and readers are told which file each belongs to.
+A delivered file is laid out as a folder of parts, each with a header. The parts stay where the
+tasks wrote them, and readers are told which file each belongs to.
 """
 
 import re

@@ -90,9 +90,9 @@ class Draft:
 class Table:
     """A table made of the subfolders that its latest commit lists.
 
-    Each write is split by the month of the column ``dated_by``, or into ``buckets`` by a hash of the
-    columns ``bucketed_by``, so that jobs can read or rewrite single parts. A table must always be
-    opened with the same split. Tables that change together share a ``log``. With ``keep_open``,
+    Each write is split by the month of the column ``dated_by``, or into ``buckets`` by a hash of
+    the columns ``bucketed_by``, so that jobs can read or rewrite single parts. A table must always
+    be opened with the same split. Tables that change together share a ``log``. With ``keep_open``,
     there is always an ``open_folder``.
     """
 
@@ -202,7 +202,7 @@ class Table:
     ) -> None:
         """Put the rows in place of some subfolders, or of all, as a stream does after each batch.
 
-        What this object wrote itself is removed a few versions later, when readers are done with it.
+        What this object wrote itself is removed a few versions later, when readers are done.
         """
         current = self.folders()
         replaced = set(current if outdated is None else outdated)

@@ -110,9 +110,9 @@ class Warehouse:
     def insert(self, name: str, columns: Sequence[str], rows: DataFrame, label: str = "") -> None:
         """Append rows to some columns of a star table, which gives each row its id.
 
-        As in ``INSERT INTO name (columns) SELECT``, the rows' columns bind by position. Ids continue
-        by ones from the highest stored id, in the order of the rows if these are sorted. Optional
-        columns that are left out become null; a null in any other column fails the insert.
+        As in ``INSERT INTO name (columns) SELECT``, the rows' columns bind by position. Ids
+        continue by ones from the highest stored id, in the order of the rows if these are sorted.
+        Optional columns that are left out become null; a null in any other fails the insert.
         """
         _check_insert(name, columns, len(rows.columns))
         key = schemas.id_column(name)
@@ -123,8 +123,8 @@ class Warehouse:
                 return F.col(column) if column in columns else F.lit(None)
             return F.coalesce(column, F.raise_error(f"{name}.{column} must not be null."))
 
-        complete = numbered.select(*(value(column).alias(column) for column in schemas.TABLES[name]))
-        self.append(name, complete, label)
+        values = [value(column).alias(column) for column in schemas.TABLES[name]]
+        self.append(name, numbered.select(values), label)
 
     def _publish(self, changed: list[str]) -> None:
         tables = {name: self.table(name) for name in schemas.STAR_TABLES if name in changed}

@@ -19,7 +19,7 @@ def batch_label(batch: DataFrame, batch_id: int) -> str:
 
 
 def upsert_into(table: Table, changes: DataFrame, keys: Sequence[str]) -> None:
-    """Replace or add rows by key. Of a table that is split by its keys, other parts are not read."""
+    """Replace or add rows by key. If the table is split by its keys, other parts stay unread."""
     if not table.is_split:
         table.roll_over(upsert(table.read(), changes, keys))
         return

@@ -220,8 +220,8 @@ EXAMPLES = {
         fact_flight=[flight(airline=1, air_time=0), flight(airline=2, air_time=None, tail="n1")]
         + [flight(airline=1, duplicate=None), flight(airline=3, air_time=0)]
         + [flight(airline=airline, air_time=None, duplicate=True) for airline in (3, 2)]
-        + [flight(airline=3, air_time=5, duplicate=True), flight(airline=9, tail="", duplicate=True)]
-        + [flight(tail=""), flight(2), flight(to=3)],
+        + [flight(airline=3, air_time=5, duplicate=True)]
+        + [flight(airline=9, tail="", duplicate=True), flight(tail=""), flight(2), flight(to=3)],
     ),
     "repair_warehouse": example(
         ("dim_county", 1, 1, "kept"),

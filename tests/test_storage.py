@@ -208,7 +208,8 @@ def test_an_insert_into_a_fact_may_leave_out_optional_columns_only(spark, wareho
 
 
 @pytest.mark.parametrize(
-    "columns", [["code", "title"], ["code"], ["airline_id", "code", "name"], ["code", "name", "name"]]
+    "columns",
+    [["code", "title"], ["code"], ["airline_id", "code", "name"], ["code", "name", "name"]],
 )
 def test_an_insert_with_wrong_columns_is_refused_before_any_write(spark, warehouse, columns):
     with pytest.raises(ValueError):
