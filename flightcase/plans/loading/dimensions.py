@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from flightcase.functions.text import text
 from flightcase.operators.lookup import first_spellings, without_match
 from flightcase.operators.numbering import highest_id, number_rows
+from flightcase.operators.sizing import as_lookup
 from flightcase.operators.stacking import union_all
 from flightcase.schemas import CODE_LISTS, CodeList
 from flightcase.session import run_for_each
@@ -19,7 +20,7 @@ Dimensions = Mapping[CodeList, DataFrame]
 
 def code_dimension(lines: DataFrame, code_list: CodeList, after: int = 0) -> DataFrame:
     """One dimension row per code list line, numbered in file order. Nothing is merged."""
-    return number_rows(lines, "line_no", code_list.id_column, after).select(
+    return number_rows(as_lookup(lines), "line_no", code_list.id_column, after).select(
         code_list.id_column, text("code").alias("code"), text("description").alias("name")
     )
 
@@ -34,7 +35,8 @@ def new_counties(lines: DataFrame, stored: DataFrame | None = None) -> DataFrame
     if stored is not None:
         names = without_match(names, "name", stored, "name")
         last_id = highest_id(stored, "county_id")
-    return number_rows(names, "line_id", "county_id", last_id).select("county_id", "name")
+    numbered = number_rows(as_lookup(names), "line_id", "county_id", last_id)
+    return numbered.select("county_id", "name")
 
 
 def stored_dimensions(spark: SparkSession, data: TableSource) -> Dimensions:

@@ -109,7 +109,7 @@ def _scan(spark: SparkSession, found: Sequence[CsvFile]) -> DataFrame:
         {"uri": uri, "path": file.path, "file_name": file.name, "number": file.number}
         for file, source in zip(found, readable)
         # Hadoop spells the same URI as file:///a or as file:/a.
-        for uri in {source.uri, source.uri.replace(":///", ":/", 1)}
+        for uri in {re.sub("^([^:]+):/(?://)?(?!/)", rf"\1:{s}", source.uri) for s in ("/", "///")}
     ]
     schema = pa.schema(dict.fromkeys(["uri", "path", "file_name"], "string") | {"number": "int64"})
     listing = spark.createDataFrame(pa.Table.from_pylist(entries, schema))

@@ -121,7 +121,6 @@ def _written_parts(spark: SparkSession, folder: str) -> list[CsvFile]:
 
 
 def _data_files(spark: SparkSession, folder: str) -> list[str]:
-    """The URIs of the files that a job wrote. Spark lists them, and hands them over in one call."""
+    """The URIs of the files that a job wrote, as Spark lists them."""
     written = spark.read.text(files.escape_glob(folder), recursiveFileLookup=True)
-    uris = spark._jvm.scala.Predef.genericWrapArray(written._jdf.inputFiles())
-    return re.findall("[^ ]+", uris.mkString(" "))
+    return files.as_texts(spark, written._jdf.inputFiles())

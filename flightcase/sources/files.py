@@ -11,6 +11,9 @@ from dataclasses import dataclass
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# What follows the path when Hadoop prints a file's status.
+_STATUS_DETAILS = re.compile(r"; isDirectory=(?:true|false; length=(\d+))")
+
 
 @dataclass(frozen=True, order=True)
 class File:
@@ -68,16 +71,24 @@ def list_files(spark: SparkSession, path: str, recursive: bool = False) -> list[
     filesystem, location = hadoop_path(spark, path)
     if not filesystem.exists(location):
         raise FileNotFoundError(f"There is no file or folder at {path}.")
+    # A call into the JVM for each file would take minutes on a large delivery.
+    statuses = filesystem.listStatus(location)
+    children = as_texts(spark, spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(statuses))
     found = []
-    for status in filesystem.listStatus(location):
-        child = status.getPath()
-        if status.isFile():
-            found.append(File(child.toString(), child.toUri().toString(), status.getLen()))
+    for child, status in zip(children, as_texts(spark, statuses), strict=True):
+        size = _STATUS_DETAILS.match(status.partition(f"path={child}")[2])[1]
+        if size is not None:
+            found.append(File(child, _uri(spark, child), int(size)))
         elif recursive:
-            found += list_files(spark, child.toString(), recursive)
+            found += list_files(spark, child, recursive)
     return sorted(found)
 
 
+def as_texts(spark: SparkSession, array: JavaObject) -> list[str]:
+    """The elements of a Java array as text, fetched in one call."""
+    return spark._jvm.scala.Predef.genericWrapArray(array).mkString("\0").split("\0")[: len(array)]
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create the folder and its parents unless they exist."""
     filesystem, location = hadoop_path(spark, path)
@@ -119,3 +130,8 @@ def move(spark: SparkSession, source: str, target: str) -> None:
 def escape_glob(path: str) -> str:
     """The path in a form that Spark's readers take literally, not as a pattern."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def _uri(spark: SparkSession, path: str) -> str:
+    needs_encoding = re.search(r"[^A-Za-z0-9/:._=-]", path)
+    return hadoop_path(spark, path)[1].toUri().toString() if needs_encoding else path
