@@ -62,24 +62,23 @@ class ByteNetwork:
         at_peaks = (errors @ self.weights["output"].T) * (features > 0)
         at_responses = np.zeros_like(responses)
         np.put_along_axis(at_responses, responses.argmax(axis=0)[None], at_peaks[None], axis=0)
-        at_responses = at_responses.reshape(len(patches), -1)
         at_bytes = (at_responses @ self.weights["filters"].T).reshape(-1, _EMBEDDING_SIZE)
         patch_bytes = sliding_window_view(windows, _WIDEST, axis=1).swapaxes(0, 1).ravel()
         return {
             "embedding": np.stack([np.bincount(patch_bytes, at, 256) for at in at_bytes.T], axis=1),
-            "filters": (patches.T @ at_responses) * self._in_filter,
+            "filters": (patches.mT @ at_responses).sum(axis=0) * self._in_filter,
             "filter_bias": at_peaks.sum(axis=0),
             "output": features.T @ errors,
             "output_bias": errors.sum(axis=0),
         }
 
     def _convolve(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The embedded bytes under the filters, and the responses by place, window and filter."""
+        """By place and window: the embedded bytes under the filters, and their responses."""
         embedded = self.weights["embedding"].take(windows, axis=0).reshape(len(windows), -1)
         views = sliding_window_view(embedded, _WIDEST * _EMBEDDING_SIZE, axis=1)
-        by_place = views[:, ::_EMBEDDING_SIZE].swapaxes(0, 1)
-        patches = np.ascontiguousarray(by_place).reshape(-1, _WIDEST * _EMBEDDING_SIZE)
-        return patches, (patches @ self.weights["filters"]).reshape(*by_place.shape[:2], -1)
+        patches = np.ascontiguousarray(views[:, ::_EMBEDDING_SIZE].swapaxes(0, 1))
+        # One small product per place stays on one thread. Threads would stall on a busy machine.
+        return patches, patches @ self.weights["filters"]
 
     def _classify(self, peaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         features = np.maximum(peaks + self.weights["filter_bias"], 0)
