@@ -4,6 +4,7 @@ Each job changes all its tables in one step, so one that fails midway leaves the
 """
 
 import re
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,15 +39,15 @@ def stage_folder(warehouse: Warehouse, inputs: Inputs) -> None:
 
     The audits can then check it, and the queries that load or merge can show what it would do.
     """
-
-    def archived(name: str, own: CsvFiles) -> DataFrame:
-        folder = name if name in ("flights", "cases") else "lookups"
-        lines = own.lines().select("line_id", F.concat(F.lit(f"{folder}/"), "file_name"), "line")
-        return lines.toDF("line_id", "file_path", "line_text")
-
     spark = warehouse.spark
     found = find_inputs(spark, inputs, partial=True)
-    archive = union_all(archived(name, own) for name, own in found.items())
+    members = []
+    for name, own in found.items():
+        folder = name if name in ("flights", "cases") else "lookups"
+        for file in own.members:
+            members.append(replace(file, number=len(members), name=f"{folder}/{file.name}"))
+    lines = CsvFiles(spark, members).lines()
+    archive = lines.selectExpr("line_id", "file_name AS file_path", "line AS line_text")
     tables = Delivery.from_csv(spark, found).tables | {"drop_lines": archive}
     with warehouse.transaction():
         run_for_each(spark, lambda name: warehouse.replace(name, tables[name]), tables)

@@ -91,7 +91,7 @@ class CsvFiles:
         )
 
     def lines(self) -> DataFrame:
-        """Every physical ``line``, with ``line_id``, ``file_name``, ``path`` and ``is_header``."""
+        """Every physical ``line``, with its ``line_id``, ``file_name`` and ``is_header``."""
         starts = range(0, max(len(self.members), 1), _FILES_PER_SCAN)
         return union_all(_scan(self.spark, self.members[n : n + _FILES_PER_SCAN]) for n in starts)
 
@@ -106,12 +106,11 @@ def read_csv(
 def _scan(spark: SparkSession, found: Sequence[CsvFile]) -> DataFrame:
     readable, mounts = _reveal_hidden(found)
     entries = [
-        {"uri": uri, "path": file.path, "file_name": file.name, "number": file.number}
+        {"uri": uri, "file_name": file.name, "number": file.number}
         for file, source in zip(found, readable)
-        # Hadoop spells the same URI as file:///a or as file:/a.
-        for uri in {re.sub("^([^:]+):/(?://)?(?!/)", rf"\1:{s}", source.uri) for s in ("/", "///")}
+        for uri in _spellings(source.uri)
     ]
-    schema = pa.schema(dict.fromkeys(["uri", "path", "file_name"], "string") | {"number": "int64"})
+    schema = pa.schema({"uri": pa.string(), "file_name": pa.string(), "number": pa.int64()})
     listing = spark.createDataFrame(pa.Table.from_pylist(entries, schema))
     # A split has more bytes than lines, so its positions stay below those of the next split.
     position = f"_metadata.file_block_start + monotonically_increasing_id() % {_ROWS_PER_TASK}"
@@ -122,7 +121,6 @@ def _scan(spark: SparkSession, found: Sequence[CsvFile]) -> DataFrame:
     return listing.join(lines, "uri", "right").selectExpr(
         f"{number} * {_IDS_PER_FILE} + position AS line_id",
         "file_name",
-        "path",
         "line",
         "position = 0 AS is_header",
     )
@@ -169,3 +167,8 @@ def _reveal_hidden(found: Sequence[CsvFile]) -> tuple[list[CsvFile], dict[str, s
         else:
             readable.append(file)
     return readable, mounts
+
+
+def _spellings(uri: str) -> set[str]:
+    """Hadoop spells a URI without a host as file:/a or as file:///a."""
+    return {re.sub("^([^:]+):(?:/|///)(?!/)", rf"\1:{slashes}", uri) for slashes in ("/", "///")}
