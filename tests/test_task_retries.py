@@ -1,7 +1,5 @@
 """Jobs that write must give the same tables when their tasks die midway and are run again."""
 
-from pyspark import TaskContext
-
 from flightcase.plans.loading.dimensions import stored_dimensions
 from flightcase.plans.loading.full import load_delivery, load_warehouse_bulk, table_summary
 from flightcase.plans.maintenance.flights import merge_flight_corrections, merge_flights
@@ -10,18 +8,7 @@ from flightcase.sources.database import embedded_database
 from flightcase.sources.delivery import Delivery
 from flightcase.sources.tables import read_table
 from flightcase.sources.warehouse import Warehouse
-from tests.support import assert_matches_sql, rows_of
-
-
-def dying_once(rows):
-    """The same rows, but each task's first attempt fails after it has handed them all on."""
-
-    def hand_on(batches):
-        yield from batches
-        if TaskContext.get().attemptNumber() == 0:
-            raise ConnectionError("executor lost")
-
-    return rows.mapInArrow(hand_on, rows.schema)
+from tests.support import assert_matches_sql, dying_once, rows_of
 
 
 def assert_unique(rows, column):
