@@ -4,7 +4,7 @@ import pytest
 
 from flightcase.llm.sharding import Permutation, assign_shards, write_shards
 from tests.llm.support import ODD_TEXTS, table
-from tests.support import rows_of, settings
+from tests.support import dying_once, rows_of, settings
 
 
 @pytest.mark.parametrize("size", [0, 1, 2, 3, 4, 5, 16, 17, 1000, 4097])
@@ -50,3 +50,9 @@ def test_a_written_shard_reads_in_slot_order(spark, tmp_path):
     parts = sorted((tmp_path / "out" / "shard=1").glob("*.parquet"))
     assert len(parts) > 1
     assert sum((pq.read_table(part)["slot"].to_pylist() for part in parts), []) == list(range(100))
+
+
+def test_tasks_that_die_and_run_again_change_no_slot(spark, without_broadcast):
+    rows = spark.range(500, numPartitions=3)
+    calm, troubled = (assign_shards(given, 4, ["id"]) for given in (rows, dying_once(rows)))
+    assert rows_of(troubled) == rows_of(calm)
