@@ -12,38 +12,45 @@ from flightcase.operators.numbering import number_rows
 from flightcase.operators.sizing import as_lookup
 from flightcase.operators.stacking import union_all
 
+_STEPS_PER_ROUND = 3
+
 
 def nodes_by_distance(links: DataFrame) -> DataFrame:
     """Per ``network``, ``node`` and ``distance``: the ``nodes`` exactly that many links away."""
     links = as_lookup(links)
-    backwards = links.select("network", F.col("target").alias("node"), "source")
-
-    def step(state: DataFrame) -> DataFrame:
-        offers = backwards.join(state.where("active"), ["network", "node"]).select(
-            "network",
-            F.col("source").alias("node"),
-            "word",
-            F.col("fresh").alias("offered"),
-            (F.col("distance") + 1).alias("distance"),
+    nodes = links.select("network", F.explode(F.array("source", "target")).alias("node")).distinct()
+    # Each node also hands its words to itself, so that a step reads the state only once.
+    backwards = as_lookup(
+        union_all(
+            [
+                links.select("network", F.col("target").alias("node"), "source"),
+                nodes.withColumns({"source": F.col("node"), "is_own": F.lit(True)}),
+            ]
         )
-        seen = F.zeroifnull(F.bit_or("seen"))
-        fresh = F.zeroifnull(F.bit_or("offered")).bitwiseAND(F.bitwise_not(seen))
-        find = F.when(F.col("active"), F.struct("distance", F.bit_count("fresh").alias("nodes")))
-        return (
-            union_all([state, offers])
-            .groupBy("network", "node", "word")
-            .agg(
-                fresh.alias("fresh"),
-                seen.bitwiseOR(fresh).alias("seen"),
-                F.max("distance").alias("distance"),
-                F.flatten(F.collect_list("finds")).alias("finds"),
+    )
+    seen = F.zeroifnull(F.bit_or(F.when(F.col("is_own"), F.col("seen"))))
+    fresh = F.bit_or("fresh").bitwiseAND(F.bitwise_not(seen))
+    step = [
+        fresh.alias("fresh"),
+        seen.bitwiseOR(fresh).alias("seen"),
+        (F.max("distance") + 1).alias("distance"),
+        F.flatten(F.collect_list(F.when(F.col("is_own"), F.col("finds")))).alias("finds"),
+        (fresh != 0).alias("active"),
+    ]
+    find = F.when(F.col("active"), F.struct("distance", F.bit_count("fresh").alias("nodes")))
+
+    def one_round(state: DataFrame) -> DataFrame:
+        for _ in range(_STEPS_PER_ROUND):
+            state = (
+                state.join(backwards, ["network", "node"])
+                .where("is_own OR active")
+                .groupBy("network", F.col("source").alias("node"), "word")
+                .agg(*step)
+                .withColumn("finds", F.array_compact(F.array_append("finds", find)))
             )
-            .withColumn("active", F.col("fresh") != 0)
-            .withColumn("finds", F.array_compact(F.array_append("finds", find)))
-        )
+        return state
 
     own_bit = F.expr("shiftleft(1L, CAST(number & 63 AS INT))")
-    nodes = links.select("network", F.explode(F.array("source", "target")).alias("node")).distinct()
     # Consecutive numbers fill the words, however far apart the ids lie.
     start = number_rows(nodes, ["network", "node"], "number").withColumns(
         {
@@ -57,7 +64,7 @@ def nodes_by_distance(links: DataFrame) -> DataFrame:
         }
     )
     return (
-        until_settled(start, step)
+        until_settled(start, one_round)
         .select("network", "node", F.inline("finds"))
         .groupBy("network", "node", "distance")
         .agg(F.sum("nodes").alias("nodes"))
