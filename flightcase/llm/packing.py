@@ -44,9 +44,11 @@ def pack_documents(
     texts = documents.select(F.col("doc_id").cast("bigint"), "text")
     size = texts.agg(F.sum(F.zeroifnull(F.octet_length("text")) + _BYTES_PER_PIECE)).first()[0]
     pools = math.ceil((size or 1) / pool_bytes)
+    tasks = min(pools, int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     return (
         _pieces(texts, tokenizer_path, capacity, end_id)
-        .withColumn("pool", F.pmod(F.xxhash64("doc_id", "piece", "ids"), F.lit(pools)))
+        .withColumn("pool", F.pmod(F.xxhash64("doc_id", "piece", "ids"), F.lit(pools)).cast("int"))
+        .repartitionById(tasks, "pool")  # by hash, several pools would meet in one task
         .groupBy("pool")
         .applyInArrow(
             lambda pool: _pack_pool(pool, capacity), f"{_PIECE}, sequence_id bigint, offset bigint"
