@@ -8,7 +8,8 @@
 3. Tasks compare the members of a circle in tiles of bounded size: the sketch of the union estimates
    the similarity, and the full sets confirm it. Only links that join two groups leave a task.
 4. A circle too large for one tile is dealt out twice at random, which unites a mass of near copies
-   in linear time. Then whatever lies outside its largest group is compared with all its members.
+   in linear time. Texts with too many shingles of their own are then ruled out, as most pages of
+   one template are. What is left outside the largest group is compared with all the rest.
 """
 
 import math
@@ -30,6 +31,7 @@ from flightcase.workspace import materialize, scratch_folder
 
 # In a tile, a text counts as at least this many shingles, which bounds the number of pairs too.
 _LEAST_WEIGHT = 1000
+_TEXTS_PER_TALLY = 500
 
 
 @dataclass(frozen=True)
@@ -83,7 +85,9 @@ def group_near_duplicates(
             folder,
         )
         members = materialize(_circles(originals, similarity, folder), folder)
-        components = _link_circles(members, texts, similarity, block_shingles, folder)
+        wanted = KeyList(members.select("node"), folder).possibly_listed(texts, "doc_id")
+        member_texts = materialize(wanted.toDF("node", "text").distinct(), folder)
+        components = _CircleLinker(member_texts, similarity, block_shingles, folder).link(members)
         lowest = originals.join(components, "node", "left").select(
             "fingerprint", F.coalesce("component", "node").alias("lowest")
         )
@@ -141,7 +145,7 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _circles(originals: DataFrame, similarity: Similarity, folder: str) -> DataFrame:
-    """Rows of ``circle``, ``node`` and ``weight``, such that similar texts share a circle.
+    """Rows of ``circle``, ``node`` and ``n_shingles``, such that similar texts share a circle.
 
     Two sketches with m values in common both rank the rarest of them m-th or later, counting from
     their commonest. A value that only one text has needs no list.
@@ -156,74 +160,134 @@ def _circles(originals: DataFrame, similarity: Similarity, folder: str) -> DataF
         postings.join(lengths, "value")
         .withColumn("rank", rank)
         .where(F.col("rank") >= overlap)
-        .select("value", "node", F.greatest("n_shingles", F.lit(_LEAST_WEIGHT)).alias("weight")),
+        .select("value", "node", "n_shingles"),
         folder,
     )
     heads = listed.groupBy("value").agg(F.min("node").alias("circle"), F.count("*").alias("count"))
     shared = materialize(heads.where("count > 1").drop("count"), folder)
-    return listed.join(shared, "value").select("circle", "node", "weight").distinct()
+    return listed.join(shared, "value").select("circle", "node", "n_shingles").distinct()
 
 
-def _link_circles(
-    members: DataFrame, texts: DataFrame, similarity: Similarity, block_shingles: int, folder: str
-) -> DataFrame:
-    """Each ``node`` that is linked to a lower one, with its ``component``."""
-
-    def blocks(weight: Column) -> Column:
-        return F.ceil(weight / block_shingles)
-
-    def own_block(count: str, deal: int = 0) -> Column:
-        return F.pmod(F.xxhash64("node", F.lit(deal)), F.col(count))
-
-    def every_block(count: str) -> Column:
-        return F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(count) - 1))
+@dataclass(frozen=True)
+class _CircleLinker:
+    """Finds the links within circles. A tile is a ``row`` and a ``column`` of a circle's blocks."""
+
+    texts: DataFrame
+    similarity: Similarity
+    block_shingles: int
+    folder: str
+
+    def link(self, members: DataFrame) -> DataFrame:
+        """Each ``node`` that is linked to a lower one, with its ``component``."""
+        members = members.withColumn("weight", F.greatest("n_shingles", F.lit(_LEAST_WEIGHT)))
+        sizes = members.groupBy("circle").agg(self._blocks(F.sum("weight")).alias("columns"))
+        members = members.join(materialize(sizes, self.folder), "circle")
+        components = lowest_reachable(self._links(_dealt_twice(members)))
+
+        split = materialize(
+            members.where("columns > 1")
+            .join(components, "node", "left")
+            .withColumn("component", F.coalesce("component", "node"))
+            .drop("columns"),
+            self.folder,
+        )
+        if split.isEmpty():
+            return components
+        hopeful = self._within_reach(split.join(self._unsettled(split).select("circle"), "circle"))
+        tiles = _outsiders_against_all(hopeful.join(self._unsettled(hopeful), "circle"))
+        further = materialize(self._links(tiles), self.folder)
+        return components if further.isEmpty() else lowest_reachable(further.union(components))
+
+    def _unsettled(self, members: DataFrame) -> DataFrame:
+        """The circles of several components: their ``largest``, and how many blocks they need."""
+        return materialize(
+            members.groupBy("circle", "component")
+            .agg(F.sum("weight").alias("weight"))
+            .groupBy("circle")
+            .agg(
+                F.max_by("component", "weight").alias("largest"),
+                self._blocks(F.sum("weight") - F.max("weight")).alias("rows"),
+                self._blocks(F.sum("weight")).alias("columns"),
+            )
+            .where("rows > 0"),
+            self.folder,
+        )
 
-    def links(tiles: DataFrame) -> DataFrame:
+    def _within_reach(self, members: DataFrame) -> DataFrame:
+        """The members that could still be linked with one of their circle.
+
+        Shingles that no other member has are missing from every intersection. Those of the partner
+        add to the union, and no partner has fewer than the circle's ``fewest``.
+        """
+        texts = self.texts.join(members.select("node").distinct(), "node")
+        unshared = _count_own_shingles(texts, self.similarity)
+        counted = materialize(members.join(unshared, "node", "left").fillna(0, "own"), self.folder)
+        fewest = counted.groupBy("circle").agg(F.min("own").alias("fewest"))
+        best_case = F.expr("(n_shingles - own) / (n_shingles + fewest)")
+        compared = counted.join(materialize(fewest, self.folder), "circle")
+        return compared.where(best_case >= self.similarity.threshold)
+
+    def _links(self, tiles: DataFrame) -> DataFrame:
+        similarity = self.similarity
         return (
             tiles.select("circle", "row", "column", "node", "component", "probes")
-            .join(member_texts, "node")
+            .join(self.texts, "node")
             .groupBy("circle", "row", "column")
             .applyInArrow(lambda tile: _link_tile(tile, similarity), "source bigint, target bigint")
         )
 
-    wanted = KeyList(members.select("node"), folder).possibly_listed(texts, "doc_id")
-    member_texts = materialize(wanted.toDF("node", "text").distinct(), folder)
-    sizes = members.groupBy("circle").agg(blocks(F.sum("weight")).alias("columns"))
-    members = members.join(materialize(sizes, folder), "circle")
-    two_blocks = F.array_distinct(F.array(own_block("columns", 1), own_block("columns", 2)))
-    dealt = members.withColumn("column", F.explode(two_blocks)).withColumns(
-        {"row": F.lit(0), "component": F.col("node"), "probes": F.lit(True)}
-    )
-    components = lowest_reachable(links(dealt))
+    def _blocks(self, weight: Column) -> Column:
+        return F.ceil(weight / self.block_shingles)
 
-    split = materialize(
-        members.where("columns > 1")
-        .join(components, "node", "left")
-        .withColumn("component", F.coalesce("component", "node")),
-        folder,
+
+def _count_own_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each ``node`` with the number of shingles that no other text has, as ``own``."""
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, len(batch), _TEXTS_PER_TALLY):
+                some = batch.slice(first, _TEXTS_PER_TALLY)
+                sets = [similarity.shingle_set(text.as_py()) for text in some["text"]]
+                nodes = np.repeat(some["node"].to_numpy(), [len(shingles) for shingles in sets])
+                values, places, _, holders = np.unique_all(np.concatenate(sets))
+                yield pa.record_batch({"value": values, "node": nodes[places], "holders": holders})
+
+    return (
+        texts.mapInArrow(tally, "value bigint, node bigint, holders bigint")
+        .groupBy("value")
+        .agg(F.min("node").alias("node"), F.sum("holders").alias("holders"))
+        .where("holders = 1")
+        .groupBy("node")
+        .agg(F.count("*").alias("own"))
     )
-    unsettled = materialize(
-        split.groupBy("circle", "component")
-        .agg(F.sum("weight").alias("weight"))
-        .groupBy("circle")
-        .agg(
-            F.max_by("component", "weight").alias("largest"),
-            blocks(F.sum("weight") - F.max("weight")).alias("rows"),
-        )
-        .where("rows > 0"),
-        folder,
+
+
+def _dealt_twice(members: DataFrame) -> DataFrame:
+    """Tiles in which each member meets two random blocks of its circle."""
+    two_blocks = F.array_distinct(F.array(_own_block("columns", 1), _own_block("columns", 2)))
+    return members.withColumn("column", F.explode(two_blocks)).withColumns(
+        {"row": F.lit(0), "component": F.col("node"), "probes": F.lit(True)}
     )
-    if unsettled.isEmpty():
-        return components
-    everyone = split.join(unsettled, "circle")
-    outsiders = everyone.where(F.col("component") != F.col("largest"))
-    probes = outsiders.withColumn("column", every_block("columns")).withColumns(
-        {"row": own_block("rows"), "probes": F.lit(True)}
+
+
+def _outsiders_against_all(members: DataFrame) -> DataFrame:
+    """Tiles in which each member outside the largest component meets its whole circle."""
+    outsiders = members.where(F.col("component") != F.col("largest"))
+    probes = outsiders.withColumn("column", _every_block("columns")).withColumns(
+        {"row": _own_block("rows"), "probes": F.lit(True)}
     )
-    targets = everyone.withColumn("row", every_block("rows")).withColumns(
-        {"column": own_block("columns"), "probes": F.lit(False)}
+    targets = members.withColumn("row", _every_block("rows")).withColumns(
+        {"column": _own_block("columns"), "probes": F.lit(False)}
     )
-    return lowest_reachable(links(probes.unionByName(targets)).union(components))
+    return probes.unionByName(targets)
+
+
+def _own_block(count: str, deal: int = 0) -> Column:
+    return F.pmod(F.xxhash64("node", F.lit(deal)), F.col(count))
+
+
+def _every_block(count: str) -> Column:
+    return F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(count) - 1))
 
 
 def _link_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:

@@ -14,7 +14,7 @@ from tests.llm.support import (
     table,
     words,
 )
-from tests.support import rows_of
+from tests.support import measured_stages, rows_of
 
 
 def awkward_texts() -> list[str | None]:
@@ -47,6 +47,18 @@ def test_groups_are_those_of_comparing_every_pair(spark, block_shingles):
     assert rows_of(groups) == [(n, len(sets[n]), low, n == low) for n, low in enumerate(lowest)]
 
 
+def test_pages_of_one_template_and_masses_of_copies_are_not_compared_in_all_pairs(spark):
+    rng = random.Random(2)
+    template, copied = prose(rng, 60), prose(rng, 150)
+    texts = [f"{template} {' '.join(f'p{n}x{i}' for i in range(10))}" for n in range(1500)]
+    texts += [edited(rng, copied, 1) for _ in range(1500)]
+    with measured_stages(spark) as stages:
+        groups = group_near_duplicates(documents(spark, texts), block_shingles=6000)
+    assert rows_of(groups.where("kept"), "doc_id") == [(n,) for n in range(1501)]
+    # Tiles for all pairs of either crowd would hold 750,000 rows.
+    assert max(stage.shuffleWriteRecords() for stage in stages) < 250_000
+
+
 def test_one_row_of_each_group_stays_unchanged(spark, without_broadcast):
     rng = random.Random(1)
     text = prose(rng, 200)
