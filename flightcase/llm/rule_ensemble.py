@@ -120,7 +120,12 @@ def _boost(
             inside = _holds(path, features)
             curvature = (chances[inside] * (1 - chances[inside])).sum()
             log_odds[inside] += _SHRINKAGE * errors[inside].sum() / (curvature + 1)
-            yield from (tuple(sorted(path[:length])) for length in range(1, len(path) + 1))
+            yield from (_as_rule(path[:length]) for length in range(1, len(path) + 1))
+
+
+def _as_rule(path: Rule) -> Rule:
+    """A path's tests in a fixed order, without those that a deeper and tighter one implies."""
+    return tuple(sorted({(test.feature, test.above): test for test in path}.values()))
 
 
 def _cuts(values: np.ndarray) -> np.ndarray:

@@ -4,7 +4,6 @@ import random
 import re
 import zlib
 from collections import Counter
-from pathlib import Path
 
 import duckdb
 import pyarrow.parquet as pq
@@ -94,7 +93,7 @@ def test_an_empty_corpus_gives_empty_results(spark, tmp_path):
     assert not any(run_for_each(spark, lambda job: job(spark, folder).collect(), jobs).values())
 
 
-def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_path: Path):
+def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_path):
     rng = random.Random(0)
     item = prose(rng, 25)
     texts = [prose(rng, rng.randint(80, 300)) for _ in range(60)]
