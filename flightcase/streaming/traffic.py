@@ -1,4 +1,4 @@
-"""Live traffic figures. State is kept per day or per spell, never per flight."""
+"""Live traffic figures. What is remembered is a day or a spell, never a flight."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
