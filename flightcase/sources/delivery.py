@@ -21,7 +21,7 @@ from flightcase.sources.views import temporary_views
 # A folder laid out as ``paths_in_folder`` says, or the files of each input in ``INPUT_FIELDS``.
 Inputs = str | Mapping[str, Paths | CsvFiles]
 
-_LIST_NAME = re.compile(r"(airline|airport|state)s?[-_0-9]*(\.\w+)*", re.IGNORECASE)
+_LIST_NAME = re.compile(r"(airline|airport|state)s?([-_][a-z]?[0-9]+)*(\.\w+)*", re.IGNORECASE)
 
 
 class UnclearInputError(ValueError):
@@ -115,8 +115,9 @@ def find_inputs(spark: SparkSession, inputs: Inputs, partial: bool = False) -> d
 def paths_in_folder(spark: SparkSession, folder: str) -> dict[str, str]:
     """The inputs in a folder of ``flights/``, ``cases/`` and ``lookups/``.
 
-    ``lookups/`` holds at most one file per code list, named like ``airlines.csv``, ``AIRPORT.txt``
-    or ``states_2022-01.csv.gz``. Any other file there is an error, so none is misread or ignored.
+    ``lookups/`` holds at most one file per code list, named like ``AIRLINE.txt``,
+    ``airports_v2.csv`` or ``states_2022-01.csv.gz``. Any other file there is an error, so that none
+    is misread or ignored.
     """
     if not files.exists(spark, folder):
         raise FileNotFoundError(f"There is no file or folder at {folder}.")

@@ -17,7 +17,7 @@ from flightcase.plans.loading.screening import RejectedLinesError
 from flightcase.plans.reports import daily, summaries
 from flightcase.plans.reports.grains import county_days
 from flightcase.sources import files
-from flightcase.sources.delivery import Delivery, UnclearInputError
+from flightcase.sources.delivery import Delivery, UnclearInputError, paths_in_folder
 from flightcase.sources.tables import Table
 from flightcase.sources.warehouse import Warehouse
 from tests.small_delivery import CASE_HEADER, FILES, dimension_frames, edited, write_files
@@ -263,6 +263,12 @@ def test_an_unknown_or_second_code_list_stops_the_load(load, name):
         load(FILES | {f"lookups/{name}": "a,b\nNV,3\n"}, BULK)
 
 
+def test_a_code_list_may_carry_a_date_or_version_in_its_name(spark, tmp_path):
+    names = {"airlines": "AIRLINE", "airports": "airports_v2.csv", "states": "states_2022-01.gz"}
+    folder = write_files(tmp_path, {f"lookups/{name}": "" for name in names.values()})
+    assert {key: Path(path).name for key, path in paths_in_folder(spark, folder).items()} == names
+
+
 def test_a_staged_field_with_a_line_break_survives_the_csv_load(spark, make_tables):
     data_dir = make_tables(
         raw_airlines=[(1, "K1", "Kite\nAir")],
