@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from flightcase.llm.byte_network import FILTER_WIDTHS, ByteNetwork
 from flightcase.llm.corpus import training_sample
 from flightcase.llm.expressions import spare_name
+from flightcase.llm.workers import in_small_batches
 
 UNDETERMINED = "und"
 
@@ -108,7 +109,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     guess = spare_name(documents, "guess")
     return (
-        documents.withColumn(guess, predict("text"))
+        in_small_batches(documents)
+        .withColumn(guess, predict("text"))
         .withColumns({name: F.col(guess)[name] for name in ("lang_pred", "score")})
         .drop(guess)
     )

@@ -26,6 +26,7 @@ from flightcase.llm.arrays import merge_groups, scramble
 from flightcase.llm.bloom import KeyList
 from flightcase.llm.expressions import share_of
 from flightcase.llm.odds import assured_hits
+from flightcase.llm.workers import in_small_batches, return_free_memory
 from flightcase.operators.graph.components import lowest_reachable
 from flightcase.workspace import materialize, scratch_folder
 
@@ -139,9 +140,10 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
                     "sketch": pa.array(sketches, pa.list_(pa.int64())),
                 }
             )
+        return_free_memory()
 
     schema = "doc_id bigint, n_shingles bigint, fingerprint binary, sketch array<bigint>"
-    return texts.mapInArrow(describe, schema)
+    return in_small_batches(texts).mapInArrow(describe, schema)
 
 
 def _circles(originals: DataFrame, similarity: Similarity, folder: str) -> DataFrame:
@@ -251,6 +253,7 @@ def _count_own_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
                 nodes = np.repeat(some["node"].to_numpy(), [len(shingles) for shingles in sets])
                 values, places, _, holders = np.unique_all(np.concatenate(sets))
                 yield pa.record_batch({"value": values, "node": nodes[places], "holders": holders})
+        return_free_memory()
 
     return (
         texts.mapInArrow(tally, "value bigint, node bigint, holders bigint")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from flightcase.llm.bin_packing import best_fit_decreasing, improve
 from flightcase.llm.tokens import ID_TYPE, TextEncoder
+from flightcase.llm.workers import in_small_batches, return_free_memory
 
 _PIECE = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 _PIECE_TYPES = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary())
@@ -95,11 +96,13 @@ def _pieces(texts: DataFrame, tokenizer_path: str, capacity: int, end_id: int) -
                     pieces = []
         if pieces:
             yield as_batch(pieces)
+        return_free_memory()
 
-    return texts.mapInArrow(cut, _PIECE)
+    return in_small_batches(texts).mapInArrow(cut, _PIECE)
 
 
 def _pack_pool(pool: pa.Table, capacity: int) -> pa.Table:
+    return_free_memory()  # that of the tokenizer, or of the last pool
     # Sorting makes the result independent of the order in which the rows arrived.
     order = pc.sort_indices(pool, [(name, "ascending") for name in pool.column_names])
     lengths = pool["length"].take(order).to_pylist()

@@ -14,6 +14,7 @@ from flightcase.llm.bloom import KeyList
 from flightcase.llm.corpus import training_sample
 from flightcase.llm.expressions import spare_name
 from flightcase.llm.rule_ensemble import RuleEnsemble, fit_rules
+from flightcase.llm.workers import in_small_batches
 from flightcase.workspace import materialize, scratch_folder
 
 # Each of these statistics is the share of a text's bytes that are among the given ones.
@@ -51,7 +52,7 @@ def train_quality_model(
         sample = materialize(training_sample(labelled, max_documents), folder)
         sampled = KeyList(sample.select("doc_id"), folder)
         examples = (
-            sampled.possibly_listed(documents.select("doc_id", "text"), "doc_id")
+            sampled.possibly_listed(in_small_batches(documents).select("doc_id", "text"), "doc_id")
             .select("doc_id", text_statistics(F.col("text")).alias("statistics"))
             .groupBy("doc_id")
             .agg(F.min("statistics").alias("statistics"))
@@ -68,7 +69,8 @@ def score_quality(documents: DataFrame, model: RuleEnsemble, name: str = "score"
     """Add to every row the chance that its ``text`` is good. A null text scores as an empty one."""
     statistics = spare_name(documents, "statistics")
     return (
-        documents.withColumn(statistics, text_statistics(F.col("text")))
+        in_small_batches(documents)
+        .withColumn(statistics, text_statistics(F.col("text")))
         .withColumn(name, model.probability(F.col(statistics)))
         .drop(statistics)
     )
