@@ -75,6 +75,7 @@ def _pieces(texts: DataFrame, tokenizer_path: str, capacity: int, end_id: int) -
     def encoder() -> TextEncoder:
         # A worker keeps a broadcast value between tasks, and with it the words that it has learned.
         if "encoder" not in shared.value:
+            return_free_memory()  # an earlier job's encoder may linger
             shared.value["encoder"] = TextEncoder(shared.value["definition"])
         return shared.value["encoder"]
 

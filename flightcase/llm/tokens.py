@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 ID_TYPE = np.dtype("<u4")
 _ID_LISTS = pa.list_(pa.uint32())
 
-_BYTES_PER_CHUNK = 5 * 2**20
+_BYTES_PER_CHUNK = 5 * 2**19
 _BYTES_PER_CALL = 2**14
 # Remembered words take about 35 bytes each.
 _MAX_KNOWN_WORDS = 2_000_000

@@ -1,14 +1,16 @@
 """Keeping Python workers small. Their memory comes on top of the executor's heap."""
 
+import gc
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_BATCH_BYTES = 2**22
+_BATCH_BYTES = 2**21
 
 
 def in_small_batches(rows: DataFrame) -> DataFrame:
-    """The same rows, in a session that hands Python 4 MiB at a time unless told otherwise.
+    """The same rows, in a session that hands Python 2 MiB at a time unless told otherwise.
 
     A batch is held several times over, in buffers outside the heap that never shrink. Spark has no
     such limit per query, so the setting stays; it changes no result.
@@ -21,5 +23,6 @@ def in_small_batches(rows: DataFrame) -> DataFrame:
 
 def return_free_memory() -> None:
     """Give freed pages back to the system. A worker outlives its task, and would keep them."""
+    gc.collect()
     pa.default_memory_pool().release_unused()
     pa.system_memory_pool().release_unused()

@@ -8,4 +8,4 @@ def test_batches_are_made_small_unless_the_caller_chose_a_size(spark):
     tuned.conf.set(SETTING, "100m")
     for session in (plain, tuned):
         in_small_batches(session.range(1))
-    assert (plain.conf.get(SETTING), tuned.conf.get(SETTING)) == (str(2**22), "100m")
+    assert (plain.conf.get(SETTING), tuned.conf.get(SETTING)) == (str(2**21), "100m")
