@@ -26,7 +26,7 @@ from flightcase.llm.arrays import merge_groups, scramble
 from flightcase.llm.bloom import KeyList
 from flightcase.llm.expressions import share_of
 from flightcase.llm.odds import assured_hits
-from flightcase.llm.workers import in_small_batches, return_free_memory
+from flightcase.llm.workers import in_small_batches, return_free_memory, share_one_heap
 from flightcase.operators.graph.components import lowest_reachable
 from flightcase.workspace import materialize, scratch_folder
 
@@ -124,6 +124,7 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Each row's ``sketch``, and a ``fingerprint`` of its whole set if it can be linked."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        share_one_heap()
         for batch in batches:
             sizes, fingerprints, sketches = [], [], []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from flightcase.llm.bin_packing import best_fit_decreasing, improve
 from flightcase.llm.tokens import ID_TYPE, TextEncoder
-from flightcase.llm.workers import in_small_batches, return_free_memory
+from flightcase.llm.workers import in_small_batches, return_free_memory, share_one_heap
 
 _PIECE = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 _PIECE_TYPES = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary())
@@ -84,6 +84,7 @@ def _pieces(texts: DataFrame, tokenizer_path: str, capacity: int, end_id: int) -
         return pa.record_batch(columns, ["doc_id", "piece", "start", "length", "ids"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        share_one_heap()
         pieces = []
         for batch in batches:
             encoded = encoder().encode(batch["text"])

@@ -14,7 +14,7 @@ from flightcase.llm.bloom import KeyList
 from flightcase.llm.corpus import training_sample
 from flightcase.llm.expressions import spare_name
 from flightcase.llm.rule_ensemble import RuleEnsemble, fit_rules
-from flightcase.llm.workers import in_small_batches
+from flightcase.llm.workers import in_small_batches, share_one_heap
 from flightcase.workspace import materialize, scratch_folder
 
 # Each of these statistics is the share of a text's bytes that are among the given ones.
@@ -87,6 +87,7 @@ def text_statistics(text: Column) -> Column:
 
     @F.arrow_udf(", ".join(f"{name} double" for name in STATISTICS))
     def measure(texts: pa.Array) -> pa.Array:
+        share_one_heap()
         rows = [_measure(data.as_py() or b"") for data in texts]
         columns = np.array(rows).reshape(-1, len(STATISTICS)).T
         return pa.StructArray.from_arrays(list(map(pa.array, columns)), STATISTICS)

@@ -1,6 +1,7 @@
 """Keeping Python workers small. Their memory comes on top of the executor's heap."""
 
 import gc
+import os
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,6 +22,17 @@ def in_small_batches(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def share_one_heap() -> None:
+    """Have this worker's libraries reuse each other's freed memory, unless told otherwise.
+
+    Arrow's own allocator and each thread of a tokenizer would hold on to pages of their own. A task
+    has one core, so the threads gain nothing.
+    """
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    if "ARROW_DEFAULT_MEMORY_POOL" not in os.environ:
+        pa.set_memory_pool(pa.system_memory_pool())
+
+
 def return_free_memory() -> None:
     """Give freed pages back to the system. A worker outlives its task, and would keep them."""
     gc.collect()

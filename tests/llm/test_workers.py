@@ -1,4 +1,9 @@
-from flightcase.llm.workers import in_small_batches
+import os
+
+import pyarrow as pa
+import pytest
+
+from flightcase.llm.workers import in_small_batches, share_one_heap
 
 SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -9,3 +14,18 @@ def test_batches_are_made_small_unless_the_caller_chose_a_size(spark):
     for session in (plain, tuned):
         in_small_batches(session.range(1))
     assert (plain.conf.get(SETTING), tuned.conf.get(SETTING)) == (str(2**21), "100m")
+
+
+@pytest.mark.parametrize(
+    ("environment", "threads", "pools"),
+    [
+        ({}, "false", ["system"]),
+        ({"TOKENIZERS_PARALLELISM": "true", "ARROW_DEFAULT_MEMORY_POOL": "mimalloc"}, "true", []),
+    ],
+)
+def test_a_worker_uses_one_heap_unless_told_otherwise(monkeypatch, environment, threads, pools):
+    chosen = []
+    monkeypatch.setattr(os, "environ", dict(environment))
+    monkeypatch.setattr(pa, "set_memory_pool", lambda pool: chosen.append(pool.backend_name))
+    share_one_heap()
+    assert (os.environ["TOKENIZERS_PARALLELISM"], chosen) == (threads, pools)
