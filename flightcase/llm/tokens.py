@@ -11,7 +11,8 @@ ID_TYPE = np.dtype("<u4")
 _ID_LISTS = pa.list_(pa.uint32())
 
 _BYTES_PER_CHUNK = 5 * 2**19
-_BYTES_PER_CALL = 2**14
+# A word costs a quarter less in a call of a hundred words than in one of thousands.
+_BYTES_PER_CALL = 2**10
 # Remembered words take about 35 bytes each.
 _MAX_KNOWN_WORDS = 2_000_000
 _SPACING_PROBE = " One two,  three\n4\t'five . é\r\n"
