@@ -4,13 +4,17 @@ The library asks for a broadcast only where the size has a fixed bound. Any othe
 broadcast only below ``spark.sql.autoBroadcastJoinThreshold``; these helpers let Spark tell.
 """
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightcase.workspace import materialize
 
+_MAX_ROWS_PER_TASK = 250_000
+_MIN_ROWS_PER_TASK = 20_000
+
 
 def size_in_bytes(rows: DataFrame) -> int:
     """Spark's estimate from the sizes of the files behind the rows."""
@@ -22,6 +26,15 @@ def is_small(rows: DataFrame) -> bool:
     return size_in_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def task_count(spark: SparkSession, row_count: int) -> int:
+    """How many tasks should share these rows, so that a task's memory does not grow with them.
+
+    Spark sizes tasks by compressed bytes, and sorted or hashed rows take many times as much.
+    """
+    busy_cores = min(spark.sparkContext.defaultParallelism, row_count // _MIN_ROWS_PER_TASK)
+    return max(math.ceil(row_count / _MAX_ROWS_PER_TASK), busy_cores, 1)
+
+
 def as_lookup(rows: DataFrame) -> DataFrame:
     """Prepare derived rows for a join against a fact, writing them out unless they are small.
 

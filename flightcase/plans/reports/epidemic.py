@@ -1,10 +1,11 @@
 """Reports on the county case counters, which skip days, fall, and arrive more than once."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flightcase.functions.periods import month_of, week_of
 from flightcase.operators.series import change_since_last, daily_change, days_earlier, timeline
+from flightcase.operators.sizing import task_count
 from flightcase.plans.reports.grains import county_closings, county_days
 from flightcase.schemas import COUNTY
 from flightcase.sources.tables import TableSource, read_table
@@ -37,19 +38,33 @@ def repair_county_series(spark: SparkSession, data: TableSource) -> DataFrame:
     lowers all earlier days that lie above it. Growth between two reports is spread evenly over the
     days between them, rounded down. Days before the first report are 0; those after the last
     repeat it.
+
+    The records are sorted once, and skipped days are filled in afterwards, so no task holds them.
     """
-    next_record = F.lead("date").over(timeline(COUNTY))
+    cases = read_table(spark, data, "fact_case")
     counters = ("cases", "deaths")
+    skipped_days = F.datediff("date", _from_the_end("lead(date)")) - 1
     days = (
-        county_days(read_table(spark, data, "fact_case"))
-        .withColumn("last_day", F.coalesce(F.date_sub(next_record, 1), "date"))
-        .withColumn("offset", F.explode(F.sequence(F.lit(0), F.datediff("last_day", "date"))))
-        .withColumns({"date": F.date_add("date", "offset"), "has_record": F.col("offset") == 0})
-        .withColumns({counter: _lowest_later_report(counter) for counter in counters})
-        .withColumns({counter: _interpolated(counter) for counter in counters})
+        county_days(cases)
+        .repartition(task_count(spark, cases.count()), *COUNTY)
+        .select(
+            *COUNTY,
+            "date",
+            F.zeroifnull(skipped_days).alias("skipped_days"),
+            *(_reports_around(counter).alias(counter) for counter in counters),
+        )
+        .withColumn("offset", F.explode(F.sequence("skipped_days", F.lit(0))))
+        .withColumns({"date": F.date_sub("date", "offset"), "has_record": F.col("offset") == 0})
+    )
+    today = {c: _interpolated(F.col(c), F.col("date")) for c in counters}
+    yesterday = {c: _interpolated(F.col(c), F.date_sub("date", 1)) for c in counters}
+    return days.select(
+        *COUNTY,
+        "date",
+        "has_record",
+        *(today[c].alias(c) for c in counters),
+        *((today[c] - yesterday[c]).alias(f"new_{c}") for c in counters),
     )
-    changes = (change_since_last(c, COUNTY).cast("int").alias(f"new_{c}") for c in counters)
-    return days.select(*COUNTY, "date", "has_record", *counters, *changes)
 
 
 def carried_state_totals(cases: DataFrame) -> DataFrame:
@@ -182,20 +197,36 @@ def county_growth_streaks(spark: SparkSession, data: TableSource) -> DataFrame:
     )
 
 
-def _from_the_end() -> WindowSpec:
-    """A county's days from its last one back to the current one."""
-    return Window.partitionBy(*COUNTY).orderBy(F.desc("date"))
-
+def _from_the_end(function: str) -> Column:
+    """A window function over a county's days from its last one back to its first.
 
-def _lowest_later_report(counter: str) -> Column:
-    reported = F.when(F.col("has_record") & (F.col(counter) > 0), F.col(counter))
-    return F.when(reported.isNotNull(), F.min(reported).over(_from_the_end()))
+    It is given as SQL, because only there can ``lead`` skip nulls.
+    """
+    return F.expr(f"{function} OVER (PARTITION BY {', '.join(COUNTY)} ORDER BY date DESC)")
+
+
+def _reports_around(counter: str) -> Column:
+    """The last report before a record and the first one from it on, with their repaired values."""
+    reported = [f"if({counter} > 0, {column}, NULL)" for column in ("date", counter)]
+    before_date, before_value = (_from_the_end(f"lead({part}) IGNORE NULLS") for part in reported)
+    after_date, after_value = (_from_the_end(f"min({part})") for part in reported)
+    return F.struct(
+        before_date.alias("before_date"),
+        F.least(before_value, after_value).alias("before_value"),
+        after_date.alias("after_date"),
+        after_value.alias("after_value"),
+    )
 
 
-def _interpolated(counter: str) -> Column:
-    report = F.when(F.isnotnull(counter), F.struct("date", F.col(counter).alias("value")))
-    before, after = (F.last(report, True).over(w) for w in (timeline(COUNTY), _from_the_end()))
-    growth = (after["value"] - before["value"]).cast("bigint") * F.datediff("date", before["date"])
-    days_apart = F.greatest(F.datediff(after["date"], before["date"]), F.lit(1))
-    share = F.zeroifnull(F.call_function("div", growth, days_apart))
-    return F.zeroifnull(before["value"] + share).cast("int")
+def _interpolated(reports: Column, day: Column) -> Column:
+    """A day's value on the line between two reports, either of which may be missing."""
+    growth = (reports["after_value"] - reports["before_value"]).cast("bigint")
+    days_passed = F.datediff(day, reports["before_date"])
+    days_apart = F.datediff(reports["after_date"], reports["before_date"])
+    share = F.zeroifnull(F.call_function("div", growth * days_passed, days_apart))
+    return (
+        F.when(day == reports["after_date"], reports["after_value"])
+        .when(reports["before_date"].isNull(), 0)
+        .otherwise(reports["before_value"] + share)
+        .cast("int")
+    )

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flightcase.plans.loading.cases import load_case_records
+from flightcase.plans.reports.epidemic import repair_county_series
 from flightcase.schemas import COUNTY, ddl
 from flightcase.sources.tables import Table
 from flightcase.streaming import cases, ingest, traffic
@@ -34,6 +35,28 @@ def test_no_task_of_a_case_load_gets_a_hot_county_or_all_sparse_ids(spark, witho
     assert 1_000 < max(max(rows_shuffled_to_tasks(spark, stage)) for stage in stages) < 4_500
 
 
+def test_more_counties_to_repair_make_more_tasks_and_one_sort(spark):
+    records = spark.range(600_000, numPartitions=4).selectExpr(
+        "id AS record_id",
+        "date_add(DATE '2020-03-01', int(id % 100 * 2)) AS date",
+        "int(id % 100 * 2 + 1) AS cases",
+        "0 AS deaths",
+        "id div 100 % 3 AS state_id",
+        "id div 100 AS county_id",
+    )
+    with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        days = repair_county_series(spark, {"fact_case": records})
+        plan = days._jdf.queryExecution().executedPlan().toString()
+        tasks = days.groupBy(F.spark_partition_id()).agg(
+            F.count_if("has_record").alias("records"),
+            F.count_if(F.col("new_cases") == 1).alias("even_days"),
+        )
+        most_records, even_days = tasks.agg(F.max("records"), F.sum("even_days")).first()
+    assert even_days == 6_000 * 199
+    assert most_records < 300_000
+    assert plan.count("Sort [") == 1
+
+
 def day(batch: int, offset: int) -> date:
     """Each batch brings a new month, and some rows for the one before."""
     return date(2020 + batch // 12, batch % 12 + 1, 1) + timedelta(offset)
