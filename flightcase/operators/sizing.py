@@ -6,14 +6,17 @@ broadcast only below ``spark.sql.autoBroadcastJoinThreshold``; these helpers let
 
 import math
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightcase.session import temporary_settings
 from flightcase.workspace import materialize
 
 _MAX_ROWS_PER_TASK = 250_000
 _MIN_ROWS_PER_TASK = 20_000
+_SHORT_HASHES = 2**22
 
 
 def size_in_bytes(rows: DataFrame) -> int:
@@ -35,6 +38,18 @@ def task_count(spark: SparkSession, row_count: int) -> int:
     return max(math.ceil(row_count / _MAX_ROWS_PER_TASK), busy_cores, 1)
 
 
+def shuffles_sized_for(spark: SparkSession, row_count: int) -> AbstractContextManager[None]:
+    """Give each shuffle of a block's jobs the ``task_count`` for this many rows.
+
+    Unlike with ``repartition``, aggregates still combine the rows of a hot key before the shuffle.
+    """
+    sizes = {
+        "spark.sql.shuffle.partitions": str(task_count(spark, row_count)),
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    return temporary_settings(spark, sizes)
+
+
 def as_lookup(rows: DataFrame) -> DataFrame:
     """Prepare derived rows for a join against a fact, writing them out unless they are small.
 
@@ -50,6 +65,11 @@ def narrow_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFr
 
     Only short hashes of the keys are broadcast, of which there are at most 4 million.
     """
-    short_hash = F.xxhash64(*keys).bitwiseAND(2**22 - 1)
+    short_hash = F.xxhash64(*keys).bitwiseAND(_SHORT_HASHES - 1)
     hashes = wanted.select(short_hash.alias("_hash")).distinct()
     return rows.join(F.broadcast(hashes), short_hash == F.col("_hash"), "left_semi")
+
+
+def narrowed_count(row_count: int, wanted_count: int) -> int:
+    """About the most rows that ``narrow_to`` keeps, if their keys are distinct."""
+    return min(row_count, wanted_count + row_count * wanted_count // _SHORT_HASHES)

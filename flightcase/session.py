@@ -1,7 +1,8 @@
 """Starting a Spark session, and running independent jobs on it side by side."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import AbstractContextManager, contextmanager
 from functools import partial
 from typing import TypeVar
 
@@ -22,6 +23,7 @@ SETTINGS = {
 }
 
 _MAX_JOBS_AT_ONCE = 16
+_SMALL_SPLIT = "16m"
 
 
 def start_session(settings: dict[str, str] | None = None) -> SparkSession:
@@ -30,6 +32,31 @@ def start_session(settings: dict[str, str] | None = None) -> SparkSession:
     return builder.config(map=SETTINGS | (settings or {})).getOrCreate()
 
 
+@contextmanager
+def temporary_settings(spark: SparkSession, changes: dict[str, str]) -> Iterator[None]:
+    """Change some of the session's settings until the block ends."""
+    before = {key: spark.conf.get(key, None) for key in changes}
+    try:
+        for key, value in changes.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def small_splits(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let a block's jobs read files in small parts, unless the caller has chosen a size.
+
+    A part of Spark's default size can hold ten million lines, too many to sort or hash in a task.
+    """
+    key = "spark.sql.files.maxPartitionBytes"
+    return temporary_settings(spark, {} if spark.conf.get(key, None) else {key: _SMALL_SPLIT})
+
+
 def run_together(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
     """Submit independent jobs at once, so that one's last tasks leave no executor idle.
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from flightcase.functions.text import text
-from flightcase.operators.sizing import narrow_to
+from flightcase.operators.sizing import narrow_to, narrowed_count, shuffles_sized_for
 from flightcase.operators.stacking import union_all
 from flightcase.plans.loading.dimensions import Dimensions, stored_dimensions
 from flightcase.plans.loading.flights import FlightAppender
@@ -34,14 +34,19 @@ def line_deduplicator(lines: DataFrame, distinct_lines: Table) -> DataStreamWrit
     Without a limit on lateness, ``dropDuplicates`` would hold the whole feed in executor state.
     Here the output table is the memory. Copies share their date, so if the table is dated by
     ``fl_date``, a batch scans only the months that it mentions. Stored lines that cannot be among
-    its own are dropped in that scan, before any shuffle.
+    its own are dropped in that scan, before any shuffle. A larger batch gets more tasks, not
+    larger ones.
     """
 
     def append_unseen(batch: DataFrame, batch_id: int) -> None:
         nearby = distinct_lines.read_folders(distinct_lines.folders_for(batch))
         seen = narrow_to(nearby, batch, KEPT_FLIGHT_FIELDS)
-        unseen = batch.distinct().join(seen, batch.columns, "left_anti")
-        distinct_lines.append(unseen, batch_label(batch, batch_id))
+        unseen = batch.distinct().join(seen.hint("shuffle_hash"), batch.columns, "left_anti")
+        arrived = batch.count()
+        compared = arrived + narrowed_count(nearby.count(), arrived)
+        # A batch's session is the stream's own copy, so no other job sees these sizes.
+        with shuffles_sized_for(batch.sparkSession, compared):
+            distinct_lines.append(unseen, batch_label(batch, batch_id))
 
     kept = lines.select(*(text(field).alias(field) for field in KEPT_FLIGHT_FIELDS))
     return kept.writeStream.foreachBatch(append_unseen)

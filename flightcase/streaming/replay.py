@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from flightcase.session import run_for_each
+from flightcase.session import run_for_each, small_splits
 from flightcase.sources import files
 from flightcase.workspace import scratch_folder
 
@@ -24,7 +24,7 @@ def replay(
     second batch on, it therefore continues from nothing but its checkpoint and its tables.
     """
     spark = tables[0].sparkSession
-    with scratch_folder(spark, "replay") as folder:
+    with small_splits(spark), scratch_folder(spark, "replay") as folder:
         feeds = {f"{folder}/feed-{number}": table for number, table in enumerate(tables)}
         run_for_each(spark, lambda feed: _cut_up(feeds[feed], batches, f"{feed}/waiting"), feeds)
         for batch in range(batches):
@@ -46,12 +46,17 @@ def catch_up(writer: DataStreamWriter, checkpoint: str) -> None:
 
 
 def _cut_up(table: DataFrame, batches: int, folder: str) -> None:
-    """Write equal ranges of the table's first column to ``batch=0``, ``batch=1`` and so on."""
+    """Write equal ranges of the table's first column to ``batch=0``, ``batch=1`` and so on.
+
+    Each is a write of its own, because a partitioned write would sort all of a task's rows.
+    """
     arrival = F.col(table.columns[0])
     first, last = table.agg(F.min(arrival), F.max(arrival)).fillna(0).first()
-    cuts = (first + (last - first) * part // batches for part in range(1, batches))
-    batch = sum(((arrival > cut).cast("int") for cut in cuts), F.lit(0))
-    writer = table.withColumn("batch", batch).write.partitionBy("batch")
-    writer.option("maxRecordsPerFile", _ROWS_PER_FILE).parquet(folder)
-    for number in range(batches):
-        files.make_folder(table.sparkSession, f"{folder}/batch={number}")
+    cuts = [first + (last - first) * part // batches for part in range(1, batches)]
+
+    def write(batch: int) -> None:
+        rows = table.where(arrival > cuts[batch - 1]) if batch else table
+        rows = rows.where(arrival <= cuts[batch]) if batch < len(cuts) else rows
+        rows.write.option("maxRecordsPerFile", _ROWS_PER_FILE).parquet(f"{folder}/batch={batch}")
+
+    run_for_each(table.sparkSession, write, range(batches))

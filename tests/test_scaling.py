@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from flightcase.plans.loading.cases import load_case_records
 from flightcase.plans.reports.epidemic import repair_county_series
-from flightcase.schemas import COUNTY, ddl
+from flightcase.schemas import COUNTY, FLIGHT_FIELDS, ddl
 from flightcase.sources.tables import Table
 from flightcase.streaming import cases, ingest, traffic
 from tests.support import arrow_table, frame, measured_stages, rows_shuffled_to_tasks, settings
@@ -57,6 +57,22 @@ def test_more_counties_to_repair_make_more_tasks_and_one_sort(spark):
     assert plan.count("Sort [") == 1
 
 
+def test_a_larger_batch_of_lines_gets_more_tasks_even_with_a_hot_line(spark):
+    lines = spark.range(900_000, numPartitions=4).selectExpr(
+        # One far later line leaves all the others in the first batch.
+        "if(id = 0, 1000000000, id) AS line_id",
+        "string(if(id % 2 = 0, 0, id)) AS tail_num",
+        *(f"'' AS {field}" for field in ("file_name", *FLIGHT_FIELDS) if field != "tail_num"),
+    )
+    with settings(spark, {"spark.sql.shuffle.partitions": "1"}), measured_stages(spark) as stages:
+        before = spark.conf.getAll
+        assert ingest.stream_distinct_flights(spark, {"raw_flights": lines}).count() == 450_001
+        assert spark.conf.getAll == before
+    assert max(max(rows_shuffled_to_tasks(spark, stage)) for stage in stages) < 300_000
+    (laying_out,) = (stage for stage in stages if stage.outputRecords() >= 899_999)
+    assert laying_out.peakExecutionMemory() == 0
+
+
 def day(batch: int, offset: int) -> date:
     """Each batch brings a new month, and some rows for the one before."""
     return date(2020 + batch // 12, batch % 12 + 1, 1) + timedelta(offset)
