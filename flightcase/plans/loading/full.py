@@ -10,11 +10,12 @@ from flightcase.plans.loading.cases import draft_cases, draft_counties, rejected
 from flightcase.plans.loading.dimensions import Dimensions, code_dimension
 from flightcase.plans.loading.flights import draft_flights, rejected_flights
 from flightcase.plans.loading.profiles import BULK, STRICT, Profile
+from flightcase.plans.loading.rules import PASSED
 from flightcase.plans.loading.screening import RAGGED, rejection_counts, require_no_rejections
 from flightcase.plans.reports.daily import departures_and_new_cases
 from flightcase.plans.reports.grains import state_case_totals, state_departures
 from flightcase.schemas import CODE_LISTS, CONTROLS, STAR_TABLES, STATES
-from flightcase.session import run_for_each, run_together
+from flightcase.session import run_for_each, run_together, small_splits
 from flightcase.sources.delivery import Delivery, Inputs
 from flightcase.sources.tables import Draft, TableSource
 from flightcase.sources.warehouse import Warehouse
@@ -50,10 +51,12 @@ def load_delivery(
             require_no_rejections(lines)
 
     if profile.whole_files:
-        quarantine = _draft_all(warehouse, _check_ahead(delivery, listed))
-        flights = _clean_files(flights, quarantine["rejected_flights"])
-        cases = _clean_files(cases, quarantine["rejected_cases"])
-        star, _ = _draft_star(warehouse, listed, flights, cases, profile)
+        # Refused files leave some tasks with nothing to write; small tasks even that out.
+        with small_splits(warehouse.spark):
+            quarantine = _draft_all(warehouse, _check_ahead(delivery, listed))
+            flights = _clean_files(flights, quarantine["rejected_flights"])
+            cases = _clean_files(cases, quarantine["rejected_cases"])
+            star, _ = _draft_star(warehouse, listed, flights, cases, profile)
     else:
         star, left_out = _draft_star(warehouse, listed, flights, cases, profile)
         quarantine = _draft_all(warehouse, left_out | {"rejected_codes": delivery.rejected_codes})
@@ -174,5 +177,7 @@ def _draft_all(warehouse: Warehouse, tables: dict[str, DataFrame]) -> dict[str,
 
 
 def _clean_files(lines: DataFrame, quarantine: Draft) -> DataFrame:
+    """The lines outside refused files. Those that name a file are thereby known to be good."""
     refused = as_lookup(quarantine.rows.select("file_name").distinct())
-    return lines.join(refused, "file_name", "left_anti")
+    clean = lines.join(refused, "file_name", "left_anti")
+    return clean.withColumn(PASSED, F.isnotnull("file_name"))

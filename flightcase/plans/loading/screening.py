@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightcase.plans.loading.rules import Rule
+from flightcase.plans.loading.rules import Rule, has_passed
 
 RAGGED = "wrong_field_count"
 _UNKNOWN = "unknown"
@@ -33,9 +33,10 @@ def screen(
     row next to nothing.
     """
     ragged = F.col("ragged_line") if "ragged_line" in lines.columns else F.lit(None)
+    unchecked = ~has_passed(lines)
     reason = F.coalesce(
         F.when(ragged.isNotNull(), RAGGED),
-        *(F.when(rule.is_broken(), f"{rule.name}: {rule.field}") for rule in rules),
+        *(F.when(unchecked & rule.is_broken(), f"{rule.name}: {rule.field}") for rule in rules),
         *(F.when(F.isnull(column), f"{_UNKNOWN}: {field}") for field, column in ids.items()),
     )
     is_loadable = F.isnull("reason")

@@ -6,9 +6,10 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from flightcase.plans.audits.integrity import audit_foreign_keys, audit_primary_keys
-from flightcase.plans.loading import full
+from flightcase.plans.loading import full, rules
 from flightcase.plans.loading.cases import load_case_records
 from flightcase.plans.loading.flights import replace_flights
 from flightcase.plans.loading.full import load_delivery, load_folder
@@ -147,6 +148,30 @@ def test_bulk_quarantines_each_bad_line_once_and_loads_the_rest(warehouse, load)
     ]
 
 
+def test_strict_does_not_check_accepted_files_again(warehouse, load, monkeypatch):
+    draft_star = full._draft_star
+
+    def draft_with_failing_checks(*arguments):
+        failure = F.raise_error("checked twice").cast("boolean")
+        monkeypatch.setattr(rules, "is_date", lambda field: failure)
+        return draft_star(*arguments)
+
+    monkeypatch.setattr(full, "_draft_star", draft_with_failing_checks)
+    load(FILES, STRICT)
+    assert warehouse.read("fact_flight").count() == 6
+    assert warehouse.read("fact_case").count() == 8
+
+
+def test_strict_stores_no_bad_line_that_names_no_file(spark, warehouse, make_tables):
+    data_dir = make_tables(
+        raw_states=[(1, "NV", "Northvale")],
+        raw_cases=[{"file_name": None}, {"file_name": None, "county": "Fen", "date": "soon"}],
+    )
+    load_delivery(warehouse, Delivery.from_tables(spark, data_dir), STRICT)
+    assert rows_of(warehouse.read("fact_case"), "date") == [(MAR_1,)]
+    assert rows_of(warehouse.read("dim_county"), "name") == [("Lake",)]
+
+
 def test_strict_refuses_a_whole_file_and_no_other(warehouse, load):
     contents = edited("flights/02.csv", ",K2,", ",ZZ,")
     contents["cases/late.csv"] = CASE_HEADER + "2020-03-04,Moor,Dovia,,1,0\nsoon,Fen,Dovia,,1,0\n"
