link_codeshare_flights: answer each leg from one shuffle

Symptom: Linking codeshares shuffled 554 MB for 37 MB of flights.
Evidence: Four aggregates each re-read the operated flights, and with their rankings moved 3.3 million rows through seven shuffles.
Fix: Copies and operated flights are reduced together, and windows within a leg give the counts and the best two airlines. The rows are the same.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1863 -> 361 s, shuffle 5.96 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 1.59 -> 0.58 GB, longest task 19 -> 9 s, peak JVM execution memory of a task 705 -> 113 MB; at 6 GB of input CPU 8162 -> 3085 s, shuffle 34.66 -> 12.83 GB, spill 13.01 -> 0.00 GB, read 13.28 -> 3.49 GB, longest task 49 -> 21 s, peak JVM execution memory of a task 1040 -> 839 MB; with hot keys, at 1 GB of input CPU 1408 -> 368 s, shuffle 5.93 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 1.59 -> 0.57 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 705 -> 113 MB.

@@ -19,49 +19,51 @@ def link_codeshare_flights(spark: SparkSession, data: TableSource) -> DataFrame:
 
     Its ``candidates`` are the unflagged flights of other airlines with the same date, route and
     known aircraft. One with the same air time is preferred, null counting as 0, then the last
-    loaded. Each leg is reduced to its best two airlines, so copies never meet candidates in pairs.
+    loaded. Each leg is reduced to a row per airline and air time, and those to its best two
+    airlines, so copies never meet candidates in pairs.
     """
     flights = read_table(spark, data, "fact_flight").withColumns(
         {"tail_number": aircraft(), "air_time": F.zeroifnull("air_time")}
     )
     is_copy = F.col("duplicate").eqNullSafe(True)
+    is_operated = ~is_copy & (F.col("tail_number") != "")
     version = [*_LEG, "airline_id", "air_time"]
     copies = flights.where(is_copy).select("flight_id", *version)
-    questions = copies.select(*version).distinct()
-    operated = as_lookup(
-        flights.where(~is_copy & (F.col("tail_number") != ""))
+    versions = (
+        flights.where(is_copy | is_operated)
         .groupBy(*version)
-        .agg(F.count("*").alias("flights"), F.max("flight_id").alias("last_id"))
+        .agg(
+            F.count_if(is_operated).alias("flights"),
+            F.max(F.when(is_operated, F.col("flight_id"))).alias("last_id"),
+            F.bool_or(is_copy).alias("has_copy"),
+        )
     )
-    on_leg = operated.groupBy(*_LEG).agg(F.sum("flights").alias("on_leg"))
-    own = operated.groupBy(*_LEG, "airline_id").agg(F.sum("flights").alias("own"))
+    # Every window lies within a leg, so the shuffle for the first one serves them all.
+    on_leg = F.sum("flights").over(Window.partitionBy(*_LEG))
+    own = F.sum("flights").over(Window.partitionBy(*_LEG, "airline_id"))
+    versions = versions.withColumn("candidates", on_leg - own)
+    versions = _best_two_airlines(versions, _TIMED_LEG, "same_time")
+    versions = _best_two_airlines(versions, _LEG, "any_time")
     chosen = F.coalesce(_of_another_airline("same_time"), _of_another_airline("any_time"))
-    answers = (
-        questions.join(on_leg, _LEG, "left")
-        .join(_best_two_airlines(operated, _LEG, "any_time"), _LEG, "left")
-        .join(own, [*_LEG, "airline_id"], "left")
-        .join(_best_two_airlines(operated, _TIMED_LEG, "same_time"), _TIMED_LEG, "left")
-        .select(
-            *version,
-            (F.zeroifnull("on_leg") - F.zeroifnull("own")).alias("candidates"),
-            chosen["last_id"].alias("operated_flight_id"),
-            chosen["airline_id"].alias("operating_airline_id"),
-        )
+    answers = versions.where("has_copy").select(
+        *version,
+        "candidates",
+        chosen["last_id"].alias("operated_flight_id"),
+        chosen["airline_id"].alias("operating_airline_id"),
     )
     linked = copies.join(as_lookup(answers), version)
     return linked.select("flight_id", "date", "airline_id", *answers.drop(*version).columns)
 
 
-def _best_two_airlines(operated: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    """Per key, the last flights of the two airlines whose last flights were loaded latest."""
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("last_id")))
+def _best_two_airlines(versions: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Add, per key, the last flights of the two airlines whose last flights were loaded latest."""
+    same_key = Window.partitionBy(*keys)
+    flight = F.when(F.col("flights") > 0, F.struct("last_id", "airline_id"))
+    is_other = ~F.col("airline_id").eqNullSafe(F.col("best.airline_id"))
     return (
-        operated.groupBy(*keys, "airline_id")
-        .agg(F.max("last_id").alias("last_id"))
-        .withColumn("place", place)
-        .where(F.col("place") <= 2)
-        .groupBy(*keys)
-        .agg(F.collect_list(F.struct("last_id", "airline_id")).alias(name))
+        versions.withColumn("best", F.max(flight).over(same_key))
+        .withColumn(name, F.array("best", F.max(F.when(is_other, flight)).over(same_key)))
+        .drop("best")
     )
 
 
