link_codeshare_flights: drop legs without a copy in the scan

Symptom: Every operated flight was still shuffled twice, though only legs with a copy can affect the result.
Evidence: Two shuffles of 3.3 million rows, 186 MB, fed 20,087 answers.
Fix: Flights are narrowed to the hashes of the copied legs before they are aggregated. Beyond 500,000 such legs this is left out, so the broadcast stays small at any size. The rows are the same.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1863 -> 361 s, shuffle 5.96 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 1.59 -> 0.58 GB, longest task 19 -> 9 s, peak JVM execution memory of a task 705 -> 113 MB; at 6 GB of input CPU 8162 -> 3085 s, shuffle 34.66 -> 12.83 GB, spill 13.01 -> 0.00 GB, read 13.28 -> 3.49 GB, longest task 49 -> 21 s, peak JVM execution memory of a task 1040 -> 839 MB; with hot keys, at 1 GB of input CPU 1408 -> 368 s, shuffle 5.93 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 1.59 -> 0.57 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 705 -> 113 MB.

@@ -6,12 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flightcase.functions.flights import aircraft
-from flightcase.operators.sizing import as_lookup
+from flightcase.operators.sizing import as_lookup, narrow_to
 from flightcase.schemas import ROUTE
 from flightcase.sources.tables import TableSource, read_table
 
 _LEG = ["date", *ROUTE, "tail_number"]
 _TIMED_LEG = [*_LEG, "air_time"]
+# The hashes of this many legs make a broadcast of some 32 MB. Those of more are not broadcast.
+_MAX_HASHED_LEGS = 500_000
 
 
 def link_codeshare_flights(spark: SparkSession, data: TableSource) -> DataFrame:
@@ -29,6 +31,9 @@ def link_codeshare_flights(spark: SparkSession, data: TableSource) -> DataFrame:
     is_operated = ~is_copy & (F.col("tail_number") != "")
     version = [*_LEG, "airline_id", "air_time"]
     copies = flights.where(is_copy).select("flight_id", *version)
+    copied_legs = as_lookup(copies.select(*_LEG).distinct())
+    if copied_legs.count() <= _MAX_HASHED_LEGS:
+        flights = narrow_to(flights, copied_legs, _LEG)
     versions = (
         flights.where(is_copy | is_operated)
         .groupBy(*version)

@@ -3,7 +3,9 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
+from flightcase.plans.audits import codeshares
 from flightcase.plans.audits.codeshares import link_codeshare_flights
 from flightcase.queries import plain_sql
 from flightcase.schemas import ROUTE
@@ -49,6 +51,18 @@ def test_the_flights_are_shuffled_twice_at_most_if_every_leg_has_a_copy(spark, w
     assert sum(stage.shuffleWriteRecords() for stage in stages) < 3 * FLIGHTS
 
 
+def test_legs_without_a_copy_are_dropped_before_any_shuffle(spark, without_broadcast):
+    stages = linking_stages(spark, "id div 10", copy_every=1_000)
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < FLIGHTS / 10
+
+
+def test_many_copied_legs_are_not_broadcast(spark, odd_dir, without_broadcast, monkeypatch):
+    monkeypatch.setattr(codeshares, "_MAX_HASHED_LEGS", 0)
+    monkeypatch.delattr(F, "broadcast")
+    linked = link_codeshare_flights(spark, odd_dir)
+    assert_matches_sql(linked, odd_dir, plain_sql(link_codeshare_flights))
+
+
 def test_a_hot_leg_shrinks_before_any_shuffle(spark, without_broadcast):
     stages = linking_stages(spark, "0", copy_every=100)
     assert max(max(rows_shuffled_to_tasks(spark, stage)) for stage in stages) < FLIGHTS / 50
