@@ -60,11 +60,17 @@ def as_lookup(rows: DataFrame) -> DataFrame:
     return rows if is_small(rows) else materialize(rows)
 
 
-def narrow_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+def narrow_to(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], counts: tuple[int, int] | None = None
+) -> DataFrame:
     """The rows whose keys are among the wanted ones, and a few more, found without a shuffle.
 
-    Only short hashes of the keys are broadcast, of which there are at most 4 million.
+    Only short hashes of the keys are broadcast, of which there are at most 4 million. Finding them
+    takes a pass over ``wanted``. If the ``counts`` of both sides show that it would not pay,
+    because the rows are few or nearly every hash is wanted, all rows are kept instead.
     """
+    if counts and not _narrowing_pays(*counts, len(keys)):
+        return rows
     short_hash = F.xxhash64(*keys).bitwiseAND(_SHORT_HASHES - 1)
     hashes = wanted.select(short_hash.alias("_hash")).distinct()
     return rows.join(F.broadcast(hashes), short_hash == F.col("_hash"), "left_semi")
@@ -73,3 +79,9 @@ def narrow_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFr
 def narrowed_count(row_count: int, wanted_count: int) -> int:
     """About the most rows that ``narrow_to`` keeps, if their keys are distinct."""
     return min(row_count, wanted_count + row_count * wanted_count // _SHORT_HASHES)
+
+
+def _narrowing_pays(row_count: int, wanted_count: int, key_count: int) -> bool:
+    """Whether the dropped rows would hold more key values than there are hashes to shuffle."""
+    unwanted_share = math.exp(-wanted_count / _SHORT_HASHES)
+    return row_count * unwanted_share * key_count > wanted_count

@@ -156,13 +156,26 @@ class Table:
         """A current subfolder that may hold rows of any month or bucket."""
         return next((folder for folder in self.folders() if not _part_of(folder)), None)
 
-    def folders_for(self, rows: DataFrame) -> list[str]:
-        """The current subfolders that can hold rows of the same months or buckets as these."""
+    def parts_and_count(self, rows: DataFrame) -> tuple[list[str], int]:
+        """The months or buckets of these rows, and the number of rows, found in one pass."""
+        counted = rows.withColumn("_rows", F.lit(1))
+        if self._dated_by:
+            counted = counted.groupBy(self._dated_by).agg(F.sum("_rows").alias("_rows"))
+        parts, count = counted.agg(self._part_names(), F.sum("_rows")).first()
+        return parts, count or 0
+
+    def folders_for(self, rows: DataFrame, parts: Sequence[str] | None = None) -> list[str]:
+        """The current subfolders that can hold rows of the same months or buckets as these.
+
+        The rows are not read if their ``parts`` are known from ``parts_and_count``.
+        """
         if not self.is_split:
             return self.folders()
-        values = rows.select(self._dated_by).distinct() if self._dated_by else rows
-        parts = {"", *values.agg(F.collect_set(self._part().cast("string"))).first()[0]}
-        return [folder for folder in self.folders() if _part_of(folder) in parts]
+        if parts is None:
+            values = rows.select(self._dated_by).distinct() if self._dated_by else rows
+            parts = values.agg(self._part_names()).first()[0]
+        wanted = {"", *parts}
+        return [folder for folder in self.folders() if _part_of(folder) in wanted]
 
     def folders_since(self, rows: DataFrame) -> list[str]:
         """The current subfolders that can hold rows from the earliest of these rows' dates on."""
@@ -259,6 +272,9 @@ class Table:
         date = F.col(self._dated_by).try_cast("date")
         return F.coalesce(F.year(date) * 100 + F.month(date), F.lit(_NO_MONTH))
 
+    def _part_names(self) -> Column:
+        return F.collect_set(self._part().cast("string"))
+
     def _empty_folder(self) -> str:
         name = _new_name()
         files.make_folder(self.spark, f"{self.location}/{name}")

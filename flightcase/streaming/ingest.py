@@ -34,16 +34,18 @@ def line_deduplicator(lines: DataFrame, distinct_lines: Table) -> DataStreamWrit
     Without a limit on lateness, ``dropDuplicates`` would hold the whole feed in executor state.
     Here the output table is the memory. Copies share their date, so if the table is dated by
     ``fl_date``, a batch scans only the months that it mentions. Stored lines that cannot be among
-    its own are dropped in that scan, before any shuffle. A larger batch gets more tasks, not
-    larger ones.
+    its own are dropped in that scan, before any shuffle, where that is worth another pass over the
+    batch. A larger batch gets more tasks, not larger ones.
     """
 
     def append_unseen(batch: DataFrame, batch_id: int) -> None:
-        nearby = distinct_lines.read_folders(distinct_lines.folders_for(batch))
-        seen = narrow_to(nearby, batch, KEPT_FLIGHT_FIELDS)
+        # Spark cannot prune a batch's columns, so each pass over it reads all of them.
+        parts, arrived = distinct_lines.parts_and_count(batch)
+        nearby = distinct_lines.read_folders(distinct_lines.folders_for(batch, parts))
+        stored = nearby.count()
+        seen = narrow_to(nearby, batch, KEPT_FLIGHT_FIELDS, counts=(stored, arrived))
         unseen = batch.distinct().join(seen.hint("shuffle_hash"), batch.columns, "left_anti")
-        arrived = batch.count()
-        compared = arrived + narrowed_count(nearby.count(), arrived)
+        compared = arrived + narrowed_count(stored, arrived)
         # A batch's session is the stream's own copy, so no other job sees these sizes.
         with shuffles_sized_for(batch.sparkSession, compared):
             distinct_lines.append(unseen, batch_label(batch, batch_id))

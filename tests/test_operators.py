@@ -10,7 +10,7 @@ from flightcase.operators.lookup import every_match, first_match, first_spelling
 from flightcase.operators.medians import exact_medians
 from flightcase.operators.numbering import number_rows, rank_descending
 from flightcase.operators.series import as_of, change_since_last, daily_change, known_daily_change
-from flightcase.operators.sizing import as_lookup, is_small
+from flightcase.operators.sizing import as_lookup, is_small, narrow_to, narrowed_count
 from flightcase.operators.versions import upsert
 from flightcase.sources.tables import read_table
 from tests import support
@@ -118,3 +118,15 @@ def test_a_small_aggregate_of_a_large_table_becomes_broadcastable(spark, sample_
     with support.settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
         assert not is_small(per_airline)
         assert is_small(as_lookup(per_airline))
+
+
+@pytest.mark.parametrize("counts", [None, (10, 2), (10**9, 10**7)])
+def test_rows_are_narrowed_to_the_wanted_keys(spark, counts):
+    assert rows_of(narrow_to(spark.range(10), spark.range(2), ["id"], counts)) == [(0,), (1,)]
+
+
+@pytest.mark.parametrize("counts", [(0, 2), (10, 1_000), (10**9, 10**8)])
+def test_nothing_is_hashed_if_hardly_a_row_could_be_dropped(spark, counts):
+    rows = spark.range(10)
+    assert narrow_to(rows, spark.range(2), ["id"], counts) is rows
+    assert narrowed_count(*counts) == counts[0]

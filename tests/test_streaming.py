@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from flightcase.queries import all_queries, plain_sql
 from flightcase.schemas import STATES, ddl
 from flightcase.sources.tables import Table, read_table
-from flightcase.streaming import cases, replay, traffic
+from flightcase.streaming import cases, ingest, replay, traffic
 from tests.small_delivery import dimension_frames
-from tests.support import assert_matches_sql, frame, rows_of
+from tests.support import assert_matches_sql, frame, measured_stages, rows_of
 
 STREAMS = {name: query for name, query in all_queries().items() if name.startswith("stream_")}
 
@@ -54,6 +54,56 @@ def test_crashes_around_a_commit_lose_and_repeat_nothing(spark, odd_dir, monkeyp
     assert_matches_sql(STREAMS[name](spark, odd_dir), odd_dir, plain_sql(STREAMS[name]))
 
 
+def deduplicate(inbox, table, folder):
+    replay.catch_up(ingest.line_deduplicator(inbox.stream(), table), str(folder / "progress"))
+
+
+def test_a_batch_of_lines_is_read_a_third_time_only_to_narrow_stored_ones(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path, "raw_flights")
+    table = Table.scratch(spark, ingest.DISTINCT_LINES_SCHEMA, dated_by="fl_date")
+
+    def rows_read(aircraft):
+        inbox.drop(*({"tail_num": f"N{number}"} for number in aircraft))
+        with measured_stages(spark) as stages:
+            deduplicate(inbox, table, tmp_path)
+        return sum(stage.inputRecords() for stage in stages)
+
+    assert rows_read(range(500)) == 2 * 500
+    assert rows_read(range(400, 1_400)) <= 3 * 1_000 + 2 * 500
+    assert table.read().count() == 1_400
+
+
+@pytest.mark.parametrize("split", [{}, {"dated_by": "fl_date"}, {"bucketed_by": ["tail_num"]}])
+def test_blank_undated_and_repeated_lines_are_stored_once(spark, tmp_path, split):
+    inbox = Inbox(spark, tmp_path, "raw_flights")
+    table = Table.scratch(spark, ingest.DISTINCT_LINES_SCHEMA, **split)
+    # The broken dates are made up for the test.
+    batches = [
+        [(None, "N1"), ("soon", "N1"), ("2020-03-01", None), ("2020-03-01", None)],
+        [],
+        [("", "N1"), ("soon", "N1"), ("soon", "n1"), ("2020-03-01", ""), ("2020-02-30", "")],
+    ]
+    for lines in batches:
+        inbox.drop(*({"line_id": 1, "fl_date": day, "tail_num": tail} for day, tail in lines))
+        deduplicate(inbox, table, tmp_path)
+    assert rows_of(table.read(), "fl_date", "tail_num") == [
+        ("", "N1"),
+        ("2020-02-30", ""),
+        ("2020-03-01", ""),
+        ("soon", "N1"),
+        ("soon", "n1"),
+    ]
+
+
+def test_a_batch_far_larger_than_the_history_still_loses_its_resent_lines(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path, "raw_flights")
+    table = Table.scratch(spark, ingest.DISTINCT_LINES_SCHEMA, dated_by="fl_date")
+    for size in (2, 200):
+        inbox.drop(*({"tail_num": f"N{number}"} for number in range(size)))
+        deduplicate(inbox, table, tmp_path)
+    assert table.read().count() == 200
+
+
 @pytest.mark.parametrize("batches", [1, 7])
 def test_alerts_do_not_depend_on_batch_boundaries(spark, odd_dir, batches):
     history, newest = (Table.scratch(spark, cases.HISTORY_SCHEMA) for _ in range(2))
